@@ -12,10 +12,9 @@ from heatrun.operators.ordered import Ordered, earlier, later
 from heatrun.operators.outliers import SPIKE_RULE, flag_outliers, outlier_tallies
 from heatrun.operators.rolling import rolling_mean, trailing
 from heatrun.operators.sizing import checkpoint
-from heatrun.plans.ingest import log_folders
 from heatrun.rig import CHANNELS, FILE_KEY, PROBE_GROUPS, RUN
 from heatrun.sources.commits import publish
-from heatrun.sources.deliveries import dated_logs, latest_deliveries
+from heatrun.sources.deliveries import dated_logs, latest_deliveries, log_folders
 from heatrun.sources.folders import list_files, read_files
 from heatrun.sources.log_text import IS_READABLE, data_lines, named_cells, number_in, parse_bodies, probe_means
 from heatrun.sources.master import ledger_names, stored_files
