@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from heatrun.functions.file_names import IS_LEGACY_LOG
 from heatrun.functions.sql import aggregate, computed_once, text
-from heatrun.operators.ordered import Ordered, earlier
-from heatrun.operators.sizing import checkpoint, measured_checkpoint
+from heatrun.operators.logs import line_offsets
+from heatrun.operators.sizing import attach, checkpoint, hash_salt, measured_checkpoint
 from heatrun.rig import FILE_KEY, INDEX, RUN
 from heatrun.settings import block_rows
 from heatrun.sources.commits import commit
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 COLUMN_SUFFIX = "_flex"
 
 _NEEDS_QUOTES = text(r'[",\r\n]')
+# A line that is one empty cell must not look like a blank line, which readers skip.
+_EMPTY_CELL = text('""')
 
 
 def compile_folders(spark: SparkSession, folders: str | DataFrame, target: str) -> DataFrame:
@@ -49,8 +51,7 @@ def _unite(files: DataFrame, n_files: int) -> DataFrame:
     names = files.selectExpr(*FILE_KEY, "posexplode(header) AS (_column, name)")
     first_seen = aggregate(names, [RUN, "name"], {"place": "min(struct(file_name, _column))"})
     layouts = aggregate(first_seen, [RUN], {"names": "sort_array(collect_list(struct(place, name))).name"})
-    counts = Ordered(files.select(*FILE_KEY, "n_rows"), [RUN], ["file_name"], at_most=n_files)
-    placements = counts.scan(_start=earlier("sum", "n_rows")).frame.drop("n_rows").join(layouts, RUN)
+    placements = attach(line_offsets(files, n_files), layouts, [RUN], salt=hash_salt("file_name"))
 
     placed = computed_once(
         files.join(placements, list(FILE_KEY)),
@@ -59,9 +60,9 @@ def _unite(files: DataFrame, n_files: int) -> DataFrame:
             "_sources": "transform(names, name -> int(array_position(header, name) - 1))",
         },
     )
-    return data_lines(placed, [*FILE_KEY, "_start", "columns", "_sources"]).selectExpr(
+    return data_lines(placed, [*FILE_KEY, "lines_before", "columns", "_sources"]).selectExpr(
         RUN,
-        f"_start + line_no - 1 AS {INDEX}",
+        f"lines_before + line_no - 1 AS {INDEX}",
         "file_name AS source_file",
         "columns",
         "transform(_sources, source -> nullif(get(cells, source), '')) AS cells",
@@ -74,8 +75,8 @@ def _as_csv_parts(compiled: DataFrame) -> DataFrame:
         RUN,
         INDEX,
         f"format_string('compiled-%010d.csv', {INDEX} div {block_rows(compiled.sparkSession)}) AS file_name",
-        f"concat({text(INDEX + ',')}, {_csv_line('columns')}) AS header",
-        f"concat({INDEX}, ',', {_csv_line('cells')}) AS line",
+        f"{_csv_line('columns')} AS header",
+        f"coalesce(nullif({_csv_line('cells')}, ''), {_EMPTY_CELL}) AS line",
     )
     in_order = f"sort_array(collect_list(struct({INDEX}, line))).line"
     body = rf"concat(header, '\n', array_join({in_order}, '\n'), '\n')"

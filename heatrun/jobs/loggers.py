@@ -2,11 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from heatrun.functions.file_names import IS_CSV
 from heatrun.operators.alignment import mean_absolute_differences, pair_by_position
-from heatrun.operators.sizing import checkpoint
+from heatrun.operators.logs import line_offsets
+from heatrun.operators.sizing import checkpoint, measured_checkpoint
+from heatrun.rig import FILE_KEY, INDEX, RUN
 from heatrun.sources.commits import commit
+from heatrun.sources.folders import list_files, read_files
+from heatrun.sources.log_text import data_lines, number_in, parse_bodies
 
 log = logging.getLogger(__name__)
 
@@ -14,6 +19,30 @@ log = logging.getLogger(__name__)
 def compare_loggers(first: DataFrame, second: DataFrame, target: str) -> DataFrame:
     """The mean absolute difference per run and channel pair, also published as CSV in place of an earlier one."""
     comparison = checkpoint(mean_absolute_differences(first, second, pair_by_position(first, second)))
-    writer = comparison.sortWithinPartitions("series_id", "pair_no").write.options(header=True, escape='"')
+    writer = comparison.sortWithinPartitions(RUN, "pair_no").write.options(header=True, escape='"')
     log.info("The comparison is in %s", commit(first.sparkSession, target, writer.csv))
     return comparison
+
+
+def compare_logger_files(
+    spark: SparkSession, first_folders: str | DataFrame, second_folders: str | DataFrame, target: str
+) -> DataFrame:
+    """:func:`compare_loggers` for two sets of run folders, such as compiled logs and a second logger's exports."""
+    return compare_loggers(read_by_position(spark, first_folders), read_by_position(spark, second_folders), target)
+
+
+def read_by_position(spark: SparkSession, folders: str | DataFrame) -> DataFrame:
+    """Each run's CSV files in name order, with the columns after the clock as ``channel_1``, ``channel_2``, ...
+
+    An unreadable file is an error here, because leaving it out would shift every later row.
+    """
+    files, seen = measured_checkpoint(
+        parse_bodies(read_files(list_files(spark, folders).where(IS_CSV))),
+        width="greatest(max(size(header)), 1)",
+        unreadable="min(if(problem IS NULL, NULL, file_name))",
+    )
+    if seen["unreadable"]:
+        raise ValueError(f"{seen['unreadable']} cannot be read, so the rows after it cannot be lined up")
+    lines = data_lines(files.join(line_offsets(files, seen["n"]), list(FILE_KEY)), [RUN, "lines_before"])
+    channels = (f"{number_in(f'get(cells, {place})')} AS channel_{place}" for place in range(1, seen["width"]))
+    return lines.selectExpr(RUN, f"lines_before + line_no - 1 AS {INDEX}", *channels)

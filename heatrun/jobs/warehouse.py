@@ -59,6 +59,8 @@ def merge_master(master: DataFrame, table: str, versions: str) -> DataFrame:
     they are complete, so a failed merge leaves it as it was. Unchanged rows keep their load.
     """
     spark = master.sparkSession
+    if any(column.isPartition or column.isBucket for column in spark.catalog.listColumns(table)):
+        raise ValueError(f"{table} is partitioned or bucketed, so it cannot be switched to a new folder in one step")
     packed = (*SAMPLE_KEY, f"struct({', '.join(VALUES)}) AS content", "struct(load_id, loaded_at) AS load")
     old = current_samples(spark, table).selectExpr(*packed).alias("old")
     new = _stamped(blank_non_finite(master), _unused_load_id(spark, table)).selectExpr(*packed).alias("new")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import aggregate, floor_div, with_columns
 from heatrun.operators.kernels import Arrays, apply_per_cogroup, apply_per_group
-from heatrun.operators.sizing import checkpoint, lookup_side, measured_checkpoint
+from heatrun.operators.sizing import checkpoint, lookup_side, measured_checkpoint, measured_table
 from heatrun.operators.timeline import BLOCK
 from heatrun.rig import INDEX, RUN
 from heatrun.settings import task_rows
@@ -67,7 +67,7 @@ def _refine(fits: DataFrame, rows: DataFrame, by_block: DataFrame) -> Iterator[D
         stepped = apply_per_group(
             sums.join(fits, _PAIR_KEY), _PAIR_KEY, "candidate", _choose, f"{_FIT}, done boolean, lines array<array<double>>"
         )
-        stepped, seen = measured_checkpoint(stepped, open="count_if(NOT done)")
+        stepped, seen = measured_table(stepped, open="count_if(NOT done)")
         yield stepped
         if not seen["open"]:
             return

@@ -4,62 +4,98 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from heatrun.functions.readings import finite
-from heatrun.functions.sql import aggregate, quote, quote_all, with_columns
-from heatrun.models.folds import FOLD, N_FOLDS, as_literal, from_other_folds
+from heatrun.functions.sql import aggregate, double, quote, quote_all, with_columns
+from heatrun.models.folds import FOLD, N_FOLDS, as_literal
 from heatrun.operators.sizing import checkpoint
 from heatrun.operators.spikes import HEAT_UP_ROWS, SHARP_CLIMB, find_heat_ups, nth_reading
-from heatrun.operators.stretches import highest, last
+from heatrun.operators.stretches import first, last, lowest
 from heatrun.operators.timeline import POSITION, Timeline
 
 # The level after each third of the minute is the median of this many readings, which a spike cannot move.
-_LEVEL_ROWS = 5
+_LEVEL_ROWS = 3
+# How far back a run's dropouts are counted to tell how soon the next one is due.
+_DROPOUT_HISTORY = 900
+_N_FEATURES = 3
 _RIDGE = 1e-3
+# Reweighting by the inverse error turns least squares into least absolute error, down to this many degrees.
+_FITS = 4
+_SMALL_ERROR = 0.5
 
 
 def forecast_settled_temperatures(timeline: Timeline, channel: str) -> DataFrame:
     """Per heat-up: ``early_temp`` after a minute, the ``settled_temp`` it ended at, and the ``predicted`` one.
 
     The remaining rise is regressed on how fast the temperature climbed in the second and in the last
-    third of the minute, which together reveal the load and the time constant. A missing reading ends a
-    heat-up early, so heat-ups that follow a recent dropout get coefficients of their own.
+    third of the minute, which together reveal the load and the time constant. A missing reading ends
+    a heat-up early, so the forecast shrinks where one is certain or, by the run's past, likely to come.
     """
-    lookback = SHARP_CLIMB.rows + HEAT_UP_ROWS
-    latest_dropout = f"max(if({quote(channel)} IS NULL, {POSITION}, NULL)) {timeline.over_rows(None, 0)}"
-    timeline = timeline.step({"_patchy": f"coalesce({POSITION} - {latest_dropout} <= {2 * lookback}, false)"}, before=2 * lookback)
-    thirds = [range(end - _LEVEL_ROWS + 1, end + 1) for end in (HEAT_UP_ROWS // 3, 2 * HEAT_UP_ROWS // 3, HEAT_UP_ROWS)]
+    heat_ups = checkpoint(_described_heat_ups(timeline, channel))
+    coefficients = None
+    for _ in range(_FITS):
+        coefficients = _cross_fit(heat_ups, coefficients)
+    predicted = f"early_temp + {_rise([f'{as_literal(column)}[fold]' for column in coefficients.T])}"
+    forecasts = with_columns(heat_ups, {"predicted": predicted})
+    return with_columns(forecasts, {"predicted": f"coalesce({finite('predicted')}, early_temp)"}).drop("x", "fold")
+
+
+def _described_heat_ups(timeline: Timeline, channel: str) -> DataFrame:
+    """The heat-ups with their ``fold`` and the features ``x``, none of which looks past the first minute."""
+    reading, lead_in = quote(channel), SHARP_CLIMB.rows - HEAT_UP_ROWS
+    timeline = timeline.step(
+        {
+            "_drops_out": f"{reading} IS NULL AND lag({reading}) {timeline.in_order} IS NOT NULL",
+            # A minute from now this will be the reading that the climb is measured against.
+            "_no_baseline": f"lag({reading}, {lead_in}) {timeline.in_order} IS NULL",
+        },
+        before=lead_in,
+    )
+    so_far, long_ago = (f"count_if(_drops_out) {timeline.over_rows(None, end)}" for end in (0, -_DROPOUT_HISTORY))
+    dropout_rate = f"({so_far} - {long_ago}) / least({POSITION} + 1, {_DROPOUT_HISTORY})"
+    timeline = timeline.step({"_dropout_rate": dropout_rate}, before=_DROPOUT_HISTORY)
+
+    thirds = [[end * HEAT_UP_ROWS // 3 - back for back in range(_LEVEL_ROWS)] for end in (1, 2, 3)]
     measures = {
         **{f"reading_{n}": nth_reading(n) for third in thirds for n in third},
-        "patchy": highest(f"if(row_no = {HEAT_UP_ROWS}, double(patchy), NULL)"),
+        "rows_left": lowest(f"if(row_no <= {lead_in} AND no_baseline, row_no - 1, NULL)"),
+        "dropout_rate": first("dropout_rate"),
         "settled_temp": last("reading"),
     }
+    heat_ups = find_heat_ups(timeline, channel, measures, no_baseline="_no_baseline", dropout_rate="_dropout_rate")
+
     early, middle, late = (
         f"sort_array(array({', '.join(f'reading_{n}' for n in third)}))[{_LEVEL_ROWS // 2}]" for third in thirds
     )
-    features = [f"(1 - patchy) * ({term})" for term in ("1D", f"{middle} - {early}", f"{late} - {middle}")]
-    features += [f"patchy * ({late} - {early})"]
-    heat_ups = checkpoint(
-        find_heat_ups(timeline, channel, measures, patchy="_patchy").frame.selectExpr(
-            *quote_all(timeline.keys),
-            "first_index",
-            f"reading_{HEAT_UP_ROWS} AS early_temp",
-            "settled_temp",
-            f"{late} AS level",
-            f"array({', '.join(features)}) AS x",
-            f"{FOLD} AS fold",
-        )
+    likely_rows = "least(rows_left, try_divide(ln(2), dropout_rate))"
+    share = f"coalesce(1 - exp(-{likely_rows} / {HEAT_UP_ROWS}), 1)"
+    return heat_ups.with_columns(share=share).frame.selectExpr(
+        *quote_all(timeline.keys),
+        "first_index",
+        f"reading_{HEAT_UP_ROWS} AS early_temp",
+        "settled_temp",
+        f"array(share, share * ({middle} - {early}), share * ({late} - {middle})) AS x",
+        f"{FOLD} AS fold",
     )
-    rise = f"aggregate(zip_with(x, {as_literal(_cross_fit(heat_ups, len(features)))}[fold], (a, b) -> a * b), 0D, (a, b) -> a + b)"
-    forecasts = with_columns(heat_ups, {"predicted": f"level + {rise}"})
-    return with_columns(forecasts, {"predicted": f"coalesce({finite('predicted')}, early_temp)"}).drop("level", "x", "fold")
 
 
-def _cross_fit(heat_ups: DataFrame, n_features: int) -> np.ndarray:
-    """Ridge coefficients per fold. Spark sums the normal equations, one small matrix per fold."""
-    terms = [*(f"x[{i}]" for i in range(n_features)), "(settled_temp - level)"]
-    products = ", ".join(f"sum({row} * {column})" for row in terms[:-1] for column in terms)
-    sums = np.zeros((N_FOLDS, n_features, n_features + 1))
-    for fold, values in aggregate(heat_ups, ["fold"], {"sums": f"array({products})"}).collect():
-        sums[fold].flat = values
-    training = np.nan_to_num(from_other_folds(sums), posinf=0.0, neginf=0.0)
-    coefficients = np.linalg.pinv(training[:, :, :-1] + _RIDGE * np.eye(n_features)) @ training[:, :, -1:]
+def _rise(coefficients: list[str]) -> str:
+    return "(" + " + ".join(f"x[{i}] * {coefficient}" for i, coefficient in enumerate(coefficients)) + ")"
+
+
+def _cross_fit(heat_ups: DataFrame, previous: np.ndarray | None) -> np.ndarray:
+    """Each fold's ridge coefficients, from normal equations that Spark sums over the other folds' heat-ups."""
+    training = heat_ups.selectExpr(
+        "x", "settled_temp - early_temp AS y", f"explode(array_remove(sequence(0, {N_FOLDS - 1}), fold)) AS model"
+    )
+    weight = "1D"
+    if previous is not None:
+        error = f"abs(y - {_rise([f'{as_literal(column)}[model]' for column in previous.T])})"
+        weight = f"1 / greatest({error}, {double(_SMALL_ERROR)})"
+    terms = [*(f"x[{i}]" for i in range(_N_FEATURES)), "y"]
+    products = ", ".join(f"sum(weight * {row} * {column})" for row in terms[:-1] for column in terms)
+    summed = aggregate(with_columns(training, {"weight": weight}), ["model"], {"sums": f"array({products})"})
+
+    sums = np.zeros((N_FOLDS, _N_FEATURES, _N_FEATURES + 1))
+    for model, values in summed.collect():
+        sums[model].flat = np.nan_to_num(values, posinf=0.0, neginf=0.0)
+    coefficients = np.linalg.pinv(sums[:, :, :-1] + _RIDGE * np.eye(_N_FEATURES)) @ sums[:, :, -1:]
     return coefficients[:, :, 0].round(6)

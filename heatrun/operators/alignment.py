@@ -119,24 +119,28 @@ def _sum_shift_errors(n_pairs: int, max_shift: int, first: Arrays, second: Array
 def _cross_block(band: int, rows: Arrays) -> Mapping:
     """Sweep the block's anti-diagonals, keeping the cheapest cost so far for each lane ``j - i`` of the band."""
     own = np.flatnonzero(rows[OWNED])
-    if len(own) == 0:
-        return {"n": [], "plain_cost": [], "costs": []}
     first, second = (np.pad(rows[side], band, constant_values=np.nan) for side in ("first", "second"))
     lanes = np.arange(-band, band + 1)
     i = own[:, None] + band + (lanes % 2 - lanes) // 2
     cell_costs = np.nan_to_num(np.abs(first[i] - second[i + lanes]), nan=np.inf, posinf=np.inf)[:, :, None]
 
     # A column per way of entering the block; a run's first block is entered on the diagonal only.
-    entries = np.where(np.eye(len(lanes), dtype=bool), 0.0, np.inf)
-    best = np.pad(entries[:, [band]] if rows[POSITION][own[0]] == 0 else entries, ((1, 1), (0, 0)), constant_values=np.inf)
-    even_then_odd = [
-        (best[start + 1 : -1 : 2], best[start:-2:2], best[start + 2 :: 2], cell_costs[:, start::2])
-        for start in (band % 2, 1 - band % 2)
+    best = np.where(np.eye(len(lanes), dtype=bool), 0.0, np.inf)
+    best = best[:, [band]] if rows[POSITION][own[0]] == 0 else best
+    # Anti-diagonals alternate between the lanes that include the band's two rims and those in between.
+    outer, inner = best[::2].copy(), np.pad(best[1::2], ((1, 1), (0, 0)), constant_values=np.inf)
+    turns = [
+        (outer, inner[:-1], inner[1:], cell_costs[:, ::2].copy()),
+        (inner[1:-1], outer[:-1], outer[1:], cell_costs[:, 1::2].copy()),
     ]
+    even_lanes_first = turns[::-1] if band % 2 else turns
     for row in range(len(own)):
-        for lane, below, above, costs in even_then_odd:
-            np.add(np.minimum(np.minimum(below, above), lane), costs[row], out=lane)
-    return {"n": [len(own)], "plain_cost": [cell_costs[:, band].sum()], "costs": [best[1:-1].T.ravel()]}
+        for lane, below, above, costs in even_lanes_first:
+            np.minimum(lane, below, out=lane)
+            np.minimum(lane, above, out=lane)
+            lane += costs[row]
+    best[::2], best[1::2] = outer, inner[1:-1]
+    return {"n": [len(own)], "plain_cost": [cell_costs[:, band].sum()], "costs": [best.T.ravel()]}
 
 
 def _chain_crossings(band: int, crossings: Arrays) -> Mapping:

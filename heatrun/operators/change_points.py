@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import aggregate, double, quote, rows_of, with_columns
 from heatrun.operators.rolling import running_total
-from heatrun.operators.sizing import attach, checkpoint
+from heatrun.operators.sizing import attach, checkpoint, measured_table
 from heatrun.operators.timeline import BLOCK, POSITION, Timeline
 from heatrun.rig import INDEX, RUN
 
@@ -38,7 +38,8 @@ def split_by_level(samples: DataFrame, channel: str, n_cuts: int, min_rows: int)
         },
     )
     for _ in range(n_cuts):
-        pieces = _cut_once(rows, checkpoint(pieces), min_rows)
+        pieces, _ = measured_table(pieces)
+        pieces = _cut_once(rows, pieces, min_rows)
     return pieces.selectExpr(
         RUN, "piece_no", "first_index", "last_index", "stop - start AS n", "(stop_sum - start_sum) / (stop - start) AS mean_temp"
     )

@@ -8,10 +8,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from heatrun.functions.readings import middle_of
 from heatrun.functions.sql import aggregate, double, quote, quote_all
 from heatrun.operators.kernels import Arrays, apply_per_group
 from heatrun.operators.rolling import Frame, centered, rolling_median
-from heatrun.operators.sizing import attach, measured_checkpoint
+from heatrun.operators.sizing import attach, measured_table
 from heatrun.operators.timeline import BLOCK, OWNED, POSITION, Timeline
 from heatrun.rig import INDEX, RUN
 
@@ -48,16 +49,30 @@ def drop_outliers(timeline: Timeline, channel: str, rule: OutlierRule) -> DataFr
     return flagged.where(quote(f"{channel}_kept")).drop(f"{channel}_median", f"{channel}_kept")
 
 
-def outlier_tallies(channel: str, is_row: str = "true") -> dict[str, str]:
+def outlier_tallies(channel: str) -> dict[str, str]:
     """Aggregates over flagged rows that add up to their number: ``n_kept``, ``n_outliers``, ``n_missing``."""
     reading, kept = quote(channel), quote(f"{channel}_kept")
     return {
         "n_kept": f"count_if({kept})",
         "n_outliers": f"count_if({reading} IS NOT NULL AND NOT {kept})",
-        "n_missing": f"count_if({is_row} AND {reading} IS NULL)",
+        "n_missing": f"count_if({reading} IS NULL)",
     }
 
 
+def array_verdicts(readings: str, rule: OutlierRule) -> str:
+    """For each element of an array column, such as one file's readings: true if kept, false if outlying, else null."""
+    before, after = rule.frame
+    frame = f"slice({readings}, greatest(i - {before}, 0) + 1, least(i, {before}) + {after + 1})"
+    is_close = f"abs(x - {middle_of('sorted')}) < {double(rule.threshold)}"
+    return f"transform({readings}, (x, i) -> transform(array(sort_array(array_compact({frame}))), sorted -> {is_close})[0])"
+
+
+def array_tallies(verdicts: str) -> dict[str, str]:
+    """``n_rows`` and the figures of :func:`outlier_tallies`, from a column of :func:`array_verdicts`."""
+    tests = {"n_rows": "true", "n_kept": "kept", "n_outliers": "NOT kept", "n_missing": "kept IS NULL"}
+    return {name: f"bigint(size(filter({verdicts}, kept -> {test})))" for name, test in tests.items()}
+
+
 def sweep_until_stable(
     samples: DataFrame, channel: str, rule: OutlierRule, keys: Sequence[str] = (RUN,), sweeps_per_pass: int = 32
 ) -> DataFrame:
@@ -76,7 +91,7 @@ def sweep_until_stable(
     finished = []
     while True:
         blocks = Timeline(remaining, keys).widened(*margins).blocks()
-        swept, seen = measured_checkpoint(
+        swept, seen = measured_table(
             apply_per_group(blocks.rows, blocks.block_key, POSITION, partial(_sweep_block, rule, margins), returned),
             at_rest=f"coalesce(max(_sweep), 0) < coalesce(min(_certain), {_UNLIMITED})",
         )
@@ -97,27 +112,25 @@ def _is_close(reading: str, median: str, rule: OutlierRule) -> str:
 def _sweep_block(rule: OutlierRule, margins: Frame, rows: Arrays) -> Mapping:
     """Sweep one block for as long as the verdicts on its own rows cannot depend on rows beyond its margins."""
     readings, owned = rows["reading"], np.flatnonzero(rows[OWNED])
-    removed_by = np.full(len(readings), np.nan)
-    certain = 0
-    if len(owned):
-        # Rows whose frame crosses a cut edge get no reliable verdict and leave the trusted range.
-        lost_before = rule.frame.before if rows[POSITION][0] > 0 else 0
-        lost_after = rule.frame.after if len(readings) - 1 - owned[-1] >= margins.after else 0
-        trusted = np.arange(len(readings))
-        while True:
-            spare = ((np.sum(trusted < owned[0]), lost_before), (np.sum(trusted > owned[-1]), lost_after))
-            affordable = min((int(left) // lost for left, lost in spare if lost), default=_UNLIMITED)
-            values = pd.Series(readings[trusted])
-            padded = values.reindex(range(len(values) + rule.frame.after))
-            medians = padded.rolling(sum(rule.frame) + 1, min_periods=1).median().to_numpy()[rule.frame.after :]
-            outlying = np.abs(values.to_numpy() - medians) >= rule.threshold
-            judged = slice(lost_before, len(trusted) - lost_after)
-            trusted, outlying = trusted[judged], outlying[judged]
-            if affordable == 0 or not outlying.any():
-                certain = min(certain + affordable, _UNLIMITED)
-                break
-            certain += 1
-            removed_by[trusted[outlying]] = certain
-            trusted = trusted[~outlying]
+    # Rows whose frame crosses a cut edge get no reliable verdict and leave the trusted range.
+    lost_before = rule.frame.before if rows[POSITION][0] > 0 else 0
+    lost_after = rule.frame.after if len(readings) - 1 - owned[-1] >= margins.after else 0
+    trusted, removed_by, certain = np.arange(len(readings)), np.full(len(readings), np.nan), 0
+    while True:
+        spare = ((np.sum(trusted < owned[0]), lost_before), (np.sum(trusted > owned[-1]), lost_after))
+        affordable = min((int(left) // lost for left, lost in spare if lost), default=_UNLIMITED)
+        judged = slice(lost_before, len(trusted) - lost_after)
+        trusted, outlying = trusted[judged], _outlying(readings[trusted], rule)[judged]
+        if affordable == 0 or not outlying.any():
+            break
+        certain += 1
+        removed_by[trusted[outlying]] = certain
+        trusted = trusted[~outlying]
     kept = {name: rows[name][owned] for name in (INDEX, "reading", "_swept")}
-    return {**kept, "_sweep": removed_by[owned], "_certain": np.full(len(owned), certain)}
+    return {**kept, "_sweep": removed_by[owned], "_certain": np.full(len(owned), min(certain + affordable, _UNLIMITED))}
+
+
+def _outlying(readings: np.ndarray, rule: OutlierRule) -> np.ndarray:
+    padded = pd.Series(np.pad(readings, (0, rule.frame.after), constant_values=np.nan))
+    medians = padded.rolling(sum(rule.frame) + 1, min_periods=1).median().to_numpy()[rule.frame.after :]
+    return np.abs(readings - medians) >= rule.threshold

@@ -53,9 +53,10 @@ class Detector:
         """Whether a row's slope is that of a heat-up."""
         return f"({quote(channel + '_slope')} > {double(self.rise_slope)})"
 
-    def trend(self, channel: str) -> str:
-        """A row's ``stable``, ``rising`` or ``other``."""
-        return f"CASE WHEN {self.is_stable(channel)} THEN 'stable' WHEN {self.is_rising(channel)} THEN 'rising' ELSE 'other' END"
+    def trends(self, channel: str) -> dict[str, str]:
+        """The states ``stable``, ``rising`` and ``other``, of which every row is in one."""
+        stable, rising = self.is_stable(channel), self.is_rising(channel)
+        return {"stable": stable, "rising": f"NOT {stable} AND {rising}", "other": f"NOT {stable} AND NOT {rising}"}
 
     def rose_recently(self, timeline: Timeline, channel: str) -> str:
         """Whether a rising row lies within the lookback."""
@@ -63,16 +64,18 @@ class Detector:
         return f"coalesce({POSITION} - {latest_rise} <= {self.lookback_rows}, false)"
 
     def track(self, channel: str, with_unstable: bool = False, **values: str) -> Track:
-        """A channel's stable stretches (state true) and, if asked, those between them (state false)."""
-        state = self.is_stable(channel) if with_unstable else f"nullif({self.is_stable(channel)}, false)"
-        return Track(state, {"reading": quote(channel), "had_rise": quote(f"{channel}_had_rise"), **values})
+        """A channel's ``stable`` stretches and, if asked, the ``unstable`` ones between them."""
+        states = {"stable": self.is_stable(channel)}
+        if with_unstable:
+            states["unstable"] = f"NOT {self.is_stable(channel)}"
+        return Track(states, {"reading": quote(channel), "had_rise": quote(f"{channel}_had_rise"), **values})
 
     @property
     def verdict(self) -> str:
         """``accepted``, or the first test that a stretch summarised with ``EVIDENCE`` fails."""
         drifts = "false" if self.max_drift is None else f"{DRIFT} > {double(self.max_drift)}"
         return (
-            f"CASE WHEN NOT state THEN 'unstable' WHEN n_rows < {self.min_rows} THEN 'too_short' "
+            f"CASE WHEN state != 'stable' THEN state WHEN n_rows < {self.min_rows} THEN 'too_short' "
             f"WHEN NOT had_rise THEN 'no_rise' WHEN {drifts} THEN 'drift' ELSE 'accepted' END"
         )
 

@@ -16,8 +16,6 @@ from heatrun.operators.timeline import BLOCK, OWNED, POSITION, Timeline
 
 Columns = Mapping[str, str] | Sequence[str]
 
-# Spark adds up a sliding frame afresh for every row; beyond this width running sums are faster.
-_WIDEST_DIRECT_FRAME = 32
 # Readings this large, such as overload codes, get their own running sum so that they
 # cannot wipe out the precision of the frames that follow them.
 _OVERLOAD = "1e4D"
@@ -47,8 +45,12 @@ def outputs_and_inputs(columns: Columns) -> Mapping[str, str]:
     return columns if isinstance(columns, Mapping) else {name: name for name in columns}
 
 
-def rolling_mean(timeline: Timeline, columns: Columns, frame: Frame) -> Timeline:
-    """The mean over a frame, at a cost per row that does not grow with wide frames."""
+def rolling_mean(timeline: Timeline, columns: Columns, frame: Frame, precise: bool = False) -> Timeline:
+    """The mean over a frame.
+
+    Spark adds up a sliding frame afresh for every row. The difference of two running sums costs the
+    same at any width and is good to about ten decimals; ``precise`` asks for the slow way instead.
+    """
 
     def frame_total(total: str) -> str:
         through_end = f"{total} {timeline.over_rows(None, frame.after)}"
@@ -56,7 +58,7 @@ def rolling_mean(timeline: Timeline, columns: Columns, frame: Frame) -> Timeline
         return f"(coalesce({through_end}, 0) - coalesce({before_start}, 0))"
 
     def mean(value: str) -> str:
-        if frame.before + frame.after < _WIDEST_DIRECT_FRAME:
+        if precise:
             return f"avg({value}) {timeline.over_rows(-frame.before, frame.after)}"
         ordinary = frame_total(f"sum(if(abs({value}) < {_OVERLOAD}, {value}, 0D))")
         overloads = frame_total(f"sum(if(abs({value}) >= {_OVERLOAD}, {value}, 0D))")

@@ -1,14 +1,18 @@
 """Checkpoints that also measure, and joins that choose their strategy from the measurement."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from heatrun.functions.sql import quote_all, with_columns
-from heatrun.settings import broadcast_rows
-from heatrun.sources.shared import shared_folder
+from heatrun.settings import broadcast_rows, task_count
+from heatrun.sources.shared import new_workspace, shared_folder
+
+_FEWEST_ROWS_PER_TASK = 4_000
+_MOST_ROWS_PER_TASK = 10_000_000
+_SALT_VALUES = 4096
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -19,9 +23,29 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def measured_checkpoint(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint a frame and, in the same pass, compute its row count ``n`` and further aggregates."""
-    observation = Observation()
-    columns = (F.expr(f"{value} AS {name}") for name, value in {"n": "count(1)", **metrics}.items())
-    return checkpoint(frame.observe(observation, *columns)), observation.get
+    observed, observation = _observed(frame, metrics)
+    return checkpoint(observed), observation.get
+
+
+def measured_table(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`measured_checkpoint`, but through Parquet files, for the state of a loop that joins.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. Their digits would
+    multiply with every pass until planning itself stalls; a written table is simply measured.
+    """
+    observed, observation = _observed(frame, metrics)
+    location = f"{new_workspace(frame.sparkSession, 'pass')}/rows"
+    observed.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location), observation.get
+
+
+def spread(frame: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``n_rows`` rows for work that costs far more time than their bytes suggest.
+
+    Left to itself, Spark would size the tasks by bytes and leave most cores idle on narrow rows.
+    """
+    tasks = max(min(task_count(frame.sparkSession), n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK + 1)
+    return frame.repartition(tasks, *quote_all(keys))
 
 
 def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
@@ -35,6 +59,11 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(frame, size["n"])
 
 
+def hash_salt(value: str) -> str:
+    """A salt for :func:`attach` from any expression that varies within a key."""
+    return f"pmod(xxhash64({value}), {_SALT_VALUES})"
+
+
 def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
     """Join a few narrow ``details`` per key onto ``rows``, even if one key holds most of them.
 
@@ -47,3 +76,9 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], salt: str,
     salted = with_columns(rows, {"_salt": salt})
     copies = salted.select(*quote_all(keys), "_salt").distinct().join(details, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _observed(frame: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    columns = (F.expr(f"{value} AS {name}") for name, value in {"n": "count(1)", **metrics}.items())
+    return frame.observe(observation, *columns), observation

@@ -41,7 +41,7 @@ def flag_climbs(timeline: Timeline, channels: Sequence[str], climb: Climb = SHAR
 
 def heat_up_track(channel: str, **values: str) -> Track:
     """A flagged channel's unbroken stretches of events; those of ``HEAT_UP_ROWS`` or more are heat-ups."""
-    return Track(f"nullif({quote(channel + '_event')}, false)", {"reading": quote(channel), **values})
+    return Track({"climbing": quote(f"{channel}_event")}, {"reading": quote(channel), **values})
 
 
 def nth_reading(n: int) -> Measure:
@@ -66,7 +66,7 @@ def find_cycles(timeline: Timeline, channel: str, control: str) -> Ordered:
         f"count_if({event}) {timeline.over_rows(None, HEAT_UP_ROWS - 1)} - count_if({event}) {timeline.over_rows(None, -1)}"
     )
     begins = f"{quote(channel + '_onset')} AND {events_ahead} = {HEAT_UP_ROWS}"
-    track = Track("true", {"reading": quote(channel), "control": quote(control), "climbing": event}, opens="_heat_up")
+    track = Track({"cycle": "true"}, {"reading": quote(channel), "control": quote(control), "climbing": event}, opens="_heat_up")
     cycles = mark_stretches(timeline.step({"_heat_up": begins}, after=HEAT_UP_ROWS - 1), {channel: track}).summarise(
         {
             "climb_end": lowest(f"if(climbing, NULL, {POSITION})"),

@@ -10,21 +10,38 @@ from typing import NamedTuple
 
 from heatrun.functions.sql import aggregate, quote, quote_all, rows_of, text
 from heatrun.operators.ordered import Ordered, earlier
-from heatrun.operators.timeline import BLOCK, OWNED, POSITION, Blocks, Timeline
+from heatrun.operators.timeline import BLOCK, POSITION, Blocks, Timeline
+
+# The fewest rows that a stretch must have, in general or by state.
+MinRows = int | Mapping[str, int]
 
 
 @dataclass(frozen=True)
 class Track:
     """One way of cutting a run into stretches; several tracks share a pass over the samples.
 
-    Rows with a null ``state`` are in no stretch. A stretch opens where the state changes or, if
-    ``opens`` is given, where that is true. ``values`` names the expressions that measures may use.
+    ``states`` maps each state's name to its condition. The conditions exclude one another, and a row
+    that meets none is in no stretch. A stretch opens where the state changes or, if ``opens`` is given,
+    where that is true. ``values`` names the expressions that measures may use.
     """
 
-    state: str
+    states: Mapping[str, str]
     values: Mapping[str, str] = field(default_factory=dict)
     opens: str | None = None
 
+    @property
+    def state(self) -> str:
+        """A row's state."""
+        return "CASE " + " ".join(f"WHEN {holds} THEN {text(name)}" for name, holds in self.states.items()) + " END"
+
+    def start(self, timeline: Timeline) -> str:
+        """The position at which a row's stretch began, if that lies within the row's block."""
+        so_far = timeline.over_rows(None, 0)
+        if self.opens:
+            return f"max(if({self.opens}, {POSITION}, NULL)) {so_far}"
+        cases = (f"WHEN {holds} THEN max(if({holds}, 0, {POSITION} + 1)) {so_far}" for holds in self.states.values())
+        return f"CASE {' '.join(cases)} END"
+
 
 class Measure(NamedTuple):
     """A figure per stretch: aggregates over a fragment's rows, and how to merge those of its fragments."""
@@ -72,14 +89,19 @@ class Stretches:
     tracks: Mapping[str, Track]
     label: str
 
-    def fragments(self, aggregates: Mapping[str, str], min_rows: int = 1) -> Ordered:
+    def fragments(self, aggregates: Mapping[str, str], min_rows: MinRows = 1) -> Ordered:
         """A row per stretch and block: positions ``_from`` to ``_to``, and the stretch's ``first_position``.
 
         Fragments that lie wholly inside a block and are shorter than ``min_rows`` are left out.
         """
         blocks, group = self.blocks, [*self.blocks.keys, self.label]
         by_track = rows_of(
-            {self.label: text(name), "state": f"_state_{number}", "_start": f"_start_{number}", **track.values}
+            {
+                self.label: text(name),
+                "state": track.state,
+                "_start": f"if(_start_{number} >= {BLOCK} * {blocks.size}, _start_{number}, NULL)",
+                **track.values,
+            }
             for number, (name, track) in enumerate(self.tracks.items())
         )
         rows = blocks.owned().selectExpr(*quote_all([*blocks.block_key, self.order]), POSITION, by_track)
@@ -89,16 +111,17 @@ class Stretches:
             {"_from": f"min({POSITION})", "_to": f"max({POSITION})", **aggregates},
         )
         at_block_edge = f"_start IS NULL OR (_to + 1) % {blocks.size} = 0"
-        most_fragments = blocks.longest // min_rows + 2 * blocks.most_blocks
+        shortest = min_rows if isinstance(min_rows, int) else min(min_rows.values())
+        most_fragments = blocks.longest // shortest + 2 * blocks.most_blocks
         return (
             Ordered(fragments, group, ["_from"], at_most=most_fragments)
-            .where(f"{at_block_edge} OR _to - _from + 1 >= {min_rows}")
+            .where(f"{at_block_edge} OR _to - _from + 1 >= {_rows_needed(min_rows)}")
             .scan(_carried=earlier("max", "_start"))
             .with_columns(first_position="coalesce(_start, _carried)")
             .where("first_position IS NOT NULL")
         )
 
-    def summarise(self, measures: Mapping[str, Measure] | None = None, min_rows: int = 1) -> Ordered:
+    def summarise(self, measures: Mapping[str, Measure] | None = None, min_rows: MinRows = 1) -> Ordered:
         """A row per stretch of at least ``min_rows`` rows, in order within each run and track.
 
         Besides the measures it has ``state``, ``n_rows`` and the first and last index and position.
@@ -112,20 +135,16 @@ class Stretches:
             merged[name] = measure.merge.format(*quote_all(parts))
         fragments = self.fragments(partials, min_rows)
         whole = aggregate(fragments.frame, [*fragments.keys, "state", "first_position"], merged)
-        return replace(fragments, frame=whole, order=["first_position"]).where(f"n_rows >= {min_rows}")
+        return replace(fragments, frame=whole, order=["first_position"]).where(f"n_rows >= {_rows_needed(min_rows)}")
 
 
 def mark_stretches(timeline: Timeline, tracks: Mapping[str, Track], label: str = "track") -> Stretches:
     """Find where each track's stretches start. A track's name appears in the column ``label``."""
-    numbered = list(enumerate(tracks.values()))
-    states = {f"_state_{n}": track.state for n, track in numbered}
-    opens = {
-        f"_opens_{n}": track.opens or f"NOT (_state_{n} <=> lag(_state_{n}) {timeline.in_order})"
-        for n, track in numbered
-    }
-    starts = {
-        f"_start_{n}": f"max(if({OWNED} AND _opens_{n}, {POSITION}, NULL)) {timeline.over_rows(None, 0)}"
-        for n, _ in numbered
-    }
-    blocks = timeline.step(states).step(opens, before=1).step(starts).blocks()
-    return Stretches(blocks, timeline.order, tracks, label)
+    starts = {f"_start_{number}": track.start(timeline) for number, track in enumerate(tracks.values())}
+    return Stretches(timeline.step(starts, before=1).blocks(), timeline.order, tracks, label)
+
+
+def _rows_needed(min_rows: MinRows) -> str:
+    if isinstance(min_rows, int):
+        return str(min_rows)
+    return "CASE state " + " ".join(f"WHEN {text(state)} THEN {rows}" for state, rows in min_rows.items()) + " END"

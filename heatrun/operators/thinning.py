@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from heatrun.functions.sql import aggregate, double, quote, rows_of
 from heatrun.operators.kernels import Arrays, apply_per_group
 from heatrun.operators.ordered import Ordered, earlier, later
-from heatrun.operators.sizing import checkpoint, lookup_side, measured_checkpoint
+from heatrun.operators.sizing import checkpoint, lookup_side, measured_checkpoint, measured_table
 from heatrun.operators.timeline import BLOCK, OWNED, POSITION, Blocks, Timeline
 from heatrun.rig import INDEX, RUN
 
@@ -68,7 +68,7 @@ def _across_seams(kept: DataFrame, blocks: Blocks, tolerance: float) -> list[Dat
         by_block = lookup_side(lines.selectExpr("*", f"explode(sequence(a.block, b.block)) AS {BLOCK}"))
         under = points.join(by_block, [RUN, BLOCK]).where("p.x > a.x AND p.x < b.x")
         worst = aggregate(under, [RUN, "a", "b"], {"worst": f"max(struct({miss} AS miss, p))"})
-        splits, seen = measured_checkpoint(worst.where(f"worst.miss > {double(tolerance)}"))
+        splits, seen = measured_table(worst.where(f"worst.miss > {double(tolerance)}"))
         if seen["n"] == 0:
             return found
         found.append(splits.selectExpr(RUN, "worst.p.x", "worst.p.y"))

@@ -10,6 +10,7 @@ a small table of counts per index bucket, without sorting the samples an extra t
 """
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import aggregate, floor_div, over, quote, quote_all, rows_between, with_columns
 from heatrun.operators.ordered import Ordered, earlier, overall
-from heatrun.operators.sizing import broadcast_if_small, lookup_side, measured_checkpoint
+from heatrun.operators.sizing import broadcast_if_small, lookup_side, measured_checkpoint, spread
 from heatrun.rig import INDEX, RUN
 from heatrun.settings import block_rows, broadcast_rows
 
@@ -97,10 +98,13 @@ class Timeline:
     def blocks(self) -> Blocks:
         """Cut the runs into blocks and apply the steps. This counts the rows, so it starts a small job."""
         blocks = self._cut()
+        whole_block = self.over_rows(None, None)
+        first_position = f"coalesce(max(_edge) {whole_block}, {BLOCK} * {blocks.size}) - count(_edge) {whole_block}"
+        position = f"(row_number() {self.in_order} - 1 + {first_position if blocks.most_blocks > 1 else '0L'})"
         rows = blocks.rows
-        for columns in self.steps:
+        for columns in _fused([{POSITION: position, OWNED: f"{position} div {blocks.size} = {BLOCK}"}, *self.steps]):
             rows = with_columns(rows, columns)
-        return replace(blocks, rows=rows)
+        return replace(blocks, rows=rows.drop("_edge"))
 
     def to_frame(self) -> DataFrame:
         """One row per sample, with the steps' columns."""
@@ -109,61 +113,64 @@ class Timeline:
         return rows.selectExpr(*quote_all(name for name in rows.columns if name in given or not name.startswith("_")))
 
     def _cut(self) -> Blocks:
+        uncut = self.samples.selectExpr("*", f"0L AS {BLOCK}", f"false AS {CONTINUES}")
         if self.whole:
-            return self._one_block_per_run(size=2**31, longest=2**31)
-        size = block_rows(self.samples.sparkSession)
-        index = quote(self.order)
+            return Blocks(uncut, self.keys, size=2**31, longest=2**31)
+        spark, index = self.samples.sparkSession, quote(self.order)
+        size = block_rows(spark)
         bucketed = with_columns(self.samples, {"_bucket": floor_div(index, size)})
+        extent = {"_count": "count(1)", "_lowest": f"min({index})", "_highest": f"max({index})"}
         buckets, seen = measured_checkpoint(
-            aggregate(
-                bucketed,
-                [*self.keys, "_bucket"],
-                {"_count": "count(1)", "_lowest": f"min({index})", "_highest": f"max({index})"},
-            ),
-            rows="sum(_count)",
-            lowest="min(_lowest)",
-            highest="max(_highest)",
+            aggregate(bucketed, [*self.keys, "_bucket"], extent),
+            rows="coalesce(sum(_count), 0)",
+            lowest="coalesce(min(_lowest), 0)",
+            highest="coalesce(max(_highest), 0)",
         )
-        longest = min(seen["rows"], seen["highest"] - seen["lowest"] + 1) if seen["n"] else 0
-        if longest <= size:
-            return self._one_block_per_run(size, longest)
-        placed = bucketed.join(self._long_run_buckets(buckets, seen["n"]), [*self.keys, "_bucket"], "left")
-        columns = [*quote_all(self.samples.columns), BLOCK, POSITION, OWNED, CONTINUES]
-        return Blocks(self._copy_into_blocks(placed, size).selectExpr(*columns), self.keys, size, longest)
-
-    def _one_block_per_run(self, size: int, longest: int) -> Blocks:
-        rows = self.samples.selectExpr("*", f"0L AS {BLOCK}", f"true AS {OWNED}", f"false AS {CONTINUES}")
-        rows = with_columns(rows, {POSITION: f"row_number() {self.in_order} - 1L"})
-        return Blocks(rows, self.keys, size, longest)
-
-    def _long_run_buckets(self, buckets: DataFrame, n_buckets: int) -> DataFrame:
-        """The buckets of runs that have several, each with the number of the run's rows before it."""
-        located = (
+        longest = min(seen["rows"], seen["highest"] - seen["lowest"] + 1)
+        rows = uncut if longest <= size else self._copy_into_blocks(bucketed, self._placed(buckets, seen["n"]), size)
+        return Blocks(spread(rows, seen["rows"], [*self.keys, BLOCK]), self.keys, size, longest)
+
+    def _placed(self, buckets: DataFrame, n_buckets: int) -> DataFrame:
+        """The buckets of runs that have several, each with the ``_offset`` of its first row in the run."""
+        placed = (
             Ordered(buckets, self.keys, ["_bucket"], at_most=n_buckets)
             .scan(_offset=earlier("sum", "_count"), _total=overall("sum", "_count"))
             .frame.where("_count < _total")
         )
         if n_buckets <= broadcast_rows(buckets.sparkSession):
-            return broadcast_if_small(located, n_buckets)
-        return lookup_side(located)
+            return broadcast_if_small(placed, n_buckets)
+        return lookup_side(placed)
 
-    def _copy_into_blocks(self, placed: DataFrame, size: int) -> DataFrame:
-        """Send each row to every block that may need it, then work out exact positions there.
+    def _copy_into_blocks(self, bucketed: DataFrame, placed: DataFrame, size: int) -> DataFrame:
+        """Send each row to every block that may need it.
 
-        A bucket's count and outer indexes bound each row's position from both sides. The bounds
-        meet on a bucket's first and last row, and everywhere if it has no gaps. Each block receives
-        consecutive rows that include such an exact one, which pins down all the others.
+        A bucket's count and outer indexes bound each of its rows' positions from both sides, exactly
+        if it has no gaps, so each block receives consecutive rows. Those from buckets that begin before
+        the block carry ``_edge``, where their bucket ends; counting back from there places them all.
         """
         index = quote(self.order)
         earliest = f"_offset + greatest(0, _count - 1 - (_highest - {index}))"
         latest = f"_offset + least(_count - 1, {index} - _lowest)"
         first_block = f"greatest(0, {earliest} - {self.after}) div {size}"
-        last_block = f"coalesce({latest} + {self.before}, 0) div {size}"
-        copies = placed.selectExpr(
-            "*", f"coalesce({earliest}, 0) AS _earliest", f"explode(sequence({first_block}, {last_block})) AS {BLOCK}"
-        )
-        copies = with_columns(copies, {"_rank": f"row_number() {self.in_order}"})
-        copies = with_columns(copies, {POSITION: f"_rank + max(_earliest - _rank) {self.over_rows(None, None)}"})
-        return with_columns(
-            copies, {OWNED: f"{POSITION} div {size} = {BLOCK}", CONTINUES: f"coalesce(_total, 0) > ({BLOCK} + 1) * {size}"}
+        last_block = f"coalesce(least({latest} + {self.before}, _total - 1), 0) div {size}"
+        return (
+            bucketed.join(placed, [*self.keys, "_bucket"], "left")
+            .selectExpr("*", f"explode(sequence({first_block}, {last_block})) AS {BLOCK}")
+            .selectExpr(
+                *quote_all(self.samples.columns),
+                BLOCK,
+                f"coalesce(_total, 0) > ({BLOCK} + 1) * {size} AS {CONTINUES}",
+                f"if(_offset < {BLOCK} * {size}, _offset + _count, NULL) AS _edge",
+            )
         )
+
+
+def _fused(steps: Sequence[Mapping[str, str]]) -> list[dict[str, str]]:
+    """Put neighbouring steps that do not depend on each other into one projection, and so one pass over the rows."""
+    fused = [dict(steps[0])]
+    for columns in steps[1:]:
+        mentioned = " ".join([*quote_all(columns), *columns.values()]).lower()
+        if any(re.search(rf"(?<!\w){re.escape(quote(name)[1:-1].lower())}(?!\w)", mentioned) for name in fused[-1]):
+            fused.append({})
+        fused[-1].update(columns)
+    return fused

@@ -10,7 +10,7 @@ from heatrun.jobs.report import smoothed
 from heatrun.operators.channels import reading_columns
 from heatrun.operators.intervals import SECOND, with_second
 from heatrun.operators.thinning import thin_curve
-from heatrun.rig import CHANNELS, COATINGS, INDEX, RUN, SAMPLE_KEY
+from heatrun.rig import CHANNELS, COATINGS, INDEX, MIDDLE_READINGS, OUTDOOR_SHEET_HEADERS, RUN, SAMPLE_KEY
 from heatrun.sources.tables import read_table
 
 _AXIS_PADDING_SECONDS = 180
@@ -30,16 +30,25 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothed(master).to_frame().selectExpr(*SAMPLE_KEY, curves)
 
 
+def indoor_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four curves of each indoor study's chart, labelled like their outdoor counterparts."""
+    samples = with_second(read_table(spark, data_dir, "indoor_samples"))
+    curves = rows_of({"label": text(OUTDOOR_SHEET_HEADERS[name]), "temperature": name} for name in MIDDLE_READINGS)
+    return samples.selectExpr(*SAMPLE_KEY, f"{SECOND} AS clock_seconds", curves)
+
+
 def chart_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute summaries per channel that keep the extremes, so that a chart of a long run still shows spikes."""
     master = with_columns(read_table(spark, data_dir, "master_logs"), {"bucket_no": floor_div(INDEX, _ENVELOPE_ROWS)})
+    in_bucket = f"OVER (PARTITION BY {RUN}, bucket_no)"
+    master = with_columns(master, {f"{c}_{end}": f"{end}({c}) {in_bucket}" for c in CHANNELS for end in ("min", "max")})
     figures = {
         "n": "count({0})",
         "mean_temp": "avg({0})",
         "min_temp": "min({0})",
         "max_temp": "max({0})",
-        "min_index": "min(if({0} IS NULL, NULL, struct({0} AS height, {1}))).{1}",
-        "max_index": "min(if({0} IS NULL, NULL, struct(-{0} AS depth, {1}))).{1}",
+        "min_index": "min(if({0} = {0}_min, {1}, NULL))",
+        "max_index": "min(if({0} = {0}_max, {1}, NULL))",
         "first_temp": "min_by({0}, if({0} IS NULL, NULL, {1}))",
         "last_temp": "max_by({0}, if({0} IS NULL, NULL, {1}))",
     }

@@ -10,6 +10,12 @@ SELECT series_id, index_sample, label, chart, {CLOCK_SECONDS} AS clock_seconds,
        avg(reading) OVER (PARTITION BY series_id, channel ORDER BY pos ROWS 119 PRECEDING) AS temperature
 FROM readings JOIN curves USING (channel)"""
 
+INDOOR_CHART_SERIES = f"""WITH {INDOOR}
+SELECT series_id, index_sample, {CLOCK_SECONDS} AS clock_seconds, label, temperature
+FROM indoor UNPIVOT INCLUDE NULLS (temperature FOR label IN (
+    coated_21_175_middle AS "AA03 (21.175) Middle Ave. (C)", coated_21_174_middle AS "AA03 (21.174) Middle Ave. (C)",
+    coated_23_10_middle AS "AA03 (23.10) middle Ave. (C)", uncoated_middle AS "Uncoated middle Ave. (C)"))"""
+
 CHART_ENVELOPE = f"""WITH {CHANNEL_READINGS}
 SELECT series_id, floor(index_sample / 600)::BIGINT AS bucket_no, channel, count(*) AS n,
        avg(reading) AS mean_temp, min(reading) AS min_temp, max(reading) AS max_temp,

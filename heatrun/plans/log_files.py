@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.clocks import format_hours_minutes, minute_clock_micros, plus_seconds, seconds_between
 from heatrun.functions.file_names import IS_CSV, IS_INGEST_CANDIDATE, IS_LEGACY_LOG, IS_LOG
-from heatrun.functions.sql import aggregate, rows_of, text, with_columns
-from heatrun.operators.logs import check_names, file_timeline
+from heatrun.functions.sql import aggregate, computed_once, rows_of, text, with_columns
+from heatrun.operators.logs import check_names
 from heatrun.operators.ordered import Ordered, earlier, later
-from heatrun.operators.outliers import SPIKE_RULE, flag_outliers, outlier_tallies
+from heatrun.operators.outliers import SPIKE_RULE, array_tallies, array_verdicts, flag_outliers, outlier_tallies
 from heatrun.operators.rolling import rolling_mean, trailing
 from heatrun.operators.sizing import checkpoint
-from heatrun.rig import CHANNELS, FILE_KEY, PROBE_GROUPS, RUN
+from heatrun.operators.timeline import Timeline
+from heatrun.rig import FILE_KEY, PROBE_GROUPS, RUN
 from heatrun.sources.commits import publish
 from heatrun.sources.deliveries import dated_logs, latest_deliveries, log_folders
 from heatrun.sources.folders import list_files, read_files
@@ -91,17 +92,13 @@ def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept, outlying and missing lines per log and probe group, had each group been the one screened."""
-    lines = probe_means(_readable_files(spark, data_dir, IS_LOG), PROBE_GROUPS, outer=True)
-    flagged = flag_outliers(file_timeline(lines), CHANNELS, SPIKE_RULE).to_frame()
-    groups = rows_of(
-        {"probe_group": text(prefix), "value": channel, "value_kept": f"{channel}_kept"}
-        for channel, prefix in PROBE_GROUPS.items()
-    )
-    return aggregate(
-        flagged.selectExpr(RUN, "file_name AS source_file", "line_no", groups),
-        [RUN, "source_file", "probe_group"],
-        {"n_rows": "count(line_no)", **outlier_tallies("value", is_row="line_no IS NOT NULL")},
+    averaged = probe_means(_readable_files(spark, data_dir, IS_LOG), PROBE_GROUPS)
+    groups = rows_of({"probe_group": text(prefix), "readings": channel} for channel, prefix in PROBE_GROUPS.items())
+    judged = computed_once(
+        averaged.selectExpr(RUN, "file_name AS source_file", groups),
+        {"verdicts": array_verdicts("readings", SPIKE_RULE)},
     )
+    return with_columns(judged, array_tallies("verdicts")).drop("readings", "verdicts")
 
 
 def clean_legacy_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +110,7 @@ def clean_legacy_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         named_cells(files, {**_LEGACY_PROBES, "micros": _TIME_HEADER}),
         {"micros": minute_clock_micros("micros"), **{probe: number_in(probe) for probe in _LEGACY_PROBES}},
     )
-    timeline = flag_outliers(file_timeline(lines), ["uncoated"], SPIKE_RULE)
+    timeline = flag_outliers(Timeline(lines, FILE_KEY, "line_no", whole=True), ["uncoated"], SPIKE_RULE)
     timeline = rolling_mean(timeline, {f"{probe}_smooth": probe for probe in _LEGACY_PROBES}, _LEGACY_SMOOTHING)
     cleaned = checkpoint(timeline.to_frame())
 

@@ -56,14 +56,16 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tracks = {
         name: Track(
-            f"CASE WHEN {name} IS NULL THEN 'missing' WHEN {name} = {double(FAULT_VALUE)} THEN 'fault' "
-            f"WHEN {name} IN ({name}_lag, {name}_lead) THEN 'frozen' END",
+            {
+                "missing": f"{name} IS NULL",
+                "fault": f"{name} = {double(FAULT_VALUE)}",
+                "frozen": f"{name} != {double(FAULT_VALUE)} AND {name} IN ({name}_lag, {name}_lead)",
+            },
             opens=f"{POSITION} = 0 OR NOT ({name} <=> {name}_lag)",
         )
         for name in CHANNELS
     }
-    long_enough = " OR ".join(f"(state = {text(kind)} AND n_rows >= {rows})" for kind, rows in _OUTAGE_ROWS.items())
-    outages = mark_stretches(timeline, tracks, "channel").summarise().where(long_enough)
+    outages = mark_stretches(timeline, tracks, "channel").summarise(min_rows=_OUTAGE_ROWS)
     return outages.frame.selectExpr(RUN, "channel", "first_index", "last_index", "n_rows", "state AS kind")
 
 

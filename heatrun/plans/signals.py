@@ -104,20 +104,20 @@ def adjusted_exponential_average(spark: SparkSession, data_dir: str) -> DataFram
 def gradient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned channels and AA03's heating rate, after one cleaning pass and after a second."""
     timeline = Timeline(average_probes(read_table(spark, data_dir, "master_logs"), _RATE_GROUPS, keep=SAMPLE_KEY))
-    columns = [*_RATE_GROUPS, "gradient", "gradient_smooth"]
-    passes = []
-    for pass_no in (1, 2):
-        timeline = gradient(_cleaned(timeline, list(_RATE_GROUPS)), {"gradient": "aa03"})
-        timeline = rolling_mean(timeline, {"gradient_smooth": "gradient"}, _RATE_SMOOTHING)
-        timeline = timeline.step({f"pass_{pass_no}_{name}": name for name in columns})
-        passes.append({"pass_no": pass_no, **{name: f"pass_{pass_no}_{name}" for name in columns}})
-    return timeline.to_frame().selectExpr(*SAMPLE_KEY, rows_of(passes))
+    passes = {n: {name: f"{name}_pass_{n}" for name in (*_RATE_GROUPS, "gradient", "gradient_smooth")} for n in (1, 2)}
+    for names in passes.values():
+        timeline = _cleaned(timeline, list(_RATE_GROUPS)).step({names[channel]: channel for channel in _RATE_GROUPS})
+    timeline = gradient(timeline, {names["gradient"]: names["aa03"] for names in passes.values()})
+    timeline = rolling_mean(timeline, {names["gradient_smooth"]: names["gradient"] for names in passes.values()}, _RATE_SMOOTHING)
+    return timeline.to_frame().selectExpr(*SAMPLE_KEY, rows_of({"pass_no": n, **names} for n, names in passes.items()))
 
 
 def gradient_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which AA03 heats fastest, each with an estimate of where its climb began."""
     timeline = Timeline(read_table(spark, data_dir, "master_logs"))
-    timeline = smoothed_gradient(_cleaned(_cleaned(timeline, ["aa03_temp"]), ["aa03_temp"]), {"rate": "aa03_temp"}, _RATE_SMOOTHING)
+    for _ in range(2):
+        timeline = _cleaned(timeline, ["aa03_temp"], precise=True)
+    timeline = smoothed_gradient(timeline, {"rate": "aa03_temp"}, _RATE_SMOOTHING)
     earlier_index = f"lag({INDEX}, {_ROWS_FROM_ONSET_TO_PEAK}) {timeline.in_order}"
     timeline = timeline.step(
         # Nine decimals make rates that differ only by summation order equal.
@@ -137,5 +137,5 @@ def spike_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return onsets.selectExpr(*SAMPLE_KEY, "onset_no", "reading", "reading_change AS window_change")
 
 
-def _cleaned(timeline: Timeline, channels: Sequence[str]) -> Timeline:
-    return rolling_mean(blank_outliers(timeline, channels, FINE_RULE), channels, _RATE_SMOOTHING)
+def _cleaned(timeline: Timeline, channels: Sequence[str], precise: bool = False) -> Timeline:
+    return rolling_mean(blank_outliers(timeline, channels, FINE_RULE), channels, _RATE_SMOOTHING, precise)

@@ -87,7 +87,7 @@ def trend_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     detector = REPORT_DETECTOR
     timeline = detector.with_slopes(smoothed(read_table(spark, data_dir, "master_logs")), _COATED)
     tracks = {
-        coating: Track(detector.trend(channel), {"reading": channel}) for coating, channel in COATED_CHANNELS.items()
+        coating: Track(detector.trends(channel), {"reading": channel}) for coating, channel in COATED_CHANNELS.items()
     }
     stretches = (
         mark_stretches(timeline, tracks, "coating")
@@ -132,7 +132,7 @@ def plateau_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     for (coating, channel), stable_milli in product(COATED_CHANNELS.items(), _STABLE_MILLI):
         stable = replace(REPORT_DETECTOR, stable_slope=stable_milli / 1000).is_stable(channel)
         values = {"reading": channel, **{f"rise_{milli}": f"{channel}_rise_{milli}" for milli in _RISE_MILLI}}
-        tracks[f"{coating} {stable_milli}"] = Track(f"nullif({stable}, false)", values)
+        tracks[f"{coating} {stable_milli}"] = Track({"stable": stable}, values)
         settings += [
             {"coating": text(coating), "stable_milli": stable_milli, "min_rows": min_rows, "rise_milli": rise_milli}
             for min_rows, rise_milli in product(_MIN_ROWS, _RISE_MILLI)

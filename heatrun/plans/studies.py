@@ -1,5 +1,6 @@
 """Indoor and outdoor studies of three treatments at stepped currents."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from heatrun.operators.change_points import split_by_level
 from heatrun.operators.channels import blank_faults, one_row_per_channel
 from heatrun.operators.intervals import SECOND, anchor_clocks, rows_covered, rows_in_index_range
 from heatrun.operators.summaries import serial_t_test
-from heatrun.rig import INDEX, INDOOR_SHEET_HEADERS, RUN, SPECIMENS, STUDY_CONTROL, TREATMENTS
+from heatrun.rig import INDEX, INDOOR_SHEET_HEADERS, OUTDOOR_SHEET_HEADERS, RUN, SPECIMENS, STUDY_CONTROL, TREATMENTS
 from heatrun.sources.deliveries import restore_folders
 from heatrun.sources.shared import new_workspace
 from heatrun.sources.tables import read_raw, read_table
@@ -41,9 +42,16 @@ def outdoor_phase_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_phase_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indoor comparison end to end, starting from workbook files."""
-    folders, output = restore_folders(read_raw(spark, data_dir, "workbooks")), new_workspace(spark, "workbook-study")
-    samples = sheet_samples(load_sheets(spark, folders, f"{output}/problems", INDOOR_SHEET_HEADERS), INDOOR_SHEET_HEADERS)
-    return compare_phases(rows_covered(samples, read_raw(spark, data_dir, "test_phases")), f"{output}/tests")
+    samples = _workbook_samples(spark, data_dir, INDOOR_SHEET_HEADERS)
+    rows = rows_covered(samples, read_raw(spark, data_dir, "test_phases"))
+    return compare_phases(rows, new_workspace(spark, "indoor-tests"))
+
+
+def outdoor_workbook_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outdoor comparison end to end, starting from workbook files."""
+    samples = _workbook_samples(spark, data_dir, OUTDOOR_SHEET_HEADERS)
+    phases, faults = (read_raw(spark, data_dir, name) for name in ("test_phases", "fault_intervals"))
+    return compare_phases(outdoor_phase_rows(samples, phases, faults), new_workspace(spark, "outdoor-tests"))
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,5 +172,10 @@ def _phase_rows(spark: SparkSession, data_dir: str, setting: str) -> DataFrame:
     return rows_covered(read_table(spark, data_dir, f"{setting}_samples"), read_raw(spark, data_dir, "test_phases"))
 
 
+def _workbook_samples(spark: SparkSession, data_dir: str, headers: Mapping[str, str]) -> DataFrame:
+    folders = restore_folders(read_raw(spark, data_dir, "workbooks"))
+    return sheet_samples(load_sheets(spark, folders, new_workspace(spark, "unusable-workbooks"), headers), headers)
+
+
 def _outdoor_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("outdoor_samples", "test_phases", "fault_intervals")]

@@ -1,23 +1,24 @@
 """Warehouse jobs, run on a catalog table that starts with the earlier loads."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.sql import aggregate
 from heatrun.jobs.warehouse import VALUES, append_rows, current_samples, load_master, merge_master
-from heatrun.rig import INDEX, RUN, SAMPLE_KEY
+from heatrun.rig import RUN, SAMPLE_KEY
 from heatrun.sources.shared import new_workspace
 from heatrun.sources.tables import read_raw
 
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the master as a new load, then count each run's rows in the stored table."""
-    table = _working_copy(spark, data_dir)
-    load = load_master(read_raw(spark, data_dir, "master_logs"), table)
-    per_sample = aggregate(
-        spark.table(table), [RUN, INDEX], {"copies": "count(1)", "appended": f"count_if(load_id = {load.load_id})"}
-    )
+    with _working_copy(spark, data_dir) as table:
+        load = load_master(read_raw(spark, data_dir, "master_logs"), table)
+        copies = {"copies": "count(1)", "appended": f"count_if(load_id = {load.load_id})"}
+        per_sample = aggregate(spark.table(table), SAMPLE_KEY, copies)
     return aggregate(
         per_sample,
         [RUN],
@@ -32,18 +33,27 @@ def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse with one current row per sample, however often it was loaded."""
-    return current_samples(spark, _working_copy(spark, data_dir))
+    with _working_copy(spark, data_dir) as table:
+        return current_samples(spark, table)
 
 
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the master into the warehouse and return the merged table with what happened to each sample."""
     master = read_raw(spark, data_dir, "master_logs")
-    merged = merge_master(master, _working_copy(spark, data_dir), new_workspace(spark, "warehouse-versions"))
+    with _working_copy(spark, data_dir) as table:
+        merged = merge_master(master, table, new_workspace(spark, "warehouse-versions"))
     return merged.select(*SAMPLE_KEY, *VALUES, "outcome")
 
 
-def _working_copy(spark: SparkSession, data_dir: str) -> str:
-    """The name of a new table that holds the earlier loads; the input table is never written to."""
+@contextmanager
+def _working_copy(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The name of a new table that holds the earlier loads; the input table is never written to.
+
+    The name leaves the catalog again afterwards. The files stay, so results can still be read.
+    """
     table = f"temperatures_{uuid.uuid4().hex}"
     append_rows(read_raw(spark, data_dir, "warehouse_temps"), table, new_workspace(spark, "warehouse"))
-    return table
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE {table}")

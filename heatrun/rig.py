@@ -75,3 +75,20 @@ INDOOR_SHEET_HEADERS = {
     "coated_23_10_middle": "Coted 23.10 middle Ave. (C)",
     "uncoated_middle": "Uncoated middle  Ave. (C)",
 }
+
+# Headers of the outdoor study sheets, which differ in how they capitalise "middle".
+OUTDOOR_SHEET_HEADERS = {
+    "coated_21_175_right": "AA03 (21.175) ConnectorR Ave. (C)",
+    "coated_21_175_middle": "AA03 (21.175) Middle Ave. (C)",
+    "coated_21_175_left": "AA03 (21.175) ConnectorL Ave. (C)",
+    "coated_21_174_right": "AA03 (21.174) ConnectorR Ave. (C)",
+    "coated_21_174_middle": "AA03 (21.174) Middle Ave. (C)",
+    "coated_21_174_left": "AA03 (21.174) ConnectorL Ave. (C)",
+    "coated_23_10_right": "AA03 (23.10) ConnectorR Ave. (C)",
+    "coated_23_10_middle": "AA03 (23.10) middle Ave. (C)",
+    "coated_23_10_left": "AA03 (23.10) ConnectorL Ave. (C)",
+    "uncoated_right": "Uncoated ConnectorR Ave. (C)",
+    "uncoated_middle": "Uncoated middle Ave. (C)",
+    "uncoated_left": "Uncoated ConnectorL Ave. (C)",
+    "ambient": "Ambient Ave. (C)",
+}

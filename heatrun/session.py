@@ -9,6 +9,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     # A block with its margins fits the window operator's plain in-memory buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     # Stacked windows generate more classes than the default cache of 100 keeps compiled.

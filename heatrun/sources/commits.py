@@ -104,7 +104,7 @@ class KeyedTable:
         folders = self._since_snapshot(before)
         changes = self._changes(folders)
         if runs is not None:
-            changes = changes.join(runs.select(RUN), RUN, "left_semi")
+            changes = changes.join(runs.select(RUN).distinct(), RUN, "left_semi")
         current = self._newest(changes) if len(folders) > 1 else changes.where("NOT _withdrawn")
         return current.drop("_batch", "_withdrawn")
 

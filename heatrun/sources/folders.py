@@ -7,6 +7,7 @@ what is new, and no file goes unreported. Each single file must fit into a task'
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -77,19 +78,24 @@ def read_files(listing: DataFrame) -> DataFrame:
 
 
 def write_files(files: DataFrame, root: str) -> None:
-    """Write each ``(series_id, file_name, body)`` into its run's folder. A retried task writes the same bytes."""
+    """Write each ``(series_id, file_name, body)`` into its run's folder below a new ``root``.
+
+    A file gets its name only once it is complete, so a lost or repeated task leaves none half written.
+    """
     root = qualified(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = _locate(root)
+        unfinished = f"{base}/_writing-{uuid.uuid4().hex}"
         for batch in batches:
             for file in batch.to_pylist():
-                name = file["file_name"]
+                folder, name = f"{base}/{RUN}={file[RUN]}", file["file_name"]
                 if "/" in name or name in ("", ".", ".."):
                     raise ValueError(f"{name!r} is not a base name")
-                filesystem, folder = _locate(f"{root}/{RUN}={file[RUN]}")
                 filesystem.create_dir(folder)
-                with filesystem.open_output_stream(f"{folder}/{name}", compression=None) as stream:
+                with filesystem.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(file["body"])
+                filesystem.move(unfinished, f"{folder}/{name}")
             yield batch.select([RUN])
 
     written = files.selectExpr(*FILE_KEY, "binary(body) AS body").mapInArrow(write, f"{RUN} bigint")

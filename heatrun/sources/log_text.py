@@ -43,11 +43,10 @@ def parse_bodies(files: DataFrame, keep_body: bool = False) -> DataFrame:
     )
 
 
-def data_lines(parsed: DataFrame, keep: Sequence[str] = FILE_KEY, outer: bool = False) -> DataFrame:
-    """A row per data line: ``keep``, ``line_no`` from 1 and ``cells``. With ``outer``, a lineless file keeps a row."""
-    explode = "posexplode_outer" if outer else "posexplode"
-    lines = parsed.selectExpr(*quote_all(keep), f"{explode}(lines) AS (_offset, _line)")
-    return lines.selectExpr(*quote_all(keep), "_offset + 1L AS line_no", "explode(array(split(_line, ','))) AS cells")
+def data_lines(parsed: DataFrame, keep: Sequence[str] = FILE_KEY) -> DataFrame:
+    """A row per data line: ``keep``, ``line_no`` from 1 and ``cells``."""
+    split = "posexplode(transform(lines, line -> split(line, ','))) AS (_offset, cells)"
+    return parsed.selectExpr(*quote_all(keep), split).selectExpr(*quote_all(keep), "_offset + 1L AS line_no", "cells")
 
 
 def header_offset(name: str, header: str = "header") -> str:
@@ -70,23 +69,16 @@ def number_in(cell: str) -> str:
     return finite(parse_decimal(cell))
 
 
-def probe_means(
-    parsed: DataFrame,
-    groups: Mapping[str, str],
-    keep: Sequence[str] = FILE_KEY,
-    outer: bool = False,
-    skip_faults: bool = False,
-) -> DataFrame:
-    """A row per data line with, per ``{output: header prefix}``, the mean of the numbers under those headers."""
-    offsets = {
-        f"_offsets_{number}": f"array_compact(transform(header, (name, i) -> if(startswith(name, {text(prefix)}), i, NULL)))"
-        for number, prefix in enumerate(groups.values())
-    }
-    lines = data_lines(computed_once(parsed, offsets), [*keep, *offsets], outer)
+def probe_means(parsed: DataFrame, groups: Mapping[str, str], skip_faults: bool = False) -> DataFrame:
+    """Add, per ``{output: header prefix}``, an array of each line's mean of the numbers under those headers."""
     counts = is_finite("x") + (f" AND x != {double(FAULT_VALUE)}" if skip_faults else "")
-    numbers = {
-        output: f"filter(transform({offset}, i -> {parse_decimal('get(cells, i)')}), x -> {counts})"
-        for output, offset in zip(groups, offsets)
-    }
-    means = (f"try_divide(aggregate({name}, 0D, (a, x) -> a + x), size({name})) AS {name}" for name in quote_all(groups))
-    return computed_once(lines, numbers).selectExpr(*quote_all(keep), "line_no", *means)
+    add = f"(s, x) -> if({counts}, struct(s.total + x AS total, s.n + 1 AS n), s)"
+    offsets, means = {}, {}
+    for output, prefix in groups.items():
+        name = f"_offsets_{len(offsets)}"
+        offsets[name] = f"array_compact(transform(header, (name, i) -> if(startswith(name, {text(prefix)}), i, NULL)))"
+        numbers = f"transform({name}, i -> {parse_decimal('get(cells, i)')})"
+        mean = f"aggregate({numbers}, struct(0D AS total, 0 AS n), {add}, s -> try_divide(s.total, s.n))"
+        means[output] = f"transform(_cells, cells -> {mean})"
+    split = computed_once(parsed, {"_cells": "transform(lines, line -> split(line, ','))", **offsets})
+    return computed_once(split, means).drop("_cells", *offsets)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from heatrun.functions.sql import aggregate, text, with_columns
+from heatrun.functions.sql import aggregate, text
 from heatrun.jobs.report import REPORT_SCHEMA, measure_plateaus, present_plateaus, smoothed
 from heatrun.operators.channels import blank_non_finite
 from heatrun.operators.ordered import Ordered
 from heatrun.operators.plateaus import REPORT_DETECTOR
-from heatrun.operators.sizing import broadcast_if_small, measured_checkpoint
+from heatrun.operators.sizing import attach, broadcast_if_small, hash_salt, measured_checkpoint
 from heatrun.rig import COATINGS, INDEX, RUN
 from heatrun.sources.commits import KeyedTable
 from heatrun.sources.master import MasterStore
@@ -57,18 +57,15 @@ def _table(spark: SparkSession, location: str) -> KeyedTable:
 
 def _last_settled_plateaus(touched: DataFrame, stored: DataFrame) -> DataFrame:
     """Per touched run and coating: how many plateaus stand, where the last ends and where to resume reading."""
-    tracks = with_columns(touched, {"coating": f"explode(array({', '.join(map(text, COATINGS))}))"})
-
-    def of_last_settled(column: str) -> str:
-        return f"max(if(settled_index < changed_from, {column}, NULL))"
-
+    tracks = touched.selectExpr(RUN, f"explode(array({', '.join(map(text, COATINGS))})) AS coating")
+    settled = attach(stored, touched, [RUN], hash_salt("segment_no")).where("settled_index < changed_from")
     return aggregate(
-        tracks.join(stored, _TRACK, "left"),
+        settled.unionByName(tracks, allowMissingColumns=True),
         _TRACK,
         {
-            "n_settled": f"coalesce({of_last_settled('segment_no')}, 0)",
-            "settled_until": of_last_settled("last_index"),
-            "resume_from": of_last_settled("resume_index"),
+            "n_settled": "coalesce(max(segment_no), 0)",
+            "settled_until": "max(last_index)",
+            "resume_from": "max(resume_index)",
         },
     )
 

@@ -23,10 +23,13 @@ def summarise_windows(
     deliveries: DataFrame, location: str, every: str | None = POLL_INTERVAL, window: str = "10 minutes"
 ) -> StreamingQuery:
     """Keep each probe group's mean and peak per run and time window current, however late a file comes."""
-    lines = probe_means(first_readable_logs(deliveries), PROBE_GROUPS, keep=[RUN, "started_at"], skip_faults=True)
-    values = with_columns(lines, {"at": plus_seconds("started_at", "line_no - 1")})
-    values = with_columns(values, {"window_start": f"window(at, {text(window)}).start"}).selectExpr(
-        RUN, "window_start", rows_of({"probe_group": text(prefix), "value": name} for name, prefix in PROBE_GROUPS.items())
+    averaged = probe_means(first_readable_logs(deliveries), PROBE_GROUPS, skip_faults=True)
+    groups = rows_of({"probe_group": text(prefix), "readings": channel} for channel, prefix in PROBE_GROUPS.items())
+    window_start = f"window({plus_seconds('started_at', 'elapsed')}, {text(window)}).start"
+    values = (
+        averaged.selectExpr(RUN, "started_at", groups)
+        .selectExpr("*", "posexplode(readings) AS (elapsed, value)")
+        .selectExpr(RUN, f"{window_start} AS window_start", "probe_group", "value")
     )
     return start_job(values, _windows(deliveries.sparkSession, location).add, location, every)
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from itertools import accumulate
 
 from tests.brute_force.basics import FAULT, clock_text
-from tests.brute_force.studies import INDOOR_HEADERS
+from tests.brute_force.studies import INDOOR_HEADERS, OUTDOOR_HEADERS
 from tests.builders import LOG_HEADER, log_body, log_name, workbook, write_tables
 
 BIG = 2**40
@@ -176,6 +176,7 @@ def _studies(rng):
         (4, 2, 300, 0, 69),
         (5, 1, 500, 0, 34),
         (8, 1, 300, 0, 10),
+        (8, 2, 400, 11, 39),
     ]
     faults = [
         (BIG, "mask", "coated_23_10_middle", 300, 480),
@@ -188,6 +189,7 @@ def _studies(rng):
         (BIG, "drop", None, 560, 550),
         (BIG, "drop", None, 790, 9000),
         (4, "mask", "uncoated_middle", 3, 9),
+        (8, "drop", None, 8, 15),
     ]
     rows = [[*(round(rng.gauss(40 + c, 1), 3) for c in range(4)), n / 86400 + n % 2] for n in range(300)]
     rows[20][1], rows[220][0], rows[221][2], rows[222][3], rows[30], rows[40][4] = None, "n/a", "#N/A", True, [], "0:0:40"
@@ -200,6 +202,7 @@ def _studies(rng):
         5: workbook(sheet)[:900],
         6: b"",
         7: workbook([]),
+        8: workbook([["time", *OUTDOOR_HEADERS], *([n / 86400, *outdoor[n][3:15], 18.0] for n in range(40))]),
     }
     return {
         "indoor_samples": indoor,

@@ -19,6 +19,16 @@ INDOOR_HEADERS = {
     "Coted 23.10 middle Ave. (C)": "coated_23_10_middle",
     "Uncoated middle  Ave. (C)": "uncoated_middle",
 }
+OUTDOOR_HEADERS = {
+    f"{label} {position} Ave. (C)": f"{specimen}_{place}"
+    for label, middle, specimen in (
+        ("AA03 (21.175)", "Middle", "coated_21_175"),
+        ("AA03 (21.174)", "Middle", "coated_21_174"),
+        ("AA03 (23.10)", "middle", "coated_23_10"),
+        ("Uncoated", "middle", "uncoated"),
+    )
+    for position, place in (("ConnectorR", "right"), (middle, "middle"), ("ConnectorL", "left"))
+} | {"Ambient Ave. (C)": "ambient"}
 
 
 def p_value(t, degrees):
@@ -104,26 +114,21 @@ def scan_workbooks(data_dir):
     ]
 
 
-def workbook_phase_comparison(data_dir):
+def usable_sheets(data_dir, wanted):
     usable = {}
     for run, headers, rows in sheets(data_dir):
         places = {header: place for place, header in reversed(headers.items())}
-        if {"time", *INDOOR_HEADERS} <= set(places):
+        if {"time", *wanted} <= set(places):
             usable[run] = [
-                {"index_sample": index, "clock": clock, **{name: cells[places[h]] for h, name in INDOOR_HEADERS.items()}}
+                {"index_sample": index, "clock": clock, **{name: cells[places[h]] for h, name in wanted.items()}}
                 for index, clock, cells in rows
             ]
-    return comparison(data_dir, usable)
-
-
-def indoor_phase_comparison(data_dir):
-    return comparison(data_dir, runs(data_dir, "indoor_samples"))
+    return usable
 
 
-def outdoor_phase_comparison(data_dir):
-    outdoor = runs(data_dir, "outdoor_samples")
+def cleaned_comparison(data_dir, outdoor):
     spells = [spell for spell in table(data_dir, "fault_intervals") if spell["handling"] == "drop"]
-    dropped = {id(row) for spell in spells for row in covered(outdoor[spell["series_id"]], spell)}
+    dropped = {id(row) for spell in spells for row in covered(outdoor.get(spell["series_id"], []), spell)}
 
     def is_kept(phase, row):
         return phase["phase_no"] == 1 or not (id(row) in dropped or row["coated_23_10_middle"] == FAULT)
@@ -131,6 +136,22 @@ def outdoor_phase_comparison(data_dir):
     return comparison(data_dir, outdoor, is_kept)
 
 
+def workbook_phase_comparison(data_dir):
+    return comparison(data_dir, usable_sheets(data_dir, INDOOR_HEADERS))
+
+
+def outdoor_workbook_comparison(data_dir):
+    return cleaned_comparison(data_dir, usable_sheets(data_dir, OUTDOOR_HEADERS))
+
+
+def indoor_phase_comparison(data_dir):
+    return comparison(data_dir, runs(data_dir, "indoor_samples"))
+
+
+def outdoor_phase_comparison(data_dir):
+    return cleaned_comparison(data_dir, runs(data_dir, "outdoor_samples"))
+
+
 def check_bootstrap_gap_interval(result, data_dir):
     rows, rng, good = {row[:3]: row[3:] for row in result}, np.random.default_rng(0), []
     for phase, treatment, gaps in phase_gaps(data_dir, runs(data_dir, "indoor_samples")):

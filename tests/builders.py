@@ -37,6 +37,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def put_file(root, run, name, body):
+    """Place a file in a run's folder."""
+    path = root / f"series_id={run}" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(body.encode() if isinstance(body, str) else body)
+    return path
+
+
 def log_name(minute, second=0):
     return f"LogFile_2025-03-30-{1 + minute // 60:02}-{minute % 60:02}-{second:02}.csv"
 
