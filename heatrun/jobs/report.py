@@ -44,7 +44,9 @@ def smoothed(master: DataFrame) -> Timeline:
     return rolling_mean(Timeline(master), CHANNELS, REPORT_SMOOTHING)
 
 
-def measure_plateaus(timeline: Timeline, coatings: Mapping[str, Coating] = COATINGS, at_end: Sequence[str] = ()) -> Ordered:
+def measure_plateaus(
+    timeline: Timeline, coatings: Mapping[str, Coating] = COATINGS, at_end: Sequence[str] = ()
+) -> Ordered:
     """Each coating's plateaus on a smoothed timeline, compared with its control, and their last row's ``at_end``."""
     return find_plateaus(
         timeline,

@@ -27,9 +27,11 @@ _SHOWS_FAULT = f"coated_23_10_middle <=> {double(FAULT_VALUE)}"
 def load_sheets(
     spark: SparkSession, folders: str | DataFrame, problems_location: str, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Decode the workbooks in the run folders. Those that are broken, or lack one of ``headers``, are listed and left out."""
+    """Decode the run folders' workbooks. Broken ones, and those lacking one of ``headers``, are listed instead."""
     sheets = decode_workbooks(read_files(list_files(spark, folders)))
-    sheets, seen = measured_checkpoint(require_headers(sheets, headers) if headers else sheets, unusable="count(problem)")
+    if headers:
+        sheets = require_headers(sheets, headers)
+    sheets, seen = measured_checkpoint(sheets, unusable="count(problem)")
     publish(sheets.where("problem IS NOT NULL").select(*FILE_KEY, "problem"), problems_location)
     if seen["unusable"]:
         log.warning("%d of %d workbooks cannot be used; see %s", seen["unusable"], seen["n"], problems_location)
@@ -38,7 +40,9 @@ def load_sheets(
 
 def treatment_gaps(phase_rows: DataFrame) -> DataFrame:
     """A row per phase row and treatment with the ``gap``: control minus treated, null unless both are there."""
-    gaps = rows_of({"treatment": text(name), "gap": f"{STUDY_CONTROL} - {column}"} for name, column in TREATMENTS.items())
+    gaps = rows_of(
+        {"treatment": text(name), "gap": f"{STUDY_CONTROL} - {column}"} for name, column in TREATMENTS.items()
+    )
     return phase_rows.selectExpr(RUN, "phase_no", "amps", INDEX, gaps)
 
 
@@ -55,7 +59,7 @@ def compare_phases(phase_rows: DataFrame, text_location: str, omit_missing: bool
 
 
 def outdoor_phase_rows(samples: DataFrame, phases: DataFrame, faults: DataFrame) -> DataFrame:
-    """Each outdoor phase's rows. After the first phase, rows with the fault value or in a dropped spell are left out."""
+    """Each outdoor phase's rows; after the first phase, less those with the fault value or in a dropped spell."""
     rows = flag_faults(rows_covered(samples, phases), faults.where("handling = 'drop'"), samples)
     return rows.where(f"phase_no = 1 OR NOT (dropped OR {_SHOWS_FAULT})")
 

@@ -22,7 +22,8 @@ def rank_anomalies(rows: DataFrame, features: Mapping[str, str], key: Sequence[s
     """
     columns = {f"_{name}": finite(f"({value})") for name, value in features.items()}
     measured, size = measured_checkpoint(with_columns(rows, columns))
-    usual = aggregate(measured, [], {name: f"percentile_approx({name}, array(0.25, 0.5, 0.75))" for name in columns}).first()
+    quartiles = {name: f"percentile_approx({name}, array(0.25, 0.5, 0.75))" for name in columns}
+    usual = aggregate(measured, [], quartiles).first()
 
     z_scores = {}
     for name in columns:

@@ -65,7 +65,11 @@ def _refine(fits: DataFrame, rows: DataFrame, by_block: DataFrame) -> Iterator[D
         parts = apply_per_cogroup(rows, places.join(fits, _PAIR_KEY), [RUN, BLOCK], INDEX, _try_on_block, returned)
         sums = aggregate(parts, [*_PAIR_KEY, "candidate"], {f"sum_{name}": f"sum({name})" for name in _SUMS})
         stepped = apply_per_group(
-            sums.join(fits, _PAIR_KEY), _PAIR_KEY, "candidate", _choose, f"{_FIT}, done boolean, lines array<array<double>>"
+            sums.join(fits, _PAIR_KEY),
+            _PAIR_KEY,
+            "candidate",
+            _choose,
+            f"{_FIT}, done boolean, lines array<array<double>>",
         )
         stepped, seen = measured_table(stepped, open="count_if(NOT done)")
         yield stepped
@@ -98,7 +102,9 @@ def _try_on_block(rows: Arrays, fits: Arrays) -> Mapping:
 
 def _choose(tried: Arrays) -> Mapping:
     sums = np.column_stack([tried[f"sum_{name}"] for name in _SUMS])
-    (gain, intercept), loss, done, lines = _step(np.stack(tried["lines"][0]), sums, tried["center"][0], tried["loss"][0])
+    (gain, intercept), loss, done, lines = _step(
+        np.stack(tried["lines"][0]), sums, tried["center"][0], tried["loss"][0]
+    )
     fit = {"gain": [gain], "intercept": [intercept], "loss": [loss], "done": [done], "lines": [lines.tolist()]}
     return {"n": tried["n"][:1], "center": tried["center"][:1], **fit}
 
@@ -116,7 +122,9 @@ def _sums(x: np.ndarray, y: np.ndarray, center: float, lines: np.ndarray) -> np.
     near = pull == residuals
     far = np.divide(pull, residuals, out=np.zeros_like(pull), where=~near)
     powers = np.vander(x - center, 3, increasing=True)
-    return np.column_stack([(pull * (residuals - pull / 2)).sum(axis=1), pull @ powers[:, :2], near @ powers, far @ powers])
+    return np.column_stack(
+        [(pull * (residuals - pull / 2)).sum(axis=1), pull @ powers[:, :2], near @ powers, far @ powers]
+    )
 
 
 def _step(lines: np.ndarray, sums: np.ndarray, center: float, previous_loss: float):

@@ -42,7 +42,10 @@ def cluster_points(points: DataFrame, features: Sequence[str], order: Sequence[s
     axis = list(features).index(order[0])
     ranking = sorted(range(len(centers)), key=lambda cluster: (centers[cluster][axis], centers[cluster]))
     numbers = ", ".join(str(ranking.index(cluster) + 1) for cluster in range(len(centers)))
-    described = {"cluster_no": f"array({numbers})[_cluster]", "distance": f"sqrt({_distances(features, centers)}[_cluster])"}
+    described = {
+        "cluster_no": f"array({numbers})[_cluster]",
+        "distance": f"sqrt({_distances(features, centers)}[_cluster])",
+    }
     return with_columns(assigned, described).select(*quote_all(points.columns), *described)
 
 
@@ -53,7 +56,10 @@ def _equal_groups(points: DataFrame, order: Sequence[str], n_points: int, k: int
 
 
 def _distances(features: Sequence[str], centers: Sequence[Center]) -> str:
-    squares = (" + ".join(f"pow({name} - {double(at)}, 2)" for name, at in zip(quote_all(features), center)) for center in centers)
+    squares = (
+        " + ".join(f"pow({name} - {double(at)}, 2)" for name, at in zip(quote_all(features), center))
+        for center in centers
+    )
     return f"array({', '.join(squares)})"
 
 
@@ -75,4 +81,5 @@ def _summarise(assigned: DataFrame, features: Sequence[str]) -> tuple[list[Cente
 
 def _farthest(points: DataFrame, features: Sequence[str], centers: Sequence[Center]) -> Center:
     point = f"array({', '.join(quote_all(features))})"
-    return tuple(points.selectExpr(f"max(struct(array_min({_distances(features, centers)}), {point} AS point)).point").first()[0])
+    farthest = f"max(struct(array_min({_distances(features, centers)}), {point} AS point)).point"
+    return tuple(points.selectExpr(farthest).first()[0])

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import aggregate, quote, quote_all
-from heatrun.operators.kernels import Arrays, apply_per_group
+from heatrun.operators.kernels import Arrays, apply_per_group, on_all_cores
 from heatrun.operators.spikes import HEAT_UP_ROWS, flag_climbs, heat_up_track
 from heatrun.operators.stretches import mark_stretches
 from heatrun.operators.timeline import POSITION, Timeline
@@ -37,7 +37,8 @@ def fit_heating_curves(timeline: Timeline, channel: str) -> DataFrame:
         {"index": "min(index)", "weight": "count(1)", "reading": "avg(reading)", "scatter": "var_pop(reading)"},
     )
     returned = "first_index bigint, n_rows bigint, start_temp double, final_temp double, tau double, rmse double"
-    return apply_per_group(points, heat_up, "t", _fit, returned).where(f"n_rows >= {HEAT_UP_ROWS}").drop("first_position")
+    fits = apply_per_group(on_all_cores(points, heat_up), heat_up, "t", _fit, returned)
+    return fits.where(f"n_rows >= {HEAT_UP_ROWS}").drop("first_position")
 
 
 def _fit(points: Arrays) -> Mapping:

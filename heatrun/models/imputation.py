@@ -27,12 +27,14 @@ def estimate_channel(samples: DataFrame, target: str, predictors: Sequence[str],
         # Six decimals hide the order in which the sums were taken.
         lines[f"_slope_{n}"] = f"if({enough}, round({finite(f'regr_slope({known}, {x})')}, 6), NULL)"
         lines[f"_intercept_{n}"] = f"round({finite(f'regr_intercept({known}, {x})')}, 6)"
-        lines[f"_fit_{n}"] = f"round(try_divide(regr_slope({known}, {x}) * regr_sxy({known}, {x}), regr_syy({known}, {x})), 6)"
+        explained = f"regr_slope({known}, {x}) * regr_sxy({known}, {x})"
+        lines[f"_fit_{n}"] = f"round(try_divide({explained}, regr_syy({known}, {x})), 6)"
     pooled = aggregate(samples, [], lines).first()
 
     own_lines, pooled_lines = [], []
     for n, x in enumerate(predictors):
-        own_lines.append(f"if(_slope_{n} * {x} IS NULL, NULL, struct(_fit_{n} AS fit, _intercept_{n} + _slope_{n} * {x} AS y))")
+        estimate = f"_intercept_{n} + _slope_{n} * {x}"
+        own_lines.append(f"if({estimate} IS NULL, NULL, struct(_fit_{n} AS fit, {estimate} AS y))")
         slope, intercept = pooled[f"_slope_{n}"], pooled[f"_intercept_{n}"]
         if slope is not None and intercept is not None:
             pooled_lines.append(finite(f"({double(intercept)} + {double(slope)} * {x})"))

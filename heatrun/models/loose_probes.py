@@ -24,7 +24,9 @@ def score_loose_probes(samples: DataFrame, faults: DataFrame) -> DataFrame:
     the other specimens' excess, and of the reading from the other middles. It is trained by counting,
     so it takes one pass and gives the same scores every time.
     """
-    readings = _binned_readings(flag_faults(with_second(samples), faults.where("handling = 'mask'"), samples, MIDDLE_READINGS))
+    marked = flag_faults(with_second(samples), faults.where("handling = 'mask'"), samples, MIDDLE_READINGS)
+    readings = _binned_readings(marked)
+    # The counts have a fixed size: folds, times two labels, times the bins of both features.
     counts = np.zeros((N_FOLDS, len(_FEATURES), _N_BINS, 2))
     for fold, is_fault, *bins, n in aggregate(readings, ["fold", "is_fault", *_FEATURES], {"n": "count(1)"}).collect():
         counts[fold, range(len(_FEATURES)), bins, int(is_fault)] += n
@@ -39,7 +41,9 @@ def score_loose_probes(samples: DataFrame, faults: DataFrame) -> DataFrame:
 
 
 def _binned_readings(rows: DataFrame) -> DataFrame:
-    excesses = {f"{name}_excess": f"{name}_middle - {row_mean([f'{name}_left', f'{name}_right'])}" for name in SPECIMENS}
+    excesses = {
+        f"{name}_excess": f"{name}_middle - {row_mean([f'{name}_left', f'{name}_right'])}" for name in SPECIMENS
+    }
     rows = with_columns(rows, excesses)
     rows = with_columns(
         rows,
@@ -48,7 +52,9 @@ def _binned_readings(rows: DataFrame) -> DataFrame:
             for name, columns in (("excesses", excesses), ("middles", MIDDLE_READINGS))
         },
     )
-    rows = with_columns(rows, {"usual_excess": middle_of("excesses"), "usual_middle": middle_of("middles"), "fold": FOLD})
+    rows = with_columns(
+        rows, {"usual_excess": middle_of("excesses"), "usual_middle": middle_of("middles"), "fold": FOLD}
+    )
     channels = rows_of(
         {
             "channel": text(f"{name}_middle"),

@@ -37,7 +37,8 @@ def one_row_per_pair(matched: DataFrame, pairs: Pairs) -> DataFrame:
 
 def paired_readings(first: DataFrame, second: DataFrame, pairs: Pairs) -> DataFrame:
     """A row per sample and pair for which both loggers have a reading."""
-    return one_row_per_pair(side_by_side(first, second, pairs), pairs).where("`first` IS NOT NULL AND `second` IS NOT NULL")
+    readings = one_row_per_pair(side_by_side(first, second, pairs), pairs)
+    return readings.where("`first` IS NOT NULL AND `second` IS NOT NULL")
 
 
 def comparison_label(pairs: Pairs) -> str:
@@ -67,7 +68,8 @@ def errors_by_shift(first: DataFrame, second: DataFrame, pairs: Pairs, max_shift
     rows and tries all shifts on its own.
     """
     size = block_rows(first.sparkSession)
-    nearby = f"explode(sequence({floor_div(f'{INDEX} - {max_shift}', size)}, {floor_div(f'{INDEX} + {max_shift}', size)}))"
+    first_block, last_block = (floor_div(f"{INDEX} + {shift}", size) for shift in (-max_shift, max_shift))
+    nearby = f"explode(sequence({first_block}, {last_block}))"
     sums = apply_per_cogroup(
         with_columns(_numbered(first, pairs, "first"), {BLOCK: floor_div(INDEX, size)}),
         with_columns(_numbered(second, pairs, "second"), {BLOCK: nearby}),

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import aggregate, computed_once, quote, quote_all, with_columns
-from heatrun.operators.kernels import Arrays, apply_per_group, fold_blocks
+from heatrun.operators.kernels import Arrays, apply_per_group, fold_blocks, on_all_cores
 from heatrun.operators.ordered import Ordered, overall
 from heatrun.operators.timeline import BLOCK, POSITION, Timeline
 
@@ -36,14 +36,20 @@ def bootstrap_mean(
         Ordered(batches, keys, ["batch"], most_batches)
         .scan(in_group=overall("sum", "1L"))
         .where(f"in_group >= {min_batches}")
-        .with_columns(seed=f"shiftrightunsigned(xxhash64({', '.join(quote_all(keys))}), 1)", **{BLOCK: f"batch div {per_task}"})
+        .with_columns(seed=f"shiftrightunsigned(xxhash64({', '.join(quote_all(keys))}), 1)")
+        .with_columns(**{BLOCK: f"batch div {per_task}"})
     )
-    parts = apply_per_group(shared_out.frame, [*keys, BLOCK], "batch", partial(_draw, resamples, per_task), _SUMS)
+    draw = partial(_draw, resamples, per_task)
+    parts = apply_per_group(on_all_cores(shared_out.frame, blocks.block_key), blocks.block_key, "batch", draw, _SUMS)
     sums = fold_blocks(parts, keys, math.ceil(most_batches / per_task), _add_up, _SUMS)
     means = computed_once(sums, {"means": "sort_array(zip_with(totals, sizes, (total, size) -> total / size))"})
     tail = round(0.025 * (resamples - 1))
     return means.selectExpr(
-        *quote_all(keys), "n_batches", "total / n AS mean", f"means[{tail}] AS low", f"means[{resamples - 1 - tail}] AS high"
+        *quote_all(keys),
+        "n_batches",
+        "total / n AS mean",
+        f"means[{tail}] AS low",
+        f"means[{resamples - 1 - tail}] AS high",
     )
 
 

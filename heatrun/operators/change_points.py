@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import aggregate, double, quote, rows_of, with_columns
 from heatrun.operators.rolling import running_total
-from heatrun.operators.sizing import attach, checkpoint, measured_table
+from heatrun.operators.sizing import as_table, attach
 from heatrun.operators.timeline import BLOCK, POSITION, Timeline
 from heatrun.rig import INDEX, RUN
 
@@ -19,7 +19,7 @@ def split_by_level(samples: DataFrame, channel: str, n_cuts: int, min_rows: int)
     """
     timeline = Timeline(samples.selectExpr(RUN, INDEX, f"{quote(channel)} AS reading").where("reading IS NOT NULL"))
     timeline = timeline.step({"previous_index": f"lag({INDEX}) {timeline.in_order}"}, before=1)
-    rows = checkpoint(
+    rows = as_table(
         running_total(timeline, "through", "reading").selectExpr(
             RUN, BLOCK, INDEX, "previous_index", "through", f"{POSITION} AS at", "through - reading AS before"
         )
@@ -38,10 +38,14 @@ def split_by_level(samples: DataFrame, channel: str, n_cuts: int, min_rows: int)
         },
     )
     for _ in range(n_cuts):
-        pieces, _ = measured_table(pieces)
-        pieces = _cut_once(rows, pieces, min_rows)
+        pieces = _cut_once(rows, as_table(pieces), min_rows)
     return pieces.selectExpr(
-        RUN, "piece_no", "first_index", "last_index", "stop - start AS n", "(stop_sum - start_sum) / (stop - start) AS mean_temp"
+        RUN,
+        "piece_no",
+        "first_index",
+        "last_index",
+        "stop - start AS n",
+        "(stop_sum - start_sum) / (stop - start) AS mean_temp",
     )
 
 
@@ -64,7 +68,13 @@ def _cut_once(rows: DataFrame, pieces: DataFrame, min_rows: int) -> DataFrame:
     outcomes = rows_of(
         [
             {**whole, "piece_no": "piece_no + if(cut.at < start, 1, 0)", "applies": f"NOT {is_cut}"},
-            {**whole, "stop": "cut.at", "stop_sum": "cut.before", "last_index": "cut.previous_index", "applies": is_cut},
+            {
+                **whole,
+                "stop": "cut.at",
+                "stop_sum": "cut.before",
+                "last_index": "cut.previous_index",
+                "applies": is_cut,
+            },
             {
                 **whole,
                 "piece_no": "piece_no + 1",

@@ -75,7 +75,9 @@ def rows_in_index_range(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     levelled = intervals.where("first_row <= last_row").selectExpr(
         "*", f"array_min(filter(array({', '.join(map(str, levels))}), {spans_few})) AS _level"
     )
-    listed = levelled.selectExpr("*", "explode(sequence(shiftright(first_row, _level), shiftright(last_row, _level))) AS _cell")
+    listed = levelled.selectExpr(
+        "*", "explode(sequence(shiftright(first_row, _level), shiftright(last_row, _level))) AS _cell"
+    )
     overlapping = occupied.join(listed, [RUN, "_level", "_cell"]).where(
         f"_bucket >= shiftright(first_row, {_BUCKET_BITS}) AND _bucket <= shiftright(last_row, {_BUCKET_BITS})"
     )

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from heatrun.functions.sql import quote_all, with_columns
 from heatrun.operators.timeline import BLOCK
-from heatrun.settings import fan_in
+from heatrun.settings import fan_in, task_count
 
 Arrays = Mapping[str, np.ndarray]
 CHILD = "_child"
@@ -34,6 +34,11 @@ def apply_per_group(
     return frame.groupBy(*quote_all(keys)).applyInArrow(run, schema)
 
 
+def on_all_cores(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition groups that are few bytes but much work, which Spark would otherwise pack into one task."""
+    return frame.repartition(task_count(frame.sparkSession), *quote_all(keys))
+
+
 def apply_per_cogroup(
     frame: DataFrame,
     other: DataFrame,

@@ -64,7 +64,8 @@ def array_verdicts(readings: str, rule: OutlierRule) -> str:
     before, after = rule.frame
     frame = f"slice({readings}, greatest(i - {before}, 0) + 1, least(i, {before}) + {after + 1})"
     is_close = f"abs(x - {middle_of('sorted')}) < {double(rule.threshold)}"
-    return f"transform({readings}, (x, i) -> transform(array(sort_array(array_compact({frame}))), sorted -> {is_close})[0])"
+    verdict = f"transform(array(sort_array(array_compact({frame}))), sorted -> {is_close})[0]"
+    return f"transform({readings}, (x, i) -> {verdict})"
 
 
 def array_tallies(verdicts: str) -> dict[str, str]:
@@ -74,7 +75,7 @@ def array_tallies(verdicts: str) -> dict[str, str]:
 
 
 def sweep_until_stable(
-    samples: DataFrame, channel: str, rule: OutlierRule, keys: Sequence[str] = (RUN,), sweeps_per_pass: int = 32
+    samples: DataFrame, channel: str, rule: OutlierRule, keys: Sequence[str] = (RUN,), sweeps_per_pass: int = 128
 ) -> DataFrame:
     """Drop outliers again and again until a sweep drops none.
 
@@ -98,7 +99,9 @@ def sweep_until_stable(
         if seen["at_rest"]:
             finished.append(swept.selectExpr(*sample, "_swept + _sweep AS sweep"))
             return reduce(DataFrame.unionByName, finished)
-        runs = aggregate(swept, keys, {"_sure": "min(_certain)", "_at_rest": "coalesce(max(_sweep), 0) < min(_certain)"})
+        runs = aggregate(
+            swept, keys, {"_sure": "min(_certain)", "_at_rest": "coalesce(max(_sweep), 0) < min(_certain)"}
+        )
         swept = attach(swept, runs, keys, salt=BLOCK)
         is_final = "_at_rest OR coalesce(_sweep <= _sure, false)"
         finished.append(swept.where(is_final).selectExpr(*sample, "_swept + _sweep AS sweep"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from heatrun.functions.sql import aggregate, computed_once, double, quote, quote_all, with_columns
 from heatrun.operators.kernels import Arrays, apply_per_group
 from heatrun.operators.ordered import Ordered, earlier
-from heatrun.operators.sizing import checkpoint, measured_checkpoint
+from heatrun.operators.sizing import as_table, measured_checkpoint
 from heatrun.operators.timeline import BLOCK, OWNED, POSITION, Blocks, Timeline
 from heatrun.settings import fan_in
 
@@ -38,7 +38,7 @@ def find_peaks(timeline: Timeline, column: str, rule: PeakRule, keep: tuple[str,
     neighbours = {"_left": f"lag({value}) {timeline.in_order}", "_right": f"lead({value}) {timeline.in_order}"}
     blocks = timeline.step(neighbours, before=1, after=1).blocks()
     described = quote_all([*blocks.keys, timeline.order, *keep])
-    signal = checkpoint(blocks.owned().selectExpr(*described, POSITION, f"{value} AS height", *neighbours))
+    signal = as_table(blocks.owned().selectExpr(*described, POSITION, f"{value} AS height", *neighbours))
 
     peaks = _separated(_tops(signal, blocks, rule.height), blocks, rule.distance)
     prominent = _prominences(peaks, signal, blocks).where(f"prominence >= {double(rule.prominence)}")
@@ -63,7 +63,8 @@ def _tops(signal: DataFrame, blocks: Blocks, min_height: float) -> DataFrame:
 def _separated(tops: DataFrame, blocks: Blocks, distance: int) -> DataFrame:
     """Thin the tops block by block, repeating while a verdict hangs on a chain of tops beyond a block's margin."""
     margin = max(distance, blocks.size // 4)
-    nearby = f"explode(sequence(greatest(0, {POSITION} - {margin}) div {blocks.size}, ({POSITION} + {margin}) div {blocks.size}))"
+    first_block, last_block = (f"greatest(0, {POSITION} + {shift}) div {blocks.size}" for shift in (-margin, margin))
+    nearby = f"explode(sequence({first_block}, {last_block}))"
     from_block = f"greatest({BLOCK} * {blocks.size} - {POSITION}, {POSITION} + 1 - ({BLOCK} + 1) * {blocks.size})"
     flags = {OWNED: f"{from_block} <= 0", "exposed": f"{from_block} + {distance} - 1 > {margin}"}
     peaks = with_columns(tops, {"certain": "false"})
@@ -101,16 +102,19 @@ def _prominences(peaks: DataFrame, signal: DataFrame, blocks: Blocks) -> DataFra
     levels, remaining = [], blocks.longest
     children = signal.selectExpr(*quote_all(keys), f"{POSITION} AS node", "height AS high", "height AS low")
     while not levels or remaining > 1:
-        children = aggregate(
-            with_columns(children, {"slot": "node", "node": f"node div {width}"}),
-            [*keys, "node"],
-            {"children": "collect_list(struct(slot, high, low))", "high": "max(high)", "low": "min(low)"},
-        )
+        adopted = with_columns(children, {"slot": "node", "node": f"node div {width}"})
+        summary = {"children": "collect_list(struct(slot, high, low))", "high": "max(high)", "low": "min(low)"}
+        children = as_table(aggregate(adopted, [*keys, "node"], summary))
         levels.append(children.selectExpr(*quote_all(keys), f"{len(levels)} AS level", "node", "children"))
         remaining = math.ceil(remaining / width)
 
     walks = peaks.selectExpr(
-        "*", "explode(array(-1, 1)) AS side", "0 AS level", f"{POSITION} div {width} AS node", f"{POSITION} AS origin", "height AS base"
+        "*",
+        "explode(array(-1, 1)) AS side",
+        "0 AS level",
+        f"{POSITION} div {width} AS node",
+        f"{POSITION} AS origin",
+        "height AS base",
     )
     for nodes in [*levels, *reversed(levels[:-1])]:
         walks = _walk_one_level(walks.join(nodes, [*keys, "level", "node"], "left"), width)

@@ -71,7 +71,9 @@ def rolling_median(timeline: Timeline, columns: Columns, frame: Frame) -> Timeli
     """The exact median over a frame; an even count gives the mean of the middle two."""
     columns = outputs_and_inputs(columns)
     window = timeline.over_rows(-frame.before, frame.after)
-    frames = {f"_{output}_frame": f"sort_array(collect_list({quote(name)}) {window})" for output, name in columns.items()}
+    frames = {
+        f"_{output}_frame": f"sort_array(collect_list({quote(name)}) {window})" for output, name in columns.items()
+    }
     return timeline.step(frames, *frame).step({output: middle_of(quote(f"_{output}_frame")) for output in columns})
 
 
@@ -97,7 +99,8 @@ def smoothed_gradient(timeline: Timeline, columns: Columns, frame: Frame) -> Tim
 
 def running_total(timeline: Timeline, output: str, value: str) -> DataFrame:
     """Every row, with its block columns, and the sum of ``value`` from its run's start through that row."""
-    blocks = timeline.step({output: f"coalesce(sum(if({OWNED}, {value}, NULL)) {timeline.over_rows(None, 0)}, 0)"}).blocks()
+    within_block = f"coalesce(sum(if({OWNED}, {value}, NULL)) {timeline.over_rows(None, 0)}, 0)"
+    blocks = timeline.step({output: within_block}).blocks()
     rows = blocks.owned()
     if blocks.most_blocks == 1:
         return rows

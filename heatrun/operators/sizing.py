@@ -34,9 +34,14 @@ def measured_table(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[st
     multiply with every pass until planning itself stalls; a written table is simply measured.
     """
     observed, observation = _observed(frame, metrics)
-    location = f"{new_workspace(frame.sparkSession, 'pass')}/rows"
-    observed.write.parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location), observation.get
+    return as_table(observed), observation.get
+
+
+def as_table(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, as Parquet on shared storage, so that several readers each scan only what they need."""
+    location = f"{new_workspace(frame.sparkSession, 'table')}/rows"
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
 def spread(frame: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:

@@ -62,15 +62,15 @@ def find_cycles(timeline: Timeline, channel: str, control: str) -> Ordered:
     """A row per heating cycle, which lasts from the start of one heat-up to just before the next."""
     timeline = flag_climbs(timeline, [channel])
     event = quote(f"{channel}_event")
-    events_ahead = (
-        f"count_if({event}) {timeline.over_rows(None, HEAT_UP_ROWS - 1)} - count_if({event}) {timeline.over_rows(None, -1)}"
-    )
-    begins = f"{quote(channel + '_onset')} AND {events_ahead} = {HEAT_UP_ROWS}"
-    track = Track({"cycle": "true"}, {"reading": quote(channel), "control": quote(control), "climbing": event}, opens="_heat_up")
+    ahead, behind = (f"count_if({event}) {timeline.over_rows(None, end)}" for end in (HEAT_UP_ROWS - 1, -1))
+    begins = f"{quote(channel + '_onset')} AND {ahead} - {behind} = {HEAT_UP_ROWS}"
+    values = {"reading": quote(channel), "control": quote(control), "climbing": event}
+    track = Track({"cycle": "true"}, values, opens="_heat_up")
+    ranked_reading = f"struct(reading, -{POSITION} AS earliness, {quote(timeline.order)} AS at)"
     cycles = mark_stretches(timeline.step({"_heat_up": begins}, after=HEAT_UP_ROWS - 1), {channel: track}).summarise(
         {
             "climb_end": lowest(f"if(climbing, NULL, {POSITION})"),
-            "top": highest(f"if(reading IS NULL, NULL, struct(reading, -{POSITION} AS earliness, {quote(timeline.order)} AS at))"),
+            "top": highest(f"if(reading IS NULL, NULL, {ranked_reading})"),
             "trough": lowest("reading"),
             "control_peak": highest("control"),
         }

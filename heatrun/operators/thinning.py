@@ -27,13 +27,13 @@ def thin_curve(samples: DataFrame, channel: str, tolerance: float) -> DataFrame:
     points = samples.selectExpr(RUN, INDEX, f"{quote(channel)} AS reading").where("reading IS NOT NULL")
     blocks = Timeline(points).widened(after=1).blocks()
     returned = f"{INDEX} bigint, reading double, seam boolean"
-    kept, seen = measured_checkpoint(
-        apply_per_group(blocks.with_margins(0, 1), blocks.block_key, POSITION, partial(_thin_block, tolerance), returned),
-        seams="count_if(seam)",
-    )
+    thin = partial(_thin_block, tolerance)
+    kept = apply_per_group(blocks.with_margins(0, 1), blocks.block_key, POSITION, thin, returned)
+    kept, seen = measured_checkpoint(kept, seams="count_if(seam)")
     if seen["seams"] <= _MOST_SEAMS * seen["n"]:
         return kept.select(*points.columns)
-    return reduce(DataFrame.union, _across_seams(kept, blocks, tolerance), kept.where("NOT seam").select(*points.columns))
+    within_blocks = kept.where("NOT seam").select(*points.columns)
+    return reduce(DataFrame.union, _across_seams(kept, blocks, tolerance), within_blocks)
 
 
 def _thin_block(tolerance: float, rows: Arrays) -> Mapping:
@@ -57,7 +57,7 @@ def _thin_block(tolerance: float, rows: Arrays) -> Mapping:
 
 
 def _across_seams(kept: DataFrame, blocks: Blocks, tolerance: float) -> list[DataFrame]:
-    """The points needed in place of the seams: split each line that bridges one at its worst miss, until none misses."""
+    """The points needed instead of the seams: lines that bridge one are split at their worst miss until all fit."""
     anchor = f"if(seam, NULL, {_POINT})"
     bridged = Ordered(kept, [RUN], [INDEX], blocks.longest).scan(a=earlier("max", anchor), b=later("min", anchor))
     lines = bridged.where("seam").frame.select(RUN, "a", "b").distinct()

@@ -66,6 +66,7 @@ class Blocks:
 class Timeline:
     """Samples ordered by an integer that is unique within each run, and the window steps to run on them.
 
+    ``keys`` and ``order`` must not be null, and missing readings must be null rather than NaN.
     ``whole`` says that each run already fits one task, as the lines of one file do.
     Columns that steps add under a name starting with an underscore are scratch and are not returned.
     """

@@ -23,7 +23,12 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed, labelled curves of the two live charts, one per coating, as a long table."""
     master = with_columns(read_table(spark, data_dir, "master_logs"), {"clock_seconds": clock_seconds("clock")})
     curves = rows_of(
-        {"label": text(label), "chart": text(f"{name} Performance"), "clock_seconds": "clock_seconds", "temperature": channel}
+        {
+            "label": text(label),
+            "chart": text(f"{name} Performance"),
+            "clock_seconds": "clock_seconds",
+            "temperature": channel,
+        }
         for name, coating in COATINGS.items()
         for label, channel in ((f"{coating.conductor}/{name}", coating.coated), (coating.conductor, coating.control))
     )
@@ -55,9 +60,15 @@ def chart_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = aggregate(
         master,
         [RUN, "bucket_no"],
-        {f"{channel}_{name}": figure.format(channel, INDEX) for channel in CHANNELS for name, figure in figures.items()},
+        {
+            f"{channel}_{name}": figure.format(channel, INDEX)
+            for channel in CHANNELS
+            for name, figure in figures.items()
+        },
+    )
+    channels = rows_of(
+        {"channel": text(channel), **{name: f"{channel}_{name}" for name in figures}} for channel in CHANNELS
     )
-    channels = rows_of({"channel": text(channel), **{name: f"{channel}_{name}" for name in figures}} for channel in CHANNELS)
     return buckets.selectExpr(RUN, "bucket_no", channels).where("n > 0")
 
 
@@ -68,6 +79,7 @@ def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
         samples = read_table(spark, data_dir, table)
         channels = sorted(reading_columns(samples))
         peak = f"greatest({', '.join(f'max({name})' for name in channels)})"
+        holders = " ".join(f"WHEN max({name}) THEN {text(name)}" for name in channels)
         return aggregate(
             with_columns(with_second(samples), {"source_table": text(table)}),
             ["source_table", RUN],
@@ -79,7 +91,7 @@ def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
                 "max_seconds": f"max({SECOND})",
                 "axis_end_seconds": f"max({SECOND}) + {_AXIS_PADDING_SECONDS}",
                 "peak": peak,
-                "peak_channel": f"CASE {peak} {' '.join(f'WHEN max({name}) THEN {text(name)}' for name in channels)} END",
+                "peak_channel": f"CASE {peak} {holders} END",
             },
         )
 

@@ -43,4 +43,5 @@ ranked AS (
     SELECT *, 'head' AS side, pos AS rank_no FROM master
     UNION ALL
     SELECT *, 'tail', max(pos) OVER (PARTITION BY series_id) - pos + 1 FROM master)
-SELECT series_id, side, rank_no::INT AS rank_no, index_sample, clock, COLUMNS('_temp$') FROM ranked WHERE rank_no <= 20"""
+SELECT series_id, side, rank_no::INT AS rank_no, index_sample, clock, COLUMNS('_temp$')
+FROM ranked WHERE rank_no <= 20"""

@@ -28,7 +28,8 @@ CLOCK_SECONDS = """CASE WHEN regexp_full_match(clock, '[0-9]{1,2}:[0-9]{1,2}:[0-
 
 CHANNEL_READINGS = f"""{MASTER},
 readings AS (
-    FROM master UNPIVOT INCLUDE NULLS (reading FOR channel IN (aa03_temp, uncoated_temp, uncoated_2_temp, se02_temp)))"""
+    FROM master
+    UNPIVOT INCLUDE NULLS (reading FOR channel IN (aa03_temp, uncoated_temp, uncoated_2_temp, se02_temp)))"""
 
 COATING_READINGS = f"""{MASTER},
 pairs AS (

@@ -24,7 +24,16 @@ def thermal_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each heating cycle's extent, heating time, peak and temperature swing."""
     cycles = find_cycles(_master(spark, data_dir), _SPECIMEN.coated, _SPECIMEN.control).frame
     return cycles.select(
-        RUN, "cycle_no", "first_index", "last_index", "n_rows", "heat_rows", "peak", "peak_index", "swing", "control_peak"
+        RUN,
+        "cycle_no",
+        "first_index",
+        "last_index",
+        "n_rows",
+        "heat_rows",
+        "peak",
+        "peak_index",
+        "swing",
+        "control_peak",
     )
 
 
@@ -42,7 +51,8 @@ def abnormal_cycle_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each plateau, how many rows after the latest heat-up it began and how far the temperature had risen."""
     timeline = flag_climbs(_master(spark, data_dir), [_SPECIMEN.coated])
-    timeline = REPORT_DETECTOR.prepare(rolling_mean(timeline, {"smooth": _SPECIMEN.coated}, REPORT_SMOOTHING), ["smooth"])
+    timeline = rolling_mean(timeline, {"smooth": _SPECIMEN.coated}, REPORT_SMOOTHING)
+    timeline = REPORT_DETECTOR.prepare(timeline, ["smooth"])
     # The track's name breaks ties, so a heat-up comes before a plateau that starts on the same row.
     tracks = {"heat_up": heat_up_track(_SPECIMEN.coated, had_rise="false"), "plateau": REPORT_DETECTOR.track("smooth")}
     plateaus = (

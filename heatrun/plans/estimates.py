@@ -22,7 +22,8 @@ _RATED_RISE = 50.0
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the gap to the control over all samples, per coating and unit, from mergeable sketches."""
     units = read_raw(spark, data_dir, "test_runs").select(RUN, "temp_unit")
-    master = attach(read_table(spark, data_dir, "master_logs"), units, [RUN], floor_div(INDEX, block_rows(spark)), "left")
+    master = read_table(spark, data_dir, "master_logs")
+    master = attach(master, units, [RUN], salt=floor_div(INDEX, block_rows(spark)), how="left")
     gaps = master.selectExpr(
         "coalesce(temp_unit, 'unknown') AS temp_unit",
         rows_of({"coating": text(name), "gap": f"{pair.control} - {pair.coated}"} for name, pair in COATINGS.items()),
@@ -68,11 +69,14 @@ def temperature_rise_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """SE02's control estimated from the other channels; every tenth minute is held out to check the estimate."""
-    master = with_columns(blank_faults(read_table(spark, data_dir, "master_logs")), {"held_out": f"pmod({INDEX}, 600) >= 540"})
+    master = blank_faults(read_table(spark, data_dir, "master_logs"))
+    master = with_columns(master, {"held_out": f"pmod({INDEX}, 600) >= 540"})
     estimated = estimate_channel(master, "uncoated_temp", ["uncoated_2_temp", "se02_temp", "aa03_temp"], "NOT held_out")
     return estimated.selectExpr(*SAMPLE_KEY, "held_out", "uncoated_temp AS actual", "predicted")
 
 
 def fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outdoor mid-conductor reading's likelihood of coming from a loose probe, next to its hand-made label."""
-    return score_loose_probes(read_table(spark, data_dir, "outdoor_samples"), read_raw(spark, data_dir, "fault_intervals"))
+    return score_loose_probes(
+        read_table(spark, data_dir, "outdoor_samples"), read_raw(spark, data_dir, "fault_intervals")
+    )

@@ -34,8 +34,9 @@ def logger_agreement_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same difference, separately over each run's opening samples and over the rest."""
     first, second = _loggers(spark, data_dir)
     pairs = pair_by_position(first, second)
+    readings = paired_readings(first, second, pairs)
     return aggregate(
-        with_columns(paired_readings(first, second, pairs), {"slice_name": f"if({INDEX} <= {_HEAD_END}, 'head', 'tail')"}),
+        with_columns(readings, {"slice_name": f"if({INDEX} <= {_HEAD_END}, 'head', 'tail')"}),
         [RUN, "pair_no", "slice_name"],
         {"comparison": comparison_label(pairs), "n": "count(1)", "avg_abs_difference": "avg(abs(`second` - `first`))"},
     )
@@ -61,10 +62,10 @@ def logger_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def logger_lag_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many samples the second logger started early or late, and the error with and without that shift."""
     first, second = map(blank_faults, _loggers(spark, data_dir))
-    shifts = errors_by_shift(first, second, pair_by_position(first, second), _MAX_OFFSET).where(f"n_cells >= {_MIN_CELLS}")
+    shifts = errors_by_shift(first, second, pair_by_position(first, second), _MAX_OFFSET)
     best = "min(struct(round(error, 9), abs(shift), shift, n_cells, error))"
     return aggregate(
-        shifts,
+        shifts.where(f"n_cells >= {_MIN_CELLS}"),
         [RUN],
         {
             "best_shift": f"{best}.shift",

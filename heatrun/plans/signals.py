@@ -10,7 +10,14 @@ from heatrun.functions.sql import rows_of, text
 from heatrun.operators.channels import average_probes
 from heatrun.operators.exponential import Decay, exponential_average
 from heatrun.operators.ordered import Ordered
-from heatrun.operators.outliers import FINE_RULE, SPIKE_RULE, blank_outliers, flag_outliers, outlier_tallies, sweep_until_stable
+from heatrun.operators.outliers import (
+    FINE_RULE,
+    SPIKE_RULE,
+    blank_outliers,
+    flag_outliers,
+    outlier_tallies,
+    sweep_until_stable,
+)
 from heatrun.operators.peaks import PeakRule, find_peaks
 from heatrun.operators.rolling import centered, gradient, rolling_mean, rolling_median, smoothed_gradient, trailing
 from heatrun.operators.sizing import measured_checkpoint
@@ -54,7 +61,8 @@ def centered_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = rolling_mean(timeline, {f"{name}_mean": name for name in CHANNELS}, centered(20))
     timeline = rolling_median(timeline, {f"{name}_median": name for name in CHANNELS}, centered(20))
     channels = rows_of(
-        {"channel": text(name), "centered_mean": f"{name}_mean", "centered_median": f"{name}_median"} for name in CHANNELS
+        {"channel": text(name), "centered_mean": f"{name}_mean", "centered_median": f"{name}_median"}
+        for name in CHANNELS
     )
     return timeline.to_frame().selectExpr(*SAMPLE_KEY, channels)
 
@@ -73,7 +81,9 @@ def indoor_removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged, counts = measured_checkpoint(flagged, **outlier_tallies(_INDOOR_CHANNEL))
     location = new_workspace(spark, "indoor-kept-rows")
     publish(flagged.where(f"{_INDOOR_CHANNEL}_kept").select(*samples.columns), location)
-    log.info("%d rows in, %d kept in %s, %d removed", counts["n"], counts["n_kept"], location, counts["n"] - counts["n_kept"])
+    log.info(
+        "%d rows in, %d kept in %s, %d removed", counts["n"], counts["n_kept"], location, counts["n"] - counts["n_kept"]
+    )
     return flagged.where(f"NOT {_INDOOR_CHANNEL}_kept").selectExpr(
         *SAMPLE_KEY,
         f"{_INDOOR_CHANNEL} AS reading",
@@ -108,7 +118,9 @@ def gradient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     for names in passes.values():
         timeline = _cleaned(timeline, list(_RATE_GROUPS)).step({names[channel]: channel for channel in _RATE_GROUPS})
     timeline = gradient(timeline, {names["gradient"]: names["aa03"] for names in passes.values()})
-    timeline = rolling_mean(timeline, {names["gradient_smooth"]: names["gradient"] for names in passes.values()}, _RATE_SMOOTHING)
+    timeline = rolling_mean(
+        timeline, {names["gradient_smooth"]: names["gradient"] for names in passes.values()}, _RATE_SMOOTHING
+    )
     return timeline.to_frame().selectExpr(*SAMPLE_KEY, rows_of({"pass_no": n, **names} for n, names in passes.items()))
 
 
@@ -121,7 +133,10 @@ def gradient_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier_index = f"lag({INDEX}, {_ROWS_FROM_ONSET_TO_PEAK}) {timeline.in_order}"
     timeline = timeline.step(
         # Nine decimals make rates that differ only by summation order equal.
-        {"rate": "rint(rate * 1e9D) / 1e9D", "onset_index": f"coalesce({earlier_index}, min({INDEX}) {timeline.over_rows(None, 0)})"},
+        {
+            "rate": "rint(rate * 1e9D) / 1e9D",
+            "onset_index": f"coalesce({earlier_index}, min({INDEX}) {timeline.over_rows(None, 0)})",
+        },
         before=_ROWS_FROM_ONSET_TO_PEAK,
     )
     return find_peaks(timeline, "rate", _RATE_PEAKS, keep=("onset_index",)).withColumnRenamed(INDEX, "peak_index")

@@ -17,10 +17,11 @@ from heatrun.operators.plateaus import (
     find_plateaus,
 )
 from heatrun.operators.rolling import rolling_mean
+from heatrun.operators.sizing import lookup_side
 from heatrun.operators.spikes import flag_climbs
 from heatrun.operators.stretches import Track, count_where, first, highest, last, mark_stretches
 from heatrun.operators.timeline import Timeline
-from heatrun.rig import COATED_CHANNELS, RUN
+from heatrun.rig import COATED_CHANNELS, INDEX, RUN
 from heatrun.sources.tables import read_table, table_location
 
 _COATED = list(COATED_CHANNELS.values())
@@ -44,18 +45,16 @@ def annotate_stable_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each plateau starts and ends, with the clock and temperature there, for chart overlays."""
-    plateaus = find_plateaus(
-        smoothed(read_table(spark, data_dir, "master_logs")),
-        COATED_CHANNELS,
-        REPORT_DETECTOR,
-        values={coating: {"clock": "clock"} for coating in COATED_CHANNELS},
-        measures={"first_clock": first("clock"), "last_clock": last("clock")},
-    )
+    master = read_table(spark, data_dir, "master_logs")
+    plateaus = find_plateaus(smoothed(master), COATED_CHANNELS, REPORT_DETECTOR).numbered("segment_no")
     ends = rows_of(
-        {"boundary": text(name), "index_sample": f"{end}_index", "clock": f"{end}_clock", "smoothed": f"{end}_temp"}
+        {"boundary": text(name), INDEX: f"{end}_index", "smoothed": f"{end}_temp"}
         for name, end in (("Stable Start", "first"), ("Stable End", "last"))
     )
-    return plateaus.numbered("segment_no").frame.selectExpr(RUN, "coating", "segment_no", ends)
+    # Looking up these few clocks afterwards is cheaper than carrying every clock through the windows.
+    boundaries = lookup_side(plateaus.frame.selectExpr(RUN, "coating", "segment_no", ends))
+    located = master.join(boundaries, [RUN, INDEX])
+    return located.select(RUN, "coating", "segment_no", "boundary", INDEX, "clock", "smoothed")
 
 
 def stable_segments_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,13 +150,18 @@ def plateau_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(
         plateaus.unionByName(every_setting, allowMissingColumns=True),
         every_setting.columns,
-        {"n_plateaus": "count(n_rows)", "n_plateau_rows": "coalesce(sum(n_rows), 0)", "n_runs": f"count(DISTINCT {RUN})"},
+        {
+            "n_plateaus": "count(n_rows)",
+            "n_plateau_rows": "coalesce(sum(n_rows), 0)",
+            "n_runs": f"count(DISTINCT {RUN})",
+        },
     )
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how many AA03 samples the report's detector and the trailing one both, or alone, call steady."""
-    timeline = rolling_mean(Timeline(read_table(spark, data_dir, "master_logs")), {"smooth": "aa03_temp"}, REPORT_SMOOTHING)
+    timeline = Timeline(read_table(spark, data_dir, "master_logs"))
+    timeline = rolling_mean(timeline, {"smooth": "aa03_temp"}, REPORT_SMOOTHING)
     timeline = TRAILING_DETECTOR.prepare(REPORT_DETECTOR.prepare(timeline, ["smooth"]), ["aa03_temp"])
     tracks = {"centered": REPORT_DETECTOR.track("smooth"), "trailing": TRAILING_DETECTOR.track("aa03_temp")}
     plateaus = (

@@ -44,4 +44,6 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_logger_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two loggers compared minute by minute while both deliver."""
-    return read_comparison(spark, replay(spark, data_dir, ["compiled_logs", "second_logs"], INDEX, compare_live_loggers))
+    return read_comparison(
+        spark, replay(spark, data_dir, ["compiled_logs", "second_logs"], INDEX, compare_live_loggers)
+    )

@@ -68,7 +68,9 @@ def clean_outdoor_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def outdoor_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curves of the three treatments and of the air for each outdoor phase's chart."""
     rows = with_columns(outdoor_phase_rows(*_outdoor_tables(spark, data_dir)), {"clock": format_clock(SECOND)})
-    curves = one_row_per_channel(rows, [*_PHASE_KEY, INDEX, "amps", "clock"], [*TREATMENTS.values(), "ambient"], "temperature")
+    curves = one_row_per_channel(
+        rows, [*_PHASE_KEY, INDEX, "amps", "clock"], [*TREATMENTS.values(), "ambient"], "temperature"
+    )
     return curves.select(*_PHASE_KEY, INDEX, "channel", "amps", "clock", "temperature")
 
 
@@ -113,7 +115,9 @@ def coating_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = blank_faults(_phase_rows(spark, data_dir, setting))
         # Overlapping phases at one current would count their shared rows twice.
         once = rows.selectExpr(RUN, "0 AS phase_no", "amps", INDEX, STUDY_CONTROL, *TREATMENTS.values()).distinct()
-        return aggregate(treatment_gaps(once), [RUN, "amps", "treatment"], {"setting": text(setting), "effect": "avg(gap)"})
+        return aggregate(
+            treatment_gaps(once), [RUN, "amps", "treatment"], {"setting": text(setting), "effect": "avg(gap)"}
+        )
 
     treatments = aggregate(
         reduce(DataFrame.unionByName, map(effects, _SETTINGS)).where("effect IS NOT NULL"),

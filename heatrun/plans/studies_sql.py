@@ -32,12 +32,13 @@ gaps AS (
     FROM covered UNPIVOT INCLUDE NULLS (treated FOR treatment IN (
         coated_21_174_middle AS "21.174", coated_21_175_middle AS "21.175", coated_23_10_middle AS "23.10")))"""
 
+_UNMASKED = ", ".join(f"if(list_contains(masked, '{name}'), NULL, {name}) AS {name}" for name in OUTDOOR_READINGS)
+
 CLEAN_OUTDOOR_SERIES = f"""WITH {_PHASE_ROWS},
 extents AS (SELECT series_id, min(first_row) AS first_row, max(last_row) AS last_row FROM test_phases GROUP BY ALL),
 tests AS {_anchored("extents")},
 trimmed AS (
-    SELECT series_id, index_sample, {_clock("moment")} AS clock,
-           {", ".join(f"CASE WHEN list_contains(masked, '{c}') THEN NULL ELSE {c} END AS {c}" for c in OUTDOOR_READINGS)}
+    SELECT series_id, index_sample, {_clock("moment")} AS clock, {_UNMASKED}
     FROM sheets JOIN tests USING (setting, series_id) LEFT JOIN marked USING (setting, series_id, index_sample)
     WHERE setting = 'outdoor' AND moment BETWEEN first_moment AND last_moment AND dropped IS NOT true)
 SELECT * FROM trimmed WHERE coated_23_10_middle IS DISTINCT FROM -190.504"""

@@ -22,4 +22,5 @@ latest AS (SELECT series_id, index_sample, COLUMNS('_temp$'), source_file, clock
 SELECT *, 'inserted' AS outcome FROM latest ANTI JOIN earlier USING (series_id, index_sample)
 UNION ALL SELECT *, 'retained' FROM earlier ANTI JOIN latest USING (series_id, index_sample)
 UNION ALL SELECT *, 'unchanged' FROM (FROM latest INTERSECT FROM earlier)
-UNION ALL SELECT *, 'updated' FROM (FROM latest EXCEPT FROM earlier) SEMI JOIN earlier USING (series_id, index_sample)"""
+UNION ALL SELECT *, 'updated' FROM (FROM latest EXCEPT FROM earlier)
+          SEMI JOIN earlier USING (series_id, index_sample)"""

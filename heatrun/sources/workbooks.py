@@ -113,7 +113,9 @@ def _first_tab(archive: zipfile.ZipFile) -> dict[int, dict[int, Cell]]:
     def part(link: Mapping[str, str]) -> ElementTree.Element:
         return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", link["Target"]))[1:]))
 
-    strings = [_text_of(item) for link in links.values() if link["Type"].endswith("/sharedStrings") for item in part(link)]
+    strings = [
+        _text_of(item) for link in links.values() if link["Type"].endswith("/sharedStrings") for item in part(link)
+    ]
     tab = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[0]
     link_ids = [value for name, value in tab.attrib.items() if name.endswith("}id")]
 

@@ -51,9 +51,13 @@ def ingest_deliveries(deliveries: DataFrame, master_location: str, every: str |
         new = batch.where(IS_INGEST_CANDIDATE).join(store.ledger(before=number), list(FILE_KEY), "left_anti")
         cleaned = clean_logs(first_usable_deliveries(check_names(parse_deliveries(new))), keep=["arrived_at"])
         if cleaned.n_accepted < cleaned.n_files:
-            log.warning("Batch %d passed over %d misnamed or unreadable files", number, cleaned.n_files - cleaned.n_accepted)
+            log.warning(
+                "Batch %d passed over %d misnamed or unreadable files", number, cleaned.n_files - cleaned.n_accepted
+            )
         if cleaned.n_kept:
-            store.append(cleaned.master_rows(next_indexes(store.files(before=number)), ["arrived_at", "file_name"]), number)
+            store.append(
+                cleaned.master_rows(next_indexes(store.files(before=number)), ["arrived_at", "file_name"]), number
+            )
         if cleaned.n_files:
             note_files(store, cleaned, number)
 

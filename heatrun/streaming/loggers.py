@@ -81,4 +81,6 @@ def read_comparison(spark: SparkSession, location: str) -> DataFrame:
 
 def _summary(spark: SparkSession, location: str) -> RunningSummary:
     keys = {RUN: "bigint", "minute_no": "bigint", "pair_no": "int"}
-    return RunningSummary(spark, f"{location}/comparison", keys, mean="avg_abs_difference", highest="max_abs_difference")
+    return RunningSummary(
+        spark, f"{location}/comparison", keys, mean="avg_abs_difference", highest="max_abs_difference"
+    )

@@ -40,7 +40,9 @@ def maintain_report(samples: DataFrame, location: str, every: str | None = POLL_
         found = _plateaus(history.read_from(starts))
         found = Ordered(found.frame.join(anchors, _TRACK), found.keys, found.order, found.at_most).where(is_open)
         rows = found.numbered("segment_no").with_columns(segment_no="segment_no + n_settled").frame
-        report.update(number, present_plateaus(rows, _BOOKMARKS), superseded=stored.join(anchors, _TRACK).where(is_open))
+        report.update(
+            number, present_plateaus(rows, _BOOKMARKS), superseded=stored.join(anchors, _TRACK).where(is_open)
+        )
 
     return start_job(samples, update, location, every)
 
@@ -73,9 +75,10 @@ def _last_settled_plateaus(touched: DataFrame, stored: DataFrame) -> DataFrame:
 def _plateaus(samples: DataFrame) -> Ordered:
     timeline = smoothed(blank_non_finite(samples))
     reach = REPORT_DETECTOR.prepare(timeline, [])
+    first_index = f"min({INDEX}) {timeline.over_rows(None, 0)}"
     # A plateau is closed by the row after it. Otherwise the detector's own margins cover both lookups.
     bookmarks = {
         "settled_index": f"lead({INDEX}, {reach.after + 1}) {timeline.in_order}",
-        "resume_index": f"coalesce(lag({INDEX}, {reach.before}) {timeline.in_order}, min({INDEX}) {timeline.over_rows(None, 0)})",
+        "resume_index": f"coalesce(lag({INDEX}, {reach.before}) {timeline.in_order}, {first_index})",
     }
     return measure_plateaus(timeline.step(bookmarks, after=1), at_end=_BOOKMARKS)

@@ -35,7 +35,12 @@ def read_stream(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 
 def replay(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], order: str, job: Callable[..., StreamingQuery], n_batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    order: str,
+    job: Callable[..., StreamingQuery],
+    n_batches: int = 3,
 ) -> str:
     """Feed whole stored tables to a job in slices of the integer ``order``; return where the job wrote.
 
@@ -48,7 +53,8 @@ def replay(
     ends = sources[tables[0]].selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0]
     cuts = sorted(set(ends or ()))[:-1]
     for after, through in zip([None, *cuts], [*cuts, None]):
-        lower, upper = "true" if after is None else f"{order} > {after}", "true" if through is None else f"{order} <= {through}"
+        lower = "true" if after is None else f"{order} > {after}"
+        upper = "true" if through is None else f"{order} <= {through}"
         for table, rows in sources.items():
             rows.where(f"{lower} AND {upper}").write.mode("append").parquet(f"{workspace}/{table}")
         streams = (read_stream(spark, f"{workspace}/{table}", table) for table in tables)

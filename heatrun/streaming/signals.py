@@ -37,7 +37,13 @@ def alert_on_spikes(
         carried = state.read(before=number, runs=batch).selectExpr(RUN, "inline(tail)")
         timeline = _continued(carried, blank_non_finite(batch.select(*SAMPLE_KEY, *PROBES)))
         probes = rows_of(
-            {"probe": text(name), INDEX: INDEX, "reading": name, "window_change": f"{name}_change", "onset": f"{name}_onset"}
+            {
+                "probe": text(name),
+                INDEX: INDEX,
+                "reading": name,
+                "window_change": f"{name}_change",
+                "onset": f"{name}_onset",
+            }
             for name in PROBES
         )
         flagged = flag_climbs(timeline, PROBES, climb).to_frame().where("is_new").selectExpr(RUN, probes)
@@ -77,8 +83,12 @@ def smooth_samples(
         keep = ["reading", "moving_avg", "is_new", "at", "read_at"]
         rows = checkpoint(exponential_average(timeline, {"ema": "blended"}, Decay(alpha), keep, age="idle_rows"))
 
-        publish(rows.where("is_new").select(*SAMPLE_KEY, "reading", "moving_avg", "ema"), f"{location}/smoothed", number)
-        averages = aggregate(rows, [RUN], {"ema": "max_by(ema, at)", "idle_rows": "coalesce(max(at) - max(read_at), 0)"})
+        publish(
+            rows.where("is_new").select(*SAMPLE_KEY, "reading", "moving_avg", "ema"), f"{location}/smoothed", number
+        )
+        averages = aggregate(
+            rows, [RUN], {"ema": "max_by(ema, at)", "idle_rows": "coalesce(max(at) - max(read_at), 0)"}
+        )
         state.update(number, _tails(rows, ["reading"], max(frame.before, 1)).join(averages, RUN))
 
     return start_job(samples, smooth, location, every)
@@ -91,7 +101,9 @@ def read_smoothed(spark: SparkSession, location: str) -> DataFrame:
 
 def _state_table(spark: SparkSession, location: str, readings: Sequence[str], *more: str) -> KeyedTable:
     sample = ", ".join([f"{INDEX}: bigint", *(f"{name}: double" for name in readings)])
-    return KeyedTable(spark, f"{location}/state", ", ".join([f"{RUN} bigint", f"tail array<struct<{sample}>>", *more]), [RUN])
+    return KeyedTable(
+        spark, f"{location}/state", ", ".join([f"{RUN} bigint", f"tail array<struct<{sample}>>", *more]), [RUN]
+    )
 
 
 def _continued(carried: DataFrame, fresh: DataFrame) -> Timeline:

@@ -51,7 +51,11 @@ def track_sessions(
         table.update(number, merge_sessions(stored.unionByName(fresh), max_pause_seconds), superseded=stored)
 
     one_per_file = first_readable_logs(deliveries).selectExpr(
-        RUN, "started_at AS session_start", f"{plus_seconds('started_at', 'n_rows')} AS session_end", "1L AS n_files", "n_rows"
+        RUN,
+        "started_at AS session_start",
+        f"{plus_seconds('started_at', 'n_rows')} AS session_end",
+        "1L AS n_files",
+        "n_rows",
     )
     return start_job(one_per_file, update, location, every)
 
@@ -92,7 +96,11 @@ def first_readable_logs(deliveries: DataFrame) -> DataFrame:
         readable.selectExpr(*FILE_KEY, f"{ARRIVAL_MICROS} AS arrival", "file_id", "body")
         .groupBy(*FILE_KEY)
         .applyInPandasWithState(
-            earliest, f"{RUN} bigint, file_name string, body string", "file_id bigint", "append", GroupStateTimeout.NoTimeout
+            earliest,
+            f"{RUN} bigint, file_name string, body string",
+            "file_id bigint",
+            "append",
+            GroupStateTimeout.NoTimeout,
         )
     )
     return with_columns(parse_bodies(firsts), {"started_at": log_start()})

@@ -67,7 +67,9 @@ def _masters(rng):
 
     noon = datetime(2025, 3, 30, 2, 30)
     warehouse = [(9, *row, noon) for row in master[:200] + master[150:200] + master[-30:]]
-    warehouse += [(4, *row[:2], None, *row[3:], noon + timedelta(microseconds=n % 2)) for n, row in enumerate(master[100:160])]
+    warehouse += [
+        (4, *row[:2], None, *row[3:], noon + timedelta(microseconds=n % 2)) for n, row in enumerate(master[100:160])
+    ]
     warehouse += [(11, 99, n, 1.0, math.nan, None, 2.0, "gone.csv", "00:00:00", noon) for n in range(3)]
     runs = [(BIG, "rigs/é 1", "F", noon), (2, "rigs/é 1", None, noon), (3, "b", "C", None), (77, "c", "C", noon)]
     return {"master_logs": master, "warehouse_temps": warehouse, "test_runs": runs}
@@ -78,7 +80,9 @@ def _messy_body(rng, header, n_lines, line_end="\n"):
         if name == "Time":
             return rng.choice([f"{n % 60}:{n * 7 % 60}.{n}"] * 6 + ["60:00.0", "1:2", "1:2.1234567", ""])
         value = 70 + n / 9 + (25 if rng.random() < 0.06 else 0)
-        return rng.choice([f"{value:.3f}"] * 9 + [f" +{value:.2f}\t", f"{value:.4E}", "71.", str(FAULT), rng.choice(JUNK_CELLS)])
+        return rng.choice(
+            [f"{value:.3f}"] * 9 + [f" +{value:.2f}\t", f"{value:.4E}", "71.", str(FAULT), rng.choice(JUNK_CELLS)]
+        )
 
     lines = [",".join(header)]
     for n in range(n_lines):
@@ -113,7 +117,12 @@ def _files(rng):
         (-4, log_name(82), 90, log_body([70.0] * 4)),
         (-4, log_name(82), 3000, log_body([70.0])),
         (-4, log_name(83), 85, log_body([71.0] * 2)),
-        (11, "master_logs.csv", 0, "\n".join(["AA03_temp,uncoated_temp,UNCOATED_2_temp,SE02_temp,source_file,Index_Sample,time", *csv_master])),
+        (
+            11,
+            "master_logs.csv",
+            0,
+            "\n".join(["AA03_temp,uncoated_temp,UNCOATED_2_temp,SE02_temp,source_file,Index_Sample,time", *csv_master]),
+        ),
         (12, "master_logs.csv", 0, _messy_body(rng, ["SE02_temp", "se02_temp", "stable_marker"], 12)),
         (13, "master_logs.csv", 0, ""),
         (14, "master_logs.csv", 0, "index_sample\n1,2\n"),
@@ -122,18 +131,31 @@ def _files(rng):
         (15, "_é, 100% [a]#?.csv.csv", 0, _messy_body(rng, probes, 3)),
         (15, "Z.csv.csv", 0, "only,a header\n"),
     ]
-    names = (".hidden.csv", "_x.csv", "a:b.csv", "x_smoothed.csv", "notes.txt", "y.csv.gz", log_name(3).lower(), log_name(3) + "\n.csv")
+    names = (
+        ".hidden.csv",
+        "_x.csv",
+        "a:b.csv",
+        "x_smoothed.csv",
+        "notes.txt",
+        "y.csv.gz",
+        log_name(3).lower(),
+        log_name(3) + "\n.csv",
+    )
     files += [(2, name, 100, log_body([70.0])) for name in (*names, log_name(3).upper(), log_name(3).replace("2", "２"))]
     start = datetime(2025, 3, 30, 1, 30)
     rows = [(n, run, name, start + timedelta(seconds=at), body) for n, (run, name, at, body) in enumerate(files)]
     ledger = [(BIG, f" {log_name(n)}\t\r") for n in (0, 1, 1, 30)]
-    ledger += [(BIG, " \r"), (BIG, log_name(50).lower()), (2, "_x.csv"), (3, log_name(80)), (2, "\u00a0" + log_name(80))]
+    ledger += [
+        (BIG, " \r"), (BIG, log_name(50).lower()), (2, "_x.csv"), (3, log_name(80)), (2, "\u00a0" + log_name(80))
+    ]
     return {"log_files": rows + rows[3:9], "processed_logs": ledger}
 
 
 def _loggers(rng):
     compiled, second = [], []
-    for run, n_rows, start, shift in ((BIG, 900, 1200, 3), (2, 330, -70, -30), (3, 20, 0, 0), (4, 40, 0, 5000), (5, 1, 0, None)):
+    for run, n_rows, start, shift in (
+        (BIG, 900, 1200, 3), (2, 330, -70, -30), (3, 20, 0, 0), (4, 40, 0, 5000), (5, 1, 0, None)
+    ):
         curve = heating(rng, [(22, 100), (80, 300), (25, 250), (60, 250)], 22)[:n_rows]
         for n, level in enumerate(curve):
             true = [round(level * (1 + probe / 200), 4) for probe in range(7)] + [50.0]
@@ -192,7 +214,8 @@ def _studies(rng):
         (8, "drop", None, 8, 15),
     ]
     rows = [[*(round(rng.gauss(40 + c, 1), 3) for c in range(4)), n / 86400 + n % 2] for n in range(300)]
-    rows[20][1], rows[220][0], rows[221][2], rows[222][3], rows[30], rows[40][4] = None, "n/a", "#N/A", True, [], "0:0:40"
+    rows[20][1], rows[30], rows[40][4] = None, [], "0:0:40"
+    rows[220][0], rows[221][2], rows[222][3] = "n/a", "#N/A", True
     sheet = [[*INDOOR_HEADERS, "time", None, "a & b", "time"], *rows, [], [None] * 5 + ["stray"], []]
     bodies = {
         BIG: workbook(sheet),

@@ -15,7 +15,10 @@ CHANNELS = ("aa03_temp", "uncoated_temp", "uncoated_2_temp", "se02_temp")
 def table(data_dir, name):
     """A table's rows, with None for every missing reading."""
     return [
-        {column: None if isinstance(value, float) and not math.isfinite(value) else value for column, value in row.items()}
+        {
+            column: None if isinstance(value, float) and not math.isfinite(value) else value
+            for column, value in row.items()
+        }
         for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
     ]
 

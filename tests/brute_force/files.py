@@ -137,7 +137,9 @@ def report(rows):
 
     for run, members in grouped(sorted(rows, key=lambda row: row[1]), lambda row: row[0]).items():
         smooth = {name: rolling(mean, [row[place] for row in members], 119) for place, name in enumerate(CHANNELS, 2)}
-        for coating, coated, control in (("SE02", "se02_temp", "uncoated_temp"), ("AA03", "aa03_temp", "uncoated_2_temp")):
+        for coating, coated, control in (
+            ("SE02", "se02_temp", "uncoated_temp"), ("AA03", "aa03_temp", "uncoated_2_temp")
+        ):
             for segment_no, (first, last) in enumerate(plateaus(smooth[coated]), 1):
                 ours, theirs = smooth[coated][first : last + 1], smooth[control][first : last + 1]
                 gaps = list(map(minus, theirs, ours))
@@ -160,7 +162,9 @@ def csv_master_rows(data_dir, require_index):
             else:
                 indexes = [] if require_index else range(len(file.lines))
             seen = {None}
-            for index, source, *cells in zip(indexes, *(file.cells(name, header) for name in ("source_file", *CHANNELS))):
+            for index, source, *cells in zip(
+                indexes, *(file.cells(name, header) for name in ("source_file", *CHANNELS))
+            ):
                 if index not in seen:
                     seen.add(index)
                     yield file.series_id, index, *map(number, cells), source or None, clock_text(index)
@@ -211,7 +215,9 @@ def export_master_csv(data_dir):
 
 
 def compile_logs(data_dir):
-    for run, files in by_run(file for file in latest(data_dir) if file.file_name.endswith(".csv.csv") and file.readable):
+    for run, files in by_run(
+        file for file in latest(data_dir) if file.file_name.endswith(".csv.csv") and file.readable
+    ):
         for name in {name for file in files for name in file.header}:
             cells = [(file.file_name, cell or None) for file in files for cell in file.cells(name)]
             yield from ((run, index, f"{name}_flex", *cell) for index, cell in enumerate(cells))

@@ -49,7 +49,9 @@ def check_heating_curve_fit(result, data_dir):
         n_rows, start, final, tau, rmse = fits[run, first_index]
         t, y = np.arange(len(readings)), np.array(readings)
         assert n_rows == len(y) and 5 <= tau <= 2000
-        assert rmse == pytest.approx(np.sqrt(np.mean((final - (final - start) * np.exp(-t / tau) - y) ** 2)), abs=1e-9, rel=1e-9)
+        assert rmse == pytest.approx(
+            np.sqrt(np.mean((final - (final - start) * np.exp(-t / tau) - y) ** 2)), abs=1e-9, rel=1e-9
+        )
         for other in np.geomspace(5, 2000, 200):
             basis = np.column_stack([np.ones(len(t)), np.exp(-t / other)])
             assert rmse <= np.sqrt(np.mean((basis @ np.linalg.lstsq(basis, y)[0] - y) ** 2)) * 1.0001 + 1e-7
@@ -88,8 +90,12 @@ def check_abnormal_cycle_scores(result, data_dir):
 def check_approx_gap_quantiles(result, data_dir):
     units = {row["series_id"]: row["temp_unit"] for row in table(data_dir, "test_runs")}
     estimates, n_expected = {row[:3]: row[3:] for row in result}, 0
-    for unit, rows in grouped(table(data_dir, "master_logs"), lambda row: units.get(row["series_id"]) or "unknown").items():
-        for coating, coated, control in (("SE02", "se02_temp", "uncoated_temp"), ("AA03", "aa03_temp", "uncoated_2_temp")):
+    for unit, rows in grouped(
+        table(data_dir, "master_logs"), lambda row: units.get(row["series_id"]) or "unknown"
+    ).items():
+        for coating, coated, control in (
+            ("SE02", "se02_temp", "uncoated_temp"), ("AA03", "aa03_temp", "uncoated_2_temp")
+        ):
             gaps = np.array(present(minus(row[control], row[coated]) for row in rows))
             for percent in (1, 5, 25, 50, 75, 95, 99) if len(gaps) else ():
                 n_expected += 1

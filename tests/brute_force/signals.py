@@ -19,15 +19,14 @@ def blended_average(values, alpha=0.3):
 
 
 def weighted_average(values):
-    seen = []
-    for at, value in enumerate(values):
-        seen += [] if value is None else [(at, value)]
-        if seen:
-            # Readings further back weigh less than 1e-60.
-            places, readings = np.array(seen[-400:]).T
-            yield float(np.average(readings, weights=0.7 ** (places[-1] - places)))
-        else:
-            yield None
+    readings = np.array(values, dtype=float)
+    places = np.flatnonzero(~np.isnan(readings))
+    powers = 0.7 ** np.arange(len(values))
+    for n_seen in np.cumsum(~np.isnan(readings)):
+        # Readings further back weigh less than 1e-60.
+        recent = places[max(0, n_seen - 400) : n_seen]
+        weights = powers[recent[-1:] - recent]
+        yield float(readings[recent] @ weights / weights.sum()) if n_seen else None
 
 
 def peaks(heights, min_height, distance, min_prominence):
@@ -138,7 +137,8 @@ def detect_phase_changes(data_dir):
             enough = max(gains.values(), default=0) * Fraction(1 - 1e-9)
             bounds = sorted(bounds + [cut for cut, gain in gains.items() if gain >= enough][:1])
         for piece_no, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
-            yield run, piece_no, rows[a]["index_sample"], rows[b - 1]["index_sample"], b - a, float(sums[b] - sums[a]) / (b - a)
+            level = float(sums[b] - sums[a]) / (b - a)
+            yield run, piece_no, rows[a]["index_sample"], rows[b - 1]["index_sample"], b - a, level
 
 
 def logger_time_warp(data_dir):

@@ -32,7 +32,7 @@ OUTDOOR_HEADERS = {
 
 
 def p_value(t, degrees):
-    """Both tails of Student's t. Substituting t = sqrt(degrees) / tan(angle) turns the density into a power of a sine."""
+    """Both tails of Student's t. With t = sqrt(degrees) / tan(angle) the density is a power of a sine."""
     nodes, weights = np.polynomial.legendre.leggauss(64)
     edge, area = math.atan2(math.sqrt(degrees), abs(t)), 0.0
     bounds = edge * (1 - np.append(0.5 ** np.arange(30), 0))
@@ -65,7 +65,8 @@ def comparison(*arguments):
         spread = np.quantile(values, [0, 0.25, 0.5, 0.75, 1]).tolist() if values else [None] * 5
         t = mean(values) / (std / math.sqrt(len(values))) if std and None not in gaps else None
         test = (t, None if t is None else p_value(t, len(values) - 1))
-        yield phase["series_id"], phase["phase_no"], treatment, phase["amps"], len(values), mean(values), std, *spread, *test
+        key = (phase["series_id"], phase["phase_no"], treatment)
+        yield *key, phase["amps"], len(values), mean(values), std, *spread, *test
 
 
 def first_tab(body):
@@ -80,7 +81,8 @@ def first_tab(body):
     target = re.search(rf'Id="{link}"[^>]*Target="(?:/xl/)?([^"]+)"', parts["xl/_rels/workbook.xml.rels"])[1]
     strings = [text_in(item) for item in re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)]
     cells = {}
-    for letter, row, kind, inner in re.findall(r'<c r="([A-Z])(\d+)"(?: t="(\w+)")?>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL):
+    cell = r'<c r="([A-Z])(\d+)"(?: t="(\w+)")?>(.*?)</c>'
+    for letter, row, kind, inner in re.findall(cell, parts[f"xl/{target}"], re.DOTALL):
         stored = re.sub("<[^>]*>", "", inner)
         readers = {"": float, "s": lambda place: strings[int(place)], "inlineStr": html.unescape}
         cells[int(row), ord(letter) - ord("A") + 1] = readers.get(kind, str)(stored)

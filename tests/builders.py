@@ -87,7 +87,11 @@ def workbook(rows, shared_strings=False):
         )
         return f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>{body}</sheetData></worksheet>'
 
-    links = (("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), ("sharedStrings", "sharedStrings.xml"))
+    links = (
+        ("worksheet", "worksheets/sheet1.xml"),
+        ("worksheet", "/xl/worksheets/sheet2.xml"),
+        ("sharedStrings", "sharedStrings.xml"),
+    )
     parts = {
         "xl/worksheets/sheet1.xml": tab([["notes"]]),
         "xl/worksheets/sheet2.xml": tab(rows),
@@ -95,7 +99,10 @@ def workbook(rows, shared_strings=False):
         "xl/workbook.xml": f'<workbook xmlns="{_SHEET_NAMESPACE}" xmlns:r="{_LINK_NAMESPACE}">'
         '<sheets><sheet name="Data" r:id="rId1"/><sheet name="Notes" r:id="rId0"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": "<Relationships>"
-        + "".join(f'<Relationship Id="rId{n}" Type="{_LINK_NAMESPACE}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
+        + "".join(
+            f'<Relationship Id="rId{n}" Type="{_LINK_NAMESPACE}/{kind}" Target="{to}"/>'
+            for n, (kind, to) in enumerate(links)
+        )
         + "</Relationships>",
     }
     buffer = io.BytesIO()

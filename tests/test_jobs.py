@@ -162,7 +162,9 @@ def test_migration_sets_bad_lines_aside_and_lists_bad_files(spark, tmp_path):
         put_file(tmp_path / "in", run, "master_logs.csv", body)
     migrate_masters(spark, str(tmp_path / "in"), str(tmp_path))
     assert published_rows(spark, tmp_path / "master", "series_id", "aa03_temp") == [(0, 70), (3, 73)]
-    assert published_rows(spark, tmp_path / "set_aside", "line_no", "reason") == [(2, "repeated_index"), (3, "bad_index")]
+    assert published_rows(
+        spark, tmp_path / "set_aside", "line_no", "reason"
+    ) == [(2, "repeated_index"), (3, "bad_index")]
     assert published_rows(spark, tmp_path / "problems", "series_id", "problem") == [(1, "empty"), (2, "too_many_cells")]
     strict = read_csv_masters(spark, str(tmp_path / "in"), require_index=True)
     assert (3, "no_index") in rows_in(strict.problems.select("series_id", "problem"))
