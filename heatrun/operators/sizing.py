@@ -18,7 +18,8 @@ _SALT_VALUES = 4096
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, onto shared storage, where it survives the loss of any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh column identities, so that the result can be joined back to what it was computed from.
+    return frame.checkpoint().toDF(*frame.columns)
 
 
 def measured_checkpoint(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -40,9 +40,8 @@ def maintain_report(samples: DataFrame, location: str, every: str | None = POLL_
         found = _plateaus(history.read_from(starts))
         found = Ordered(found.frame.join(anchors, _TRACK), found.keys, found.order, found.at_most).where(is_open)
         rows = found.numbered("segment_no").with_columns(segment_no="segment_no + n_settled").frame
-        report.update(
-            number, present_plateaus(rows, _BOOKMARKS), superseded=stored.join(anchors, _TRACK).where(is_open)
-        )
+        superseded = stored.join(anchors, _TRACK).where(is_open)
+        report.update(number, present_plateaus(rows, _BOOKMARKS), superseded)
 
     return start_job(samples, update, location, every)
 

@@ -12,7 +12,14 @@ from hypothesis import strategies as st
 from heatrun.operators.alignment import warping_costs
 from heatrun.operators.exponential import Decay, exponential_average
 from heatrun.operators.ordered import Ordered, earlier, later, overall
-from heatrun.operators.outliers import OutlierRule, blank_outliers, drop_outliers, sweep_until_stable
+from heatrun.operators.outliers import (
+    SPIKE_RULE,
+    OutlierRule,
+    array_verdicts,
+    blank_outliers,
+    drop_outliers,
+    sweep_until_stable,
+)
 from heatrun.operators.peaks import PeakRule, find_peaks
 from heatrun.operators.plateaus import Detector, annotate_plateaus, find_plateaus
 from heatrun.operators.rolling import Frame, centered, gradient, rolling_mean, rolling_median, trailing
@@ -69,6 +76,14 @@ def test_a_reading_exactly_at_the_threshold_is_an_outlier(spark):
     assert in_order(blank_outliers(run, ["x"], rule).to_frame()) == [10, 10, None, 10, 10, None]
 
 
+def test_a_file_is_screened_over_ten_lines_before_and_nine_after(spark):
+    rng = random.Random(0)
+    files = [[rng.choice([None, rng.uniform(0, 20), rng.uniform(0, 20)]) for _ in range(n)] for n in (0, 1, 11, 300)]
+    table = spark.createDataFrame(list(enumerate(files)), "id int, readings array<double>")
+    expected = [[None if x is None else kept for x, kept in zip(file, basics.near_median(file))] for file in files]
+    assert sorted(rows_in(table.selectExpr("id", array_verdicts("readings", SPIKE_RULE)))) == list(enumerate(expected))
+
+
 def test_onsets_are_the_first_events_of_a_climb(spark):
     flagged = flag_climbs(one_run(spark, 0, 0, 6, 7, 7, 7, 12, 13), ["x"], Climb(2, 5)).to_frame()
     assert np.flatnonzero(in_order(flagged, "x_event")).tolist() == [2, 3, 7]

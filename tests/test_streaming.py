@@ -17,7 +17,7 @@ from heatrun.streaming.signals import alert_on_spikes, read_alerts, read_smoothe
 from heatrun.streaming.wall_clock import read_sessions, read_windows, summarise_windows, track_sessions
 from tests.brute_force import basics, signals
 from tests.builders import log_body, log_name, master_rows, put_file, write_rows
-from tests.support import assert_same_rows, rows_in
+from tests.support import assert_same_rows, rows_in, session_settings
 
 
 class Feed:
@@ -91,6 +91,18 @@ def test_a_plateau_that_starts_to_drift_leaves_the_report(spark, tmp_path):
     assert read_report(spark, feed.output).count() == 0
 
 
+def test_the_report_job_runs_without_adaptive_execution(spark, tmp_path):
+    plain = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.ansi.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    feed = Feed(spark, tmp_path, maintain_report, "master_logs")
+    with session_settings(spark, plain):
+        feed.send(master_rows(1, [min(70.0 + n, 170.0) for n in range(900)]))
+    assert read_report(spark, feed.output).count() == 2
+
+
 def test_the_report_follows_new_and_late_samples(spark, tmp_path):
     cycle = [min(70.0 + n, 170.0) for n in range(800)] + [max(170.0 - n, 70.0) for n in range(400)]
     rows = master_rows(1, cycle * 4)
