@@ -133,6 +133,8 @@ class Timeline:
 
     def _placed(self, buckets: DataFrame, n_buckets: int) -> DataFrame:
         """The buckets of runs that have several, each with the ``_offset`` of its first row in the run."""
+        # Catalyst would infer this null filter for only some readers of the blocks, who then could not share a shuffle.
+        buckets = buckets.where(" AND ".join(f"{name} IS NOT NULL" for name in quote_all([*self.keys, "_bucket"])))
         placed = (
             Ordered(buckets, self.keys, ["_bucket"], at_most=n_buckets)
             .scan(_offset=earlier("sum", "_count"), _total=overall("sum", "_count"))

@@ -33,7 +33,14 @@ def fan_in(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for work that shuffle sizes say nothing about, such as opening listed files."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A cluster may still add executors. On one machine, more than a few tasks per core only add overhead.
+    return max(cores, min(configured, 4 * cores) if is_local(spark) else configured)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _setting(spark: SparkSession, name: str, default: int, least: int) -> int:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from heatrun.settings import is_local
+
 # The subfolder in which a streaming job keeps its progress, below the location it writes to.
 STREAM_CHECKPOINT = "_checkpoint"
 
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="heatrun-")
     if context.getCheckpointDir() is None:

@@ -8,7 +8,7 @@ from heatrun.operators.rolling import rolling_mean, trailing
 from heatrun.operators.sizing import attach
 from heatrun.operators.timeline import Timeline
 from heatrun.plans.charts import series_preview
-from heatrun.plans.steady_state import stable_segments_trailing, steady_state_report
+from heatrun.plans.steady_state import annotate_stable_segments, stable_segments_trailing, steady_state_report
 from heatrun.settings import BLOCK_ROWS, BROADCAST_ROWS
 from heatrun.sources.shared import shared_folder
 from tests.support import rows_in, session_settings
@@ -27,6 +27,12 @@ def test_the_report_shuffles_and_sorts_the_samples_once_and_stays_in_the_jvm(spa
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "SinglePartition", "NestedLoop", "Cartesian"))
 
 
+def test_tagging_reuses_the_shuffle_that_found_the_plateaus(spark, data_root, capsys):
+    tagged = annotate_stable_segments(spark, f"{data_root}/sf0.01")
+    tagged.toArrow()
+    assert any("ReusedExchange" in line and "_edge" in line for line in plan_of(tagged, capsys).splitlines())
+
+
 def test_a_query_reads_only_the_channels_it_needs(spark, data_root, capsys):
     plan = plan_of(stable_segments_trailing(spark, f"{data_root}/sf0.01"), capsys)
     assert "ReadSchema: struct<series_id:bigint,index_sample:bigint,aa03_temp:double>" in plan
