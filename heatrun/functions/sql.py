@@ -40,10 +40,11 @@ def rows_of(rows: Iterable[Mapping[str, str]]) -> str:
     return "inline(array(" + ", ".join(struct(row) for row in rows) + "))"
 
 
-def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+def over(keys: Sequence[str], order: Sequence[str], frame: str = "", backwards: bool = False) -> str:
     """The ``OVER`` clause of a window."""
     partition = f"PARTITION BY {', '.join(quote_all(keys))} " if keys else ""
-    return f"OVER ({partition}ORDER BY {', '.join(quote_all(order))} {frame})"
+    ordering = ", ".join(f"{name} DESC" if backwards else name for name in quote_all(order))
+    return f"OVER ({partition}ORDER BY {ordering} {frame})"
 
 
 def rows_between(first: int | None, last: int | None) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import aggregate, over, quote_all, rows_between, with_columns
 from heatrun.operators.sizing import checkpoint, measured_checkpoint
-from heatrun.settings import task_count, task_rows
+from heatrun.settings import task_rows
 
 _COMBINE = {"sum": "({} + {})", "min": "least({}, {})", "max": "greatest({}, {})"}
 _WHOLE_GROUP = rows_between(None, None)
@@ -26,10 +26,11 @@ class Scan(NamedTuple):
     function: str
     value: str
     frame: str
+    backwards: bool = False
 
     def window(self, value: str, keys: Sequence[str], order: Sequence[str]) -> str:
         """This scan's function and frame applied to ``value``."""
-        result = f"{self.function}({value}) {over(keys, order, self.frame)}"
+        result = f"{self.function}({value}) {over(keys, order, self.frame, self.backwards)}"
         return f"coalesce({result}, 0)" if self.function == "sum" else result
 
 
@@ -40,7 +41,8 @@ def earlier(function: str, value: str) -> Scan:
 
 def later(function: str, value: str) -> Scan:
     """Aggregate all of the group's rows after the present one."""
-    return Scan(function, value, rows_between(1, None))
+    # Spark would add up a frame that ends at UNBOUNDED FOLLOWING afresh for every row.
+    return Scan(function, value, rows_between(None, -1), backwards=True)
 
 
 def overall(function: str, value: str) -> Scan:
@@ -52,7 +54,7 @@ def overall(function: str, value: str) -> Scan:
 class Ordered:
     """A table grouped by non-null ``keys``, in which ``order`` is unique within each group.
 
-    ``at_most`` is a proven bound on the rows of one group. Without one, the table is measured.
+    ``at_most`` is a proven bound on the rows of one group. Without one, the largest is measured.
     """
 
     frame: DataFrame
@@ -83,10 +85,12 @@ class Ordered:
         limit = task_rows(frame.sparkSession)
         if at_most > limit:
             frame, size = measured_checkpoint(frame)
-            if size["n"] > limit:
-                n_ranges = min(math.ceil(size["n"] / limit), task_count(frame.sparkSession))
-                return replace(self, frame=self._scan_in_ranges(frame, n_ranges, scans))
             at_most = size["n"]
+            if at_most > limit and self.keys:
+                at_most = aggregate(frame, self.keys, {"_n": "count(1)"}).selectExpr("max(_n)").first()[0]
+            if at_most > limit:
+                ranged = self._scan_in_ranges(frame, math.ceil(size["n"] / limit), scans)
+                return replace(self, frame=ranged, at_most=at_most)
         columns = {name: scan.window(scan.value, self.keys, self.order) for name, scan in scans.items()}
         return replace(self, frame=with_columns(frame, columns), at_most=at_most)
 
