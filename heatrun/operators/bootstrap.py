@@ -13,6 +13,8 @@ from heatrun.operators.ordered import Ordered, overall
 from heatrun.operators.timeline import BLOCK, POSITION, Timeline
 
 _SUMS = "n_batches bigint, total double, n bigint, totals array<double>, sizes array<double>"
+# The draws depend on how the batches are shared out, so this is fixed rather than a tuning setting.
+_BATCHES_PER_TASK = 512
 
 
 def bootstrap_mean(
@@ -31,17 +33,16 @@ def bootstrap_mean(
         {"total": f"sum({quote(column)})", "n": "count(1)"},
     )
     most_batches = math.ceil(blocks.longest / batch_rows)
-    per_task = math.ceil(blocks.size / batch_rows)
     shared_out = (
         Ordered(batches, keys, ["batch"], most_batches)
         .scan(in_group=overall("sum", "1L"))
         .where(f"in_group >= {min_batches}")
         .with_columns(seed=f"shiftrightunsigned(xxhash64({', '.join(quote_all(keys))}), 1)")
-        .with_columns(**{BLOCK: f"batch div {per_task}"})
+        .with_columns(**{BLOCK: f"batch div {_BATCHES_PER_TASK}"})
     )
-    draw = partial(_draw, resamples, per_task)
+    draw = partial(_draw, resamples, _BATCHES_PER_TASK)
     parts = apply_per_group(on_all_cores(shared_out.frame, blocks.block_key), blocks.block_key, "batch", draw, _SUMS)
-    sums = fold_blocks(parts, keys, math.ceil(most_batches / per_task), _add_up, _SUMS)
+    sums = fold_blocks(parts, keys, math.ceil(most_batches / _BATCHES_PER_TASK), _add_up, _SUMS)
     means = computed_once(sums, {"means": "sort_array(zip_with(totals, sizes, (total, size) -> total / size))"})
     tail = round(0.025 * (resamples - 1))
     return means.selectExpr(

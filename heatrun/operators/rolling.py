@@ -4,7 +4,7 @@ Frames count rows, shrink at the ends of a run and skip nulls. Each function tak
 work on either as a list, which are replaced, or as ``{output: input}``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,8 @@ from heatrun.operators.timeline import BLOCK, OWNED, POSITION, Timeline
 
 Columns = Mapping[str, str] | Sequence[str]
 
-# Readings this large, such as overload codes, get their own running sum so that they
-# cannot wipe out the precision of the frames that follow them.
-_OVERLOAD = "1e4D"
+# Frames up to this width are added up in one piece.
+_NARROW = 32
 
 
 class Frame(NamedTuple):
@@ -45,26 +44,30 @@ def outputs_and_inputs(columns: Columns) -> Mapping[str, str]:
     return columns if isinstance(columns, Mapping) else {name: name for name in columns}
 
 
-def rolling_mean(timeline: Timeline, columns: Columns, frame: Frame, precise: bool = False) -> Timeline:
-    """The mean over a frame.
+def rolling_mean(timeline: Timeline, columns: Columns, frame: Frame) -> Timeline:
+    """The mean over a frame. No reading outside the frame takes part, so none can affect it, however large.
 
-    Spark adds up a sliding frame afresh for every row. The difference of two running sums costs the
-    same at any width and is good to about ten decimals; ``precise`` asks for the slow way instead.
+    Spark adds up a sliding frame afresh for every row. A wide frame is therefore put together from the sums
+    of short ones, which are fetched from the neighbouring rows.
     """
-
-    def frame_total(total: str) -> str:
-        through_end = f"{total} {timeline.over_rows(None, frame.after)}"
-        before_start = f"{total} {timeline.over_rows(None, -frame.before - 1)}"
-        return f"(coalesce({through_end}, 0) - coalesce({before_start}, 0))"
-
-    def mean(value: str) -> str:
-        if precise:
-            return f"avg({value}) {timeline.over_rows(-frame.before, frame.after)}"
-        ordinary = frame_total(f"sum(if(abs({value}) < {_OVERLOAD}, {value}, 0D))")
-        overloads = frame_total(f"sum(if(abs({value}) >= {_OVERLOAD}, {value}, 0D))")
-        return f"try_divide({ordinary} + {overloads}, {frame_total(f'count({value})')})"
-
-    return timeline.step({output: mean(quote(name)) for output, name in outputs_and_inputs(columns).items()}, *frame)
+    # Dividing by a power of two changes no digit, and keeps the sum of finite readings finite.
+    scale = f"{1 << sum(frame).bit_length()}D"
+    pieces, means = {}, {}
+    for output, name in outputs_and_inputs(columns).items():
+        total, count = f"sum({quote(name)} / {scale})", f"count({quote(name)})"
+        if sum(frame) < _NARROW:
+            window = timeline.over_rows(-frame.before, frame.after)
+            means[output] = f"try_divide({total} {window}, {count} {window}) * {scale}"
+            continue
+        terms = []
+        for offset, piece in _pieces(frame):
+            scratch = f"_{output}_sum_{piece.before}_{piece.after}"
+            pieces[scratch] = f"{total} {timeline.over_rows(-piece.before, piece.after)}"
+            fetch = f"{'lag' if offset < 0 else 'lead'}({quote(scratch)}, {abs(offset)}) {timeline.in_order}"
+            terms.append(f"coalesce({fetch if offset else quote(scratch)}, 0D)")
+        through_end, before_start = (timeline.over_rows(None, last) for last in (frame.after, -frame.before - 1))
+        means[output] = f"try_divide({' + '.join(terms)}, {count} {through_end} - {count} {before_start}) * {scale}"
+    return timeline.step(pieces).step(means, *frame)
 
 
 def rolling_median(timeline: Timeline, columns: Columns, frame: Frame) -> Timeline:
@@ -110,6 +113,17 @@ def running_total(timeline: Timeline, output: str, value: str) -> DataFrame:
     return with_columns(rows, {output: f"_carried + {quote(output)}"}).drop("_subtotal", "_carried")
 
 
+def _pieces(frame: Frame) -> Iterator[tuple[int, Frame]]:
+    """Tile a frame with short ones around other rows. Each points away from the present row, to shrink at the ends."""
+    sides = [(-1, 1, frame.before), (1, 0, frame.after + 1)] if frame.after else [(-1, 0, frame.before + 1)]
+    for direction, nearest, n_rows in sides:
+        # Fetching a sum costs about as much as adding two readings, and a last piece of another length costs more.
+        step = min(range(1, n_rows + 2), key=lambda n: n + 2 * (n_rows // n) + (n if n_rows % n else 0))
+        for done in range(0, n_rows, step):
+            reach = min(step, n_rows - done) - 1
+            yield direction * (nearest + done), Frame(reach, 0) if direction < 0 else Frame(0, reach)
+
+
 def _require_positive(rows: int) -> None:
     if rows < 1:
         raise ValueError(f"A frame or lag needs at least one row, not {rows}")

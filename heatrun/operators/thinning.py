@@ -6,42 +6,58 @@ from functools import partial, reduce
 import numpy as np
 from pyspark.sql import DataFrame
 
-from heatrun.functions.sql import aggregate, double, quote, rows_of
-from heatrun.operators.kernels import Arrays, apply_per_group
-from heatrun.operators.ordered import Ordered, earlier, later
-from heatrun.operators.sizing import checkpoint, lookup_side, measured_checkpoint, measured_table
-from heatrun.operators.timeline import BLOCK, OWNED, POSITION, Blocks, Timeline
+from heatrun.functions.sql import aggregate, double, quote
+from heatrun.operators.kernels import Arrays, apply_per_group, on_all_cores
+from heatrun.operators.sizing import as_table, broadcast_if_small, measured_table
 from heatrun.rig import INDEX, RUN
+from heatrun.settings import block_rows, task_rows
 
-_POINT = f"struct({INDEX} AS x, reading AS y, {BLOCK} AS block)"
-# The share of the kept points that may be there only because a block starts at them.
-_MOST_SEAMS = 0.2
+# A stretch is the points under one chord. Neighbouring stretches both hold the point at which they meet.
+_STRETCH = [RUN, "stretch"]
+_POINT = f"struct({INDEX} AS x, reading AS y)"
 
 
 def thin_curve(samples: DataFrame, channel: str, tolerance: float) -> DataFrame:
     """Some of each run's readings, the first and last among them, whose connecting lines pass near all.
 
-    Blocks are thinned in parallel, which keeps the points at their seams. On nearly straight runs those
-    would be most of the result; then the stretches around them are thinned again across the blocks.
+    Starting with the whole run, a stretch is split where it misses its chord most. Spark aggregates split the
+    stretches that are too long for one task, and NumPy the others, with the same arithmetic and so the same result.
     """
-    points = samples.selectExpr(RUN, INDEX, f"{quote(channel)} AS reading").where("reading IS NOT NULL")
-    blocks = Timeline(points).widened(after=1).blocks()
-    returned = f"{INDEX} bigint, reading double, seam boolean"
-    thin = partial(_thin_block, tolerance)
-    kept = apply_per_group(blocks.with_margins(0, 1), blocks.block_key, POSITION, thin, returned)
-    kept, seen = measured_checkpoint(kept, seams="count_if(seam)")
-    if seen["seams"] <= _MOST_SEAMS * seen["n"]:
-        return kept.select(*points.columns)
-    within_blocks = kept.where("NOT seam").select(*points.columns)
-    return reduce(DataFrame.union, _across_seams(kept, blocks, tolerance), within_blocks)
+    limit = max(task_rows(samples.sparkSession), block_rows(samples.sparkSession))
+    points = samples.selectExpr(RUN, "0L AS stretch", INDEX, f"{quote(channel)} AS reading")
+    points, short = points.where("reading IS NOT NULL"), []
+    while True:
+        chords = aggregate(points, _STRETCH, {"n": "count(1)", "a": f"min({_POINT})", "b": f"max({_POINT})"})
+        chords, found = measured_table(chords.where(f"n > {limit}"))
+        if found["n"] == 0:
+            break
+        chords = broadcast_if_small(chords, found["n"])
+        short.append(points.join(chords, _STRETCH, "left_anti"))
+        points = as_table(_split_once(points.join(chords, _STRETCH), found["n"], tolerance))
+
+    points = on_all_cores(reduce(lambda a, b: a.unionByName(b), short, points), _STRETCH)
+    kept = apply_per_group(points, _STRETCH, INDEX, partial(_thin, tolerance), f"{INDEX} bigint, reading double")
+    return kept.drop("stretch").distinct() if short else kept.drop("stretch")
+
+
+def _split_once(points: DataFrame, n_stretches: int, tolerance: float) -> DataFrame:
+    """Split each stretch at its first worst miss, or reduce it to its ends if that is within the tolerance."""
+    is_inner = f"{INDEX} > a.x AND {INDEX} < b.x"
+    miss = f"abs(reading - a.y - ({INDEX} - a.x) / (b.x - a.x) * (b.y - a.y))"
+    worst = aggregate(points.where(is_inner), _STRETCH, {"worst": f"min(struct(-{miss} AS lack, {INDEX} AS x))"})
+    splits = worst.selectExpr(*_STRETCH, f"if(-worst.lack > {double(tolerance)}, worst.x, NULL) AS split")
+    sides = f"CASE WHEN {INDEX} = split THEN array(a.x, split) ELSE array(if({INDEX} > split, split, a.x)) END"
+    return (
+        points.join(broadcast_if_small(splits, n_stretches), _STRETCH)
+        .where(f"split IS NOT NULL OR NOT ({is_inner})")
+        .selectExpr(RUN, f"explode({sides}) AS stretch", INDEX, "reading")
+    )
 
 
-def _thin_block(tolerance: float, rows: Arrays) -> Mapping:
-    """Thin a block's own points together with the next block's first."""
-    x, y = (rows[INDEX] - rows[INDEX][0]).astype(float), rows["reading"]
-    keep, seam = np.zeros(len(x), bool), np.zeros(len(x), bool)
+def _thin(tolerance: float, rows: Arrays) -> Mapping:
+    x, y = rows[INDEX], rows["reading"]
+    keep = np.zeros(len(x), bool)
     keep[[0, -1]] = True
-    seam[0] = rows[POSITION][0] > 0 and len(x) > 1
     pending = [(0, len(x) - 1)]
     while pending:
         start, end = pending.pop()
@@ -52,24 +68,4 @@ def _thin_block(tolerance: float, rows: Arrays) -> Mapping:
                 worst = start + 1 + int(misses.argmax())
                 keep[worst] = True
                 pending += [(start, worst), (worst, end)]
-    keep &= rows[OWNED]
-    return {INDEX: rows[INDEX][keep], "reading": y[keep], "seam": seam[keep]}
-
-
-def _across_seams(kept: DataFrame, blocks: Blocks, tolerance: float) -> list[DataFrame]:
-    """The points needed instead of the seams: lines that bridge one are split at their worst miss until all fit."""
-    anchor = f"if(seam, NULL, {_POINT})"
-    bridged = Ordered(kept, [RUN], [INDEX], blocks.longest).scan(a=earlier("max", anchor), b=later("min", anchor))
-    lines = bridged.where("seam").frame.select(RUN, "a", "b").distinct()
-    points = checkpoint(blocks.owned().selectExpr(RUN, BLOCK, f"{_POINT} AS p"))
-    miss = "abs(p.y - a.y - (p.x - a.x) / (b.x - a.x) * (b.y - a.y))"
-    found = []
-    while True:
-        by_block = lookup_side(lines.selectExpr("*", f"explode(sequence(a.block, b.block)) AS {BLOCK}"))
-        under = points.join(by_block, [RUN, BLOCK]).where("p.x > a.x AND p.x < b.x")
-        worst = aggregate(under, [RUN, "a", "b"], {"worst": f"max(struct({miss} AS miss, p))"})
-        splits, seen = measured_table(worst.where(f"worst.miss > {double(tolerance)}"))
-        if seen["n"] == 0:
-            return found
-        found.append(splits.selectExpr(RUN, "worst.p.x", "worst.p.y"))
-        lines = splits.selectExpr(RUN, rows_of([{"a": "a", "b": "worst.p"}, {"a": "worst.p", "b": "b"}]))
+    return {INDEX: x[keep], "reading": y[keep]}

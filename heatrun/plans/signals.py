@@ -1,37 +1,25 @@
 """Cleaning, smoothing and differentiating temperature curves."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.readings import cooling_percent, count_present
 from heatrun.functions.sql import rows_of, text
+from heatrun.jobs.reviews import INDOOR_CHANNEL, flag_spikes, remove_outliers, review_workbooks
 from heatrun.operators.channels import average_probes
 from heatrun.operators.exponential import Decay, exponential_average
 from heatrun.operators.ordered import Ordered
-from heatrun.operators.outliers import (
-    FINE_RULE,
-    SPIKE_RULE,
-    blank_outliers,
-    flag_outliers,
-    outlier_tallies,
-    sweep_until_stable,
-)
+from heatrun.operators.outliers import FINE_RULE, SPIKE_RULE, blank_outliers, sweep_until_stable
 from heatrun.operators.peaks import PeakRule, find_peaks
 from heatrun.operators.rolling import centered, gradient, rolling_mean, rolling_median, smoothed_gradient, trailing
-from heatrun.operators.sizing import measured_checkpoint
-from heatrun.operators.spikes import flag_climbs
 from heatrun.operators.timeline import Timeline
 from heatrun.rig import CHANNELS, COATINGS, INDEX, RUN, SAMPLE_KEY
-from heatrun.sources.commits import publish
+from heatrun.sources.deliveries import restore_folders
 from heatrun.sources.shared import new_workspace
-from heatrun.sources.tables import read_table
+from heatrun.sources.tables import read_raw, read_table
 
-log = logging.getLogger(__name__)
-
-# The channels that the indoor clean-up and the spike search look at.
-_INDOOR_CHANNEL = "coated_21_174_middle"
+# The probe that the spike search looks at.
 _SPIKE_PROBE = "aa03_1_2_flex"
 
 # Heating-rate analysis. Its ``uncoated`` pattern matches both controls, which are so blended.
@@ -77,34 +65,33 @@ def mask_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def indoor_removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indoor rows that outlier removal takes out, and why. The rows it keeps are published."""
     samples = read_table(spark, data_dir, "indoor_samples")
-    flagged = flag_outliers(Timeline(samples), [_INDOOR_CHANNEL], SPIKE_RULE).to_frame()
-    flagged, counts = measured_checkpoint(flagged, **outlier_tallies(_INDOOR_CHANNEL))
-    location = new_workspace(spark, "indoor-kept-rows")
-    publish(flagged.where(f"{_INDOOR_CHANNEL}_kept").select(*samples.columns), location)
-    log.info(
-        "%d rows in, %d kept in %s, %d removed", counts["n"], counts["n_kept"], location, counts["n"] - counts["n_kept"]
-    )
-    return flagged.where(f"NOT {_INDOOR_CHANNEL}_kept").selectExpr(
+    return remove_outliers(samples, INDOOR_CHANNEL, new_workspace(spark, "indoor-outliers")).selectExpr(
         *SAMPLE_KEY,
-        f"{_INDOOR_CHANNEL} AS reading",
-        f"{_INDOOR_CHANNEL}_median AS frame_median",
-        f"if({_INDOOR_CHANNEL} IS NULL, 'missing', 'outlier') AS reason",
+        f"{INDOOR_CHANNEL} AS reading",
+        f"{INDOOR_CHANNEL}_median AS frame_median",
+        f"if({INDOOR_CHANNEL} IS NULL, 'missing', 'outlier') AS reason",
     )
 
 
 def outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indoor readings with the sweep that removed them, when outlier removal is repeated to clear whole bursts."""
-    swept = sweep_until_stable(read_table(spark, data_dir, "indoor_samples"), _INDOOR_CHANNEL, SPIKE_RULE)
+    swept = sweep_until_stable(read_table(spark, data_dir, "indoor_samples"), INDOOR_CHANNEL, SPIKE_RULE)
     return swept.withColumnRenamed("sweep", "removed_in_round")
 
 
 def compare_smoothers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An uncleaned indoor channel next to its moving and its exponential average."""
-    samples = read_table(spark, data_dir, "indoor_samples").withColumnRenamed(_INDOOR_CHANNEL, "reading")
+    samples = read_table(spark, data_dir, "indoor_samples").withColumnRenamed(INDOOR_CHANNEL, "reading")
     timeline = rolling_mean(Timeline(samples), {"moving_avg": "reading"}, trailing(20))
     return exponential_average(timeline, {"ema": "reading"}, Decay(alpha=0.3), keep=["clock", "reading", "moving_avg"])
 
 
+def workbook_signal_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indoor workbooks straight from their files: outliers flagged, and raw, moving and exponential averages."""
+    folders = restore_folders(read_raw(spark, data_dir, "workbooks"))
+    return review_workbooks(spark, folders, new_workspace(spark, "workbook-review"))
+
+
 def adjusted_exponential_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master channel as the exponentially weighted mean of its whole history."""
     timeline = Timeline(read_table(spark, data_dir, "master_logs"))
@@ -128,7 +115,7 @@ def gradient_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which AA03 heats fastest, each with an estimate of where its climb began."""
     timeline = Timeline(read_table(spark, data_dir, "master_logs"))
     for _ in range(2):
-        timeline = _cleaned(timeline, ["aa03_temp"], precise=True)
+        timeline = _cleaned(timeline, ["aa03_temp"])
     timeline = smoothed_gradient(timeline, {"rate": "aa03_temp"}, _RATE_SMOOTHING)
     earlier_index = f"lag({INDEX}, {_ROWS_FROM_ONSET_TO_PEAK}) {timeline.in_order}"
     timeline = timeline.step(
@@ -144,13 +131,10 @@ def gradient_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a probe in the compiled logs starts to climb sharply. All samples are published with their flags."""
-    samples = read_table(spark, data_dir, "compiled_logs").selectExpr(*SAMPLE_KEY, f"{_SPIKE_PROBE} AS reading")
-    location = new_workspace(spark, "spike-flags")
-    flagged = publish(flag_climbs(Timeline(samples), ["reading"]).to_frame(), location)
-    log.info("Every sample's change, event flag and onset flag is in %s", location)
+    flagged = flag_spikes(read_table(spark, data_dir, "compiled_logs"), _SPIKE_PROBE, new_workspace(spark, "spikes"))
     onsets = Ordered(flagged.where("reading_onset"), [RUN], [INDEX]).numbered("onset_no").frame
     return onsets.selectExpr(*SAMPLE_KEY, "onset_no", "reading", "reading_change AS window_change")
 
 
-def _cleaned(timeline: Timeline, channels: Sequence[str], precise: bool = False) -> Timeline:
-    return rolling_mean(blank_outliers(timeline, channels, FINE_RULE), channels, _RATE_SMOOTHING, precise)
+def _cleaned(timeline: Timeline, channels: Sequence[str]) -> Timeline:
+    return rolling_mean(blank_outliers(timeline, channels, FINE_RULE), channels, _RATE_SMOOTHING)

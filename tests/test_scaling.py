@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from heatrun.operators.ordered import Ordered, later
 from heatrun.operators.rolling import rolling_mean, trailing
 from heatrun.operators.sizing import attach
 from heatrun.operators.timeline import Timeline
@@ -23,7 +24,7 @@ def test_the_report_shuffles_and_sorts_the_samples_once_and_stays_in_the_jvm(spa
     plan = plan_of(steady_state_report(spark, f"{data_root}/sf0.01"), capsys)
     by_block = [line for line in plan.splitlines() if "_block#" in line]
     assert sum("Exchange" in line for line in by_block) == sum("Sort " in line for line in by_block) == 1
-    assert sum("Window " in line for line in by_block) == 5
+    assert sum("Window " in line for line in by_block) == 8
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "SinglePartition", "NestedLoop", "Cartesian"))
 
 
@@ -62,6 +63,12 @@ def test_details_are_broadcast_only_within_the_limit(spark, capsys, limit, is_br
         assert sorted(rows_in(joined)) == [(n, min(n, 3) * 10 or None) for n in range(100)]
 
 
+def test_later_rows_are_scanned_backwards_rather_than_afresh_for_every_row(spark, capsys):
+    scanned = Ordered(spark.range(200_000), [], ["id"]).scan(n_later=later("sum", "1L")).frame
+    assert "unboundedfollowing" not in plan_of(scanned, capsys)
+    assert scanned.where("id + n_later != 199999").isEmpty()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

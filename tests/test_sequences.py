@@ -1,6 +1,7 @@
 """The sequence operators on hand-worked values, and on random runs cut into tiny blocks."""
 
 import random
+import statistics
 from itertools import accumulate
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from heatrun.operators.alignment import warping_costs
+from heatrun.operators.bootstrap import bootstrap_mean
 from heatrun.operators.exponential import Decay, exponential_average
 from heatrun.operators.ordered import Ordered, earlier, later, overall
 from heatrun.operators.outliers import (
@@ -70,6 +72,18 @@ def test_an_overload_does_not_spoil_later_means(spark):
     assert in_order(means.to_frame()) == pytest.approx([1.1, 4.95e37, 4.95e37, 1.25, 1.35], rel=1e-12)
 
 
+@pytest.mark.parametrize("frame", [trailing(120), centered(20), centered(120), Frame(37, 4)])
+def test_a_mean_depends_only_on_its_frame_and_not_on_the_block_size(spark, frame):
+    values = [70 + n / 7 for n in range(900)]
+    values[5], values[206], values[400], values[401], values[650:790] = 9.9e37, 99999.0, 1.7e308, 1.7e308, [None] * 140
+    results = []
+    for block_rows in (100, 16_384):
+        with session_settings(spark, {BLOCK_ROWS: block_rows}):
+            results.append(in_order(rolling_mean(one_run(spark, *values), ["x"], frame).to_frame()))
+    expected = basics.rolling(lambda xs: statistics.mean(basics.present(xs)) if any(xs) else None, values, *frame)
+    assert results[0] == results[1] == [mean and pytest.approx(mean, rel=1e-14) for mean in expected]
+
+
 def test_a_reading_exactly_at_the_threshold_is_an_outlier(spark):
     run, rule = one_run(spark, 10, 10, 15, 10, 10, None), OutlierRule(centered(3), 5)
     assert in_order(drop_outliers(run, "x", rule)) == [10, 10, 10, 10]
@@ -210,6 +224,27 @@ def test_nearly_straight_runs_keep_no_points_for_the_sake_of_blocks(spark, tiny_
         assert len(x) == signals.points_needed(np.arange(len(values)), values, 0.5)
 
 
+def test_thinning_keeps_the_same_points_however_a_run_is_shared_out(spark):
+    noise = np.random.default_rng(1)
+    runs = {1: [100, *(100 + noise.uniform(-0.4, 0.4, 39_998)), 100], 2: noise.normal(0, 0.2, 3000).cumsum()}
+    table = samples(spark, runs)
+    whole = sorted(rows_in(thin_curve(table, "x", 0.5)))
+    with session_settings(spark, {BLOCK_ROWS: 1000, TASK_ROWS: 1000}):
+        assert sorted(rows_in(thin_curve(table, "x", 0.5))) == whole
+    assert whole[:2] == [(1, 0, 100), (1, 39_999, 100)]
+    assert len(whole) == 2 + signals.points_needed(np.arange(3000), runs[2], 0.5)
+
+
+def test_bootstrap_draws_do_not_depend_on_the_block_size(spark):
+    table, intervals = samples(spark, {1: [n * n % 17 for n in range(3000)]}), []
+    for block_rows in (200, 16_384):
+        with session_settings(spark, {BLOCK_ROWS: block_rows}):
+            intervals.append(rows_in(bootstrap_mean(table, ["series_id"], "x", batch_rows=2, min_batches=5)))
+    assert intervals[0] == intervals[1]
+    _, n_batches, mean, low, high = intervals[0][0]
+    assert n_batches == 1500 and mean - 0.5 < low < mean < high < mean + 0.5
+
+
 @pytest.mark.parametrize("task_rows", [10, 1000])
 def test_scans_agree_whether_or_not_groups_are_split(spark, task_rows):
     rng = random.Random(6)
