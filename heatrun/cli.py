@@ -6,16 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatrun.functions.file_names import IS_LEGACY_LOG
 from heatrun.jobs.compile import compile_folders
-from heatrun.jobs.csv_masters import export_master, migrate_masters
+from heatrun.jobs.csv_masters import export_master
+from heatrun.jobs.handover import continue_runs, migrate_masters
 from heatrun.jobs.ingest import ingest_folders
 from heatrun.jobs.loggers import compare_logger_files
 from heatrun.jobs.report import report_steady_state
+from heatrun.jobs.reviews import flag_spikes, remove_outliers, review_legacy_logs, review_workbooks
 from heatrun.jobs.warehouse import load_master
+from heatrun.operators.channels import blank_non_finite
 from heatrun.plans.catalog import all_queries
 from heatrun.session import build_session
+from heatrun.sources.folders import list_files, read_files
+from heatrun.sources.log_text import parse_bodies
 from heatrun.sources.master import MasterStore
-from heatrun.streaming.ingest import ingest_deliveries, watch_folders
+from heatrun.streaming.ingest import watch_folders
+from heatrun.streaming.live import follow_tests
 from heatrun.streaming.runner import POLL_INTERVAL
 
 _SHOWN_ROWS = 50
@@ -52,14 +59,22 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_list)
     add(_query, "query", "data_dir", tabular=True)
-    add(_ingest, "folders", "master", tabular=True)
-    add(_watch, "folders", "master").add_argument("--every", default=POLL_INTERVAL, help="default: %(default)s")
+    ingest = add(_ingest, "folders", "master", tabular=True)
+    ingest.add_argument("--trust-ledger", action="store_true", help="also ingest stored logs that the ledger lacks")
+    watch = add(_watch, "folders", "master")
+    watch.add_argument("--every", default=POLL_INTERVAL, help="default: %(default)s")
+    watch.add_argument("--report", help="a location at which to keep the steady-state report current")
     add(_report, "master", tabular=True)
     add(_export, "master", "target")
     add(_load, "master", "table")
-    add(_migrate, "folders", "target")
+    add(_migrate, "folders", "master", tabular=True)
+    add(_continue, "folders", "master", tabular=True)
     add(_compile, "folders", "target")
-    add(_compare, "first_folders", "second_folders", "target", tabular=True)
+    add(_compare, "compiled", "exports", "target", tabular=True)
+    add(_outliers, "samples", "channel", "target", tabular=True)
+    add(_spikes, "samples", "channel", "target", tabular=True)
+    add(_legacy, "folders", "target", tabular=True)
+    add(_workbooks, "folders", "target", tabular=True)
     return parser
 
 
@@ -74,14 +89,17 @@ def _query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
     return all_queries()[query](spark, data_dir)
 
 
-def _ingest(spark: SparkSession, folders: str, master: str) -> DataFrame:
+def _ingest(spark: SparkSession, folders: str, master: str, trust_ledger: bool) -> DataFrame:
     """Append the new logs in the run folders to a master, and report on each file."""
-    return ingest_folders(spark, folders, master).files
+    return ingest_folders(spark, folders, master, trust_ledger).files
 
 
-def _watch(spark: SparkSession, folders: str, master: str, every: str) -> None:
+def _watch(spark: SparkSession, folders: str, master: str, every: str, report: str | None) -> None:
     """Keep ingesting logs as they land in the run folders."""
-    ingest_deliveries(watch_folders(spark, folders), master, every).awaitTermination()
+    if report:
+        follow_tests(spark, folders, master, report, every).awaitTermination()
+    else:
+        watch_folders(spark, folders, master, every).awaitTermination()
 
 
 def _report(spark: SparkSession, master: str) -> DataFrame:
@@ -99,9 +117,14 @@ def _load(spark: SparkSession, master: str, table: str) -> None:
     load_master(MasterStore(spark, master).read(), table)
 
 
-def _migrate(spark: SparkSession, folders: str, target: str) -> None:
-    """Turn the CSV masters in the run folders into one typed master."""
-    migrate_masters(spark, folders, target)
+def _migrate(spark: SparkSession, folders: str, master: str) -> DataFrame:
+    """Adopt the CSV masters and ledgers in the run folders into a master, and list the unusable ones."""
+    return migrate_masters(spark, folders, master)
+
+
+def _continue(spark: SparkSession, folders: str, master: str) -> DataFrame:
+    """Migrate the run folders, ingest their waiting logs, and report on each of those."""
+    return continue_runs(spark, folders, master).files
 
 
 def _compile(spark: SparkSession, folders: str, target: str) -> None:
@@ -109,6 +132,26 @@ def _compile(spark: SparkSession, folders: str, target: str) -> None:
     compile_folders(spark, folders, target)
 
 
-def _compare(spark: SparkSession, first_folders: str, second_folders: str, target: str) -> DataFrame:
-    """Compare two loggers' CSV files column by column."""
-    return compare_logger_files(spark, first_folders, second_folders, target)
+def _compare(spark: SparkSession, compiled: str, exports: str, target: str) -> DataFrame:
+    """Compare compiled CSV files with a second logger's exports column by column."""
+    return compare_logger_files(spark, compiled, exports, target)
+
+
+def _outliers(spark: SparkSession, samples: str, channel: str, target: str) -> DataFrame:
+    """Store a Parquet table of samples without one channel's outliers, and list the removed rows."""
+    return remove_outliers(blank_non_finite(spark.read.parquet(samples)), channel, target)
+
+
+def _spikes(spark: SparkSession, samples: str, channel: str, target: str) -> DataFrame:
+    """Store one channel of a Parquet table of samples with its spike flags, and list the onsets."""
+    return flag_spikes(blank_non_finite(spark.read.parquet(samples)), channel, target).where("reading_onset")
+
+
+def _legacy(spark: SparkSession, folders: str, target: str) -> DataFrame:
+    """Review the older logs in the run folders, and store their outlier counts."""
+    return review_legacy_logs(parse_bodies(read_files(list_files(spark, folders).where(IS_LEGACY_LOG))), target)
+
+
+def _workbooks(spark: SparkSession, folders: str, target: str) -> DataFrame:
+    """Review the indoor workbooks in the run folders, and store their kept and removed rows."""
+    return review_workbooks(spark, folders, target)

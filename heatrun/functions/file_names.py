@@ -2,16 +2,18 @@
 
 from heatrun.functions.sql import text
 
-# Names found in run folders: logs, older logs, derived copies and a master kept as a file.
+# Names found in run folders: logs, older logs, derived copies and a master and ledger kept as files.
 LOG_NAME = r"\ALogFile_[0-9]{4}(-[0-9]{2}){5}\.csv\z"
 LEGACY_LOG_SUFFIX = ".csv.csv"
 SMOOTHED_SUFFIX = "_smoothed.csv"
 MASTER_FILE_NAME = "master_logs.csv"
+LEDGER_FILE_NAME = "processed_logs.txt"
 
 IS_CSV = "endswith(file_name, '.csv')"
 IS_LOG = f"(file_name RLIKE {text(LOG_NAME)})"
 IS_LEGACY_LOG = f"endswith(file_name, {text(LEGACY_LOG_SUFFIX)})"
 IS_MASTER = f"(file_name = {text(MASTER_FILE_NAME)})"
+IS_LEDGER = f"(file_name = {text(LEDGER_FILE_NAME)})"
 IS_INGEST_CANDIDATE = f"({IS_CSV} AND NOT endswith(file_name, {text(SMOOTHED_SUFFIX)}) AND NOT {IS_MASTER})"
 
 

@@ -11,8 +11,8 @@ from heatrun.operators.logs import clean_logs
 from heatrun.operators.ordered import Ordered, earlier
 from heatrun.operators.sizing import lookup_side
 from heatrun.rig import FILE_KEY, INDEX, RUN, SAMPLE_KEY
-from heatrun.sources.commits import KeyedTable
 from heatrun.sources.deliveries import parse_deliveries
+from heatrun.sources.keyed import KeyedTable
 from heatrun.sources.log_text import IS_READABLE
 from heatrun.sources.master import stored_files
 from heatrun.sources.tables import MASTER_COLUMNS, MASTER_SCHEMA
@@ -46,7 +46,7 @@ class RepairableMaster:
     def take_in(self, files: DataFrame) -> int:
         """Bring the master in line with one of :func:`readable_versions` per file; return how many differed.
 
-        Only runs with a new or changed file are written, and nothing at all if there is none.
+        Only the partitions of runs with a new or changed file are written, and nothing at all if there is none.
         """
         changed = files.join(self.versions.read(), [*FILE_KEY, "digest"], "left_anti")
         cleaned = clean_logs(changed, keep=["digest"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heatrun.functions.file_names import IS_LEGACY_LOG
-from heatrun.functions.sql import aggregate, computed_once, text
+from heatrun.functions.sql import aggregate, computed_once, text, with_columns
 from heatrun.operators.logs import line_offsets
 from heatrun.operators.sizing import attach, checkpoint, hash_salt, measured_checkpoint
 from heatrun.rig import FILE_KEY, INDEX, RUN
@@ -34,11 +34,13 @@ def compile_folders(spark: SparkSession, folders: str | DataFrame, target: str)
     """
     parsed = parse_bodies(read_files(list_files(spark, folders).where(IS_LEGACY_LOG))).where(IS_READABLE)
     files, seen = measured_checkpoint(parsed, lines="coalesce(sum(n_rows), 0)")
-    compiled = checkpoint(_unite(files, seen["n"]))
+    layouts = checkpoint(_layouts(files))
+    compiled = checkpoint(_unite(files, layouts, seen["n"]))
 
     def write(folder: str) -> None:
         written = Observation()
-        write_files(_as_csv_parts(compiled).observe(written, F.expr("coalesce(sum(n_rows), 0) AS lines")), folder)
+        parts = _as_csv_parts(compiled, layouts)
+        write_files(parts.observe(written, F.expr("coalesce(sum(n_rows), 0) AS lines")), folder)
         if written.get["lines"] != seen["lines"]:
             raise RuntimeError(f"Compiled {written.get['lines']} lines, but the files hold {seen['lines']}")
 
@@ -46,19 +48,21 @@ def compile_folders(spark: SparkSession, folders: str | DataFrame, target: str)
     return compiled
 
 
-def _unite(files: DataFrame, n_files: int) -> DataFrame:
-    """Number each run's lines and lay their cells out under the run's columns, in order of first appearance."""
+def _layouts(files: DataFrame) -> DataFrame:
+    """Each run's header ``names`` in order of first appearance, and its ``columns``, which have the suffix."""
     names = files.selectExpr(*FILE_KEY, "posexplode(header) AS (_column, name)")
     first_seen = aggregate(names, [RUN, "name"], {"place": "min(struct(file_name, _column))"})
     layouts = aggregate(first_seen, [RUN], {"names": "sort_array(collect_list(struct(place, name))).name"})
+    return with_columns(layouts, {"columns": f"transform(names, name -> concat(name, {text(COLUMN_SUFFIX)}))"})
+
+
+def _unite(files: DataFrame, layouts: DataFrame, n_files: int) -> DataFrame:
+    """Number each run's lines and lay their cells out under the run's columns."""
     placements = attach(line_offsets(files, n_files), layouts, [RUN], salt=hash_salt("file_name"))
 
     placed = computed_once(
         files.join(placements, list(FILE_KEY)),
-        {
-            "columns": f"transform(names, name -> concat(name, {text(COLUMN_SUFFIX)}))",
-            "_sources": "transform(names, name -> int(array_position(header, name) - 1))",
-        },
+        {"_sources": "transform(names, name -> int(array_position(header, name) - 1))"},
     )
     return data_lines(placed, [*FILE_KEY, "lines_before", "columns", "_sources"]).selectExpr(
         RUN,
@@ -69,18 +73,21 @@ def _unite(files: DataFrame, n_files: int) -> DataFrame:
     )
 
 
-def _as_csv_parts(compiled: DataFrame) -> DataFrame:
+def _as_csv_parts(compiled: DataFrame, layouts: DataFrame) -> DataFrame:
     """Files of a bounded number of lines, each with its run's header, whose names sort in line order."""
-    lines = compiled.selectExpr(
+    line = f"coalesce(nullif({_csv_line('cells')}, ''), {_EMPTY_CELL})"
+    # A row without a line gives every run a first file, even if that holds only the header.
+    lines = compiled.selectExpr(RUN, INDEX, "columns", f"{line} AS line")
+    lines = lines.union(layouts.selectExpr(RUN, "0L", "columns", "NULL")).selectExpr(
         RUN,
         INDEX,
         f"format_string('compiled-%010d.csv', {INDEX} div {block_rows(compiled.sparkSession)}) AS file_name",
         f"{_csv_line('columns')} AS header",
-        f"coalesce(nullif({_csv_line('cells')}, ''), {_EMPTY_CELL}) AS line",
+        "line",
     )
     in_order = f"sort_array(collect_list(struct({INDEX}, line))).line"
-    body = rf"concat(header, '\n', array_join({in_order}, '\n'), '\n')"
-    return aggregate(lines, [*FILE_KEY, "header"], {"body": body, "n_rows": "count(1)"})
+    body = rf"concat(concat_ws('\n', header, {in_order}), '\n')"
+    return aggregate(lines, [*FILE_KEY, "header"], {"body": body, "n_rows": "count(line)"})
 
 
 def _csv_line(cells: str) -> str:

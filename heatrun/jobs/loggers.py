@@ -5,44 +5,62 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.file_names import IS_CSV
+from heatrun.functions.sql import aggregate, text
 from heatrun.operators.alignment import mean_absolute_differences, pair_by_position
 from heatrun.operators.logs import line_offsets
 from heatrun.operators.sizing import checkpoint, measured_checkpoint
-from heatrun.rig import FILE_KEY, INDEX, RUN
-from heatrun.sources.commits import commit
+from heatrun.rig import FILE_KEY, RUN
+from heatrun.sources.commits import commit, publish
 from heatrun.sources.folders import list_files, read_files
-from heatrun.sources.log_text import data_lines, number_in, parse_bodies
+from heatrun.sources.log_text import IS_READABLE, data_lines, number_in, parse_bodies
 
 log = logging.getLogger(__name__)
 
+_QUOTED = text(r'(?s)\A".*"\z')
+
 
 def compare_loggers(first: DataFrame, second: DataFrame, target: str) -> DataFrame:
     """The mean absolute difference per run and channel pair, also published as CSV in place of an earlier one."""
-    comparison = checkpoint(mean_absolute_differences(first, second, pair_by_position(first, second)))
-    writer = comparison.sortWithinPartitions(RUN, "pair_no").write.options(header=True, escape='"')
-    log.info("The comparison is in %s", commit(first.sparkSession, target, writer.csv))
-    return comparison
+    return _published(mean_absolute_differences(first, second, pair_by_position(first, second)), [RUN], target)
 
 
 def compare_logger_files(
-    spark: SparkSession, first_folders: str | DataFrame, second_folders: str | DataFrame, target: str
+    spark: SparkSession, compiled_folders: str | DataFrame, export_folders: str | DataFrame, target: str
 ) -> DataFrame:
-    """:func:`compare_loggers` for two sets of run folders, such as compiled logs and a second logger's exports."""
-    return compare_loggers(read_by_position(spark, first_folders), read_by_position(spark, second_folders), target)
+    """Compare each run's compiled CSV with each of the second logger's exports, and publish that as CSV.
 
+    The columns after the clock pair up by position, and so do the lines. There is a row per export and pair, labelled
+    with both headers. Unreadable files and exports without a compiled table are listed in the target's
+    ``_problems``. One unreadable part spoils a whole compiled table, because it would shift every later line.
+    """
+    parts, seen = measured_checkpoint(parse_bodies(read_files(list_files(spark, compiled_folders).where(IS_CSV))))
+    unquoted = f"""name -> if(name RLIKE {_QUOTED}, replace(substr(name, 2, length(name) - 2), '""', '"'), name)"""
+    whole = {"names": f"transform(min_by(header, file_name), {unquoted})", "whole": f"bool_and({IS_READABLE})"}
+    tables = aggregate(parts, [RUN], whole).where("whole")
+    exports = checkpoint(parse_bodies(read_files(list_files(spark, export_folders))))
+    headers = exports.drop("lines").join(tables, RUN, "left")
 
-def read_by_position(spark: SparkSession, folders: str | DataFrame) -> DataFrame:
-    """Each run's CSV files in name order, with the columns after the clock as ``channel_1``, ``channel_2``, ...
+    problems = parts.selectExpr("'compiled' AS side", *FILE_KEY, "problem").union(
+        headers.selectExpr("'export'", *FILE_KEY, "coalesce(problem, if(whole, NULL, 'no_compiled_table'))")
+    )
+    if n_problems := publish(problems.where(f"NOT {IS_READABLE}"), f"{target}/_problems").count():
+        log.warning("%d files could not be compared; see %s/_problems", n_problems, target)
 
-    An unreadable file is an error here, because leaving it out would shift every later row.
-    """
-    files, seen = measured_checkpoint(
-        parse_bodies(read_files(list_files(spark, folders).where(IS_CSV))),
-        width="greatest(max(size(header)), 1)",
-        unreadable="min(if(problem IS NULL, NULL, file_name))",
+    ours = data_lines(parts.join(line_offsets(parts, seen["n"]), list(FILE_KEY)), [RUN, "lines_before"])
+    ours = ours.selectExpr(RUN, "lines_before + line_no AS line_no", "cells AS ours")
+    gaps = f"posexplode(zip_with(ours, cells, (a, b) -> abs({number_in('b')} - {number_in('a')}))) AS (pair_no, gap)"
+    gaps = data_lines(exports.where(IS_READABLE)).join(ours, [RUN, "line_no"]).selectExpr(*FILE_KEY, gaps)
+    figures = aggregate(gaps, [*FILE_KEY, "pair_no"], {"n": "count(gap)", "avg_abs_difference": "avg(gap)"})
+
+    labels = "posexplode(zip_with(names, header, (a, b) -> concat(a, ' vs ', b))) AS (pair_no, comparison)"
+    pairs = headers.where(IS_READABLE).selectExpr(*FILE_KEY, labels).where("pair_no > 0 AND comparison IS NOT NULL")
+    return _published(pairs.join(figures, [*FILE_KEY, "pair_no"], "left").fillna({"n": 0}), list(FILE_KEY), target)
+
+
+def _published(comparison: DataFrame, keys: list[str], target: str) -> DataFrame:
+    comparison = checkpoint(comparison)
+    writer = comparison.orderBy(*keys, "pair_no").write.options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    if seen["unreadable"]:
-        raise ValueError(f"{seen['unreadable']} cannot be read, so the rows after it cannot be lined up")
-    lines = data_lines(files.join(line_offsets(files, seen["n"]), list(FILE_KEY)), [RUN, "lines_before"])
-    channels = (f"{number_in(f'get(cells, {place})')} AS channel_{place}" for place in range(1, seen["width"]))
-    return lines.selectExpr(RUN, f"lines_before + line_no - 1 AS {INDEX}", *channels)
+    log.info("The comparison is in %s", commit(comparison.sparkSession, target, writer.csv))
+    return comparison

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from heatrun.functions.sql import aggregate, text, with_columns
 from heatrun.operators.channels import blank_non_finite
-from heatrun.rig import CHANNELS, SAMPLE_KEY
+from heatrun.operators.sizing import measured_table
+from heatrun.rig import CHANNELS, RUN, SAMPLE_KEY
 from heatrun.sources.commits import commit
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,9 @@ def append_rows(rows: DataFrame, table: str, location: str | None = None) -> int
     """Append by column name and return the row count. An absent table is created, at ``location`` if given."""
     loaded = Observation()
     writer = rows.observe(loaded, F.expr("count(1) AS n")).write.mode("append")
-    if location and not rows.sparkSession.catalog.tableExists(table):
+    if (catalog := rows.sparkSession.catalog).tableExists(table):
+        writer = writer.partitionBy([column.name for column in catalog.listColumns(table) if column.isPartition])
+    elif location:
         writer = writer.option("path", location)
     writer.saveAsTable(table)
     return loaded.get["n"]
@@ -55,14 +58,21 @@ def current_samples(spark: SparkSession, table: str) -> DataFrame:
 def merge_master(master: DataFrame, table: str, versions: str) -> DataFrame:
     """Merge the master into the table, leaving one row per sample; return those rows with their ``outcome``.
 
-    The merged rows go to a new folder below ``versions``, and the table is pointed there only once
-    they are complete, so a failed merge leaves it as it was. Unchanged rows keep their load.
+    The merged rows go to a new folder below ``versions``, and the table is pointed there only once they are
+    complete, so a failed merge leaves it readable. Unchanged rows keep their load, and a merge that changes
+    nothing stores nothing. Of a table partitioned by run, only the master's runs are read and returned, and
+    only those that changed are rewritten.
     """
-    spark = master.sparkSession
-    if any(column.isPartition or column.isBucket for column in spark.catalog.listColumns(table)):
-        raise ValueError(f"{table} is partitioned or bucketed, so it cannot be switched to a new folder in one step")
+    spark, name = master.sparkSession, f"IDENTIFIER({text(table)})"
+    columns = spark.catalog.listColumns(table)
+    if any(column.isBucket or column.isPartition and column.name != RUN for column in columns):
+        raise ValueError(f"{table} can only be merged if it is plain or partitioned by {RUN} alone")
+    by_run = any(column.isPartition for column in columns)
+    stored = current_samples(spark, table)
+    if by_run:
+        stored = stored.where(F.col(RUN).isin(_runs_in(master)))
     packed = (*SAMPLE_KEY, f"struct({', '.join(VALUES)}) AS content", "struct(load_id, loaded_at) AS load")
-    old = current_samples(spark, table).selectExpr(*packed).alias("old")
+    old = stored.selectExpr(*packed, "n_copies").alias("old")
     new = _stamped(blank_non_finite(master), _unused_load_id(spark, table)).selectExpr(*packed).alias("new")
     merged = old.join(new, list(SAMPLE_KEY), "full").selectExpr(
         *SAMPLE_KEY,
@@ -70,11 +80,27 @@ def merge_master(master: DataFrame, table: str, versions: str) -> DataFrame:
         "if(new.content IS NULL OR new.content <=> old.content, old.load, new.load) AS load",
         "CASE WHEN old.content IS NULL THEN 'inserted' WHEN new.content IS NULL THEN 'retained' "
         "WHEN new.content <=> old.content THEN 'unchanged' ELSE 'updated' END AS outcome",
+        "n_copies > 1 OR new.content IS NOT NULL AND NOT new.content <=> old.content AS changed",
     )
-    rows = merged.select(*SAMPLE_KEY, "content.*", "load.*", "outcome")
-    folder = commit(spark, versions, rows.write.parquet)
-    spark.sql(f"ALTER TABLE IDENTIFIER({text(table)}) SET LOCATION {text(folder)}")
-    return spark.read.schema(rows.schema).parquet(folder)
+    merged = merged.select(*SAMPLE_KEY, "content.*", "load.*", "outcome", "changed")
+    merged, seen = measured_table(merged, changes="count_if(changed)")
+    rows = merged.drop("outcome", "changed")
+    if seen["changes"] and by_run:
+        runs = _runs_in(merged.where("changed"))
+        writer = rows.where(F.col(RUN).isin(runs)).hint("rebalance", RUN).write.partitionBy(RUN)
+        folder = commit(spark, versions, writer.parquet)
+        for run in runs:
+            partition, location = f"PARTITION ({RUN} = '{run}')", text(f"{folder}/{RUN}={run}")
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {location}")
+            spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {location}")
+    elif seen["changes"]:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {text(commit(spark, versions, rows.write.parquet))}")
+    return merged.drop("changed")
+
+
+def _runs_in(rows: DataFrame) -> list[int]:
+    """One id per partition, as the catalog holds them too."""
+    return [run for (run,) in rows.select(RUN).distinct().collect()]
 
 
 def _stamped(master: DataFrame, load_id: int) -> DataFrame:

@@ -1,34 +1,22 @@
 """What is in the run folders: inventories, audits and typed readings of the raw files."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from heatrun.functions.clocks import format_hours_minutes, minute_clock_micros, plus_seconds, seconds_between
+from heatrun.functions.clocks import format_hours_minutes, plus_seconds, seconds_between
 from heatrun.functions.file_names import IS_CSV, IS_INGEST_CANDIDATE, IS_LEGACY_LOG, IS_LOG
 from heatrun.functions.sql import aggregate, computed_once, rows_of, text, with_columns
+from heatrun.jobs.reviews import LEGACY_PROBES, TIME_HEADER, review_legacy_logs
 from heatrun.operators.logs import check_names
 from heatrun.operators.ordered import Ordered, earlier, later
-from heatrun.operators.outliers import SPIKE_RULE, array_tallies, array_verdicts, flag_outliers, outlier_tallies
-from heatrun.operators.rolling import rolling_mean, trailing
-from heatrun.operators.sizing import checkpoint
-from heatrun.operators.timeline import Timeline
+from heatrun.operators.outliers import SPIKE_RULE, array_tallies, array_verdicts
 from heatrun.rig import FILE_KEY, PROBE_GROUPS, RUN
-from heatrun.sources.commits import publish
 from heatrun.sources.deliveries import dated_logs, latest_deliveries, log_folders
 from heatrun.sources.folders import list_files, read_files
-from heatrun.sources.log_text import IS_READABLE, data_lines, named_cells, number_in, parse_bodies, probe_means
+from heatrun.sources.log_text import IS_READABLE, data_lines, number_in, parse_bodies, probe_means
 from heatrun.sources.master import ledger_names, stored_files
 from heatrun.sources.shared import new_workspace
 from heatrun.sources.tables import read_raw
 
-log = logging.getLogger(__name__)
-
-# The clock's header in every log, and the two probes looked at in logs of the older layout.
-_TIME_HEADER = "Time"
-_LEGACY_PROBES = {"coated": "21.174-1", "uncoated": "Uncoated -2"}
-_LEGACY_SMOOTHING = trailing(20)
-
 
 def discover_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file with what ingest makes of it (ignored, done, misnamed, pending) and its place in the queue."""
@@ -55,16 +43,16 @@ def discover_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files in the run folders that ingest turns away, with the reason and the first bad line."""
-    candidates = list_files(spark, log_folders(spark, data_dir)).where(IS_INGEST_CANDIDATE)
+    candidates = list_files(spark, log_folders(spark, data_dir, IS_INGEST_CANDIDATE))
     judged = check_names(parse_bodies(read_files(candidates)))
     return judged.where(f"NOT {IS_READABLE}").selectExpr(*FILE_KEY, "problem AS reason", "bad_line_no")
 
 
 def scan_log_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable logs in the run folders as one long table of probe readings, each read by its own header."""
-    logs = parse_bodies(read_files(list_files(spark, log_folders(spark, data_dir)).where(IS_LOG)))
+    logs = parse_bodies(read_files(list_files(spark, log_folders(spark, data_dir, IS_LOG))))
     lines = data_lines(logs.where(IS_READABLE), [*FILE_KEY, "header"])
-    cells = lines.selectExpr("*", "posexplode(header) AS (_column, probe)").where(f"probe != {text(_TIME_HEADER)}")
+    cells = lines.selectExpr("*", "posexplode(header) AS (_column, probe)").where(f"probe != {text(TIME_HEADER)}")
     return cells.selectExpr(
         RUN,
         "file_name AS source_file",
@@ -103,24 +91,11 @@ def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_legacy_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older logs line by line: two probes raw and smoothed, the control's outlier flag and the minute clock."""
-    files = _readable_files(spark, data_dir, IS_LEGACY_LOG).where(
-        " AND ".join(f"array_contains(header, {text(header)})" for header in _LEGACY_PROBES.values())
-    )
-    lines = with_columns(
-        named_cells(files, {**_LEGACY_PROBES, "micros": _TIME_HEADER}),
-        {"micros": minute_clock_micros("micros"), **{probe: number_in(probe) for probe in _LEGACY_PROBES}},
-    )
-    timeline = flag_outliers(Timeline(lines, FILE_KEY, "line_no", whole=True), ["uncoated"], SPIKE_RULE)
-    timeline = rolling_mean(timeline, {f"{probe}_smooth": probe for probe in _LEGACY_PROBES}, _LEGACY_SMOOTHING)
-    cleaned = checkpoint(timeline.to_frame())
-
-    report = new_workspace(spark, "legacy-outliers")
-    publish(aggregate(cleaned, FILE_KEY, outlier_tallies("uncoated")), report)
-    log.info("Outliers per file are listed in %s", report)
+    cleaned = review_legacy_logs(_readable_files(spark, data_dir, IS_LEGACY_LOG), new_workspace(spark, "outliers"))
     return cleaned.selectExpr(
         *FILE_KEY,
         "line_no",
-        *_LEGACY_PROBES,
+        *LEGACY_PROBES,
         "uncoated_kept AS kept",
         "coated_smooth",
         "uncoated_smooth",

@@ -1,49 +1,64 @@
 """The streaming jobs run over stored tables: each is replayed in batches, and the final stored result returned."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from heatrun.rig import INDEX
+from heatrun.rig import INDEX, RUN
 from heatrun.sources.master import MasterStore
+from heatrun.sources.shared import new_workspace
 from heatrun.streaming.ingest import ingest_deliveries
+from heatrun.streaming.live import follow_tests
 from heatrun.streaming.loggers import compare_live_loggers, read_comparison
 from heatrun.streaming.report import maintain_report, read_report
 from heatrun.streaming.runner import ARRIVAL_MICROS, replay
 from heatrun.streaming.signals import alert_on_spikes, read_alerts, read_smoothed, smooth_samples
 from heatrun.streaming.wall_clock import read_sessions, read_windows, summarise_windows, track_sessions
 
+# The orders in which stored rows are replayed: as they arrived, with some held up, or with a run ahead or behind.
+_DELIVERIES = {"log_files": ARRIVAL_MICROS}
+_SOME_LATE = f"double({INDEX}) + if(pmod(xxhash64({RUN}, {INDEX}), 1000) = 0, 600, 0)"
+_EARLY_OR_LATE = f"double({INDEX}) + pmod(xxhash64({RUN}), 601) - 300"
+
 
 def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master that results from ingesting every delivery as it arrives."""
-    return MasterStore(spark, replay(spark, data_dir, ["log_files"], ARRIVAL_MICROS, ingest_deliveries)).read()
+    return MasterStore(spark, replay(spark, data_dir, _DELIVERIES, ingest_deliveries)).read()
+
+
+def stream_logs_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steady-state report of a live test, after every delivery has been ingested and reported on."""
+    report = new_workspace(spark, "live-report")
+    replay(spark, data_dir, _DELIVERIES, partial(follow_tests, spark, report_location=report))
+    return read_report(spark, report)
 
 
 def stream_window_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute temperatures by wall-clock time from the arriving logs, late ones included."""
-    return read_windows(spark, replay(spark, data_dir, ["log_files"], ARRIVAL_MICROS, summarise_windows))
+    return read_windows(spark, replay(spark, data_dir, _DELIVERIES, summarise_windows))
 
 
 def stream_logging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uninterrupted logging sessions that the arriving logs form."""
-    return read_sessions(spark, replay(spark, data_dir, ["log_files"], ARRIVAL_MICROS, track_sessions))
+    return read_sessions(spark, replay(spark, data_dir, _DELIVERIES, track_sessions))
 
 
 def stream_steady_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steady-state report after it has followed all master rows as they arrived."""
-    return read_report(spark, replay(spark, data_dir, ["master_logs"], INDEX, maintain_report))
+    return read_report(spark, replay(spark, data_dir, {"master_logs": _SOME_LATE}, maintain_report))
 
 
 def stream_smoothers(spark: SparkSession, data_dir: str) -> DataFrame:
     """AA03's moving and exponential average, computed as the samples arrive."""
-    return read_smoothed(spark, replay(spark, data_dir, ["master_logs"], INDEX, smooth_samples))
+    return read_smoothed(spark, replay(spark, data_dir, {"master_logs": INDEX}, smooth_samples))
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each sharp climb of any probe, raised as the samples arrive."""
-    return read_alerts(spark, replay(spark, data_dir, ["compiled_logs"], INDEX, alert_on_spikes))
+    return read_alerts(spark, replay(spark, data_dir, {"compiled_logs": INDEX}, alert_on_spikes))
 
 
 def stream_logger_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two loggers compared minute by minute while both deliver."""
-    return read_comparison(
-        spark, replay(spark, data_dir, ["compiled_logs", "second_logs"], INDEX, compare_live_loggers)
-    )
+    feeds = {"compiled_logs": INDEX, "second_logs": _EARLY_OR_LATE}
+    return read_comparison(spark, replay(spark, data_dir, feeds, compare_live_loggers))

@@ -50,7 +50,7 @@ def workbook_phase_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def outdoor_workbook_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outdoor comparison end to end, starting from workbook files."""
     samples = _workbook_samples(spark, data_dir, OUTDOOR_SHEET_HEADERS)
-    phases, faults = (read_raw(spark, data_dir, name) for name in ("test_phases", "fault_intervals"))
+    phases, faults = (read_raw(spark, data_dir, name) for name in ("test_phases", "workbook_faults"))
     return compare_phases(outdoor_phase_rows(samples, phases, faults), new_workspace(spark, "outdoor-tests"))
 
 

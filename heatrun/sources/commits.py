@@ -7,45 +7,46 @@ batch finds its number taken and writes nothing. One writer per location is assu
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatrun.functions.sql import quote_all, with_columns
-from heatrun.rig import RUN
-from heatrun.sources.shared import create_marker, matching_paths
+from heatrun.sources.shared import create_file, exists, last_matches_first
 
 _MARKER = "_COMMITTED"
-_COMMIT = re.compile(rf"(?P<folder>.*/commit-(?P<number>[0-9]+)-[0-9a-f]+)/{_MARKER}", re.DOTALL)
+_COMMIT = re.compile(r".*/commit-(?P<number>[0-9]+)-[0-9a-f]+", re.DOTALL)
 
 
-def commits(spark: SparkSession, location: str, before: int | None = None) -> dict[int, str]:
-    """The folders of the finished commits, by ascending number."""
-    markers = map(_COMMIT.fullmatch, matching_paths(spark, location, f"commit-*/{_MARKER}"))
-    found = sorted((int(marker["number"]), marker["folder"]) for marker in markers if marker)
-    return {number: folder for number, folder in found if before is None or number < before}
+def newest_first(spark: SparkSession, location: str, before: int | None = None) -> Iterator[tuple[int, str]]:
+    """The numbers and folders of the finished commits. Only those that are taken are looked into."""
+    for folder in last_matches_first(spark, location, "commit-*"):
+        name = _COMMIT.fullmatch(folder)
+        if name and (before is None or int(name["number"]) < before) and exists(spark, f"{folder}/{_MARKER}"):
+            yield int(name["number"]), folder
+
+
+def next_number(spark: SparkSession, location: str, before: int | None = None) -> int:
+    """The number after that of the last finished commit; 0 if there is none."""
+    return next((number + 1 for number, _ in newest_first(spark, location, before)), 0)
 
 
 def commit(spark: SparkSession, location: str, write: Callable[[str], None], number: int | None = None) -> str:
     """Let ``write`` fill a new folder, unless commit ``number`` (by default the next) exists; return the folder."""
-    done = commits(spark, location)
     if number is None:
-        number = max(done, default=-1) + 1
-    if number in done:
-        return done[number]
+        number = next_number(spark, location)
+    elif (last := next(newest_first(spark, location, number + 1), None)) and last[0] == number:
+        return last[1]
     folder = f"{location}/commit-{number:08d}-{uuid.uuid4().hex[:12]}"
     write(folder)
-    create_marker(spark, f"{folder}/{_MARKER}")
+    create_file(spark, f"{folder}/{_MARKER}")
     return folder
 
 
 def current_version(spark: SparkSession, location: str) -> str:
     """The newest commit of a result that each commit replaces whole, such as an export."""
-    done = commits(spark, location)
-    if not done:
-        raise FileNotFoundError(f"Nothing has been published at {location}")
-    return done[max(done)]
+    for _, folder in newest_first(spark, location):
+        return folder
+    raise FileNotFoundError(f"Nothing has been published at {location}")
 
 
 def publish(rows: DataFrame, location: str, number: int | None = None) -> DataFrame:
@@ -54,68 +55,24 @@ def publish(rows: DataFrame, location: str, number: int | None = None) -> DataFr
     return spark.read.schema(rows.schema).parquet(commit(spark, location, rows.write.parquet, number))
 
 
+def append_new(rows: DataFrame, location: str) -> None:
+    """Commit those of the rows that no earlier commit holds, if there are any."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    new = rows.subtract(read_appended(rows.sparkSession, location, schema))
+    if not new.isEmpty():
+        publish(new, location)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).selectExpr(f"inline(cast(array() AS array<struct<{schema}>>))").limit(0)
+
+
 def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
     """Read Parquet from any number of paths, none included."""
-    if not paths:
-        return spark.range(0).selectExpr(f"inline(cast(array() AS array<struct<{schema}>>))").limit(0)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def read_appended(spark: SparkSession, location: str, schema: str, before: int | None = None) -> DataFrame:
-    """The rows of all commits, or of those before a number; no rows if there is no commit yet."""
-    return read_parquet(spark, schema, list(commits(spark, location, before).values()))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per key, updated by consecutively numbered batches.
-
-    A batch stores only what it changes. Every ``snapshot_every``-th one stores the whole table,
-    which bounds how many commits a reader merges.
-    """
-
-    spark: SparkSession
-    location: str
-    schema: str
-    keys: Sequence[str]
-    snapshot_every: int = 16
-
-    def update(self, number: int, rows: DataFrame, superseded: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, and withdraw the keys of ``superseded`` that are not among them."""
-
-        def write(folder: str) -> None:
-            changes = with_columns(rows, {"_batch": f"{number}L", "_withdrawn": "false"})
-            if superseded is not None:
-                withdrawn = superseded.selectExpr(*quote_all(self.keys), f"{number}L AS _batch", "true AS _withdrawn")
-                changes = changes.unionByName(withdrawn, allowMissingColumns=True)
-            if number % self.snapshot_every == 0:
-                earlier = self._since_snapshot(number)
-                changes = self._newest(changes.unionByName(self._changes(earlier))) if earlier else changes
-            changes.write.parquet(folder)
-
-        commit(self.spark, self.location, write, number)
-
-    def next_number(self) -> int:
-        """The number after that of the last finished update."""
-        return max(commits(self.spark, self.location), default=-1) + 1
-
-    def read(self, before: int | None = None, runs: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that were current before a batch; optionally only those of some runs."""
-        folders = self._since_snapshot(before)
-        changes = self._changes(folders)
-        if runs is not None:
-            changes = changes.join(runs.select(RUN).distinct(), RUN, "left_semi")
-        current = self._newest(changes) if len(folders) > 1 else changes.where("NOT _withdrawn")
-        return current.drop("_batch", "_withdrawn")
-
-    def _since_snapshot(self, before: int | None) -> list[str]:
-        done = commits(self.spark, self.location, before)
-        start = max((number for number in done if number % self.snapshot_every == 0), default=0)
-        return [folder for number, folder in done.items() if number >= start]
-
-    def _changes(self, folders: Sequence[str]) -> DataFrame:
-        return read_parquet(self.spark, f"{self.schema}, _batch bigint, _withdrawn boolean", folders)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        rank = f"row_number() OVER (PARTITION BY {', '.join(quote_all(self.keys))} ORDER BY _batch DESC, _withdrawn)"
-        return with_columns(changes, {"_rank": rank}).where("_rank = 1 AND NOT _withdrawn").drop("_rank")
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+def read_appended(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The rows of all commits; no rows if there is none yet."""
+    return read_parquet(spark, schema, [folder for _, folder in newest_first(spark, location)])

@@ -45,9 +45,9 @@ def restore_folders(files: DataFrame) -> str:
     return root
 
 
-def log_folders(spark: SparkSession, data_dir: str) -> str:
-    """The root of run folders that hold the latest delivery of every archived file."""
-    return restore_folders(latest_deliveries(read_raw(spark, data_dir, "log_files")))
+def log_folders(spark: SparkSession, data_dir: str, named: str) -> str:
+    """The root of run folders that hold the latest delivery of every archived file whose name meets a condition."""
+    return restore_folders(latest_deliveries(read_raw(spark, data_dir, "log_files").where(named)))
 
 
 def _one_per_file(deliveries: DataFrame, order: str) -> DataFrame:

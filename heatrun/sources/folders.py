@@ -9,17 +9,21 @@ what is new, and no file goes unreported. Each single file must fit into a task'
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from heatrun.functions.sql import text
 from heatrun.rig import FILE_KEY, RUN
 from heatrun.settings import task_count
-from heatrun.sources.shared import qualified
+from heatrun.sources.shared import exists, qualified
 
 _RUN_FOLDER = re.compile(rf"{RUN}=(-?[0-9]+)")
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(//(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
+_HAS_SCHEME = text(r"\A[a-z][a-z0-9+.-]*:/")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_BYTES = 16 * 2**20
 
@@ -27,8 +31,13 @@ _BATCH_BYTES = 16 * 2**20
 def run_folders(spark: SparkSession, folders: str | DataFrame) -> DataFrame:
     """``(series_id, folder)``, from a table with those columns or from a root with ``series_id=<n>`` folders."""
     if isinstance(folders, DataFrame):
-        return folders.select(RUN, "folder").distinct()
+        # A path without a scheme means the session's default file system, not each executor's own disk.
+        top, here = (text(qualified(spark, base).rstrip("/") + end) for base, end in (("/", ""), (".", "/")))
+        base = f"CASE WHEN folder RLIKE {_HAS_SCHEME} THEN '' WHEN startswith(folder, '/') THEN {top} ELSE {here} END"
+        return folders.selectExpr(RUN, f"concat({base}, folder) AS folder").distinct()
     root = qualified(spark, folders)
+    if not exists(spark, root):
+        raise FileNotFoundError(f"There are no run folders at {root}")
 
     def discover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
@@ -80,6 +89,7 @@ def read_files(listing: DataFrame) -> DataFrame:
 def write_files(files: DataFrame, root: str) -> None:
     """Write each ``(series_id, file_name, body)`` into its run's folder below a new ``root``.
 
+    A large file may come in several rows, which have to follow each other within one partition.
     A file gets its name only once it is complete, so a lost or repeated task leaves none half written.
     """
     root = qualified(files.sparkSession, root)
@@ -87,16 +97,16 @@ def write_files(files: DataFrame, root: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _locate(root)
         unfinished = f"{base}/_writing-{uuid.uuid4().hex}"
-        for batch in batches:
-            for file in batch.to_pylist():
-                folder, name = f"{base}/{RUN}={file[RUN]}", file["file_name"]
-                if "/" in name or name in ("", ".", ".."):
-                    raise ValueError(f"{name!r} is not a base name")
-                filesystem.create_dir(folder)
-                with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(file["body"])
-                filesystem.move(unfinished, f"{folder}/{name}")
-            yield batch.select([RUN])
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (run, name), parts in groupby(rows, itemgetter(*FILE_KEY)):
+            if "/" in name or name in ("", ".", ".."):
+                raise ValueError(f"{name!r} is not a base name")
+            filesystem.create_dir(folder := f"{base}/{RUN}={run}")
+            with filesystem.open_output_stream(unfinished, compression=None) as stream:
+                for part in parts:
+                    stream.write(part["body"])
+            filesystem.move(unfinished, f"{folder}/{name}")
+        yield from ()
 
     written = files.selectExpr(*FILE_KEY, "binary(body) AS body").mapInArrow(write, f"{RUN} bigint")
     written.write.format("noop").mode("append").save()

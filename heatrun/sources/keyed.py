@@ -1,0 +1,85 @@
+"""A partitioned Parquet table that batches keep current."""
+
+import json
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from heatrun.functions.sql import quote, quote_all, with_columns
+from heatrun.operators.sizing import measured_checkpoint
+from heatrun.sources.commits import commit, newest_first, next_number, read_parquet
+from heatrun.sources.shared import create_file, matching_paths, read_file
+
+_ROWS = "_current"
+_HOMES = "_partitions.json"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One current row per key, partitioned by a hash bucket of the first key and a ``period`` of the others.
+
+    This is Spark's dynamic partition overwrite, except that the touched partitions go to a new commit, so a
+    replayed batch still finds what it started from. Untouched partitions are neither read nor rewritten.
+    """
+
+    spark: SparkSession
+    location: str
+    schema: str
+    keys: Sequence[str]
+    period: str = "0"
+    n_buckets: int = 8
+
+    def update(
+        self, number: int | None, rows: DataFrame | Callable[[str], DataFrame], superseded: DataFrame | None = None
+    ) -> str:
+        """Insert or replace ``rows``, withdraw the other keys of ``superseded``, and return the commit's folder.
+
+        ``rows`` may be a function of that folder, to commit further files together with the table.
+        """
+
+        def write(folder: str) -> None:
+            homes = self._homes(number)
+            new = with_columns(rows(folder) if callable(rows) else rows, {"part": self._part})
+            if homes:
+                changes = with_columns(new, {"_stays": "true"})
+                if superseded is not None:
+                    gone = superseded.selectExpr(*quote_all(self.keys), f"{self._part} AS part", "false AS _stays")
+                    changes = changes.unionByName(gone, allowMissingColumns=True)
+                changes, seen = measured_checkpoint(changes, parts="concat_ws(' ', collect_set(part))")
+                old = self._read([(part, homes.pop(part)) for part in seen["parts"].split() if part in homes])
+                old = with_columns(old.join(changes, list(self.keys), "left_anti"), {"part": self._part})
+                new = changes.where("_stays").drop("_stays").unionByName(old)
+            new.hint("rebalance", "part").write.partitionBy("part").parquet(f"{folder}/{_ROWS}")
+            for path in matching_paths(self.spark, f"{folder}/{_ROWS}", "part=*"):
+                homes[path.rpartition("=")[2]] = folder.rpartition("/")[2]
+            create_file(self.spark, f"{folder}/{_HOMES}", json.dumps(homes))
+
+        return commit(self.spark, self.location, write, number)
+
+    def next_number(self) -> int:
+        """The number after that of the last finished update."""
+        return next_number(self.spark, self.location)
+
+    def read(self, before: int | None = None, runs: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before a batch; optionally only of the runs and periods that ``runs`` has."""
+        homes = self._homes(before)
+        if runs is None or not homes:
+            return self._read(homes.items())
+        wanted = {part for (part,) in runs.selectExpr(self._part).distinct().collect()}
+        rows = self._read(home for home in homes.items() if home[0] in wanted)
+        return rows.join(runs.select(self.keys[0]).distinct(), self.keys[0], "left_semi")
+
+    @property
+    def _part(self) -> str:
+        return f"concat_ws('_', pmod(xxhash64(bigint({quote(self.keys[0])})), {self.n_buckets}), {self.period})"
+
+    def _homes(self, before: int | None) -> dict[str, str]:
+        """For each partition, the commit that last wrote it."""
+        for _, folder in newest_first(self.spark, self.location, before):
+            return json.loads(read_file(self.spark, f"{folder}/{_HOMES}"))
+        return {}
+
+    def _read(self, homes: Iterable[tuple[str, str]]) -> DataFrame:
+        paths = [f"{self.location}/{home}/{_ROWS}/part={part}" for part, home in homes]
+        return read_parquet(self.spark, self.schema, paths)

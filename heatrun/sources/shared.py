@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,13 @@ def matching_paths(spark: SparkSession, location: str, pattern: str) -> list[str
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
+def last_matches_first(spark: SparkSession, location: str, pattern: str) -> Iterator[str]:
+    """:func:`matching_paths` in descending order, fetched from the JVM only as far as they are needed."""
+    filesystem, path = _resolve(spark, f"{location}/{pattern}")
+    found = filesystem.globStatus(path) or ()
+    return (found[place].getPath().toString() for place in reversed(range(len(found))))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, path = _resolve(spark, location)
@@ -63,10 +72,18 @@ def is_filled_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path) and filesystem.getFileStatus(path).getLen() > 0
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, failing if it exists."""
+def create_file(spark: SparkSession, location: str, content: str = "") -> None:
+    """Create a small text file, failing if it exists."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(content.encode())
+
+
+def read_file(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
     filesystem, path = _resolve(spark, location)
-    filesystem.create(path, False).close()
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def _resolve(spark: SparkSession, location: str):

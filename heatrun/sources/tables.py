@@ -29,6 +29,8 @@ SCHEMAS = {
     "test_phases": "series_id bigint, phase_no int, amps int, first_row bigint, last_row bigint",
     "fault_intervals": "series_id bigint, handling string, channel string, first_row bigint, last_row bigint",
     "workbooks": "series_id bigint, file_name string, body binary",
+    "workbook_faults": "series_id bigint, handling string, channel string, first_row bigint, last_row bigint",
+    "second_exports": "series_id bigint, file_name string, body string",
 }
 
 

@@ -1,45 +1,52 @@
 """Continuous ingest of arriving logs into a stored master."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from heatrun.functions.file_names import IS_INGEST_CANDIDATE
-from heatrun.functions.sql import text
-from heatrun.jobs.ingest import next_indexes, note_files
+from heatrun.jobs.ingest import ingest_folders, next_indexes, note_files, record_rejected
 from heatrun.operators.logs import check_names, clean_logs
-from heatrun.rig import FILE_KEY, RUN
+from heatrun.rig import FILE_KEY
 from heatrun.sources.deliveries import first_usable_deliveries, parse_deliveries
 from heatrun.sources.master import MasterStore
+from heatrun.sources.shared import new_workspace
 from heatrun.streaming.runner import POLL_INTERVAL, start_job
 
 log = logging.getLogger(__name__)
 
-_RUN_IN_PATH = text(rf"/{RUN}=(-?[0-9]+)/[^/]+\z")
+Follower = Callable[[MasterStore], None]
 
 
-def watch_folders(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of deliveries from the ``series_id=<n>`` folders below ``root``.
+def watch_folders(
+    spark: SparkSession,
+    folders: str | DataFrame,
+    master_location: str,
+    every: str | None = POLL_INTERVAL,
+    then: Follower | None = None,
+) -> StreamingQuery:
+    """Make an ingest pass over the run folders at every poll, ``then`` hand on the master.
 
-    Each path is delivered once, so loggers should write under another name and rename when done.
+    Spark's file stream would deliver each path only once, and so lose a log that is first seen empty. Each poll
+    instead lists the folders and retries whatever the ledger lacks. All progress lies in the master and its
+    ledger, so the job can take over from single passes or a migration, and resumes after any stop.
     """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge="36500d")
-        .load(root)
-    )
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
-        f"try_cast(regexp_extract(path, {_RUN_IN_PATH}) AS bigint) AS {RUN}",
-        "substring_index(path, '/', -1) AS file_name",
-        "cast(modificationTime AS timestamp_ntz) AS arrived_at",
-        "string(content) AS body",
-    ).where(f"{RUN} IS NOT NULL")
 
+    def poll(tick: DataFrame, number: int) -> None:
+        store = MasterStore(spark, master_location)
+        record_rejected(store, ingest_folders(spark, folders, master_location))
+        if then:
+            then(store)
 
-def ingest_deliveries(deliveries: DataFrame, master_location: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_job(ticks, poll, new_workspace(spark, "polls"), every)
+
+
+def ingest_deliveries(
+    deliveries: DataFrame, master_location: str, every: str | None = POLL_INTERVAL, then: Follower | None = None
+) -> StreamingQuery:
     """Ingest the first readable delivery of each log, once, with an index that continues across batches.
 
     Files are numbered in order of arrival, so a late one goes to the end instead of being dropped.
@@ -55,10 +62,11 @@ def ingest_deliveries(deliveries: DataFrame, master_location: str, every: str |
                 "Batch %d passed over %d misnamed or unreadable files", number, cleaned.n_files - cleaned.n_accepted
             )
         if cleaned.n_kept:
-            store.append(
-                cleaned.master_rows(next_indexes(store.files(before=number)), ["arrived_at", "file_name"]), number
-            )
+            starts = next_indexes(store.files(before=number, runs=cleaned.files))
+            store.append(cleaned.master_rows(starts, ["arrived_at", "file_name"]), number)
         if cleaned.n_files:
             note_files(store, cleaned, number)
+        if then:
+            then(store)
 
     return start_job(deliveries, ingest, master_location, every)

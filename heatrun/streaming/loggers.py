@@ -16,6 +16,7 @@ from heatrun.streaming.runner import POLL_INTERVAL, start_job
 from heatrun.streaming.summaries import RunningSummary
 
 _SAMPLES_PER_MINUTE = 60
+_MINUTES_PER_DAY = 1440
 _SAMPLES_PER_STATE_GROUP = 3600
 
 
@@ -26,6 +27,7 @@ def compare_live_loggers(
 
     Either half of a sample may come first, any time earlier. A stream-stream join would have to keep
     every row for ever to allow that; here a row stays in the state store only until its partner arrives.
+    Some never do, so that store is kept on disk.
     """
     pairs = pair_by_position(first, second)
     readings = [f"reading_{number}" for number in range(1, len(pairs) + 1)]
@@ -71,7 +73,7 @@ def compare_live_loggers(
             rows_of({"pair_no": number, "value": name} for number, name in enumerate(readings, start=1)),
         )
     )
-    return start_job(differences, _summary(first.sparkSession, location).add, location, every)
+    return start_job(differences, _summary(first.sparkSession, location).add, location, every, state_on_disk=True)
 
 
 def read_comparison(spark: SparkSession, location: str) -> DataFrame:
@@ -81,6 +83,5 @@ def read_comparison(spark: SparkSession, location: str) -> DataFrame:
 
 def _summary(spark: SparkSession, location: str) -> RunningSummary:
     keys = {RUN: "bigint", "minute_no": "bigint", "pair_no": "int"}
-    return RunningSummary(
-        spark, f"{location}/comparison", keys, mean="avg_abs_difference", highest="max_abs_difference"
-    )
+    day = floor_div("minute_no", _MINUTES_PER_DAY)
+    return RunningSummary(spark, f"{location}/comparison", keys, "avg_abs_difference", "max_abs_difference", day)

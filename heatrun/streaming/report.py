@@ -1,5 +1,7 @@
 """The steady-state report, kept current while samples arrive in any order."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,8 +12,10 @@ from heatrun.operators.ordered import Ordered
 from heatrun.operators.plateaus import REPORT_DETECTOR
 from heatrun.operators.sizing import attach, broadcast_if_small, hash_salt, measured_checkpoint
 from heatrun.rig import COATINGS, INDEX, RUN
-from heatrun.sources.commits import KeyedTable
+from heatrun.sources.commits import newest_first, read_parquet
+from heatrun.sources.keyed import KeyedTable
 from heatrun.sources.master import MasterStore
+from heatrun.sources.tables import MASTER_SCHEMA
 from heatrun.streaming.runner import POLL_INTERVAL, start_job
 
 # Stored with each plateau: samples after the first index cannot change it or any plateau before it,
@@ -21,31 +25,41 @@ _TRACK = [RUN, "coating"]
 
 
 def maintain_report(samples: DataFrame, location: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
-    """Store arriving master rows and update the report after each batch.
-
-    A run is recomputed only from its last plateau that the new rows cannot have changed. Later
-    plateaus are replaced, and withdrawn if they no longer qualify.
-    """
+    """Store arriving master rows and update the report after each batch."""
 
     def update(batch: DataFrame, number: int) -> None:
-        history, report = MasterStore(batch.sparkSession, f"{location}/samples"), _table(batch.sparkSession, location)
-        arrived = history.append(batch, number)
-        touched = aggregate(arrived, [RUN], {"changed_from": f"min({INDEX})"})
-        stored = report.read(before=number, runs=touched)
-        anchors, size = measured_checkpoint(_last_settled_plateaus(touched, stored))
-
-        starts = aggregate(anchors, [RUN], {"from_index": "if(count(resume_from) = count(1), min(resume_from), NULL)"})
-        anchors = broadcast_if_small(anchors, size["n"])
-        is_open = "settled_until IS NULL OR first_index > settled_until"
-        found = _plateaus(history.read_from(starts))
-        found = Ordered(found.frame.join(anchors, _TRACK), found.keys, found.order, found.at_most).where(is_open)
-        rows = found.numbered("segment_no").with_columns(segment_no="segment_no + n_settled").frame
-        superseded = stored.join(anchors, _TRACK).where(is_open)
-        report.update(number, present_plateaus(rows, _BOOKMARKS), superseded)
+        history = MasterStore(batch.sparkSession, f"{location}/samples")
+        history.append(batch, number)
+        refresh_report(history, location)
 
     return start_job(samples, update, location, every)
 
 
+def refresh_report(master: MasterStore, location: str) -> None:
+    """Bring the stored report up to the master's last commit.
+
+    A run is recomputed only from its last plateau that the new rows cannot have changed. Later
+    plateaus are replaced, and withdrawn if they no longer qualify.
+    """
+    report = _table(master.spark, location)
+    first_unseen = report.next_number()
+    unseen = dict(takewhile(lambda commit: commit[0] >= first_unseen, newest_first(master.spark, master.location)))
+    if not unseen:
+        return
+    arrived = read_parquet(master.spark, MASTER_SCHEMA, list(unseen.values())) if first_unseen else master.read()
+    touched = aggregate(arrived, [RUN], {"changed_from": f"min({INDEX})"})
+    stored = report.read(runs=touched)
+    anchors, size = measured_checkpoint(_last_settled_plateaus(touched, stored))
+
+    starts = aggregate(anchors, [RUN], {"from_index": "if(count(resume_from) = count(1), min(resume_from), NULL)"})
+    anchors = broadcast_if_small(anchors, size["n"])
+    is_open = "settled_until IS NULL OR first_index > settled_until"
+    found = _plateaus(master.read_from(starts))
+    found = Ordered(found.frame.join(anchors, _TRACK), found.keys, found.order, found.at_most).where(is_open)
+    rows = found.numbered("segment_no").with_columns(segment_no="segment_no + n_settled").frame
+    report.update(max(unseen), present_plateaus(rows, _BOOKMARKS), stored.join(anchors, _TRACK).where(is_open))
+
+
 def read_report(spark: SparkSession, location: str) -> DataFrame:
     """The report as of the last finished batch."""
     return _table(spark, location).read().drop(*_BOOKMARKS)

@@ -1,6 +1,6 @@
 """Starting streaming jobs, and replaying stored tables through them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,21 +12,35 @@ POLL_INTERVAL = "30 seconds"
 # A delivery's arrival as a whole number, for ordering.
 ARRIVAL_MICROS = "bigint(cast(arrived_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(24, 6)) * 1000000)"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_job(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], location: str, every: str | None
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    location: str,
+    every: str | None,
+    state_on_disk: bool = False,
 ) -> StreamingQuery:
     """Hand each numbered batch to ``process``, polling at ``every``; ``None`` takes what is there and stops.
 
     ``process`` commits under the batch's number and reads only earlier commits. A batch that is
     replayed after a stop therefore sees the same state and writes just what is still missing.
+    ``state_on_disk`` chooses the RocksDB state store over the session's, which by default uses the heap.
     """
     spark, progress = stream.sparkSession, f"{location}/{STREAM_CHECKPOINT}"
     if matching_paths(spark, location, "*") and not exists(spark, progress):
         raise ValueError(f"{location} holds data but no stream checkpoint; give the job a location of its own")
     shared_folder(spark)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", progress).trigger(**trigger).start()
+    job = stream.writeStream.foreachBatch(process).option("checkpointLocation", progress).trigger(**trigger)
+    store = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKS_DB if state_on_disk else store)
+    try:
+        return job.start()
+    finally:
+        spark.conf.set(_STATE_STORE, store)
 
 
 def read_stream(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -35,27 +49,23 @@ def read_stream(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 
 def replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
-    order: str,
-    job: Callable[..., StreamingQuery],
-    n_batches: int = 3,
+    spark: SparkSession, data_dir: str, tables: Mapping[str, str], job: Callable, n_batches: int = 3
 ) -> str:
-    """Feed whole stored tables to a job in slices of the integer ``order``; return where the job wrote.
+    """Feed each whole ``{table: order}`` to a job in slices of that numeric expression; return where the job wrote.
 
     The job is stopped after each slice and resumes from its checkpoint for the next. Rows with
-    equal ``order`` arrive together.
+    equal order arrive together.
     """
     workspace = new_workspace(spark, "replay")
     sources = {table: read_raw(spark, data_dir, table) for table in tables}
     shares = ", ".join(f"{number / n_batches}D" for number in range(1, n_batches + 1))
-    ends = sources[tables[0]].selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0]
+    leader = next(iter(tables))
+    ends = sources[leader].selectExpr(f"percentile_approx({tables[leader]}, array({shares}), 100)").first()[0]
     cuts = sorted(set(ends or ()))[:-1]
     for after, through in zip([None, *cuts], [*cuts, None]):
-        lower = "true" if after is None else f"{order} > {after}"
-        upper = "true" if through is None else f"{order} <= {through}"
         for table, rows in sources.items():
+            lower = "true" if after is None else f"{tables[table]} > {after}"
+            upper = "true" if through is None else f"{tables[table]} <= {through}"
             rows.where(f"{lower} AND {upper}").write.mode("append").parquet(f"{workspace}/{table}")
         streams = (read_stream(spark, f"{workspace}/{table}", table) for table in tables)
         job(*streams, f"{workspace}/output", every=None).awaitTermination()

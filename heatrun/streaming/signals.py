@@ -1,10 +1,11 @@
-"""Live smoothing and spike alerts. Each run's samples must arrive in index order.
+"""Live smoothing and spike alerts. A sample that arrives after later ones goes to the table ``late``.
 
 Spark's per-key streaming state would give all of a busy run's batch to one task. Instead the last
 few rows of each run are stored and put in front of the next batch, which then goes through the same
 block-parallel operators as a stored table.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,16 @@ from heatrun.jobs.report import REPORT_SMOOTHING
 from heatrun.operators.channels import blank_non_finite
 from heatrun.operators.exponential import Decay, exponential_average
 from heatrun.operators.rolling import Frame, rolling_mean
-from heatrun.operators.sizing import checkpoint
+from heatrun.operators.sizing import attach, checkpoint, hash_salt, measured_checkpoint
 from heatrun.operators.spikes import SHARP_CLIMB, Climb, flag_climbs
 from heatrun.operators.timeline import POSITION, Timeline
 from heatrun.rig import INDEX, PROBES, RUN, SAMPLE_KEY
-from heatrun.sources.commits import KeyedTable, publish, read_appended
+from heatrun.sources.commits import publish, read_appended
+from heatrun.sources.keyed import KeyedTable
 from heatrun.streaming.runner import POLL_INTERVAL, start_job
 
+log = logging.getLogger(__name__)
+
 _ALERTS = f"{RUN} bigint, probe string, {INDEX} bigint, reading double, window_change double"
 _SMOOTHED = f"{RUN} bigint, {INDEX} bigint, reading double, moving_avg double, ema double"
 
@@ -35,7 +39,7 @@ def alert_on_spikes(
     def alert(batch: DataFrame, number: int) -> None:
         state = _state_table(batch.sparkSession, location, PROBES)
         carried = state.read(before=number, runs=batch).selectExpr(RUN, "inline(tail)")
-        timeline = _continued(carried, blank_non_finite(batch.select(*SAMPLE_KEY, *PROBES)))
+        timeline = _continued(carried, blank_non_finite(batch.select(*SAMPLE_KEY, *PROBES)), location, number)
         probes = rows_of(
             {
                 "probe": text(name),
@@ -76,7 +80,7 @@ def smooth_samples(
         carried = state.read(before=number, runs=batch).selectExpr("*", "posexplode(tail) AS (place, sample)")
         carried = carried.selectExpr(RUN, "sample.*", "if(place = size(tail) - 1, ema, NULL) AS blended", "idle_rows")
         fresh = batch.selectExpr(*SAMPLE_KEY, f"{finite(quote(channel))} AS reading")
-        timeline = _continued(carried, with_columns(fresh, {"blended": "reading", "idle_rows": "0L"}))
+        timeline = _continued(carried, with_columns(fresh, {"blended": "reading", "idle_rows": "0L"}), location, number)
         timeline = rolling_mean(timeline, {"moving_avg": "reading"}, frame).step(
             {"at": POSITION, "read_at": f"if(blended IS NULL, NULL, {POSITION} - idle_rows)"}
         )
@@ -106,12 +110,16 @@ def _state_table(spark: SparkSession, location: str, readings: Sequence[str], *m
     )
 
 
-def _continued(carried: DataFrame, fresh: DataFrame) -> Timeline:
-    """The carried rows followed by the fresh ones, for which ``is_new`` is true. A late sample stops the job."""
-    timeline = Timeline(with_columns(fresh, {"is_new": "true"}).unionByName(with_columns(carried, {"is_new": "false"})))
-    is_late = f"is_new AND NOT lead(is_new, 1, true) {timeline.in_order}"
-    complaint = f"raise_error(format_string('Sample %d of run %d arrived after later ones', {INDEX}, {RUN}))"
-    return timeline.step({"is_new": f"if({is_late}, {complaint}, is_new)"}, after=1)
+def _continued(carried: DataFrame, fresh: DataFrame, location: str, number: int) -> Timeline:
+    """The carried rows followed by the fresh ones, for which ``is_new`` is true. Late samples are set aside."""
+    reached = aggregate(carried, [RUN], {"_reached": f"max({INDEX})"})
+    fresh = attach(fresh, reached, [RUN], hash_salt(INDEX), "left")
+    fresh, seen = measured_checkpoint(fresh, late=f"count_if({INDEX} <= _reached)")
+    if seen["late"]:
+        publish(fresh.where(f"{INDEX} <= _reached").drop("_reached"), f"{location}/late", number)
+        log.warning("%d samples arrived after later ones and were set aside in %s/late", seen["late"], location)
+    fresh = fresh.where(f"_reached IS NULL OR {INDEX} > _reached").drop("_reached")
+    return Timeline(with_columns(fresh, {"is_new": "true"}).unionByName(with_columns(carried, {"is_new": "false"})))
 
 
 def _tails(rows: DataFrame, readings: Sequence[str], n_rows: int) -> DataFrame:

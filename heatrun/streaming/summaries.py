@@ -1,7 +1,7 @@
 """Stored aggregates that accept late data for ever.
 
 A streaming aggregation would need a watermark, which drops late rows, or else keep every group in
-its state. Here the stored result is the state, and a batch rewrites only the groups it touches.
+its state. Here the stored result is the state, and a batch rewrites only the partitions it touches.
 """
 
 from collections.abc import Mapping
@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.sql import aggregate
 from heatrun.operators.sizing import checkpoint
-from heatrun.sources.commits import KeyedTable
+from heatrun.sources.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
 class RunningSummary:
-    """Per ``{key: type}``: the count ``n`` of a ``value`` column, and its mean and maximum under the given names."""
+    """Per ``{key: type}``: the count ``n`` of a ``value`` column, and its mean and maximum under the given names.
+
+    ``period`` is an expression over the keys that keeps old groups out of the partitions of recent ones.
+    """
 
     spark: SparkSession
     location: str
     keys: Mapping[str, str]
     mean: str
     highest: str
+    period: str
 
     def add(self, batch: DataFrame, number: int) -> None:
         """Fold a numbered batch's non-null values into the summary."""
@@ -41,4 +45,4 @@ class RunningSummary:
     def _table(self) -> KeyedTable:
         columns = {**self.keys, "n": "bigint", self.mean: "double", self.highest: "double"}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        return KeyedTable(self.spark, self.location, schema, list(self.keys))
+        return KeyedTable(self.spark, self.location, schema, list(self.keys), self.period)

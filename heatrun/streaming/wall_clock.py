@@ -13,7 +13,7 @@ from heatrun.functions.sql import aggregate, rows_of, text, with_columns
 from heatrun.operators.ordered import Ordered, earlier
 from heatrun.operators.sizing import checkpoint
 from heatrun.rig import FILE_KEY, PROBE_GROUPS, RUN
-from heatrun.sources.commits import KeyedTable
+from heatrun.sources.keyed import KeyedTable
 from heatrun.sources.log_text import IS_READABLE, parse_bodies, probe_means
 from heatrun.streaming.runner import ARRIVAL_MICROS, POLL_INTERVAL, start_job
 from heatrun.streaming.summaries import RunningSummary
@@ -108,7 +108,8 @@ def first_readable_logs(deliveries: DataFrame) -> DataFrame:
 
 def _windows(spark: SparkSession, location: str) -> RunningSummary:
     keys = {RUN: "bigint", "window_start": "timestamp_ntz", "probe_group": "string"}
-    return RunningSummary(spark, f"{location}/windows", keys, mean="mean_temp", highest="max_temp")
+    month = "date_format(window_start, 'yyyyMM')"
+    return RunningSummary(spark, f"{location}/windows", keys, "mean_temp", "max_temp", month)
 
 
 def _sessions(spark: SparkSession, location: str) -> KeyedTable:

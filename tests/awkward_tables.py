@@ -130,6 +130,9 @@ def _files(rng):
         (15, "log-02012024-10-00.csv.csv", 0, _messy_body(rng, [*legacy[:0:-1], "21.174-1", 'o"dd'], 140, "\r\n")),
         (15, "_é, 100% [a]#?.csv.csv", 0, _messy_body(rng, probes, 3)),
         (15, "Z.csv.csv", 0, "only,a header\n"),
+        (16, "a.csv.csv", 0, "Time,lonely\n"),
+        *((run, log_name(1), 0, log_body([70.0, 71.0])) for run in (11, 12, 13, 5)),
+        (5, "master_logs.csv", 0, "index_sample\n900\n"),
     ]
     names = (
         ".hidden.csv",
@@ -148,7 +151,14 @@ def _files(rng):
     ledger += [
         (BIG, " \r"), (BIG, log_name(50).lower()), (2, "_x.csv"), (3, log_name(80)), (2, "\u00a0" + log_name(80))
     ]
-    return {"log_files": rows + rows[3:9], "processed_logs": ledger}
+    exports = [
+        (15, "wide é.txt", _messy_body(rng, ["t", "", " x ", "x", "x", *"abcdefghijk"], 400, "\r\n")),
+        (15, "_narrow", "\ufeff" + _messy_body(rng, ["t", "é", '"q"', "a", "b"], 20)),
+        (15, "bad.csv", "t,x\n1,2,3\n"),
+        (15, "empty.csv", ""),
+        *((run, "same.csv", "t,x\n0,70\n") for run in (15, 16, 17)),
+    ]
+    return {"log_files": rows + rows[3:9], "processed_logs": ledger, "second_exports": exports}
 
 
 def _loggers(rng):
@@ -232,5 +242,6 @@ def _studies(rng):
         "outdoor_samples": outdoor,
         "test_phases": phases,
         "fault_intervals": faults,
+        "workbook_faults": [(8, "drop", "ambient", 12, 18), (8, "drop", None, 30, 25), (8, "mask", "ambient", 3, 35)],
         "workbooks": [(run, f"Bay é {run}.xlsx", body) for run, body in bodies.items()],
     }

@@ -189,6 +189,10 @@ def stream_ingest_logs(data_dir):
     return master_rows(sorted(first_readable_logs(data_dir), key=lambda file: (file.arrived_at, file.file_name)))
 
 
+def stream_logs_to_report(data_dir):
+    return report(stream_ingest_logs(data_dir))
+
+
 def backfill_grown_files(data_dir):
     firsts = first_readable_logs(data_dir)
     lasts = last_of_each(file for file in deliveries(data_dir) if file.is_log and file.readable)
@@ -206,6 +210,27 @@ def migrate_csv_masters(data_dir):
     return csv_master_rows(data_dir, require_index=False)
 
 
+def continue_run_folders(data_dir):
+    given = [(*list(row.values())[:-1], clock_text(row["index_sample"])) for row in table(data_dir, "master_logs")]
+    known, noted = {row[0] for row in given}, ledger(data_dir)
+    start = given + [row for row in csv_master_rows(data_dir, require_index=False) if row[0] not in known]
+    stuck = {f.series_id for f in latest(data_dir) if f.file_name == "master_logs.csv" and not f.readable} - known
+    waiting = [file for file in logs(data_dir) if file.key not in noted and file.series_id not in stuck]
+    return [*start, *master_rows(waiting, indexes_by_file(start))]
+
+
+def logger_agreement_from_csv(data_dir):
+    older = dict(by_run(file for file in latest(data_dir) if file.file_name.endswith(".csv.csv") and file.readable))
+    for export in (Delivery(file_id=0, arrived_at=None, **row) for row in table(data_dir, "second_exports")):
+        files = older.get(export.series_id, []) if export.readable else []
+        names = list(dict.fromkeys(name for file in files for name in file.header))
+        for place, (name, header) in list(enumerate(zip(names, export.header or ())))[1:]:
+            ours = [number(cell) for file in files for cell in file.cells(name)]
+            theirs = [number(cells[place]) if place < len(cells) else None for cells in export.lines]
+            gaps = [abs(gap) for gap in present(map(minus, ours, theirs))]
+            yield *export.key, place, f"{name}_flex vs {header}", len(gaps), mean(gaps)
+
+
 def steady_state_report_from_csv(data_dir):
     return report(csv_master_rows(data_dir, require_index=True))
 

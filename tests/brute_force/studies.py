@@ -10,6 +10,7 @@ import zipfile
 import numpy as np
 import pytest
 
+from tests.brute_force import basics, signals
 from tests.brute_force.basics import FAULT, clock_seconds, clock_text, grouped, mean, minus, present, runs, table
 
 TREATMENTS = {"21.174": "coated_21_174_middle", "21.175": "coated_21_175_middle", "23.10": "coated_23_10_middle"}
@@ -128,8 +129,8 @@ def usable_sheets(data_dir, wanted):
     return usable
 
 
-def cleaned_comparison(data_dir, outdoor):
-    spells = [spell for spell in table(data_dir, "fault_intervals") if spell["handling"] == "drop"]
+def cleaned_comparison(data_dir, outdoor, faults="fault_intervals"):
+    spells = [spell for spell in table(data_dir, faults) if spell["handling"] == "drop"]
     dropped = {id(row) for spell in spells for row in covered(outdoor.get(spell["series_id"], []), spell)}
 
     def is_kept(phase, row):
@@ -143,7 +144,17 @@ def workbook_phase_comparison(data_dir):
 
 
 def outdoor_workbook_comparison(data_dir):
-    return cleaned_comparison(data_dir, usable_sheets(data_dir, OUTDOOR_HEADERS))
+    return cleaned_comparison(data_dir, usable_sheets(data_dir, OUTDOOR_HEADERS), "workbook_faults")
+
+
+def workbook_signal_review(data_dir):
+    for run, rows in usable_sheets(data_dir, {"Coated 21.174.middle Ave. (C)": "reading"}).items():
+        values = [row["reading"] for row in rows]
+        verdicts = zip(values, basics.near_median(values))
+        statuses = ["missing" if value is None else "kept" if kept else "outlier" for value, kept in verdicts]
+        medians, means = basics.rolling(basics.median, values, 10, 9), basics.rolling(mean, values, 19)
+        for row, *figures in zip(rows, medians, statuses, means, signals.blended_average(values)):
+            yield run, *row.values(), *figures
 
 
 def indoor_phase_comparison(data_dir):

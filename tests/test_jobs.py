@@ -8,20 +8,26 @@ from pathlib import Path
 import pytest
 
 from heatrun.cli import main
+from heatrun.functions.file_names import IS_LEGACY_LOG
 from heatrun.jobs.backfill import RepairableMaster, readable_versions
 from heatrun.jobs.compile import compile_folders
-from heatrun.jobs.csv_masters import export_master, migrate_masters, read_csv_masters, read_export
+from heatrun.jobs.csv_masters import export_master, read_csv_masters, read_export
+from heatrun.jobs.handover import continue_runs, migrate_masters
 from heatrun.jobs.ingest import append_samples, ingest_folders, read_new_logs
 from heatrun.jobs.loggers import compare_logger_files
 from heatrun.jobs.report import report_steady_state
 from heatrun.jobs.studies import compare_phases, load_sheets
 from heatrun.jobs.warehouse import current_samples, load_master, merge_master
 from heatrun.rig import INDOOR_SHEET_HEADERS
-from heatrun.sources.commits import KeyedTable, commit, current_version
+from heatrun.sources.commits import commit, current_version
+from heatrun.sources.deliveries import log_folders
+from heatrun.sources.folders import list_files, run_folders
+from heatrun.sources.keyed import KeyedTable
 from heatrun.sources.master import MasterStore
 from heatrun.sources.tables import MASTER_SCHEMA, SCHEMAS
+from heatrun.sources.text_files import read_lines
 from tests.builders import LOG_HEADER, log_body, log_name, master_rows, put_file, workbook
-from tests.support import assert_same_rows, rows_in
+from tests.support import assert_same_rows, rows_in, session_settings
 
 
 def snapshot(folder):
@@ -119,7 +125,8 @@ def test_a_repair_writes_only_the_changed_runs_and_only_once(spark, tmp_path):
     columns = ("series_id", "index_sample", "aa03_temp", "clock")
     expected = [(1, 0, 70, "00:00:00"), (1, 1, 80, "00:00:01"), (2, 0, 90, "00:00:00")]
     assert sorted(rows_in(master.samples.read().select(*columns))) == expected
-    assert set(published_rows(spark, tmp_path / "samples", "series_id")) == {(1,)}
+    rewritten = spark.read.parquet(f"{published(spark, tmp_path / 'samples')}/_current/part=*")
+    assert set(rows_in(rewritten.select("series_id"))) == {(1,)}
     before = snapshot(tmp_path)
     assert master.take_in(versions(log_body([70]))) == 0
     assert snapshot(tmp_path) == before
@@ -136,8 +143,8 @@ def test_an_unfinished_commit_is_invisible(spark, tmp_path):
     assert published_rows(spark, tmp_path, "id") == [(0,), (1,)]
 
 
-def test_a_keyed_table_replaces_and_withdraws_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"], snapshot_every=2)
+def test_a_keyed_table_replaces_and_withdraws_and_ignores_a_replayed_batch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"])
     for number in range(4):
         rows = spark.range(number, number + 2).selectExpr("id", f"{number} AS batch")
         table.update(number, rows, superseded=spark.range(1, 3))
@@ -146,6 +153,27 @@ def test_a_keyed_table_replaces_and_withdraws_across_snapshots(spark, tmp_path):
     assert sorted(rows_in(table.read())) == [(0, 0), (3, 3), (4, 3)]
 
 
+def test_a_batch_opens_no_more_files_as_history_grows_and_leaves_other_partitions_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, at bigint", ["id", "at"], period="at div 100")
+    table.update(0, spark.range(40).selectExpr("id", "0L AS at"))
+    untouched = set(table.read().inputFiles())
+    for number in range(1, 5):
+        batch = spark.range(1).selectExpr("id", f"{100 + number}L AS at")
+        table.update(number, batch)
+        assert len(table.read(runs=batch).inputFiles()) == len(set(table.read().inputFiles()) ^ untouched) == 1
+    assert table.read().count() == 44
+
+
+def test_folders_are_qualified_filtered_and_missed(spark, tmp_path, data_root):
+    given = spark.createDataFrame([(1, "/logs/a"), (2, "hdfs://store/b"), (3, "c")], ["series_id", "folder"])
+    expected = [(1, "file:/logs/a"), (2, "hdfs://store/b"), (3, f"file:{Path.cwd()}/c")]
+    assert sorted(rows_in(run_folders(spark, given))) == expected
+    with pytest.raises(FileNotFoundError, match="no run folders"):
+        ingest_folders(spark, str(tmp_path / "mistyped"), str(tmp_path / "master"))
+    unpacked = list_files(spark, log_folders(spark, f"{data_root}/sf0.001", IS_LEGACY_LOG))
+    assert set(rows_in(unpacked.selectExpr("right(file_name, 8)"))) == {(".csv.csv",)}
+
+
 def test_an_export_has_its_header_and_order_and_replaces_the_last(spark, tmp_path):
     export_master(spark.createDataFrame(master_rows(9, [1.0]), MASTER_SCHEMA), str(tmp_path))
     rows = master_rows(1, [0.1 + 0.2, None, float("inf")])
@@ -160,16 +188,68 @@ def test_migration_sets_bad_lines_aside_and_lists_bad_files(spark, tmp_path):
     # Damaged masters, made up for the test.
     for run, body in enumerate(["index_sample,AA03_temp\n0,70\n0,71\nx,72\n", "", "a\n1,2\n", "AA03_temp\n73\n"]):
         put_file(tmp_path / "in", run, "master_logs.csv", body)
-    migrate_masters(spark, str(tmp_path / "in"), str(tmp_path))
-    assert published_rows(spark, tmp_path / "master", "series_id", "aa03_temp") == [(0, 70), (3, 73)]
-    assert published_rows(
-        spark, tmp_path / "set_aside", "line_no", "reason"
-    ) == [(2, "repeated_index"), (3, "bad_index")]
-    assert published_rows(spark, tmp_path / "problems", "series_id", "problem") == [(1, "empty"), (2, "too_many_cells")]
+    store = MasterStore(spark, str(master := tmp_path / "master"))
+    migrate_masters(spark, str(tmp_path / "in"), store.location)
+    assert sorted(rows_in(store.read().select("series_id", "aa03_temp"))) == [(0, 70), (3, 73)]
+    set_aside = published_rows(spark, master / "_set_aside", "line_no", "reason")
+    assert set_aside == [(2, "repeated_index"), (3, "bad_index")]
+    problems = published_rows(spark, master / "_problems", "series_id", "problem", "bad_line_no")
+    assert problems == [(1, "empty", None), (2, "too_many_cells", 1)]
     strict = read_csv_masters(spark, str(tmp_path / "in"), require_index=True)
     assert (3, "no_index") in rows_in(strict.problems.select("series_id", "problem"))
 
 
+def test_a_migrated_master_carries_on_and_nothing_is_done_twice(spark, tmp_path):
+    logs, store = tmp_path / "logs [é] + 100%", MasterStore(spark, str(tmp_path / "master"))
+    curve = "".join(f"{n + 5},{min(70 + n, 170)}\n" for n in range(800))
+    put_file(logs, 1, "master_logs.csv", f"index_sample,AA03_temp\n{curve}")
+    put_file(logs, 1, "processed_logs.txt", f"\n {log_name(1)}\r\n")
+    for minute in (1, 2):
+        put_file(logs, 1, log_name(minute), log_body([170] * 100))
+    put_file(logs, 1, "copy.csv", log_body([70]))
+    migrate_masters(spark, str(logs), store.location)
+    continue_runs(spark, str(logs), store.location)
+    before = snapshot(store.location)
+    continue_runs(spark, str(logs), store.location)
+
+    assert snapshot(store.location) == before
+    assert sorted(rows_in(store.read().select("index_sample"))) == [(n,) for n in range(5, 905)]
+    assert published_rows(spark, store.rejected, "file_name", "problem") == [("copy.csv", "bad_name")]
+    assert rows_in(report_steady_state(spark, store.location).select("coating", "last_index")) == [("AA03", 904)]
+
+
+def test_a_large_master_file_is_read_in_splits(spark, tmp_path):
+    lines = "".join(f"{n}\r\n \n" for n in range(3000))
+    put_file(tmp_path, 1, "master_logs.csv", f"\ufeffAA03_temp\r\n{lines}7\r")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        assert read_lines(list_files(spark, str(tmp_path))).select("split").distinct().count() > 4
+        master = read_csv_masters(spark, str(tmp_path)).master.select("index_sample", "aa03_temp")
+    assert sorted(rows_in(master)) == [*enumerate(range(3000)), (3000, None)]
+
+
+def test_reviews_leave_their_side_outputs_where_they_are_told(spark, tmp_path):
+    readings = [70.0] * 95 + [99.0, None, 70.0]
+    spark.createDataFrame(master_rows(1, readings), MASTER_SCHEMA).write.parquet(samples := str(tmp_path / "samples"))
+    main(["outliers", samples, "aa03_temp", str(tmp_path / "outliers")])
+    assert published_rows(spark, tmp_path / "outliers/kept", "aa03_temp") == [(70,)] * 96
+    assert published_rows(spark, tmp_path / "outliers/counts", "*") == [(1, 98, 96, 1, 1)]
+
+    main(["spikes", samples, "aa03_temp", str(tmp_path / "spikes")])
+    flagged = published_rows(spark, tmp_path / "spikes", "index_sample", "reading", "reading_change", "reading_onset")
+    assert len(flagged) == 98 and flagged[94:96] == [(94, 70, 0, False), (95, 99, 29, True)]
+
+    put_file(tmp_path / "logs", 1, "a.csv.csv", "Time,21.174-1,Uncoated -2\n,1,70\n,1,99\n,1,70\n,1,\n")
+    main(["legacy", str(tmp_path / "logs"), str(tmp_path / "legacy")])
+    assert published_rows(spark, tmp_path / "legacy", "*") == [(1, "a.csv.csv", 2, 1, 1)]
+
+    sheet = [["time", INDOOR_SHEET_HEADERS["coated_21_174_middle"]], *([0, reading] for reading in readings)]
+    put_file(tmp_path / "sheets", 1, "a.xlsx", workbook(sheet))
+    main(["workbooks", str(tmp_path / "sheets"), str(tmp_path / "review")])
+    assert published_rows(spark, tmp_path / "review/kept", "reading") == [(70,)] * 96
+    assert published_rows(spark, tmp_path / "review/removed", "status") == [("missing",), ("outlier",)]
+    assert published_rows(spark, tmp_path / "review/counts", "*") == [(1, "a.xlsx", 98, 96, 2)]
+
+
 def test_compiled_logs_are_wide_csv_that_a_second_logger_can_be_checked_against(spark, tmp_path):
     put_file(tmp_path / "in", 1, "b.csv.csv", 'B,Time,C"\n20,00:01.0,5\n')
     put_file(tmp_path / "in", 1, "a.csv.csv", "Time,A,B\n00:00.0,1,10\n")
@@ -183,12 +263,16 @@ def test_compiled_logs_are_wide_csv_that_a_second_logger_can_be_checked_against(
     ]
 
     put_file(tmp_path / "second", 1, "export.csv", "t,x,y\n0,1.25,11\n1,9,23\n2,9,9\n")
+    put_file(tmp_path / "second", 1, "aborted", "")
+    put_file(tmp_path / "second", 2, "export.csv", "t,x\n")
     compare_logger_files(spark, str(compiled), str(tmp_path / "second"), str(tmp_path / "comparison"))
     assert csv_lines(published(spark, tmp_path / "comparison")) == [
-        ["series_id", "pair_no", "comparison", "n", "avg_abs_difference"],
-        ["1", "1", "channel_1 vs channel_1", "1", "0.25"],
-        ["1", "2", "channel_2 vs channel_2", "2", "2.0"],
+        ["series_id", "file_name", "pair_no", "comparison", "n", "avg_abs_difference"],
+        ["1", "export.csv", "1", "A_flex vs x", "1", "0.25"],
+        ["1", "export.csv", "2", "B_flex vs y", "2", "2.0"],
     ]
+    problems = published_rows(spark, tmp_path / "comparison/_problems", "series_id", "problem")
+    assert problems == [(1, "empty"), (2, "no_compiled_table")]
 
 
 def test_unusable_workbooks_are_listed(spark, tmp_path):
@@ -244,6 +328,19 @@ def test_warehouse_loads_match_by_name_and_merges_are_safe_to_fail_or_repeat(spa
     assert spark.table("rig_temperatures").count() == 5
 
 
+def test_a_merge_rewrites_only_the_partitions_that_change(spark, tmp_path):
+    old = spark.createDataFrame(master_rows(1, [70.0]) + master_rows(2, [71.0]) + master_rows(3, [72.0]), MASTER_SCHEMA)
+    loaded = old.limit(0).selectExpr("*", "0L AS load_id", "localtimestamp() AS loaded_at")
+    loaded.write.partitionBy("series_id").option("path", str(tmp_path / "table")).saveAsTable("by_run")
+    load_master(old, "by_run")
+    rows = master_rows(2, [71.0]) + master_rows(3, [80.0]) + master_rows(-4, [81.0])
+    for _ in range(2):
+        merge_master(spark.createDataFrame(rows, MASTER_SCHEMA), "by_run", str(tmp_path / "versions"))
+    stored = spark.table("by_run").select("series_id", "aa03_temp")
+    assert sorted(rows_in(stored)) == [(-4, 81), (1, 70), (2, 71), (3, 80)]
+    assert sorted(path.name for path in tmp_path.glob("versions/*/series_id=*")) == ["series_id=-4", "series_id=3"]
+
+
 def test_the_command_line_goes_from_logs_to_a_report(spark, tmp_path, capsys):
     put_file(tmp_path / "logs", 1, log_name(1), log_body([min(70 + n, 170) for n in range(900)]))
     put_file(tmp_path / "logs", 1, log_name(2), LOG_HEADER)

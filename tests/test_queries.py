@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -14,6 +15,7 @@ from tests.builders import write_tables
 from tests.support import CRAMPED, assert_same_rows, rows_in, session_settings
 
 QUERIES = all_queries()
+RESULTS = dict(line.split(": ") for line in Path(__file__).with_name("result_schemas.txt").read_text().splitlines())
 BRUTE_FORCE = {name: member for module in (files, models, signals, studies) for name, member in vars(module).items()}
 
 
@@ -40,6 +42,7 @@ def sql_statement(query):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULTS[name]
     rows = rows_in(result)
     if statement := sql_statement(QUERIES[name]):
         with duckdb.connect() as database:

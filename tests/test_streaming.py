@@ -10,6 +10,7 @@ from heatrun.jobs.report import plateau_report
 from heatrun.sources.master import MasterStore
 from heatrun.sources.tables import MASTER_SCHEMA
 from heatrun.streaming.ingest import ingest_deliveries, watch_folders
+from heatrun.streaming.live import follow_tests
 from heatrun.streaming.loggers import compare_live_loggers, read_comparison
 from heatrun.streaming.report import maintain_report, read_report
 from heatrun.streaming.runner import read_stream
@@ -66,20 +67,39 @@ def test_ingest_takes_each_log_once_and_puts_late_ones_last(spark, tmp_path):
     assert (log_name(6), "empty") in rows_in(spark.read.parquet(f"{store.reports}/*").select("file_name", "problem"))
 
 
-def test_watched_folders_are_ingested_even_if_a_file_is_old(spark, tmp_path):
-    logs, master = tmp_path / "logs", str(tmp_path / "master")
+def test_a_stream_of_deliveries_is_the_only_writer_of_its_master(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ingest_deliveries, "log_files")
+    feed.send([])
+    with pytest.raises(ValueError, match="only writer"):
+        ingest_folders(spark, str(tmp_path), feed.output)
+    with pytest.raises(ValueError, match="location of its own"):
+        ingest_deliveries(read_stream(spark, str(tmp_path / "log_files"), "log_files"), str(tmp_path))
+
+
+def test_watched_logs_are_retried_until_they_are_readable_and_then_ingested_once(spark, tmp_path):
+    logs, store = tmp_path / "logs", MasterStore(spark, str(tmp_path / "master"))
     put_file(logs, 1, log_name(2), log_body([70]))
-    ingest_deliveries(watch_folders(spark, str(logs)), master, every=None).awaitTermination()
+    # Half-written logs, made up for the test.
+    put_file(logs, 1, log_name(1), "")
+    put_file(logs, 2**40, log_name(1), "Time\n1,2")
+    watch_folders(spark, str(logs), store.location, every=None).awaitTermination()
     os.utime(put_file(logs, 1, log_name(1), log_body([60])), (1e9, 1e9))
+    watch_folders(spark, str(logs), store.location, every=None).awaitTermination()
     put_file(logs, 2**40, log_name(1), log_body([50]))
-    ingest_deliveries(watch_folders(spark, str(logs)), master, every=None).awaitTermination()
+    watch_folders(spark, str(logs), store.location, every=None).awaitTermination()
 
-    stored = MasterStore(spark, master).read().select("series_id", "index_sample", "aa03_temp")
+    stored = store.read().select("series_id", "index_sample", "aa03_temp")
     assert sorted(rows_in(stored)) == [(1, 0, 70), (1, 1, 60), (2**40, 0, 50)]
-    with pytest.raises(ValueError, match="only writer"):
-        ingest_folders(spark, str(logs), master)
-    with pytest.raises(ValueError, match="location of its own"):
-        ingest_deliveries(watch_folders(spark, str(logs)), str(logs))
+    rejected = spark.read.parquet(f"{store.rejected}/*").select("series_id", "problem")
+    assert sorted(rows_in(rejected)) == [(1, "empty"), (2**40, "too_many_cells")]
+
+
+def test_a_newly_landed_log_changes_the_live_report(spark, tmp_path):
+    locations = [str(tmp_path / name) for name in ("logs", "master", "report")]
+    for number, temperatures in enumerate([[min(70 + n, 170) for n in range(900)], [170] * 100]):
+        put_file(tmp_path / "logs", 1, log_name(number), log_body(temperatures))
+        follow_tests(spark, *locations, every=None).awaitTermination()
+        assert rows_in(read_report(spark, locations[2]).select("last_index")) == [(899 + 100 * number,)] * 2
 
 
 def test_a_plateau_that_starts_to_drift_leaves_the_report(spark, tmp_path):
@@ -121,11 +141,10 @@ def test_averages_resume_after_a_dropout_longer_than_the_carried_rows(spark, tmp
     feed.send(rows[:150])
     feed.send(rows[150:290])
     feed.crash_and_resume(lose="state")
-    feed.send(rows[290:])
+    feed.send(rows[290:] + master_rows(1, [5.0], start=-1))
     columns = (values, basics.rolling(basics.mean, values, 119), signals.blended_average(values, alpha=0.01))
     assert_same_rows(rows_in(read_smoothed(spark, feed.output)), [(1, n, *row) for n, row in enumerate(zip(*columns))])
-    with pytest.raises(Exception, match="Sample -1 of run 1 arrived after later ones"):
-        feed.send(master_rows(1, [5.0], start=-1))
+    assert rows_in(spark.read.parquet(f"{feed.output}/late/*").select("index_sample", "reading")) == [(-1, 5.0)]
 
 
 def test_a_climb_that_spans_batches_raises_one_alert(spark, tmp_path):
