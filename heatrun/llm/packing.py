@@ -49,7 +49,7 @@ class Packing:
     end_id: int = 2
     open_windows: int = 64
     max_padding: int = 32
-    merged_partitions: int = 32
+    merged_partitions: int = 4
 
     def __post_init__(self):
         if min(self.window, self.open_windows, self.merged_partitions) < 1 or self.max_padding < 0:
