@@ -1,5 +1,6 @@
 """Extracting the article from web pages: the slots that their host's template leaves for it."""
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import text
 from heatrun.llm.batches import slices
-from heatrun.llm.markup import CONTAINERS, LISTS, Node, parse_page
+from heatrun.llm.markup import CHROME_WORDS, CONTAINERS, LISTS, Node, parse_page
 from heatrun.llm.templates import Evidence, deduce_templates, per_host, templates_of
 
 _HOST = text(r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)")
@@ -17,6 +18,7 @@ _HOST = text(r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*
 # A paragraph among an article's own could recur on a few pages by chance, so it takes more to be template.
 _PAGES_FOR_PLAIN_TEXT = 8
 _MENU_LINK_SHARE = 0.8
+_LABEL_WORDS = 5
 # The share of the prose with which a slot is the article, by itself or together with the headline.
 _MAIN_SHARE = 0.5
 _HEADLINED_SHARE = 0.2
@@ -27,8 +29,9 @@ def extract_articles(pages: DataFrame, evidence: Evidence = Evidence()) -> DataF
 
     The template of the URL's host says which text is fixed and how much prose each slot holds on average. The
     article runs from the headline to the end of the main slot, less fixed text, slots that hold only links, and
-    what the markup itself calls a menu, header, footer, sidebar, notice, advert, form or comment. Character
-    references are decoded, white space within a block becomes one space, and blocks are joined by ``\\n``.
+    what the markup or the template's own label calls a menu, header, footer, sidebar, notice, advert, form or
+    comment. Character references are decoded, white space within a block becomes one space, and blocks are
+    joined by ``\\n``.
 
     A page whose host has too few pages, or whose URL is null, is judged by its own markup and text. Null or empty
     HTML, and a page without an article, give an empty text. Repeated rows each get their result. Other columns
@@ -74,7 +77,8 @@ class _Page:
         blocks, number = [], min(headline, slot)
         while number < end:
             node = self._nodes[number]
-            if node.chrome or (not number <= slot < node.end and self._is_menu(number, slot)):
+            is_inset = not number <= slot < node.end
+            if node.chrome or is_inset and (self._is_menu(number, slot) or framed and self._is_labelled(number)):
                 number = node.end
                 continue
             if node.text and not (self._is_fixed(number) and (framed or number < slot)):
@@ -132,6 +136,14 @@ class _Page:
         holder = self._entries[node.parent]
         return entry["n_pages"] >= _PAGES_FOR_PLAIN_TEXT or bool(holder) and holder["class_id"] == entry["class_id"]
 
+    def _is_labelled(self, number: int) -> bool:
+        """Whether the template opens a box with a short label such as "Advertisement" or "Comments"."""
+        if self._nodes[number].tag not in CONTAINERS or not self._fixed[number]:
+            return False
+        label = next(n for n in range(number, self._nodes[number].end) if self._nodes[n].text)
+        words = re.findall(r"\w+", self._nodes[label].text.lower())
+        return self._is_fixed(label) and len(words) <= _LABEL_WORDS and not CHROME_WORDS.isdisjoint(words)
+
     def _is_menu(self, number: int, slot: int) -> bool:
         """Whether a box holds little but links. Within an article's slot, only the template can tell."""
         node, entry = self._nodes[number], self._entries[number]

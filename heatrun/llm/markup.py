@@ -27,7 +27,7 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 _CHROME_TAGS = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
 )
-_CHROME_WORDS = frozenset(
+CHROME_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav
     navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
@@ -110,7 +110,7 @@ class _Builder:
                 self._end_block()
             return
         words, hidden = _described(attributes) if attributes else ((), False)
-        chrome = tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(words)
+        chrome = tag in _CHROME_TAGS or not CHROME_WORDS.isdisjoint(words)
         if tag in _BLOCKS:
             self._open_block(tag, words, chrome, hidden)
         else:

@@ -31,6 +31,8 @@ UNMARKED_LAYOUTS = {
         <div><div>Readers say</div><div>{c}</div></div></div><div>Printed on recycled pixels.</div>""",
     "table": """<table><tr><td colspan=2>The Old Example<tr><td><a href=/>{a}</a><br>{b}<td><h2>{title}</h2>{body}
         <p>Send corrections to the desk.<tr><td>Est. 1996</table>""",
+    "insets": """<div><h1>{title}</h1><div><div>Advertisement</div><div>{a}</div></div>{body}<div><h3>Reader comments
+        </h3><div><p>{b}</p></div><div><p>{c}</p></div></div></div>""",
     "split": """<div class=x1><h1>{title}</h1></div><div class=yy><a href=/>{a}</a></div><div class=zz>{body}</div>
         <div class=ww><span>Next up:</span> {b}</div><div class=vv>Made with care.</div>""",
 }

@@ -49,8 +49,8 @@ def test_one_of_three_speakers_becomes_the_assistant(spark):
 
 
 def test_odd_rows_and_a_huge_conversation_lose_no_turn(spark):
-    rows = [(1, None, "a", "last"), (1, 0, None, None), (1, 0, "a", "tie"), (1, 0, "a", "tie"), (2, 0, "system", "alone")]
-    rows += [(3, 0, "a", "long " * 500), (3, 1, "b", "")]
+    rows = [(1, None, "a", "last"), (1, 0, None, None), (1, 0, "a", "tie"), (1, 0, "a", "tie")]
+    rows += [(2, 0, "system", "alone"), (3, 0, "a", "long " * 500), (3, 1, "b", "")]
     rows += [(None, n // 3, "abc"[n % 3], f"turn {n}") for n in range(90)] + [(4, 7, "a", "again")] * 50
     chat = ChatFormat(part_turns=8, part_bytes=400)
     with session_settings(spark, CRAMPED):

@@ -49,5 +49,6 @@ def test_a_stage_takes_odd_rows_and_returns_their_columns(spark, data_dir, name,
     stage, docs = dict(corpus_pipeline.STAGES)[name], spark.read.parquet(f"{data_dir}/documents.parquet")
     kept = stage(spark, docs, data_dir)
     assert kept.dtypes == docs.dtypes
-    assert rows_in(kept.selectExpr("n_chars <=> length(text)", "kept", "secrets")) == [(True, "kept", "secrets")] * n_kept
+    rows = rows_in(kept.selectExpr("n_chars <=> length(text)", "kept", "secrets"))
+    assert rows == [(True, "kept", "secrets")] * n_kept
     assert stage(spark, docs.limit(0), data_dir).count() == 0

@@ -56,7 +56,7 @@ def test_failing_lines_go_and_heavy_losses_reject(spark):
         "a heading without a stop",
     ]
     good = [prose(rng, 60), "", "Yes.", f"{prose(rng, 20)} and a loose end", 'She said: "It costs $5 & more."']
-    rows = [(1, "\n".join([*junk[:3], *good, *junk[3:]])), (2, "\n".join([*junk, prose(rng, 12)])), (3, "\n".join(good))]
+    rows = enumerate(map("\n".join, ([*junk[:3], *good, *junk[3:]], [*junk, prose(rng, 12)], good)))
     judged = judge_quality(documents(spark, rows)).orderBy("doc_id")
     lines = ("n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines")
     lost = sum(map(len, junk))

@@ -33,7 +33,7 @@ def test_the_corpus_loses_exactly_its_repeats(spark, corpus_dir):
     expected = by_remembering_every_window(stored(corpus_dir, "documents", "doc_id", "text"), 100)
     assert_same_rows(
         rows_in(result),
-        [(i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, size, spans, kept in expected],
+        [(i, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, n, spans, kept in expected],
     )
 
 
