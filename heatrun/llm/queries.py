@@ -18,12 +18,21 @@ from heatrun.sources.tables import table_location
 TOKENIZER = "word_bpe_49k.json"
 N_SHARDS = 8
 
+_SMALLEST_SPLIT = 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``conversations`` and ``benchmark``."""
     return spark.read.parquet(table_location(data_dir, name))
 
 
+def read_documents_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``documents``, dealt out if the table is too small for Spark to split but is to get much work per byte."""
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    n_bytes = docs._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return docs.repartition(cores) if n_bytes < cores * _SMALLEST_SPLIT else docs
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight contiguous shards of nearly equal bytes."""
     return assign_shards(_texts(spark, data_dir), N_SHARDS).selectExpr(
@@ -39,7 +48,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and line counts, and whether it survives line-first cleaning."""
-    return judge_quality(_texts(spark, data_dir)).drop("text", "clean_text")
+    docs = read_documents_on_all_cores(spark, data_dir).select("doc_id", "text")
+    return judge_quality(docs).drop("text", "clean_text")
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
