@@ -18,7 +18,7 @@ from heatrun.llm.encoding import tokenizer_file
 from heatrun.llm.jaccard import drop_near_duplicates
 from heatrun.llm.packing import pack_documents
 from heatrun.llm.quality import judge_quality
-from heatrun.llm.queries import TOKENIZER, read_corpus_table
+from heatrun.llm.queries import TOKENIZER, read_corpus_table, read_documents_on_all_cores
 from heatrun.llm.secret_scan import scan_secrets
 from heatrun.llm.staging import staged
 
@@ -59,7 +59,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet on shared storage and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents_on_all_cores(spark, sf_dir)
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
