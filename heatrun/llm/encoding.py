@@ -30,7 +30,9 @@ _WORDWISE_SPLIT = {
     "invert": True,
 }
 
+# These bound the cache's memory, also for scripts that put no spaces between words.
 _CACHED_WORDS = 1_000_000
+_LONGEST_CACHED = 32
 _WORDS_PER_CALL = 256
 
 
@@ -115,7 +117,8 @@ class Encoder:
             for first in range(0, len(places), _WORDS_PER_CALL):
                 some = places[first : first + _WORDS_PER_CALL]
                 for place, found in zip(some, encode([new[place] for place in some])):
-                    ids[place] = self._known[words[place]] = found
+                    ids[place] = found
+        self._known.update((words[place], ids[place]) for place in new if len(words[place]) <= _LONGEST_CACHED)
         return ids
 
     def _together(self, words: list[str]) -> list[bytes]:
