@@ -171,6 +171,8 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tile_pairs(joined: DataFrame, similarity: Similarity) -> DataFrame:
     """Tile large cells again, outsiders first, and pair each tile of outsiders with itself and all later ones."""
+    # The hub comes back from every tile, and has to go on only once.
+    joined = aggregate(joined, ["cell", "n_tiles", "text_no", "size", "with_hub"], {"label": "min(label)"})
     counts = {
         "n_outer": _n_tiles(similarity, _CROSS_TILE_FACTOR, "NOT with_hub"),
         "n_inner": _n_tiles(similarity, _CROSS_TILE_FACTOR, "with_hub"),
