@@ -9,6 +9,7 @@ BLOCK_ROWS = "spark.heatrun.blockRows"
 TASK_ROWS = "spark.heatrun.taskRows"
 BROADCAST_ROWS = "spark.heatrun.broadcastRows"
 FAN_IN = "spark.heatrun.fanIn"
+RUN_BUCKETS = "spark.heatrun.runBuckets"
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -31,6 +32,11 @@ def fan_in(spark: SparkSession) -> int:
     return _setting(spark, FAN_IN, default=512, least=2)
 
 
+def run_buckets(spark: SparkSession) -> int:
+    """Into how many hash buckets a new stored table sorts its runs."""
+    return _setting(spark, RUN_BUCKETS, default=8 if is_local(spark) else task_count(spark), least=1)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for work that shuffle sizes say nothing about, such as opening listed files."""
     cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.sql import quote, quote_all, with_columns
 from heatrun.operators.sizing import measured_checkpoint
+from heatrun.settings import run_buckets
 from heatrun.sources.commits import commit, newest_first, next_number, read_parquet
 from heatrun.sources.shared import create_file, matching_paths, read_file
 
@@ -28,7 +29,6 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     period: str = "0"
-    n_buckets: int = 8
 
     def update(
         self, number: int | None, rows: DataFrame | Callable[[str], DataFrame], superseded: DataFrame | None = None
@@ -39,21 +39,22 @@ class KeyedTable:
         """
 
         def write(folder: str) -> None:
-            homes = self._homes(number)
-            new = with_columns(rows(folder) if callable(rows) else rows, {"part": self._part})
+            n_buckets, homes = self._layout(number)
+            part_of_row = self._part(n_buckets)
+            new = with_columns(rows(folder) if callable(rows) else rows, {"part": part_of_row})
             if homes:
                 changes = with_columns(new, {"_stays": "true"})
                 if superseded is not None:
-                    gone = superseded.selectExpr(*quote_all(self.keys), f"{self._part} AS part", "false AS _stays")
+                    gone = superseded.selectExpr(*quote_all(self.keys), f"{part_of_row} AS part", "false AS _stays")
                     changes = changes.unionByName(gone, allowMissingColumns=True)
                 changes, seen = measured_checkpoint(changes, parts="concat_ws(' ', collect_set(part))")
                 old = self._read([(part, homes.pop(part)) for part in seen["parts"].split() if part in homes])
-                old = with_columns(old.join(changes, list(self.keys), "left_anti"), {"part": self._part})
+                old = with_columns(old.join(changes, list(self.keys), "left_anti"), {"part": part_of_row})
                 new = changes.where("_stays").drop("_stays").unionByName(old)
             new.hint("rebalance", "part").write.partitionBy("part").parquet(f"{folder}/{_ROWS}")
             for path in matching_paths(self.spark, f"{folder}/{_ROWS}", "part=*"):
                 homes[path.rpartition("=")[2]] = folder.rpartition("/")[2]
-            create_file(self.spark, f"{folder}/{_HOMES}", json.dumps(homes))
+            create_file(self.spark, f"{folder}/{_HOMES}", json.dumps([n_buckets, homes]))
 
         return commit(self.spark, self.location, write, number)
 
@@ -63,22 +64,21 @@ class KeyedTable:
 
     def read(self, before: int | None = None, runs: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch; optionally only of the runs and periods that ``runs`` has."""
-        homes = self._homes(before)
+        n_buckets, homes = self._layout(before)
         if runs is None or not homes:
             return self._read(homes.items())
-        wanted = {part for (part,) in runs.selectExpr(self._part).distinct().collect()}
+        wanted = {part for (part,) in runs.selectExpr(self._part(n_buckets)).distinct().collect()}
         rows = self._read(home for home in homes.items() if home[0] in wanted)
         return rows.join(runs.select(self.keys[0]).distinct(), self.keys[0], "left_semi")
 
-    @property
-    def _part(self) -> str:
-        return f"concat_ws('_', pmod(xxhash64(bigint({quote(self.keys[0])})), {self.n_buckets}), {self.period})"
+    def _part(self, n_buckets: int) -> str:
+        return f"concat_ws('_', pmod(xxhash64(bigint({quote(self.keys[0])})), {n_buckets}), {self.period})"
 
-    def _homes(self, before: int | None) -> dict[str, str]:
-        """For each partition, the commit that last wrote it."""
+    def _layout(self, before: int | None) -> tuple[int, dict[str, str]]:
+        """The number of buckets that the table began with, and for each partition the commit that last wrote it."""
         for _, folder in newest_first(self.spark, self.location, before):
-            return json.loads(read_file(self.spark, f"{folder}/{_HOMES}"))
-        return {}
+            return tuple(json.loads(read_file(self.spark, f"{folder}/{_HOMES}")))
+        return run_buckets(self.spark), {}
 
     def _read(self, homes: Iterable[tuple[str, str]]) -> DataFrame:
         paths = [f"{self.location}/{home}/{_ROWS}/part={part}" for part, home in homes]

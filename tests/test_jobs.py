@@ -19,6 +19,7 @@ from heatrun.jobs.report import report_steady_state
 from heatrun.jobs.studies import compare_phases, load_sheets
 from heatrun.jobs.warehouse import current_samples, load_master, merge_master
 from heatrun.rig import INDOOR_SHEET_HEADERS
+from heatrun.settings import RUN_BUCKETS
 from heatrun.sources.commits import commit, current_version
 from heatrun.sources.deliveries import log_folders
 from heatrun.sources.folders import list_files, run_folders
@@ -155,13 +156,15 @@ def test_a_keyed_table_replaces_and_withdraws_and_ignores_a_replayed_batch(spark
 
 def test_a_batch_opens_no_more_files_as_history_grows_and_leaves_other_partitions_alone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, at bigint", ["id", "at"], period="at div 100")
-    table.update(0, spark.range(40).selectExpr("id", "0L AS at"))
+    with session_settings(spark, {RUN_BUCKETS: 5}):
+        table.update(0, spark.range(40).selectExpr("id", "0L AS at"))
     untouched = set(table.read().inputFiles())
     for number in range(1, 5):
         batch = spark.range(1).selectExpr("id", f"{100 + number}L AS at")
         table.update(number, batch)
         assert len(table.read(runs=batch).inputFiles()) == len(set(table.read().inputFiles()) ^ untouched) == 1
-    assert table.read().count() == 44
+    table.update(5, spark.range(20).selectExpr("id", "0L AS at"))
+    assert len(untouched) == 5 and table.read().count() == 44
 
 
 def test_folders_are_qualified_filtered_and_missed(spark, tmp_path, data_root):

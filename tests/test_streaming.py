@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -84,7 +85,9 @@ def test_watched_logs_are_retried_until_they_are_readable_and_then_ingested_once
     put_file(logs, 2**40, log_name(1), "Time\n1,2")
     watch_folders(spark, str(logs), store.location, every=None).awaitTermination()
     os.utime(put_file(logs, 1, log_name(1), log_body([60])), (1e9, 1e9))
-    watch_folders(spark, str(logs), store.location, every=None).awaitTermination()
+    stop_at_second_poll = Mock(side_effect=[None, OSError("lost")])
+    with pytest.raises(Exception, match="lost"):
+        watch_folders(spark, str(logs), store.location, "1 second", stop_at_second_poll).awaitTermination()
     put_file(logs, 2**40, log_name(1), log_body([50]))
     watch_folders(spark, str(logs), store.location, every=None).awaitTermination()
 
