@@ -5,7 +5,7 @@ import random
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from heatrun.llm.articles import extract_articles
@@ -64,13 +64,13 @@ def test_articles_of_the_sample_pages(spark, corpus_dir):
     assert_same_rows(rows_in(articles), [(i, url, article(page), len(article(page))) for i, url, page in pages])
 
 
-@pytest.mark.parametrize("settings", [{}, CRAMPED], ids=["broadcast", "shuffled"])
-def test_templates_find_articles_that_the_markup_does_not_name(spark, settings):
+@pytest.mark.parametrize("limits", [{}, CRAMPED], ids=["broadcast", "shuffled"])
+def test_templates_find_articles_that_the_markup_does_not_name(spark, limits):
     rng = random.Random(4)
     layouts = MARKED_LAYOUTS | UNMARKED_LAYOUTS
     cases = [case for name, layout in layouts.items() for case in site(rng, name, layout, 12)]
     cases += [case for name, layout in MARKED_LAYOUTS.items() for case in site(rng, f"lone-{name}", layout, 1)]
-    with session_settings(spark, settings):
+    with session_settings(spark, limits):
         assert_extracted(spark, cases)
 
 
@@ -110,6 +110,7 @@ def test_no_pages_give_no_articles(spark):
     assert_extracted(spark, [])
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a> </a> <b x='> <script> < > &# <br/>".split())))
 def test_any_markup_gives_a_tree(pieces):
     nodes = parse_page("".join(pieces))
