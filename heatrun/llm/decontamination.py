@@ -7,7 +7,6 @@ that are as small (containment MinHash; Koslicki and Zabeti, 2019). Items are pa
 An item that reaches the threshold therefore always becomes a candidate, whatever the document's length.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import reduce
@@ -22,6 +21,7 @@ from heatrun.llm.batches import changes, flat_bytes, ranges, slices
 from heatrun.llm.columns import packed, unpacked
 from heatrun.llm.shingles import Hashes, shingle_sets, word_hashes
 from heatrun.llm.staging import staged
+from heatrun.operators.ordered import Ordered, earlier
 
 BLOCK_BYTES = 16 << 20
 
@@ -38,8 +38,8 @@ def find_contamination(
 
     Also returns ``item_shingles``, ``shared_shingles`` and their ratio ``containment``, counted on the words
     themselves. Shingles are distinct runs of ``width`` words, without regard to case or punctuation. An item with
-    fewer words has to occur whole. Items are broadcast in blocks of about ``block_bytes``, with one scan of
-    the documents per block and no shuffle.
+    fewer words has to occur whole. Items are broadcast in blocks that exceed ``block_bytes`` by less than one
+    item, with one scan of the documents per block and no shuffle of them.
 
     A null text, or one without words, matches nothing. Ids are passed through, null or not, and repeated rows
     of either table repeat their matches. Other columns are ignored. An empty table gives no rows.
@@ -168,10 +168,17 @@ def _blocks(items: DataFrame, width: int, threshold: float, block_bytes: int) ->
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError(f"width must be positive and threshold in (0, 1], not {width} and {threshold}")
     items = items.selectExpr("item_id AS item_id", "text AS text")
-    total = items.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
-    n_blocks = math.ceil((total or 1) / block_bytes)
-    for number in range(n_blocks):
-        block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}")
+    weight, blocks = f"coalesce(octet_length(text), 0) + {_ROW_BYTES}L", [items]
+    total = items.selectExpr(f"sum({weight})").first()[0] or 0
+    if total > block_bytes:
+        # Cut along a running total: a hash would send all copies of an item to one block, however many there are.
+        numbered = Ordered(items.selectExpr("*", "monotonically_increasing_id() AS item_no"), [], ["item_no"])
+        placed = staged(numbered.scan(before=earlier("sum", weight)).frame)
+        blocks = (
+            placed.where(f"before >= {start} AND before < {start + block_bytes}").select(*items.columns)
+            for start in range(0, total, block_bytes)
+        )
+    for block in blocks:
         yield _SharedBlock(block, width, Fraction(threshold).limit_denominator(10_000))
 
 

@@ -56,6 +56,19 @@ def test_items_of_every_size_are_found_wherever_they_hide(spark, block_bytes):
     assert_same_rows(rows_in(clean.select("doc_id", "text")), [row for row in docs if row[0] not in leaky])
 
 
+def test_copies_of_one_item_do_not_swell_a_broadcast(spark, monkeypatch):
+    item, broadcast, sizes = prose(random.Random(8), 40), spark.sparkContext.broadcast, []
+
+    def measuring(block):
+        sizes.append(len(block["text"]) * len(item.encode()))
+        return broadcast(block)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measuring)
+    leaks = find_contamination(documents(spark, [(1, item)]), items_table(spark, [(7, item)] * 30), block_bytes=3000)
+    assert leaks.count() == 30
+    assert len(sizes) > 1 and max(sizes) < 3000 + len(item.encode())
+
+
 def test_empty_tables_give_no_leaks(spark):
     docs = documents(spark, [(1, "some text")])
     assert find_contamination(docs, items_table(spark, [])).count() == 0
