@@ -5,13 +5,13 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from heatrun.functions.readings import middle_of
 from heatrun.functions.sql import aggregate, double, quote, quote_all
 from heatrun.operators.kernels import Arrays, apply_per_group
 from heatrun.operators.rolling import Frame, centered, rolling_median
+from heatrun.operators.rolling_arrays import medians
 from heatrun.operators.sizing import attach, measured_table
 from heatrun.operators.timeline import BLOCK, OWNED, POSITION, Timeline
 from heatrun.rig import INDEX, RUN
@@ -134,6 +134,4 @@ def _sweep_block(rule: OutlierRule, margins: Frame, rows: Arrays) -> Mapping:
 
 
 def _outlying(readings: np.ndarray, rule: OutlierRule) -> np.ndarray:
-    padded = pd.Series(np.pad(readings, (0, rule.frame.after), constant_values=np.nan))
-    medians = padded.rolling(sum(rule.frame) + 1, min_periods=1).median().to_numpy()[rule.frame.after :]
-    return np.abs(readings - medians) >= rule.threshold
+    return np.abs(readings - medians(readings, rule.frame)) >= rule.threshold

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from heatrun.functions.readings import middle_of
-from heatrun.functions.sql import aggregate, quote, with_columns
+from heatrun.functions.sql import aggregate, double, quote, with_columns
 from heatrun.operators.ordered import Ordered, earlier
 from heatrun.operators.timeline import BLOCK, OWNED, POSITION, Timeline
 
@@ -44,17 +44,21 @@ def outputs_and_inputs(columns: Columns) -> Mapping[str, str]:
     return columns if isinstance(columns, Mapping) else {name: name for name in columns}
 
 
+def sum_scale(frame: Frame) -> int:
+    """A power of two to divide readings by. It changes no digit, and keeps the sum of a finite frame finite."""
+    return 1 << sum(frame).bit_length()
+
+
 def rolling_mean(timeline: Timeline, columns: Columns, frame: Frame) -> Timeline:
     """The mean over a frame. No reading outside the frame takes part, so none can affect it, however large.
 
     Spark adds up a sliding frame afresh for every row. A wide frame is therefore put together from the sums
     of short ones, which are fetched from the neighbouring rows.
     """
-    # Dividing by a power of two changes no digit, and keeps the sum of finite readings finite.
-    scale = f"{1 << sum(frame).bit_length()}D"
+    scale, shrunk = double(sum_scale(frame)), double(1 / sum_scale(frame))
     pieces, means = {}, {}
     for output, name in outputs_and_inputs(columns).items():
-        total, count = f"sum({quote(name)} / {scale})", f"count({quote(name)})"
+        total, count = f"sum({quote(name)} * {shrunk})", f"count({quote(name)})"
         if sum(frame) < _NARROW:
             window = timeline.over_rows(-frame.before, frame.after)
             means[output] = f"try_divide({total} {window}, {count} {window}) * {scale}"

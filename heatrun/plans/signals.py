@@ -1,7 +1,5 @@
 """Cleaning, smoothing and differentiating temperature curves."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.readings import cooling_percent, count_present
@@ -12,7 +10,8 @@ from heatrun.operators.exponential import Decay, exponential_average
 from heatrun.operators.ordered import Ordered
 from heatrun.operators.outliers import FINE_RULE, SPIKE_RULE, blank_outliers, sweep_until_stable
 from heatrun.operators.peaks import PeakRule, find_peaks
-from heatrun.operators.rolling import centered, gradient, rolling_mean, rolling_median, smoothed_gradient, trailing
+from heatrun.operators.rates import rate_profile
+from heatrun.operators.rolling import centered, rolling_mean, rolling_median, smoothed_gradient, trailing
 from heatrun.operators.timeline import Timeline
 from heatrun.rig import CHANNELS, COATINGS, INDEX, RUN, SAMPLE_KEY
 from heatrun.sources.deliveries import restore_folders
@@ -25,6 +24,7 @@ _SPIKE_PROBE = "aa03_1_2_flex"
 # Heating-rate analysis. Its ``uncoated`` pattern matches both controls, which are so blended.
 _RATE_GROUPS = {"aa03": "^aa03", "uncoated": "^uncoated", "uncoated_2": "^uncoated_2", "se02": "^se02"}
 _RATE_SMOOTHING = trailing(30)
+_RATE_PASSES = 2
 _RATE_PEAKS = PeakRule(height=0.08, distance=300, prominence=0.05)
 _ROWS_FROM_ONSET_TO_PEAK = 50
 
@@ -101,21 +101,14 @@ def adjusted_exponential_average(spark: SparkSession, data_dir: str) -> DataFram
 def gradient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned channels and AA03's heating rate, after one cleaning pass and after a second."""
     timeline = Timeline(average_probes(read_table(spark, data_dir, "master_logs"), _RATE_GROUPS, keep=SAMPLE_KEY))
-    passes = {n: {name: f"{name}_pass_{n}" for name in (*_RATE_GROUPS, "gradient", "gradient_smooth")} for n in (1, 2)}
-    for names in passes.values():
-        timeline = _cleaned(timeline, list(_RATE_GROUPS)).step({names[channel]: channel for channel in _RATE_GROUPS})
-    timeline = gradient(timeline, {names["gradient"]: names["aa03"] for names in passes.values()})
-    timeline = rolling_mean(
-        timeline, {names["gradient_smooth"]: names["gradient"] for names in passes.values()}, _RATE_SMOOTHING
-    )
-    return timeline.to_frame().selectExpr(*SAMPLE_KEY, rows_of({"pass_no": n, **names} for n, names in passes.items()))
+    return rate_profile(timeline, list(_RATE_GROUPS), "aa03", FINE_RULE, _RATE_SMOOTHING, _RATE_PASSES)
 
 
 def gradient_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which AA03 heats fastest, each with an estimate of where its climb began."""
     timeline = Timeline(read_table(spark, data_dir, "master_logs"))
-    for _ in range(2):
-        timeline = _cleaned(timeline, ["aa03_temp"])
+    for _ in range(_RATE_PASSES):
+        timeline = rolling_mean(blank_outliers(timeline, ["aa03_temp"], FINE_RULE), ["aa03_temp"], _RATE_SMOOTHING)
     timeline = smoothed_gradient(timeline, {"rate": "aa03_temp"}, _RATE_SMOOTHING)
     earlier_index = f"lag({INDEX}, {_ROWS_FROM_ONSET_TO_PEAK}) {timeline.in_order}"
     timeline = timeline.step(
@@ -134,7 +127,3 @@ def spike_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flag_spikes(read_table(spark, data_dir, "compiled_logs"), _SPIKE_PROBE, new_workspace(spark, "spikes"))
     onsets = Ordered(flagged.where("reading_onset"), [RUN], [INDEX]).numbered("onset_no").frame
     return onsets.selectExpr(*SAMPLE_KEY, "onset_no", "reading", "reading_change AS window_change")
-
-
-def _cleaned(timeline: Timeline, channels: Sequence[str]) -> Timeline:
-    return rolling_mean(blank_outliers(timeline, channels, FINE_RULE), channels, _RATE_SMOOTHING)

@@ -24,6 +24,7 @@ from heatrun.operators.outliers import (
 )
 from heatrun.operators.peaks import PeakRule, find_peaks
 from heatrun.operators.plateaus import Detector, annotate_plateaus, find_plateaus
+from heatrun.operators.rates import rate_profile
 from heatrun.operators.rolling import Frame, centered, gradient, rolling_mean, rolling_median, trailing
 from heatrun.operators.spikes import Climb, flag_climbs
 from heatrun.operators.thinning import thin_curve
@@ -84,6 +85,19 @@ def test_a_mean_depends_only_on_its_frame_and_not_on_the_block_size(spark, frame
     assert results[0] == results[1] == [mean and pytest.approx(mean, rel=1e-14) for mean in expected]
 
 
+@pytest.mark.parametrize("smoothing", [trailing(5), centered(4)])
+def test_vectorised_cleaning_equals_the_window_functions_bit_for_bit(spark, tiny_blocks, smoothing):
+    rng, rule = random.Random(3), OutlierRule(centered(6), 1.0)
+    values = [rng.choice([None, 9.9e37, *(70 + n / 9 + rng.random() for _ in range(12))]) for n in range(200)]
+    values[90:120] = [None] * 30
+    runs = timeline = Timeline(samples(spark, {1: values, 2: [70], 3: [None, None], 4: [1.7e308] * 9}))
+    profile = rows_in(rate_profile(runs, ["x"], "x", rule, smoothing, n_passes=2))
+    for pass_no in (1, 2):
+        timeline = rolling_mean(blank_outliers(timeline, ["x"], rule), ["x"], smoothing)
+        expected = rolling_mean(gradient(timeline, {"rate": "x"}), {"smooth": "rate"}, smoothing).to_frame()
+        assert sorted(row[:2] + row[3:] for row in profile if row[2] == pass_no) == sorted(rows_in(expected))
+
+
 def test_a_reading_exactly_at_the_threshold_is_an_outlier(spark):
     run, rule = one_run(spark, 10, 10, 15, 10, 10, None), OutlierRule(centered(3), 5)
     assert in_order(drop_outliers(run, "x", rule)) == [10, 10, 10, 10]
