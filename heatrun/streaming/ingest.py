@@ -55,7 +55,8 @@ def ingest_deliveries(
 
     def ingest(batch: DataFrame, number: int) -> None:
         store = MasterStore(batch.sparkSession, master_location)
-        new = batch.where(IS_INGEST_CANDIDATE).join(store.ledger(before=number), list(FILE_KEY), "left_anti")
+        candidates = batch.where(IS_INGEST_CANDIDATE)
+        new = candidates.join(store.ledger(before=number, runs=candidates), list(FILE_KEY), "left_anti")
         cleaned = clean_logs(first_usable_deliveries(check_names(parse_deliveries(new))), keep=["arrived_at"])
         if cleaned.n_accepted < cleaned.n_files:
             log.warning(

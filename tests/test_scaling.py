@@ -9,8 +9,10 @@ from heatrun.operators.rolling import rolling_mean, trailing
 from heatrun.operators.sizing import attach
 from heatrun.operators.timeline import Timeline
 from heatrun.plans.charts import series_preview
+from heatrun.plans.signals import gradient_profile
 from heatrun.plans.steady_state import annotate_stable_segments, stable_segments_trailing, steady_state_report
 from heatrun.settings import BLOCK_ROWS, BROADCAST_ROWS
+from heatrun.sources.master import MasterStore
 from heatrun.sources.shared import shared_folder
 from tests.support import rows_in, session_settings
 
@@ -34,6 +36,19 @@ def test_tagging_reuses_the_shuffle_that_found_the_plateaus(spark, data_root, ca
     assert any("ReusedExchange" in line and "_edge" in line for line in plan_of(tagged, capsys).splitlines())
 
 
+def test_the_cleaning_kernel_runs_on_the_shuffle_that_made_the_blocks(spark, data_root, capsys):
+    plan = plan_of(gradient_profile(spark, f"{data_root}/sf0.01"), capsys)
+    assert sum("Exchange" in line and "_block#" in line for line in plan.splitlines()) == 1
+
+
+def test_the_ledger_of_one_run_is_read_from_its_own_bucket(spark, tmp_path):
+    store = MasterStore(spark, str(tmp_path))
+    store.add_to_ledger(spark.range(64).selectExpr("id AS series_id", "'a.csv' AS ledger_line"))
+    own = store.ledger(runs=spark.range(5, 6).selectExpr("id AS series_id"))
+    assert rows_in(own) == [(5, "a.csv")]
+    assert len(own.inputFiles()) == 1 < len(store.ledger().inputFiles())
+
+
 def test_a_query_reads_only_the_channels_it_needs(spark, data_root, capsys):
     plan = plan_of(stable_segments_trailing(spark, f"{data_root}/sf0.01"), capsys)
     assert "ReadSchema: struct<series_id:bigint,index_sample:bigint,aa03_temp:double>" in plan
