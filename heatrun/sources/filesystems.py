@@ -1,0 +1,66 @@
+"""File systems for Python tasks, set up like those that the Spark session itself uses."""
+
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Self
+
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+_LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(//(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
+_HADOOP = "spark.hadoop."
+
+# Hadoop's settings for S3, and PyArrow's names for them.
+_S3_OPTIONS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
+
+
+@dataclass(frozen=True, repr=False)
+class FileSystems:
+    """A session's S3 endpoint and keys and its HDFS overrides. A task connects once to each store."""
+
+    s3_options: Mapping[str, str]
+    hdfs_settings: Mapping[str, str]
+    _connected: dict = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Self:
+        """Read the settings where the job is submitted, so that they can travel with its tasks."""
+        hadoop, given = spark._jsparkSession.sessionState().newHadoopConf(), spark.sparkContext.getConf().getAll()
+        return cls(
+            {option: value for name, option in _S3_OPTIONS.items() if (value := hadoop.get(name))},
+            {name.removeprefix(_HADOOP): value for name, value in given if name.startswith(f"{_HADOOP}dfs.")},
+        )
+
+    def locate(self, location: str) -> tuple[fs.FileSystem, str]:
+        """Split a location as Spark spells it, with spaces and accents unescaped, into file system and path."""
+        parts = _LOCATION.fullmatch(location)
+        if parts is None or parts["scheme"] == "file":
+            return fs.LocalFileSystem(), parts["path"] if parts else location
+        store = (parts["scheme"], parts["authority"] or "")
+        if store not in self._connected:
+            self._connected[store] = self._connect(*store)
+        filesystem, base = self._connected[store]
+        return filesystem, base.rstrip("/") + parts["path"]
+
+    def entries(self, folder: str) -> list[fs.FileInfo]:
+        """What a folder holds; nothing if it does not exist."""
+        filesystem, path = self.locate(folder)
+        return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
+    def _connect(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+        if scheme in ("s3", "s3a", "s3n"):
+            options = dict(self.s3_options)
+            if "region" not in options and "endpoint_override" not in options:
+                options["region"] = fs.resolve_s3_region(authority)
+            return fs.S3FileSystem(**options), authority
+        if scheme == "hdfs":
+            host = f"hdfs://{authority}" if authority else "default"
+            return fs.HadoopFileSystem(host, port=0, extra_conf=dict(self.hdfs_settings)), ""
+        return fs.FileSystem.from_uri(f"{scheme}://{authority}/")

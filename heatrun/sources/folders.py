@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from heatrun.functions.sql import text
 from heatrun.rig import FILE_KEY, RUN
 from heatrun.settings import task_count
+from heatrun.sources.filesystems import FileSystems
 from heatrun.sources.shared import exists, qualified
 
 _RUN_FOLDER = re.compile(rf"{RUN}=(-?[0-9]+)")
-_LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(//(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _HAS_SCHEME = text(r"\A[a-z][a-z0-9+.-]*:/")
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_BYTES = 16 * 2**20
 
 
@@ -35,13 +34,13 @@ def run_folders(spark: SparkSession, folders: str | DataFrame) -> DataFrame:
         top, here = (text(qualified(spark, base).rstrip("/") + end) for base, end in (("/", ""), (".", "/")))
         base = f"CASE WHEN folder RLIKE {_HAS_SCHEME} THEN '' WHEN startswith(folder, '/') THEN {top} ELSE {here} END"
         return folders.selectExpr(RUN, f"concat({base}, folder) AS folder").distinct()
-    root = qualified(spark, folders)
+    root, stores = qualified(spark, folders), FileSystems.of(spark)
     if not exists(spark, root):
         raise FileNotFoundError(f"There are no run folders at {root}")
 
     def discover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
-            names = (entry.base_name for entry in _entries(root) if entry.type == fs.FileType.Directory)
+            names = (entry.base_name for entry in stores.entries(root) if entry.type == fs.FileType.Directory)
             runs = [match for match in map(_RUN_FOLDER.fullmatch, names) if match]
             ids = pa.array([int(match[1]) for match in runs], pa.int64())
             yield pa.record_batch({RUN: ids, "folder": pa.array([f"{root}/{match[0]}" for match in runs], pa.string())})
@@ -51,11 +50,12 @@ def run_folders(spark: SparkSession, folders: str | DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, folders: str | DataFrame) -> DataFrame:
     """A row per file in the run folders: ``series_id``, ``folder``, ``file_name`` and ``size_bytes``."""
+    stores = FileSystems.of(spark)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, folder in enumerate(batch["folder"].to_pylist()):
-                files = [entry for entry in _entries(folder) if entry.is_file]
+                files = [entry for entry in stores.entries(folder) if entry.is_file]
                 yield (
                     batch.take(pa.repeat(row, len(files)))
                     .append_column("file_name", pa.array([file.base_name for file in files], pa.string()))
@@ -68,12 +68,13 @@ def list_files(spark: SparkSession, folders: str | DataFrame) -> DataFrame:
 
 def read_files(listing: DataFrame) -> DataFrame:
     """``series_id``, ``file_name`` and the binary ``body`` of each listed file, spread evenly over tasks."""
+    stores = FileSystems.of(listing.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start, bodies, held = 0, [], 0
             for row, file in enumerate(batch.to_pylist(), start=1):
-                filesystem, folder = _locate(file["folder"])
+                filesystem, folder = stores.locate(file["folder"])
                 with filesystem.open_input_stream(f"{folder}/{file['file_name']}", compression=None) as stream:
                     bodies.append(stream.readall())
                 held += len(bodies[-1])
@@ -92,10 +93,10 @@ def write_files(files: DataFrame, root: str) -> None:
     A large file may come in several rows, which have to follow each other within one partition.
     A file gets its name only once it is complete, so a lost or repeated task leaves none half written.
     """
-    root = qualified(files.sparkSession, root)
+    root, stores = qualified(files.sparkSession, root), FileSystems.of(files.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _locate(root)
+        filesystem, base = stores.locate(root)
         unfinished = f"{base}/_writing-{uuid.uuid4().hex}"
         rows = (row for batch in batches for row in batch.to_pylist())
         for (run, name), parts in groupby(rows, itemgetter(*FILE_KEY)):
@@ -110,18 +111,3 @@ def write_files(files: DataFrame, root: str) -> None:
 
     written = files.selectExpr(*FILE_KEY, "binary(body) AS body").mapInArrow(write, f"{RUN} bigint")
     written.write.format("noop").mode("append").save()
-
-
-def _entries(folder: str) -> list[fs.FileInfo]:
-    filesystem, path = _locate(folder)
-    return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-
-
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Split a location as Spark spells it, with spaces and accents unescaped, into file system and path."""
-    parts = _LOCATION.fullmatch(location)
-    if parts is None or parts["scheme"] == "file":
-        return fs.LocalFileSystem(), parts["path"] if parts else location
-    scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-    filesystem, base = fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}/")
-    return filesystem, base.rstrip("/") + parts["path"]

@@ -1,0 +1,27 @@
+"""Python tasks reach a store with the settings of the Spark session."""
+
+from types import SimpleNamespace
+
+from pyarrow import fs
+
+from heatrun.sources.filesystems import FileSystems
+from tests.support import session_settings
+
+
+def test_s3_is_reached_with_the_sessions_endpoint_and_keys(spark):
+    # The endpoint and keys are made up for the test, and nothing connects to them.
+    given = {"endpoint": "store.example", "endpoint.region": "eu-west-1", "access.key": "name", "secret.key": "word"}
+    with session_settings(spark, {f"fs.s3a.{name}": value for name, value in given.items()}):
+        stores = FileSystems.of(spark)
+    filesystem, path = stores.locate("s3a://logs/essai été/a.csv")
+    expected = {"endpoint_override": "store.example", "region": "eu-west-1", "access_key": "name", "secret_key": "word"}
+    assert filesystem == fs.S3FileSystem(**expected)
+    assert path == "logs/essai été/a.csv"
+    assert stores.locate("s3a://logs/b.csv")[0] is filesystem
+    assert "word" not in repr(stores)
+
+
+def test_hdfs_is_reached_with_the_sessions_overrides(monkeypatch):
+    monkeypatch.setattr(fs, "HadoopFileSystem", lambda host, **options: SimpleNamespace(host=host, **options))
+    filesystem, path = FileSystems({}, {"dfs.nameservices": "lab"}).locate("hdfs://lab/logs")
+    assert (filesystem.host, filesystem.extra_conf, path) == ("hdfs://lab", {"dfs.nameservices": "lab"}, "/logs")
