@@ -10,6 +10,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
+from heatrun.operators import rolling_arrays
 from heatrun.operators.alignment import warping_costs
 from heatrun.operators.bootstrap import bootstrap_mean
 from heatrun.operators.exponential import Decay, exponential_average
@@ -98,6 +99,15 @@ def test_vectorised_cleaning_equals_the_window_functions_bit_for_bit(spark, tiny
         assert sorted(row[:2] + row[3:] for row in profile if row[2] == pass_no) == sorted(rows_in(expected))
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.integers(-99, 99)), st.builds(Frame, st.integers(0, 40), st.integers(0, 40)))
+def test_array_statistics_take_any_number_of_readings(values, frame):
+    frames = [basics.present(values[max(at - frame.before, 0) : at + frame.after + 1]) for at in range(len(values))]
+    for ours, plain in ((rolling_arrays.means, statistics.mean), (rolling_arrays.medians, statistics.median)):
+        expected = [plain(held) if held else np.nan for held in frames]
+        np.testing.assert_array_equal(ours(np.array(values, float), frame), expected)
+
+
 def test_a_reading_exactly_at_the_threshold_is_an_outlier(spark):
     run, rule = one_run(spark, 10, 10, 15, 10, 10, None), OutlierRule(centered(3), 5)
     assert in_order(drop_outliers(run, "x", rule)) == [10, 10, 10, 10]
