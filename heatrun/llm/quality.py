@@ -15,6 +15,10 @@ _SYMBOL = text(r"[#*$%&|<>]")
 _SHOUT = text(r"[!?]{2,}")
 _SENTENCE_END = text(r"""[.!?…:]["'”’»)\]]*(?:\s|$)|[。！？؟।]""")
 _SEPARATOR = text(r"[|•·]| [>/»›] ")
+# A text's marks are the characters that symbols, shouts and separators are made of.
+_SHOUT_MARK = text(r"[!?]")
+_SEPARATOR_MARK = text(r"[|•·>/»›]")
+_NO_MARKS = text(r"[^#*$%&|<>!?•·/»›]+")
 
 # Whole lines that are the label of a link or button.
 MENU_LABELS = (
@@ -92,15 +96,22 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A null or empty text has zero counts, an empty ``clean_text`` and is not kept. Each row is judged alone and
     whole, repeated or not. Other columns are kept, except those named like a result. No rows give no rows.
     """
-    rows = packed(docs, {"body": "coalesce(text, '')"})
+    rows = with_columns(
+        packed(docs, {"body": "coalesce(text, '')"}),
+        {"words": f"regexp_extract_all(body, {_WORD}, 0)", "marks": f"regexp_replace(body, {_NO_MARKS}, '')"},
+    )
+    # Spark compiles a projection, but interprets whatever stands in a lambda or a generator.
+    rows = rows.selectExpr(
+        "original",
+        "body",
+        f"{_word_counts(rules.repeat_window)} AS word_counts",
+        f"bigint(regexp_count(marks, {_SYMBOL})) AS n_symbols",
+        f"regexp_count(marks, {_SEPARATOR_MARK}) AS most_separators",
+        f"regexp_count(marks, {_SHOUT_MARK}) div 2 AS most_shouts",
+    )
     verdicts = f"transform(split(body, '\\n'), line -> {struct({'line': 'line', 'rule': _failed_rule(rules)})})"
-    rows = computed_once(
-        rows,
-        {
-            "by_word": let("words", f"regexp_extract_all(body, {_WORD}, 0)", _word_counts(rules.repeat_window)),
-            "by_line": let("lines", verdicts, _line_counts()),
-        },
-    ).selectExpr("original", "by_word.*", "by_line.*", f"bigint(regexp_count(body, {_SYMBOL})) AS n_symbols")
+    rows = computed_once(rows, {"by_word": "word_counts", "by_line": let("lines", verdicts, _line_counts())})
+    rows = rows.selectExpr("original", "by_word.*", "by_line.*", "n_symbols")
 
     failed = f"(n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words)"
     kept = f"NOT {failed} AND 100 * lost_chars <= {rules.max_loss_percent} * line_chars"
@@ -110,19 +121,21 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 def _failed_rule(rules: QualityRules) -> str:
     """The rule that ``line`` fails, else ``'blank'`` or ``'none'``."""
 
-    def dense(pattern: str, at_least: int, per_char: str) -> str:
-        return f"regexp_count(line, {pattern}) >= greatest({at_least}, chars * {per_char})"
+    def dense(pattern: str, most_in_text: str, at_least: int, per_char: str) -> str:
+        # A line has no more matches than its text, so most lines need not be searched.
+        needed = f"greatest({at_least}, chars * {per_char})"
+        return f"({most_in_text} >= {needed} AND regexp_count(line, {pattern}) >= {needed})"
 
     per_item = f"(1 / {rules.menu_item_chars})"
     label = text(rf"^\W*(?:{'|'.join(MENU_LABELS)})\W*$")
     verdict = f"""CASE
         WHEN NOT line RLIKE {_WORD} THEN 'blank'
-        WHEN {dense(_SEPARATOR, 2, per_item)}
+        WHEN {dense(_SEPARATOR, "most_separators", 2, per_item)}
           OR chars <= {rules.menu_item_chars} AND lower(line) RLIKE {label} THEN 'navigation'
         WHEN chars <= {rules.notice_chars} AND lower(line) RLIKE {text("|".join(NOTICE_PHRASES))} THEN 'boilerplate'
         WHEN NOT line RLIKE {_SENTENCE_END}
-          OR {dense(_SYMBOL, 3, f"({rules.max_symbol_percent} / 100)")}
-          OR {dense(_SHOUT, 3, per_item)} THEN 'punctuation'
+          OR {dense(_SYMBOL, "n_symbols", 3, f"({rules.max_symbol_percent} / 100)")}
+          OR {dense(_SHOUT, "most_shouts", 3, per_item)} THEN 'punctuation'
         ELSE 'none' END"""
     return let("chars", "length(line)", verdict)
 
@@ -142,12 +155,17 @@ def _line_counts() -> str:
     return let("worded", "filter(lines, l -> l.rule != 'blank')", struct(counts))
 
 
+def _window_hashes(width: int) -> str:
+    """For each of the ``words``, a hash of no more than ``width`` words from there on, built up by doubling."""
+    hashes, covered = "words", 1
+    while 2 * covered <= width:
+        doubled = f"zip_with(halves, slice(halves, {covered + 1}, size(halves)), (a, b) -> xxhash64(a, b))"
+        hashes, covered = let("halves", hashes, doubled), 2 * covered
+    return hashes
+
+
 def _word_counts(width: int) -> str:
     starts = f"sequence(1, size(words) - {width - 1})"
-    # Few texts repeat a window. Distinct hashes prove that cheaply; the others compare the words themselves.
-    window_hash = "xxhash64(" + ", ".join(f"hashes[i + {word - 1}]" for word in range(width)) + ")"
-    hashed = let("hashes", "transform(words, w -> xxhash64(w))", f"transform({starts}, i -> {window_hash})")
-
     window = struct({"phrase": f"array_join(slice(words, i, {width}), ' ')", "at": "i"})
     has_twin = "(w, k) -> w.phrase = get(windows, k - 1).phrase OR w.phrase = get(windows, k + 1).phrase"
     repeated = let("windows", f"sort_array(transform({starts}, i -> {window}))", f"filter(windows, {has_twin}).at")
@@ -157,7 +175,8 @@ def _word_counts(width: int) -> str:
         {
             "n_words": "bigint(size(words))",
             "word_chars": "bigint(length(array_join(words, '')))",
+            # Few texts repeat a window. Distinct hashes prove that cheaply; the others compare the words themselves.
             "n_repeat_words": f"""CASE WHEN size(words) <= {width} THEN 0L
-                WHEN size(array_distinct({hashed})) = size(words) - {width - 1} THEN 0L ELSE {covered} END""",
+                WHEN size(array_distinct({_window_hashes(width)})) = size(words) THEN 0L ELSE {covered} END""",
         }
     )
