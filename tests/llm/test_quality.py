@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter
 
-from heatrun.llm.quality import judge_quality
+import pytest
+
+from heatrun.llm.quality import QualityRules, judge_quality
 from heatrun.llm.queries import quality_verdicts
 from tests.llm.corpora import documents, is_native, plan_of, prose, stored
 from tests.support import assert_same_rows, rows_in, session_settings
@@ -10,12 +12,12 @@ from tests.support import assert_same_rows, rows_in, session_settings
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
-def counted(doc_id, text):
+def counted(doc_id, text, width=8):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words, lines = word.findall(text or ""), [line for line in (text or "").split("\n") if word.search(line)]
-    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
     seen = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)})
+    repeated = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(width)})
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -44,6 +46,24 @@ def test_odd_rows_are_counted_exactly(spark):
     assert rows_in(judged.where("doc_id = 0").select("kept", "clean_text", "body")) == [(False, "", "body")]
 
 
+@pytest.mark.parametrize("width", [1, 3, 12])
+def test_repeats_are_counted_for_any_window(spark, width):
+    rng = random.Random(width)
+    texts = [" ".join(rng.choices("ab", k=rng.randint(1, 150))) for _ in range(20)]
+    for n_repeated in (width - 1, width, width + 1):
+        phrase = " ".join(f"w{n}" for n in range(n_repeated))
+        texts.append(f"{phrase} once only {phrase}")
+    judged = judge_quality(documents(spark, enumerate(texts)), QualityRules(repeat_window=width))
+    assert_same_rows(rows_in(judged.select(*BASE)), [counted(*row, width) for row in enumerate(texts)])
+
+
+def test_a_line_that_holds_all_marks_of_its_text_fails_at_the_threshold(spark):
+    cases = [(f"A {mark} B {mark} C.", f"A {mark} B C.") for mark in "|•·>/»›"]
+    cases += [(f"a{mark}b{mark}c{mark}d.", f"a{mark}b{mark}cd.") for mark in ("!!", "?!", *"#*$%&<>")]
+    judged = judge_quality(documents(spark, enumerate(line for case in cases for line in case))).orderBy("doc_id")
+    assert rows_in(judged.select("clean_text")) == [(kept,) for _, passing in cases for kept in ("", passing)]
+
+
 def test_failing_lines_go_and_heavy_losses_reject(spark):
     rng = random.Random(3)
     # Made-up page furniture and spam.
