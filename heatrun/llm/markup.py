@@ -10,8 +10,9 @@ from xxhash import xxh3_64_intdigest
 
 CONTAINERS = frozenset("article aside center div fieldset footer form header main nav section table td tr".split())
 LISTS = frozenset(("dl", "menu", "ol", "ul"))
-_BLOCKS = CONTAINERS | LISTS | frozenset(
-    "address blockquote caption dd details dialog dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre summary th".split()
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_BLOCKS = CONTAINERS | LISTS | _HEADINGS | frozenset(
+    "address blockquote caption dd details dialog dt figcaption figure li p pre summary th".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TRANSPARENT = frozenset(("html", "head", "body", "thead", "tbody", "tfoot"))
@@ -109,7 +110,10 @@ class _Builder:
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        words, hidden = _described(attributes) if attributes else ((), False)
+        # An id on or in a heading is an anchor made of the heading's words, as in "market-share".
+        block = tag if tag in _BLOCKS else self._nodes[self._stack[-1].node].tag
+        naming = ("class", "role") if block in _HEADINGS else ("class", "id", "role")
+        words, hidden = _described(attributes, naming) if attributes else ((), False)
         chrome = tag in _CHROME_TAGS or not CHROME_WORDS.isdisjoint(words)
         if tag in _BLOCKS:
             self._open_block(tag, words, chrome, hidden)
@@ -187,12 +191,12 @@ def _decoded(raw: str) -> str:
         return unescape(re.sub(r"&#[0-9]{100,};?", "�", raw))
 
 
-def _described(attributes: str) -> tuple[tuple[str, ...], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _described(attributes: str, naming: tuple[str, ...]) -> tuple[tuple[str, ...], bool]:
+    """The words of an element's ``naming`` attributes, and whether it is hidden."""
     words, hidden = [], False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role"):
+        if name in naming:
             for label in value.split():
                 parts = [word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", label))]
                 words += parts if _QUALIFIERS.isdisjoint(parts) else []

@@ -106,6 +106,12 @@ def test_odd_pages(spark):
     )
 
 
+def test_a_heading_stays_whatever_words_its_anchor_has(spark):
+    page = """<article><h1 id=social-ants>Social ants</h1><p>One.</p><h2><span id=Market_share>Market share</span></h2>
+        <p>Two.</p><h3 class=share-title>Pass it on</h3><div id=comments><h3 id=all>All</h3><p>Nice.</div></article>"""
+    assert_extracted(spark, [(None, page, "Social ants\nOne.\nMarket share\nTwo.")])
+
+
 def test_no_pages_give_no_articles(spark):
     assert_extracted(spark, [])
 
