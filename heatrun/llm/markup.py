@@ -86,7 +86,7 @@ def parse_page(html: str) -> list[Node]:
         if closing:
             builder.close(tag)
         elif tag in _RAW_TEXT:
-            at = at if attributes.endswith("/") else _RAW_TEXT[tag].search(html, at).end()
+            at = at if _closes_itself(attributes) else _RAW_TEXT[tag].search(html, at).end()
         else:
             builder.open(tag, attributes)
     builder.add_text(html[at:])
@@ -106,7 +106,7 @@ class _Builder:
             self._link_chars += len(text) * self._stack[-1].in_link
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
+        if tag in _VOID or (tag not in _BLOCKS and tag != "a" and _closes_itself(attributes)):
             if tag in ("br", "hr"):
                 self._end_block()
             return
@@ -191,6 +191,13 @@ def _decoded(raw: str) -> str:
         return unescape(re.sub(r"&#[0-9]{100,};?", "�", raw))
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is no part of an unquoted value, as it is in ``src=/scripts/``."""
+    if not attributes.endswith("/"):
+        return False
+    return all(match.end() < len(attributes) for match in _ATTRIBUTE.finditer(attributes))
+
+
 def _described(attributes: str, naming: tuple[str, ...]) -> tuple[tuple[str, ...], bool]:
     """The words of an element's ``naming`` attributes, and whether it is hidden."""
     words, hidden = [], False

@@ -112,6 +112,20 @@ def test_a_heading_stays_whatever_words_its_anchor_has(spark):
     assert_extracted(spark, [(None, page, "Social ants\nOne.\nMarket share\nTwo.")])
 
 
+@pytest.mark.parametrize(
+    "inset",
+    [
+        "<script src=/js/>var a = 1</script>",
+        "<iframe src=//ads.example/>No frames.</iframe>",
+        "<button formaction=/buy/>Buy</button>",
+        '<script src="/js/"/>',
+        "<svg class=icon />",
+    ],
+)
+def test_only_a_slash_outside_a_value_closes_a_tag(inset):
+    assert [node.text for node in parse_page(f"<p>One. {inset} Two.</p>") if node.text] == ["One. Two."]
+
+
 def test_no_pages_give_no_articles(spark):
     assert_extracted(spark, [])
 
