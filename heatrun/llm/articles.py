@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from heatrun.functions.sql import text
 from heatrun.llm.batches import slices
 from heatrun.llm.markup import CHROME_WORDS, CONTAINERS, LISTS, Node, parse_page
-from heatrun.llm.templates import Evidence, deduce_templates, per_host, templates_of
+from heatrun.llm.templates import Evidence, templates_of, with_templates
 
 _HOST = text(r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)")
 
@@ -22,6 +22,7 @@ _LABEL_WORDS = 5
 # The share of the prose with which a slot is the article, by itself or together with the headline.
 _MAIN_SHARE = 0.5
 _HEADLINED_SHARE = 0.2
+_HEADING = re.compile("h[1-6]")
 
 
 def extract_articles(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -33,31 +34,65 @@ def extract_articles(pages: DataFrame, evidence: Evidence = Evidence()) -> DataF
     comment. Character references are decoded, white space within a block becomes one space, and blocks are
     joined by ``\\n``.
 
+    Where a host has several layouts, each with ``evidence.min_pages`` pages also has a template of its own, which
+    goes before the host's, whatever its share of the host.
+
     A page whose host has too few pages, or whose URL is null, is judged by its own markup and text. Null or empty
     HTML, and a page without an article, give an empty text. Repeated rows each get their result. Other columns
     are ignored. No rows give no rows.
     """
     host = f"nullif(lower(regexp_extract(url, {_HOST})), '') AS host"
     pages = pages.selectExpr("page_id AS page_id", "url AS url", "html AS html", host)
-    templates = per_host(deduce_templates(pages, evidence), "token", "class_id", "n_pages", "prose", "links")
     schema = pages.select("page_id", "url").schema.add("text", "string")
-    return pages.join(templates, "host", "left").mapInArrow(_article_rows, schema)
+    return with_templates(pages, evidence).mapInArrow(_article_rows, schema)
 
 
 def _article_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        pages = zip(batch["html"].to_pylist(), templates_of(batch))
-        texts = [_Page(parse_page(html or ""), template).article() for html, template in pages]
+        pages = (parse_page(html or "") for html in batch["html"].to_pylist())
+        texts = list(map(_article, pages, templates_of(batch["host_template"]), templates_of(batch["layout_template"])))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
+def _article(nodes: list[Node], host: dict[int, dict], layout: dict[int, dict]) -> str:
+    own = {token for token, entry in layout.items() if host.get(token, entry)["n_pages"] <= entry["n_pages"]}
+    if own and _is_copy(nodes, own, host, layout):
+        return _Page(nodes, {token: entry for token, entry in host.items() if token not in own}, {}).article()
+    return _Page(nodes, host, layout).article()
+
+
+def _is_copy(nodes: list[Node], own: set[int], host: dict[int, dict], layout: dict[int, dict]) -> bool:
+    """Whether a layout's ``own`` text is a copied article: it outweighs what varies, and no top heading varies."""
+    texts = [node for node in nodes if node.text and node.prose and not node.chrome]
+    shared = [node for node in texts if node.token in own]
+    varying = [node for node in texts if node.token not in host and node.token not in layout]
+    headings = [(nodes[node.parent].tag, node.token in own) for node in shared + varying]
+    if not min((heading for heading in headings if _HEADING.fullmatch(heading[0])), default=("", True))[1]:
+        return False
+    # A short article among longer ones is no copy.
+    root = layout.get(nodes[0].token)
+    shortfall = max(root["prose"] - nodes[0].prose, 0) if root else 0
+    return sum(node.prose for node in shared) > sum(node.prose for node in varying) + shortfall
+
+
+def _fixed_texts(nodes: list[Node], template: dict[int, dict]) -> Iterator[int]:
+    """The texts that a template prints, together with their own element or with another one."""
+    entries = [template.get(node.token) for node in nodes]
+    printers = {entry["class_id"] for node, entry in zip(nodes, entries) if entry and node.tag}
+    for number, (node, entry) in enumerate(zip(nodes, entries)):
+        if entry and not node.tag and entry["class_id"] in printers:
+            holder = entries[node.parent]
+            if entry["n_pages"] >= _PAGES_FOR_PLAIN_TEXT or holder and holder["class_id"] == entry["class_id"]:
+                yield number
+
+
 class _Page:
-    """A page's nodes, matched against its host's template."""
+    """A page's nodes, matched against the templates of its host and its layout."""
 
-    def __init__(self, nodes: list[Node], template: dict[int, dict]):
+    def __init__(self, nodes: list[Node], host: dict[int, dict], layout: dict[int, dict]):
         self._nodes = nodes
-        self._entries = [template.get(node.token) for node in nodes]
-        self._printers = {entry["class_id"] for node, entry in zip(nodes, self._entries) if entry and node.tag}
+        self._entries = [layout.get(node.token) or host.get(node.token) for node in nodes]
+        self._printed = {*_fixed_texts(nodes, host), *_fixed_texts(nodes, layout)}
         self._fixed = [0] * len(nodes)
         for number in range(len(nodes) - 1, 0, -1):
             node = nodes[number]
@@ -124,17 +159,12 @@ class _Page:
         return self._weight(number) - (self._weight(headline) if headline else 0) > share * self._weight(outer)
 
     def _weight(self, number: int) -> float:
-        """The varying prose in an element: its mean over the host for a slot of the template, else on this page."""
+        """The varying prose in an element: its mean over a template's pages for a slot, else on this page."""
         entry = self._entries[number]
         return max((entry["prose"] if entry else self._nodes[number].prose) - self._fixed[number], 0)
 
     def _is_fixed(self, number: int) -> bool:
-        """Whether the template prints this text, together with its own element or with another one."""
-        node, entry = self._nodes[number], self._entries[number]
-        if node.tag or not entry or entry["class_id"] not in self._printers:
-            return False
-        holder = self._entries[node.parent]
-        return entry["n_pages"] >= _PAGES_FOR_PLAIN_TEXT or bool(holder) and holder["class_id"] == entry["class_id"]
+        return number in self._printed
 
     def _is_labelled(self, number: int) -> bool:
         """Whether the template opens a box with a short label such as "Advertisement" or "Comments"."""

@@ -1,107 +1,180 @@
-"""Deducing each host's page template from equivalence classes of tokens (Arasu and Garcia-Molina, 2003).
+"""Deducing page templates from equivalence classes of tokens (Arasu and Garcia-Molina, 2003).
 
 A token is an element or a block of text, told apart by its path in the page. Tokens that one part of a template
 prints occur equally often on every page: they share an occurrence vector. Large and frequent classes of such
 tokens are candidates. A class is valid if its tokens keep one order and its instances nest within those of
 the others. The valid classes are the template, and what lies between their tokens is a slot.
 
-Vectors are compared by an additive fingerprint, so a host's pages never have to meet in one task.
+Layouts of one host may use the same path for different things, which blurs its slots and makes their classes cross.
+So templates are deduced in two scopes: the host, and the layout, whose pages have the same classes with fixed text.
+
+Vectors are compared by an additive fingerprint, so a scope's pages never have to meet in one task. Pages with the
+same classes have one shape and are given only those classes, so a template is never larger than its page.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from heatrun.functions.sql import aggregate
+from heatrun.functions.sql import aggregate, with_columns
 from heatrun.llm.batches import slices
 from heatrun.llm.markup import Node, parse_page
 from heatrun.llm.staging import measured, staged
 from heatrun.operators.sizing import broadcast_if_small
 
-_TOKEN_COUNTS = pa.struct({name: pa.int64() for name in ("token", "count", "prose", "links")})
+_TOKEN_COUNTS = pa.struct({name: pa.int64() for name in ("token", "count", "prose", "links")} | {"is_text": pa.bool_()})
 _OUTLINES = pa.schema(
-    {"host": pa.string(), "page": pa.int64(), "tokens": pa.list_(_TOKEN_COUNTS), "events": pa.list_(pa.int64())}
+    {"scope": pa.int64(), "page": pa.int64(), "tokens": pa.list_(_TOKEN_COUNTS), "events": pa.list_(pa.int64())}
 )
-_VERDICTS = pa.schema({"host": pa.string(), "class_id": pa.int64(), "pattern": pa.int64(), "valid": pa.bool_()})
-_ROOT_TOKEN = 0
+_VERDICTS = pa.schema({"scope": pa.int64(), "class_id": pa.int64(), "pattern": pa.int64(), "valid": pa.bool_()})
 _PAGES_PER_BATCH = 512
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """A class counts with ``min_tokens`` tokens, on ``min_pages`` pages and ``min_percent`` of its host's pages.
-
-    The percentage also bounds a template, to ``100 / min_percent`` times the tokens of an average page.
-    """
+    """A class counts with ``min_tokens`` tokens on ``min_pages`` pages, however many other pages its host has."""
 
     min_tokens: int = 2
     min_pages: int = 3
-    min_percent: int = 20
 
 
-def deduce_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """From pages ``(host, page_id, html)``, one row per ``host`` and ``token`` of its template.
+class _Deduction(NamedTuple):
+    """The pages with their classes, the classes with their verdicts, the pages' shapes and the shapes' templates."""
 
-    A row names the token's ``class_id``, the ``n_pages`` that have it, and the mean number of characters below
-    it outside links (``prose``) and inside them (``links``). Pages with a null host are left out.
-    """
-    known = pages.where("host IS NOT NULL").selectExpr("host", "xxhash64(page_id, html) AS page", "html")
-    outlines = staged(known.mapInArrow(_outline_rows, from_arrow_schema(_OUTLINES)))
-    candidates = _candidate_classes(outlines, evidence)
+    members: DataFrame
+    classes: DataFrame
+    shapes: DataFrame
+    templates: DataFrame
 
-    matched = outlines.select("host", "events").join(per_host(candidates, "token", "class_id", "n_pages"), "host")
-    verdicts = matched.mapInArrow(_verdict_rows, from_arrow_schema(_VERDICTS))
-    valid = aggregate(verdicts, ["host", "class_id"], {"valid": "bool_and(valid) AND min(pattern) = max(pattern)"})
-    return candidates.join(valid.where("valid"), ["host", "class_id"], "semi")
 
+def with_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
+    """Give pages ``(host, page_id, html)`` their ``host_template`` and ``layout_template``, for :func:`templates_of`.
 
-def per_host(tokens: DataFrame, *fields: str) -> DataFrame:
-    """Each host's tokens as the list ``template``, ready to be joined to pages; broadcast only if measured small."""
-    lists = aggregate(tokens, ["host"], {"template": f"collect_list(struct({', '.join(fields)}))"})
-    lists, size = measured(lists, n_tokens="sum(size(template))")
-    return broadcast_if_small(lists, size["n_tokens"] or 0)
-
-
-def templates_of(batch: pa.RecordBatch) -> Iterator[dict[int, dict]]:
-    """Each row's ``template`` by token, decoded once per host."""
-    decoded = {}
-    for host, template in zip(batch["host"].to_pylist(), batch["template"]):
-        if host not in decoded:
-            decoded[host] = {entry["token"]: entry for entry in template.as_py() or ()}
-        yield decoded[host]
+    An entry names a ``token``, its ``class_id``, the ``n_pages`` that have it, and the mean number of characters below
+    it outside links (``prose``) and inside them (``links``). Pages with a null host get neither template, and those of
+    a host with a single layout only the first.
+    """
+    pages = with_columns(pages, {"page": "xxhash64(host, page_id, html)"})
+    known = pages.where("host IS NOT NULL").selectExpr("xxhash64(host) AS scope", "page", "html")
+    outlines = staged(known.mapInArrow(_outline_rows, from_arrow_schema(_OUTLINES)))
+    hosts = _deduce(outlines, evidence)
+    pages = _attached(pages, hosts.shapes, hosts.templates, "host_template")
+
+    scopes, found = measured(_layout_scopes(hosts, evidence))
+    if not found["n"]:
+        return with_columns(pages, {"layout_template": "if(false, host_template, NULL)"}).drop("page")
+    outlines = outlines.join(broadcast_if_small(scopes, found["n"]), "page")
+    layouts = _deduce(outlines.selectExpr("layout AS scope", "member AS page", "tokens", "events"), evidence)
+    return _attached(pages, layouts.shapes, layouts.templates, "layout_template").drop("page")
+
+
+def templates_of(column: pa.StructArray) -> Iterator[dict[int, dict]]:
+    """Each row's template by token, decoded once per shape. A null template is empty."""
+    decoded = {None: {}}
+    shapes, lists = column.flatten()
+    for shape, entries in zip(shapes.to_pylist(), lists):
+        if shape not in decoded:
+            decoded[shape] = {entry["token"]: entry for entry in entries.as_py()}
+        yield decoded[shape]
+
+
+def _deduce(outlines: DataFrame, evidence: Evidence) -> _Deduction:
+    candidates, size = measured(_candidate_classes(outlines, evidence), n_classes="count_if(leads)")
+    leaders = candidates.where("leads").select("scope", "token", "class_id", "n_pages", "has_text")
+    members, found = measured(_members(outlines, broadcast_if_small(leaders, size["n_classes"] or 0)))
+    shapes = broadcast_if_small(members.select("page", "shape"), found["n"])
+    classes = members.selectExpr("scope", "shape", "explode(classes) AS class_id").distinct()
+    tokens = classes.join(broadcast_if_small(candidates, size["n"]), ["scope", "class_id"])
+
+    unproven = _per_shape(tokens, "token", "class_id", "n_pages")
+    matched = _attached(outlines.select("scope", "page", "events"), shapes, unproven, "template")
+    verdicts = matched.mapInArrow(_verdict_rows, from_arrow_schema(_VERDICTS))
+    valid = aggregate(verdicts, ["scope", "class_id"], {"valid": "bool_and(valid) AND min(pattern) = max(pattern)"})
+    judged = staged(valid.join(leaders, ["scope", "class_id"]))
+    tokens = tokens.join(judged.where("valid"), ["scope", "class_id"], "semi")
+    return _Deduction(members, judged, shapes, _per_shape(tokens, "token", "class_id", "n_pages", "prose", "links"))
 
 
 def _candidate_classes(outlines: DataFrame, evidence: Evidence) -> DataFrame:
+    """The tokens of the candidates, of which one ``leads`` each. Text that recurs without an element is no template."""
     statistics = {
         "n_pages": "count(1)",
         "class_id": "xxhash64(sum(cast(xxhash64(page, count) AS decimal(20, 0))))",
         "prose": "avg(prose)",
         "links": "avg(links)",
+        "is_text": "bool_and(is_text)",
     }
-    tokens = aggregate(outlines.selectExpr("host", "page", "inline(tokens)"), ["host", "token"], statistics)
+    tokens = aggregate(outlines.selectExpr("scope", "page", "inline(tokens)"), ["scope", "token"], statistics)
     tokens = staged(tokens.where(f"n_pages >= {evidence.min_pages}"))
-    hosts = tokens.where(f"token = {_ROOT_TOKEN}").selectExpr("host", "n_pages AS host_pages")
-    frequent = tokens.join(hosts, "host").where(f"100 * n_pages >= {evidence.min_percent} * host_pages")
-    sized = frequent.selectExpr(*tokens.columns, "count(1) OVER (PARTITION BY host, class_id) AS n_tokens")
-    return staged(sized.where(f"n_tokens >= {evidence.min_tokens}").drop("n_tokens"))
+    totals = {"n_tokens": "count(1)", "n_texts": "count_if(is_text)", "leader": "min(token)"}
+    sized = with_columns(tokens, {name: f"{sql} OVER (PARTITION BY scope, class_id)" for name, sql in totals.items()})
+    sized = sized.where(f"n_tokens >= {evidence.min_tokens} AND n_texts < n_tokens")
+    return sized.selectExpr(*tokens.columns, "n_texts > 0 AS has_text", "token = leader AS leads")
+
+
+def _members(outlines: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each page's ``classes``, which make its ``shape``, and the ``frame`` of those with text, its ``layout``."""
+    # A page has all tokens of a class or none, so the leader is enough.
+    held = outlines.selectExpr("scope", "page", "explode(tokens.token) AS token").join(leaders, ["scope", "token"])
+    sets = {
+        "classes": "sort_array(collect_set(class_id))",
+        "frame": "sort_array(collect_set(if(has_text, class_id, NULL)))",
+    }
+    return aggregate(held, ["scope", "page"], sets).selectExpr(
+        "*", "xxhash64(scope, classes) AS shape", "xxhash64(scope, frame) AS layout"
+    )
+
+
+def _layout_scopes(hosts: _Deduction, evidence: Evidence) -> DataFrame:
+    """On hosts with several layouts, each ``page`` from which a ``layout`` is deduced, and its key as a ``member``.
+
+    A page whose mix of classes is too rare goes with all pages that have its rarest class, by preference one that
+    failed on the host. Those pages only lend their evidence, so they take part under another key.
+    """
+    mixed = aggregate(hosts.members, ["scope"], {"mixed": "min(layout) != max(layout)"}).where("mixed")
+    members = staged(hosts.members.join(mixed, "scope", "semi").select("scope", "page", "frame", "layout"))
+    common = aggregate(members, ["layout"], {"n": "count(1)"}).where(f"n >= {evidence.min_pages}")
+    settled = members.join(common, "layout", "semi").selectExpr("page", "layout", "page AS member")
+
+    held = members.selectExpr("scope", "page", "layout", "explode(frame) AS class_id")
+    options = held.join(common, "layout", "anti").join(hosts.classes, ["scope", "class_id"])
+    choice = {"class_id": "min(struct(valid, n_pages, class_id)).class_id", "member": "min(page)"}
+    strays = staged(aggregate(options, ["scope", "page"], choice))
+    kin = held.join(strays, ["scope", "class_id"], "semi").join(strays, ["scope", "class_id", "page"], "left")
+    member = "coalesce(member, xxhash64(page, class_id)) AS member"
+    return settled.unionByName(kin.selectExpr("page", "xxhash64(class_id, scope) AS layout", member))
+
+
+def _per_shape(tokens: DataFrame, *fields: str) -> DataFrame:
+    """Each shape's tokens as one ``template``, ready to be joined to pages; broadcast only if measured small."""
+    lists = aggregate(tokens, ["shape"], {"entries": f"collect_list(struct({', '.join(fields)}))"})
+    lists, size = measured(lists, n_tokens="sum(size(entries))")
+    return broadcast_if_small(lists.selectExpr("shape", "struct(shape, entries) AS template"), size["n_tokens"] or 0)
+
+
+def _attached(pages: DataFrame, shapes: DataFrame, templates: DataFrame, name: str) -> DataFrame:
+    # Pages without a shape go by their own key, so that they do not all meet in one task.
+    shaped = pages.join(shapes, "page", "left").selectExpr(*pages.columns, "coalesce(shape, page) AS shape")
+    return shaped.join(templates.withColumnRenamed("template", name), "shape", "left").drop("shape")
 
 
 def _outline_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         pages = [parse_page(html or "") for html in batch["html"].to_pylist()]
-        columns = [batch["host"], batch["page"], list(map(_token_counts, pages)), list(map(_events, pages))]
+        columns = [batch["scope"], batch["page"], list(map(_token_counts, pages)), list(map(_events, pages))]
         yield pa.record_batch(columns, schema=_OUTLINES)
 
 
-def _token_counts(nodes: list[Node]) -> list[tuple[int, int, int, int]]:
+def _token_counts(nodes: list[Node]) -> list[tuple[int, int, int, int, bool]]:
     totals = {}
     for node in nodes:
-        _, count, prose, links = totals.get(node.token, (0, 0, 0, 0))
-        totals[node.token] = (node.token, count + 1, prose + node.prose, links + node.links)
+        _, count, prose, links, _ = totals.get(node.token, (0, 0, 0, 0, False))
+        totals[node.token] = (node.token, count + 1, prose + node.prose, links + node.links, not node.tag)
     return list(totals.values())
 
 
@@ -121,8 +194,9 @@ def _verdict_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for whole in batches:
         for first in range(0, len(whole), _PAGES_PER_BATCH):
             batch, verdicts = whole.slice(first, _PAGES_PER_BATCH), set()
-            for host, events, template in zip(batch["host"].to_pylist(), batch["events"], templates_of(batch)):
-                verdicts.update((host, *verdict) for verdict in _verdicts(events.values.to_numpy().tolist(), template))
+            pages = zip(batch["scope"].to_pylist(), batch["events"], templates_of(batch["template"]))
+            for scope, events, template in pages:
+                verdicts.update((scope, *verdict) for verdict in _verdicts(events.values.to_numpy().tolist(), template))
             if verdicts:
                 yield pa.record_batch([list(column) for column in zip(*verdicts)], schema=_VERDICTS)
 

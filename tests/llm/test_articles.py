@@ -74,6 +74,53 @@ def test_templates_find_articles_that_the_markup_does_not_name(spark, limits):
         assert_extracted(spark, cases)
 
 
+def test_a_rare_layout_of_a_large_host_has_its_template(spark):
+    rng = random.Random(7)
+    cases = []
+    for name, n_common, n_rare in (("large", 49, 12), ("larger", 200, 3)):
+        cases += site(rng, name, MARKED_LAYOUTS["semantic"], n_common)
+        cases += site(rng, name, UNMARKED_LAYOUTS["insets"], n_rare)
+    assert_extracted(spark, cases)
+
+
+@pytest.mark.parametrize("limits", [{}, CRAMPED], ids=["broadcast", "shuffled"])
+def test_six_unmarked_layouts_on_one_host(spark, limits):
+    rng = random.Random(8)
+    layouts = [
+        *UNMARKED_LAYOUTS.values(),
+        "<section><h1>{title}</h1>{body}<div><div>Sponsored</div><div>{a}</div></div></section><div>Bye now.</div>",
+        "<div><a href=/>{a}</a></div><div><h1>{title}</h1>{body}<div>Tell a friend.</div></div><center>{b}</center>",
+    ]
+    with session_settings(spark, limits):
+        assert_extracted(spark, [case for layout in layouts for case in site(rng, "mixed", layout, 12)])
+
+
+def test_a_page_without_an_optional_box_keeps_the_template_of_its_layout(spark):
+    rng = random.Random(10)
+    cases = []
+    for layout in (UNMARKED_LAYOUTS["soup"], UNMARKED_LAYOUTS["insets"]):
+        cases += site(rng, "optional", f"{layout}<center>We are hiring.</center>", 11)
+        cases += site(rng, "optional", layout, 1)
+    assert_extracted(spark, cases)
+
+
+def test_long_fixed_text_around_short_articles_is_template(spark):
+    rng = random.Random(11)
+    wordy = UNMARKED_LAYOUTS["table"].replace("Est. 1996", prose(rng, 400))
+    assert_extracted(spark, [*site(rng, "wordy", wordy, 12), *site(rng, "wordy", MARKED_LAYOUTS["semantic"], 60)])
+
+
+def test_copies_of_an_article_with_rare_markup_are_no_layout(spark):
+    rng = random.Random(9)
+    cases = []
+    for n_copies in (3, 9):
+        name, title, body = f"copies-{n_copies}", prose(rng, 5), prose(rng, 80)
+        copied = UNMARKED_LAYOUTS["soup"].replace("{title}", title).replace("{body}", f"<p>{body}</p><pre>a = 1</pre>")
+        cases += site(rng, name, UNMARKED_LAYOUTS["soup"], 60)
+        cases += [(url, page, f"{title}\n{body}\na = 1") for url, page, _ in site(rng, name, copied, n_copies)]
+    assert_extracted(spark, cases)
+
+
 def test_text_that_articles_share_is_no_template(spark):
     rng = random.Random(5)
     cases = []
