@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import aggregate, computed_once, struct, text, with_columns
-from heatrun.llm.staging import measured
+from heatrun.llm.staging import measured, staged
 from heatrun.operators.ordered import Ordered, earlier
 from heatrun.operators.sizing import broadcast_if_small
 
@@ -14,11 +14,15 @@ UNKNOWN_SPEAKER = "unknown"
 
 _NAME_PART = text(r"\S+")
 _TURN_ORDER = ("unnumbered", "turn", "speaker", "content")
+_SPOKEN = f"(speaker != {text(SYSTEM)})"
 
 
 @dataclass(frozen=True)
 class ChatFormat:
-    """The markers around a message, and how much of a conversation one example may hold."""
+    """The markers around a message, and after how much of a conversation a new example begins.
+
+    A part ends after ``part_bytes``, with every turn counted as at least ``part_bytes / part_turns``.
+    """
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
@@ -36,7 +40,9 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", chat: ChatForma
     the participant's own words with the closing marker.
 
     A conversation too large for one example is cut between turns into rising ``part`` numbers, each rendered for
-    those who speak in it. No turn is cut or dropped, and no task gathers more than one part.
+    those who speak in it. Every part begins with the system turns that open the conversation, and a part of nothing
+    but later system turns joins the one before it. These turns come on top of a part's size. No turn is cut or
+    dropped, and no row gathers more than one part.
 
     Turns go by ``turn``, nulls last, then by speaker and text; repeated rows are repeated turns. A null text is
     empty, a null or blank speaker is ``unknown``, and null ids form one conversation. A marker inside a text is
@@ -89,9 +95,23 @@ def _with_parts(turns: DataFrame, chat: ChatFormat) -> DataFrame:
     listed = turns["conv_id"].eqNullSafe(oversized["oversized_id"])
     long = with_columns(turns.join(oversized, listed, "semi"), {"tie": "monotonically_increasing_id()"})
     long = with_columns(long, {"conversation": "struct(conv_id)"})
-    long = Ordered(long, ["conversation"], [*_TURN_ORDER, "tie"]).scan(before=earlier("sum", weight)).frame
+    scans = {"before": earlier("sum", weight), "spoken_before": earlier("sum", f"bigint({_SPOKEN})")}
+    long = Ordered(long, ["conversation"], [*_TURN_ORDER, "tie"]).scan(**scans).frame
+    places = [f"before div {chat.part_bytes} AS part", f"spoken_before = 0 AND NOT {_SPOKEN} AS opens"]
+    long = _with_system_turns_placed(staged(long.selectExpr(*turns.columns, "conversation", *places)))
     short = with_columns(turns.join(oversized, listed, "anti"), {"part": "0L"})
-    return short.unionByName(long.selectExpr(*turns.columns, f"before div {chat.part_bytes} AS part"))
+    return short.unionByName(long.select(*short.columns))
+
+
+def _with_system_turns_placed(turns: DataFrame) -> DataFrame:
+    """Repeat the opening turns in each part where someone speaks, and join any other part to the last such one."""
+    parts = aggregate(turns, ["conversation", "part"], {"spoken": f"bool_or({_SPOKEN})"})
+    parts = Ordered(parts, ["conversation"], ["part"]).scan(previous=earlier("max", "if(spoken, part, NULL)")).frame
+    parts, found = measured(parts)
+    parts = broadcast_if_small(parts, found["n"])
+    opening = turns.where("opens").drop("part").join(parts.where("spoken"), "conversation")
+    rest = turns.where("NOT opens").join(parts, ["conversation", "part"])
+    return opening.unionByName(with_columns(rest, {"part": "if(spoken, part, previous)"}))
 
 
 def _loss_mask() -> str:

@@ -1,7 +1,10 @@
 """All chat turns here are made up for the tests."""
 
+import re
 from collections import defaultdict
 
+import pytest
+
 from heatrun.llm.chat import ChatFormat, rotate_perspectives
 from heatrun.llm.queries import chat_perspectives
 from tests.llm.corpora import is_native, stored, table
@@ -30,6 +33,10 @@ def rendered(rows, chat=ChatFormat()):
             yield *name, participant, len(part), text, mask, sum(span["end"] - span["start"] for span in mask)
 
 
+def contents(view):
+    return re.findall(r"\n(.*)<\|im_end\|>", view.text)
+
+
 def test_every_conversation_is_rendered_for_every_participant(spark, corpus_dir):
     views = chat_perspectives(spark, corpus_dir)
     assert is_native(views)
@@ -57,5 +64,39 @@ def test_odd_rows_and_a_huge_conversation_lose_no_turn(spark):
         assert_same_rows(rows_in(rotate_perspectives(turns_table(spark, rows), chat=chat)), rendered(rows, chat))
 
 
+def test_a_closing_system_turn_after_a_full_part_stays(spark):
+    rows = [(1, n, "a", f"turn {n}") for n in range(1024)] + [(1, 1024, "system", "Closed.")]
+    (view,) = rotate_perspectives(turns_table(spark, rows)).collect()
+    assert contents(view) == [text for *_, text in rows]
+
+
+@pytest.mark.parametrize("limits", [{}, CRAMPED], ids=["broadcast", "shuffled"])
+def test_every_part_has_the_opening_prompt_and_no_system_turn_is_lost(spark, limits):
+    prompt, notes = "long " * 200, [f"note {n}" for n in range(23)]
+    talks = {
+        None: [("system", "One."), ("system", "Two."), *(("a", f"a{n}") for n in range(7))],
+        1: [("system", prompt), ("a", "a0")],
+        2: [("system", "One."), ("a", "a0"), *(("system", note) for note in notes), ("a", "a1")],
+        3: [("system", note) for note in notes],
+    }
+    rows = [(conv_id, n, *turn) for conv_id, talk in talks.items() for n, turn in enumerate(talk)]
+    with session_settings(spark, limits):
+        views = rotate_perspectives(turns_table(spark, rows), chat=ChatFormat(part_turns=4, part_bytes=400)).collect()
+    assert_same_rows(
+        [(view.conv_id, view.part, contents(view)) for view in views],
+        [
+            (None, 0, ["One.", "Two.", "a0", "a1"]),
+            (None, 1, ["One.", "Two.", "a2", "a3", "a4", "a5"]),
+            (None, 2, ["One.", "Two.", "a6"]),
+            (1, 2, [prompt, "a0"]),
+            (2, 0, ["One.", "a0", *notes[:-1]]),
+            (2, 6, ["One.", notes[-1], "a1"]),
+        ],
+    )
+    for view in views:
+        own = [f"{content}<|im_end|>" for content in contents(view) if content.startswith("a")]
+        assert [view.text[span.start : span.end] for span in view.loss_mask] == own
+
+
 def test_no_turns_give_no_examples(spark):
     assert rotate_perspectives(turns_table(spark, [])).count() == 0
