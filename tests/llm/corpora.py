@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their text is made up."""
 
+import math
 import random
 
 import duckdb
@@ -39,6 +40,20 @@ def documents(spark, rows, n_partitions=3):
     return frame.selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING_NAMES))
 
 
+def embeddings(spark, rows):
+    """``(vec_id, embedding, label)`` rows, beside columns whose names clash with the operators' own."""
+    frame = table(spark, list(rows), vec_id="int64", embedding=pa.list_(pa.float32()), label="int32")
+    names = ("original", "vector", "id", "block", "Code", "error", "rank", "odd.name")
+    return frame.selectExpr("*", *(f"'{name}' AS `{name}`" for name in names))
+
+
+def on_grid(vector, width):
+    """The integer components of a usable vector, filled up with zeros; None for any other."""
+    if vector is None or not all(x is not None and math.isfinite(x) for x in vector):
+        return None
+    return [math.floor(256 * x) for x in vector] + [0] * (width - len(vector))
+
+
 def stored(data_dir, name, *columns):
     rows = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
     return list(zip(*(column.to_pylist() for column in rows.columns)))
