@@ -9,17 +9,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from heatrun.llm.articles import extract_articles
+from heatrun.llm.bpe import decode_documents, encode_documents
 from heatrun.llm.chat import rotate_perspectives
 from heatrun.llm.decontamination import drop_contaminated, find_contamination
 from heatrun.llm.encoding import tokenizer_file
+from heatrun.llm.hard_negatives import Mining, mine_hard_negatives
 from heatrun.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes
 from heatrun.llm.lengths import length_histogram
 from heatrun.llm.packing import Packing, assemble_sequences, pack_documents
 from heatrun.llm.quality import judge_quality
-from heatrun.llm.queries import N_SHARDS, TOKENIZER
+from heatrun.llm.queries import BYTE_TOKENIZER, IS_ANCHOR, N_SHARDS, TOKENIZER
 from heatrun.llm.secret_scan import scan_secrets
 from heatrun.llm.sharding import assign_shards
 from heatrun.llm.substrings import remove_repeated_substrings
+from heatrun.llm.vector_codes import Quantizer, compress_vectors
 from heatrun.session import build_session
 from heatrun.sources.shared import exists
 
@@ -30,9 +33,15 @@ _OPTION_HELP = {
     "shards": "the number of shards",
     "speaker": "the column that names who speaks",
     "length": "the bytes that a repeat must have",
-    "tokenizer": f"a vocabulary file; if empty, {TOKENIZER} in the folder that TOKENIZER_DIR names",
+    "tokenizer": "a vocabulary file; if empty, the usual one in the folder that TOKENIZER_DIR names",
     "window": "tokens per sequence",
     "end_id": "the id that ends a document",
+    "anchors": "the SQL condition that makes a row an anchor",
+    "positives": "positives per anchor",
+    "negatives": "negatives per positive",
+    "codebooks": "a new location for the codebooks; if empty, they are not kept",
+    "parts": "parts per vector",
+    "entries": "entries per codebook",
 }
 
 
@@ -58,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         for name in (*tables, "output"):
             added.add_argument(name)
         for name, default in defaults.items():
-            hint = f"{_OPTION_HELP[name]} (default: {default!r})"
+            hint = f"{_OPTION_HELP[name]} (default: %(default)r)"
             added.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help=hint)
 
     add(_articles, "pages")
@@ -73,6 +82,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_lengths, "documents", tokenizer="")
     add(_pack, "documents", tokenizer="", window=Packing.window, end_id=Packing.end_id)
     add(_shard, "documents", folders="shard", shards=N_SHARDS)
+    add(_encode, "documents", tokenizer="")
+    add(_decode, "encoded", tokenizer="")
+    add(_negatives, "embeddings", anchors=IS_ANCHOR, positives=Mining.positives, negatives=Mining.negatives)
+    add(_compress, "embeddings", codebooks="", parts=Quantizer.parts, entries=Quantizer.entries)
     return parser
 
 
@@ -135,3 +148,27 @@ def _pack(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFram
 def _shard(docs: DataFrame, shards: int) -> DataFrame:
     """Write the documents into one folder per shard, all of nearly equal bytes."""
     return assign_shards(docs, shards)
+
+
+def _encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Turn each text into byte-level BPE ids."""
+    return encode_documents(docs, tokenizer or tokenizer_file(BYTE_TOKENIZER))
+
+
+def _decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """Turn byte-level BPE ids back into text."""
+    return decode_documents(encoded, tokenizer or tokenizer_file(BYTE_TOKENIZER))
+
+
+def _negatives(embeddings: DataFrame, anchors: str, positives: int, negatives: int) -> DataFrame:
+    """Mine triples of an anchor, a positive and a hard negative."""
+    return mine_hard_negatives(embeddings, anchors, Mining(positives, negatives))
+
+
+def _compress(embeddings: DataFrame, codebooks: str, parts: int, entries: int) -> DataFrame:
+    """Replace each embedding by a code of one byte per part."""
+    compressed = compress_vectors(embeddings, Quantizer(parts, entries))
+    if codebooks:
+        books = list(enumerate(compressed.codebooks.tolist()))
+        embeddings.sparkSession.createDataFrame(books, "part int, entries array<array<bigint>>").write.parquet(codebooks)
+    return compressed.rows

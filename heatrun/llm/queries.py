@@ -1,8 +1,12 @@
 """The corpus operators applied, with production parameters, to a folder of Parquet tables."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from heatrun.functions.sql import aggregate, with_columns
 from heatrun.llm.articles import extract_articles
+from heatrun.llm.bpe import decode_documents, encode_documents
 from heatrun.llm.chat import rotate_perspectives
 from heatrun.llm.decontamination import find_contamination
 from heatrun.llm.encoding import tokenizer_file
@@ -12,17 +16,22 @@ from heatrun.llm.packing import pack_documents
 from heatrun.llm.quality import judge_quality
 from heatrun.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from heatrun.llm.sharding import assign_shards
+from heatrun.llm.staging import staged
 from heatrun.llm.substrings import remove_repeated_substrings
+from heatrun.llm.vector_codes import compress_vectors
+from heatrun.operators.sizing import attach, hash_salt
 from heatrun.sources.tables import table_location
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 N_SHARDS = 8
+IS_ANCHOR = "vec_id % 50 = 0"
 
 _SMALLEST_SPLIT = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``conversations`` and ``benchmark``."""
+    """One of ``documents``, ``pages``, ``conversations``, ``embeddings`` and ``benchmark``."""
     return spark.read.parquet(table_location(data_dir, name))
 
 
@@ -110,5 +119,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of sixteen parts, its error and that of its label, and a digest of the codebooks."""
+    compressed = compress_vectors(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    # Within a struct, null labels equal each other in a join.
+    rows = staged(with_columns(compressed.rows, {"label": "struct(label)"}))
+    rows = attach(rows, aggregate(rows, ["label"], {"label_error": "sum(error)"}), ["label"], hash_salt("vec_id"))
+    return rows.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256")
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of their ids and of the text that they decode to."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
+    encoded = with_columns(
+        encode_documents(read_documents_on_all_cores(spark, data_dir), tokenizer),
+        {"n_tokens": "bigint(size(ids))", "ids_sha256": "sha2(array_join(cast(ids AS array<string>), ','), 256)"},
+    )
+    decoded = decode_documents(encoded, tokenizer, keep_ids=False)
+    return decoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

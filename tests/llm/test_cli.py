@@ -17,6 +17,8 @@ TABLES = {
     "benchmark": {"item_id": [9], "text": [ITEM]},
     "pages": {"page_id": [1], "url": ["https://a.example/"], "html": ["<nav>Menu</nav><p>Story</p>"]},
     "conversations": {"conv_id": [1, 1], "turn": [0, 1], "who": ["Kim", "Lou"], "text": ["Hi", "Hello"]},
+    "embeddings": {"vec_id": [0, 1, 2], "embedding": [[1.0, 0.0], [1.0, 1.0], [0.75, 0.0]], "label": [7, 7, 8]},
+    "encoded": {"ids": [[15496, 995]]},
 }
 
 
@@ -36,6 +38,10 @@ def run(spark, tmp_path):
     ("command", "column", "expected"),
     [
         ("articles pages", "text", ["Story"]),
+        ("negatives embeddings", "negative_id", [2]),
+        ("compress --parts 2 embeddings", "code", [b"\0\0", b"\0\1", b"\2\0"]),
+        ("encode documents", "doc_id", [1, 2, 3, 4]),
+        ("decode encoded", "text", ["Hello world"]),
         ("quality documents", "kept", [False, False, True, True]),
         ("classes --width 4 documents", "component_id", [1, 1, 3, 4]),
         ("deduplicate --threshold 0.9 documents", "doc_id", [1, 3, 4]),
