@@ -1,8 +1,9 @@
 """Byte-level BPE through a table of distinct words, and back through a table of pieces.
 
 Each task splits its texts into words and counts them, and every distinct word of the corpus is encoded once. The most
-frequent words, which would be the hot keys of a join, are broadcast within a fixed number of bytes. They leave gaps
-in each document's ids, which a join on the other words fills by position.
+frequent words, which would be the hot keys of a join, are broadcast within a fixed number of bytes. The others
+leave gaps in a document, which a join with the table fills by position. Ids travel packed, as little-endian unsigned
+32-bit numbers, because a row for each token costs several times as much as all the rest.
 """
 
 from collections.abc import Iterator
@@ -10,24 +11,28 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heatrun.functions.sql import aggregate
-from heatrun.llm.batches import as_binary, flat_bytes, offsets_of, slices, span_hashes
+from heatrun.llm.batches import as_binary, flat_bytes, offsets_of, ranges, slices, span_hashes
 from heatrun.llm.byte_pieces import ByteVocabulary, split_words
-from heatrun.llm.columns import packed, unpacked
-from heatrun.llm.encoding import SharedEncoder
+from heatrun.llm.encoding import ID, SharedEncoder
 from heatrun.llm.staging import staged
 
 FREQUENT_WORD_BYTES = 16 << 20
 
 _ENCODE_BYTES = 64 << 10
+_FILL_BYTES = 256 << 10
+_GAP = 0
+# With the id in it, the key spreads copies of a text. Within a struct, null ids equal each other.
+_ROW_KEY = "struct(doc_id, text_hash) AS key"
 # Words are ranked in classes of counts, four to each doubling, so that there are at most 256 classes.
 _FREQUENCY_CLASS = "int(4 * log2(n))"
 _MOST_CLASSES = 256
-_WORD_BYTES = "length(word) + length(ids) + 16"
+_WORD_BYTES = "length(word) + length(ids) + 20"
 
 
 def word_table(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -58,50 +63,56 @@ def encode_documents(docs: DataFrame, tokenizer: str, frequent_bytes: int = FREQ
     text may have any length that fits into a task's memory. ``frequent_bytes`` changes the plan, never the result.
     """
     vocabulary, words = ByteVocabulary(tokenizer), staged(word_table(docs, tokenizer))
-    id_type = vocabulary.id_type
-    is_frequent = f"{_FREQUENCY_CLASS} >= {_lowest_class_within(words, frequent_bytes)}"
-    drafts = _drafts(docs, words.where(is_frequent), vocabulary.cuts())
+    frequent = words.where(f"{_FREQUENCY_CLASS} >= {_lowest_class_within(words, frequent_bytes)}")
+    shared, id_type = docs.sparkSession.sparkContext.broadcast(_RankedWords(frequent.toArrow())), vocabulary.id_type
+    drafts = _drafts(docs, shared, vocabulary.cuts())
 
-    gaps = drafts.selectExpr("key", "inline(gaps)").join(words.hint("merge"), "word")
-    fills = aggregate(gaps, ["key"], {"fills": "collect_list(struct(word_no, at, ids))"})
-    # Repeated rows share a key and have the same gaps.
-    fills = fills.selectExpr("key", "sort_array(fills) AS fills").selectExpr(
-        "key", "filter(fills, (fill, i) -> NOT fill.word_no <=> get(fills, i - 1).word_no) AS fills"
-    )
+    gaps = drafts.selectExpr("doc_id", "text_hash", "inline(gaps)").join(words.hint("merge"), "word")
+    fills = aggregate(gaps, ["doc_id", "text_hash"], {"fills": "sort_array(collect_list(struct(position, ids)))"})
+    # Repeated rows have the same gaps.
+    each_once = "filter(fills, (fill, i) -> NOT fill.position <=> get(fills, i - 1).position)"
+    fills = staged(fills.selectExpr(_ROW_KEY, f"{each_once}.ids AS fills"))
 
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "known"):
-            known, starts = flat_bytes(batch["known"])
-            n_gaps = pc.list_value_length(batch["fills"]).fill_null(0).to_numpy()
-            _, at, missing = batch["fills"].flatten().flatten()
-            added, ends = flat_bytes(missing)
-            places = (np.repeat(starts[:-1], n_gaps) + at.to_numpy()) // id_type.itemsize
-            places = np.repeat(places, np.diff(ends) // id_type.itemsize)
-            ids = np.insert(known.view(id_type), places, added.view(id_type)).astype(np.int32)
-            offsets = ((starts + ends[offsets_of(n_gaps)]) // id_type.itemsize).astype(np.int32)
-            yield batch.select(["key"]).append_column("ids", pa.ListArray.from_arrays(offsets, ids))
-
-    joined = drafts.select("key", "known").join(staged(fills).hint("merge"), "key", "left")
-    schema = StructType([joined.schema["key"], *StructType.fromDDL("ids array<int>")])
+        for batch in slices(batches, "ranks", _FILL_BYTES):
+            ranks, firsts = _from_varints(batch["ranks"])
+            is_gap = ranks == _GAP
+            known = shared.value.ids.take(pa.array(ranks - 1, mask=is_gap))
+            ids, offsets = flat_bytes(pc.replace_with_mask(known, pa.array(is_gap), batch["fills"].flatten()))
+            ids = as_binary(ids.view(id_type).astype(ID), offsets[firsts] // id_type.itemsize)
+            yield batch.select(["key"]).append_column("ids", ids)
+
+    joined = drafts.selectExpr(_ROW_KEY, "ranks").join(fills.hint("merge"), "key", "left")
+    schema = StructType([joined.schema["key"]]).add("ids", "binary")
     return joined.mapInArrow(fill_in, schema).select("key.doc_id", "ids")
 
 
-def decode_documents(rows: DataFrame, tokenizer: str, keep_ids: bool = True) -> DataFrame:
-    """Add the ``text`` that each row's ``ids`` stand for, special tokens included; it replaces a column of that name.
+def decode_documents(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """Add the ``text`` that each row's packed ``ids`` stand for, special tokens included, in place of any earlier one.
 
-    As with ``Tokenizer.decode``, unknown ids give nothing and broken characters become U+FFFD. Null and empty lists
-    give an empty text, and a null id counts as unknown. Every row stays, repeated or not, and may be as long as a task
-    can hold. The vocabulary is broadcast, so nothing is shuffled and each row's pieces come out together and in order.
+    As with ``Tokenizer.decode``, unknown ids give nothing and broken characters become U+FFFD. Null and empty ids give
+    an empty text. Every row stays, repeated or not, and may be as long as a task can hold. The table of pieces is no
+    larger than the vocabulary, so it is broadcast and each task joins its own ids to it.
     """
-    pieces = rows.sparkSession.createDataFrame(ByteVocabulary(tokenizer).pieces())
-    rows = packed(rows, {"ids": "coalesce(ids, array())"})
-    if not keep_ids:
-        rows = rows.withColumn("original", F.col("original").dropFields("ids"))
-    # Only a row's first token carries the row, and a row without tokens gets a null one.
-    tokens = rows.selectExpr("inline(arrays_zip(array(array(original)), ids)) AS (opens, id)")
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select("opens", "piece")
-    schema = StructType([rows.schema["original"]]).add("text", "string")
-    return unpacked(joined.mapInArrow(_concatenated, schema), ["text"])
+    shared = rows.sparkSession.sparkContext.broadcast(ByteVocabulary(tokenizer).pieces())
+
+    @F.arrow_udf("string")
+    def decode(packed: pa.Array) -> pa.Array:
+        texts = []
+        for ids, firsts in unpacked_ids(packed):
+            joined = shared.value["piece"].take(pc.index_in(ids, shared.value["id"]))
+            data, offsets = flat_bytes(joined)
+            texts += (text.decode(errors="replace") for text in as_binary(data, offsets[firsts]).to_pylist())
+        return pa.array(texts, pa.string())
+
+    return rows.withColumn("text", decode("ids"))
+
+
+def unpacked_ids(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one slice of rows after another, their ids end to end and the offsets that part them."""
+    for batch in slices([pa.record_batch({"ids": packed})], "ids"):
+        data, offsets = flat_bytes(batch["ids"])
+        yield data.view(ID), offsets // ID.itemsize
 
 
 def _lowest_class_within(words: DataFrame, n_bytes: int) -> int:
@@ -115,19 +126,19 @@ def _lowest_class_within(words: DataFrame, n_bytes: int) -> int:
     return lowest
 
 
-class _WordIndex:
-    """Words and their ids in the order of their hashes, so that no task has to build a table of its own."""
+class _RankedWords:
+    """Words and their ``ids``, most frequent first, with an index by hash so that no task has to build its own."""
 
     def __init__(self, entries: pa.Table):
-        words, ids = (column.combine_chunks() for column in entries.columns)
-        self._hashes, order = np.unique(self._hashed(words), return_index=True)
-        self._words, self._ids = words.take(order), ids.take(order)
+        entries = entries.sort_by([("n", "descending")])
+        self._words, self.ids = entries["word"].combine_chunks(), entries["ids"].combine_chunks()
+        self._hashes, places = np.unique(self._hashed(self._words), return_index=True)
+        self._places = pa.array([*places.tolist(), None], pa.int32())
 
-    def ids_of(self, words: pa.Array) -> pa.Array:
-        """The ids of each listed word, and null for any other."""
-        places = np.searchsorted(self._hashes, self._hashed(words))
-        places = pa.array(places, mask=places == len(self._hashes))
-        return pc.if_else(pc.equal(self._words.take(places), words), self._ids.take(places), None)
+    def ranks_of(self, words: pa.Array) -> np.ndarray:
+        """The rank from 1 of each listed word, and ``_GAP`` for any other."""
+        places = self._places.take(np.searchsorted(self._hashes, self._hashed(words)))
+        return pc.if_else(pc.equal(self._words.take(places), words), pc.add(places, 1), None).fill_null(_GAP).to_numpy()
 
     @staticmethod
     def _hashed(words: pa.Array) -> np.ndarray:
@@ -135,46 +146,38 @@ class _WordIndex:
         return span_hashes(data, offsets[:-1], np.diff(offsets))
 
 
-def _drafts(docs: DataFrame, frequent: DataFrame, cuts: np.ndarray) -> DataFrame:
-    """Per row: a ``key``, the ids ``known`` from frequent words, and the other words as ``gaps`` at bytes of those."""
-    shared = docs.sparkSession.sparkContext.broadcast(_WordIndex(frequent.select("word", "ids").toArrow()))
+def _drafts(docs: DataFrame, frequent: Broadcast, cuts: np.ndarray) -> DataFrame:
+    """Per row: the ``ranks`` of its words, and as ``gaps`` the words that have none, with their positions."""
 
     def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, firsts = split_words(batch["text"], cuts)
             distinct = words.dictionary_encode()
-            ids = shared.value.ids_of(distinct.dictionary).take(distinct.indices)
-            known, offsets = flat_bytes(ids)
-            missing = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+            ranks = frequent.value.ranks_of(distinct.dictionary)[distinct.indices.to_numpy()]
+            missing = np.flatnonzero(ranks == _GAP)
             bounds = np.searchsorted(missing, firsts).astype(np.int32)
-            first = np.repeat(firsts[:-1], np.diff(bounds))
-            places = [(missing - first).astype(np.int32), (offsets[missing] - offsets[first]).astype(np.int32)]
-            gaps = pa.StructArray.from_arrays([*places, words.take(missing)], ["word_no", "at", "word"])
-            columns = {"known": as_binary(known, offsets[firsts]), "gaps": pa.ListArray.from_arrays(bounds, gaps)}
-            yield pa.record_batch({"key": batch["key"], **columns})
-
-    keyed = docs.selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS key", "text")
-    added = StructType.fromDDL("known binary, gaps array<struct<word_no: int, at: int, word: binary>>")
-    return keyed.mapInArrow(draft, StructType([keyed.schema["key"], *added]))
-
-
-def _concatenated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each token that opens a row up to the next such token, across batches."""
-
-    def finished(originals: pa.Array, texts: list[bytearray]) -> pa.RecordBatch:
-        decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch({"original": originals, "text": decoded})
-
-    open_row, open_text = [], []
-    for batch in batches:
-        data, offsets = flat_bytes(batch["piece"])
-        starts = offsets[np.flatnonzero(batch["opens"].is_valid().to_numpy(zero_copy_only=False))]
-        rest, *begun = map(bytearray, np.split(data, starts))
-        if open_text:
-            open_text[0] += rest
-        if begun:
-            originals, texts = pa.concat_arrays([*open_row, batch["opens"].flatten()]), open_text + begun
-            open_row, open_text = [originals[-1:]], texts[-1:]
-            yield finished(originals[:-1], texts[:-1])
-    if open_text:
-        yield finished(*open_row, open_text)
+            positions = (missing - np.repeat(firsts[:-1], np.diff(bounds))).astype(np.int32)
+            gaps = pa.StructArray.from_arrays([positions, words.take(missing)], ["position", "word"])
+            keys = batch.drop_columns("text").append_column("ranks", _as_varints(ranks, firsts))
+            yield keys.append_column("gaps", pa.ListArray.from_arrays(bounds, gaps))
+
+    keyed = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
+    added = StructType.fromDDL("ranks binary, gaps array<struct<position: int, word: binary>>")
+    return keyed.mapInArrow(draft, StructType([*keyed.drop("text").schema, *added]))
+
+
+def _as_varints(numbers: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """Each stretch of numbers in as few bytes as they need: seven bits to a byte, and the eighth set on a first one."""
+    sizes = np.ones(len(numbers), np.int64)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        sizes += numbers >= 1 << bits
+    digit_no = ranges(np.zeros_like(sizes), sizes)
+    digits = np.repeat(numbers, sizes) >> 7 * digit_no & 0x7F | (digit_no == 0) << 7
+    return as_binary(digits.astype(np.uint8), offsets_of(sizes)[firsts])
+
+
+def _from_varints(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    digits, offsets = flat_bytes(values)
+    starts = np.flatnonzero(digits >= 0x80)
+    digit_no = ranges(np.zeros_like(starts), np.diff(starts, append=len(digits)))
+    return np.add.reduceat((digits & 0x7F) << 7 * digit_no, starts), np.searchsorted(starts, offsets)

@@ -42,7 +42,7 @@ class ByteVocabulary:
         """The narrowest type that holds every id."""
         return np.dtype("<u2" if max(self._ids.values()) < 2**16 else "<u4")
 
-    def pieces(self) -> pa.Table:
+    def pieces(self) -> pa.RecordBatch:
         """Each ``id`` with the bytes of its ``piece``."""
         others = sorted(set(range(256)) - set(_SHOWN_BYTES))
         byte_of = {chr(byte): byte for byte in _SHOWN_BYTES} | {chr(n): byte for n, byte in enumerate(others, 256)}
@@ -50,7 +50,7 @@ class ByteVocabulary:
             number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
             for token, number in self._ids.items()
         }
-        return pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": pa.array(pieces.values(), pa.binary())})
+        return pa.record_batch({"id": pa.array(list(pieces), pa.uint32()), "piece": list(pieces.values())})
 
     def cuts(self) -> np.ndarray:
         """For each pair of neighbouring bytes, where the tokenizer is sure to part them whatever surrounds them.
@@ -59,9 +59,8 @@ class ByteVocabulary:
         further boundaries, which the tokenizer finds when it encodes that word.
         """
         byte = np.arange(256)
-        space, letter, digit = (
-            np.isin(byte, list(members.encode())) for members in (string.whitespace, string.ascii_letters, string.digits)
-        )
+        classes = (string.whitespace, string.ascii_letters, string.digits)
+        space, letter, digit = (np.isin(byte, list(members.encode())) for members in classes)
         is_ascii = byte < 0x80
         solid = ~space & ~np.isin(byte, [*_SPACE_LEADS, *(marker[0] for marker in self._markers)])
         # The last white space before a word leaves its run. A blank joins the word, and any other stands alone.

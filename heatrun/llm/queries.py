@@ -2,14 +2,17 @@
 
 import hashlib
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatrun.functions.sql import aggregate, with_columns
 from heatrun.llm.articles import extract_articles
-from heatrun.llm.bpe import decode_documents, encode_documents
+from heatrun.llm.bpe import decode_documents, encode_documents, unpacked_ids
 from heatrun.llm.chat import rotate_perspectives
 from heatrun.llm.decontamination import find_contamination
-from heatrun.llm.encoding import tokenizer_file
+from heatrun.llm.encoding import ID, tokenizer_file
 from heatrun.llm.jaccard import Similarity, near_duplicate_classes
 from heatrun.llm.lengths import length_histogram
 from heatrun.llm.packing import pack_documents
@@ -121,23 +124,36 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's code of sixteen parts, its error and that of its label, and a digest of the codebooks."""
-    compressed = compress_vectors(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    compressed = compress_vectors(embeddings.select("vec_id", "embedding", "label"))
     digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
     # Within a struct, null labels equal each other in a join.
     rows = staged(with_columns(compressed.rows, {"label": "struct(label)"}))
     rows = attach(rows, aggregate(rows, ["label"], {"label_error": "sum(error)"}), ["label"], hash_salt("vec_id"))
-    return rows.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256")
+    return rows.selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of the text that they decode to."""
+
+    @F.arrow_udf("string")
+    def digest(packed: pa.Array) -> pa.Array:
+        digests = []
+        for ids, offsets in unpacked_ids(packed):
+            listed = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pc.cast(ids, pa.string())), ",")
+            digests += (hashlib.sha256(text.as_buffer()).hexdigest() for text in listed)
+        return pa.array(digests, pa.string())
+
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = with_columns(
-        encode_documents(read_documents_on_all_cores(spark, data_dir), tokenizer),
-        {"n_tokens": "bigint(size(ids))", "ids_sha256": "sha2(array_join(cast(ids AS array<string>), ','), 256)"},
+    decoded = decode_documents(encode_documents(read_documents_on_all_cores(spark, data_dir), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        F.expr(f"length(ids) div {ID.itemsize} AS n_tokens"),
+        digest("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = decode_documents(encoded, tokenizer, keep_ids=False)
-    return decoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

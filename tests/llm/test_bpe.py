@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -18,6 +19,10 @@ END = "<|endoftext|>"
 FRAGMENTS = [*"ab sd'\n\t\r\x0b\x1c\0.,<|>19é²中😀\x85\xa0 —　 \U0001e4d0", " ", "\n", "'ll", END]
 
 
+def packed(ids):
+    return None if ids is None else np.array(ids, "<u4").tobytes()
+
+
 @pytest.fixture(scope="module")
 def path():
     return tokenizer_file(BYTE_TOKENIZER)
@@ -54,7 +59,7 @@ def test_ids_equal_the_tokenizers_however_many_words_are_broadcast(spark, path,
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
         encoded = encode_documents(documents(spark, rows), path, frequent_bytes)
         found = rows_in(decode_documents(encoded, path))
-    expected = [(n, tokenizer.encode(text or "", add_special_tokens=False).ids, text or "") for n, text in rows]
+    expected = [(n, packed(tokenizer.encode(text or "", add_special_tokens=False).ids), text or "") for n, text in rows]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
@@ -65,13 +70,13 @@ def test_each_word_is_in_the_table_once(spark, path):
 
 def test_any_ids_decode_as_the_tokenizer_decodes_them(spark, path, tokenizer):
     rng = random.Random(14)
-    lists = [None, [], [None, 64], [50256], [60_000, 65], *(rng.choices(range(300), k=30) for _ in range(200))]
-    rows = table(spark, [(ids, "old", "x") for ids in lists], ids=pa.list_(pa.int32()), text="string", piece="string")
+    lists = [None, [], [50256], [60_000, 65], *(rng.choices(range(300), k=30) for _ in range(200))]
+    rows = table(spark, [(packed(ids), "x", "old") for ids in lists], ids="binary", piece="string", text="string")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         decoded = decode_documents(rows, path)
-        expected = [(ids, "x", tokenizer.decode([n for n in ids or () if n is not None], False)) for ids in lists]
+        expected = [(packed(ids), "x", tokenizer.decode(ids or [], skip_special_tokens=False)) for ids in lists]
         assert sorted(rows_in(decoded), key=repr) == sorted(expected, key=repr)
-    assert "BroadcastHashJoin" in plan_of(decoded) and "hashpartitioning" not in plan_of(decoded)
+    assert "hashpartitioning" not in plan_of(decoded)
 
 
 def test_an_empty_table_stays_empty(spark, path):

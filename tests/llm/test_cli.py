@@ -18,7 +18,7 @@ TABLES = {
     "pages": {"page_id": [1], "url": ["https://a.example/"], "html": ["<nav>Menu</nav><p>Story</p>"]},
     "conversations": {"conv_id": [1, 1], "turn": [0, 1], "who": ["Kim", "Lou"], "text": ["Hi", "Hello"]},
     "embeddings": {"vec_id": [0, 1, 2], "embedding": [[1.0, 0.0], [1.0, 1.0], [0.75, 0.0]], "label": [7, 7, 8]},
-    "encoded": {"ids": [[15496, 995]]},
+    "encoded": {"ids": [np.array([15496, 995], "<u4").tobytes()]},
 }
 
 
