@@ -169,6 +169,6 @@ def _compress(embeddings: DataFrame, codebooks: str, parts: int, entries: int) -
     """Replace each embedding by a code of one byte per part."""
     compressed = compress_vectors(embeddings, Quantizer(parts, entries))
     if codebooks:
-        books = list(enumerate(compressed.codebooks.tolist()))
-        embeddings.sparkSession.createDataFrame(books, "part int, entries array<array<bigint>>").write.parquet(codebooks)
+        books, schema = list(enumerate(compressed.codebooks.tolist())), "part int, entries array<array<bigint>>"
+        embeddings.sparkSession.createDataFrame(books, schema).write.parquet(codebooks)
     return compressed.rows

@@ -52,7 +52,8 @@ def mine_hard_negatives(
         "bigint(vec_id) AS id", "string(label) AS label", "embedding", f"coalesce({is_anchor}, false) AS is_anchor"
     )
     place = "row_number() OVER (PARTITION BY id ORDER BY label, vector, is_anchor DESC)"
-    vectors = GridVectors.of(with_columns(on_grid(rows, mining.scale), {"place": place}).where("place = 1").drop("place"))
+    rows = with_columns(on_grid(rows, mining.scale), {"place": place})
+    vectors = GridVectors.of(rows.where("place = 1").drop("place"))
     anchors = vectors.rows.where("is_anchor").drop("is_anchor")
 
     unbounded = with_columns(anchors, {"positive_id": "id", **_ANY_SCORE})

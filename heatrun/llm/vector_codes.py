@@ -60,8 +60,8 @@ def compress_vectors(embeddings: DataFrame, quantizer: Quantizer = Quantizer())
     Rows whose vector is null or has a null or non-finite component are dropped. Empty and short vectors are filled up
     with zeros to the longest one's length, rounded up to equal parts. The codebooks start as the parts of the rows with
     the smallest ``vec_id``; null ids come last, vectors break ties, and a table with fewer rows gets fewer entries. A
-    part goes to the lower of two equally near entries. An entry becomes the floor of its parts' mean, or stays if it has
-    none. Repeated rows each count and each get a code. Other columns stay, unless they are named like the results.
+    part goes to the lower of two equally near entries. An entry becomes the floor of its parts' mean, or stays if it
+    has none. Repeated rows each count and each get a code. Other columns stay, unless they are named like the results.
     """
     rows = packed(embeddings, {"vec_id": "vec_id", "embedding": "embedding"})
     rows = rows.withColumn("original", F.col("original").dropFields("embedding"))

@@ -17,7 +17,8 @@ def all_triples(rows, width, every):
         if anchor % every == 0:
             ranked = sorted((-int(np.dot(aim, v)), n, label) for n, (v, label) in kept.items() if n != anchor)
             for high, positive in [(-score, n) for score, n, label in ranked if label == own_label][:5]:
-                window = [(n, -s) for s, n, label in ranked if label != own_label and 50 * high <= -100 * s <= 95 * high]
+                others = ((n, -score) for score, n, label in ranked if label != own_label)
+                window = [(n, score) for n, score in others if 50 * high <= 100 * score <= 95 * high]
                 for rank, (negative, score) in enumerate(window[:3], 1):
                     yield anchor, positive, rank, negative, high, score
 
@@ -37,7 +38,8 @@ def test_the_tree_finds_what_scoring_every_row_finds(seed):
     tree = CoverTree(vectors, labels, rng.choice([1, 32]))
     found = tree.search(Searches(vectors[asking], labels[asking], low, high, asking), 4, same_label)
     for search, own in enumerate(asking):
-        fits = (scores[search] >= low[search]) & (scores[search] <= high[search]) & ((labels == labels[own]) == same_label)
+        fits = (scores[search] >= low[search]) & (scores[search] <= high[search])
+        fits &= (labels == labels[own]) == same_label
         best = sorted(set(np.flatnonzero(fits)) - {own}, key=lambda row: (-scores[search, row], row))[:4]
         assert found.rows[found.searches == search].tolist() == best
         assert found.scores[found.searches == search].tolist() == scores[search, best].tolist()
