@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame
 from heatrun.functions.sql import aggregate, computed_once, struct, text, with_columns
 from heatrun.llm.staging import measured, staged
 from heatrun.operators.ordered import Ordered, earlier
-from heatrun.operators.sizing import broadcast_if_small
+from heatrun.operators.sizing import attach, broadcast_if_small
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
 _NAME_PART = text(r"\S+")
 _TURN_ORDER = ("unnumbered", "turn", "speaker", "content")
-_SPOKEN = f"(speaker != {text(SYSTEM)})"
+_IN_ORDER = f"sort_array(collect_list(struct({', '.join(_TURN_ORDER)})))"
+_PART_KEY = ["conversation", "part"]
+_OWN_HEADER = "assistant"
 
 
 @dataclass(frozen=True)
 class ChatFormat:
-    """The markers around a message, and after how much of a conversation a new example begins.
+    """The markers around a message, and after how much of a conversation its text goes on in another row.
 
     A part ends after ``part_bytes``, with every turn counted as at least ``part_bytes / part_turns``.
     """
@@ -36,13 +38,12 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", chat: ChatForma
     A message is ``opening + header + "\\n" + text + closing + "\\n"``. The header is ``assistant`` for the
     participant's own turns, ``user name=<speaker>`` for those of the others, and ``system`` for system turns,
     which belong to nobody. Returns ``conv_id``, ``part``, ``participant``, ``n_turns``, the rendered ``text``,
-    its ``loss_mask`` and ``n_loss_chars``. The mask lists the ``(start, end)`` code point ranges to train on:
-    the participant's own words with the closing marker.
+    its ``loss_mask``, ``n_loss_chars`` and ``offset``. The mask lists the ``(start, end)`` code point ranges of the
+    whole dialogue to train on: the participant's own words with the closing marker.
 
-    A conversation too large for one example is cut between turns into rising ``part`` numbers, each rendered for
-    those who speak in it. Every part begins with the system turns that open the conversation, and a part of nothing
-    but later system turns joins the one before it. These turns come on top of a part's size. No turn is cut or
-    dropped, and no row gathers more than one part.
+    Every participant gets the whole dialogue. One too large for a row comes in several, with rising ``part`` numbers;
+    their texts and masks end to end are the dialogue's, and ``offset`` says where each text starts. A row exceeds the
+    size of a part by less than one turn, and a turn may have any length that fits into a task.
 
     Turns go by ``turn``, nulls last, then by speaker and text; repeated rows are repeated turns. A null text is
     empty, a null or blank speaker is ``unknown``, and null ids form one conversation. A marker inside a text is
@@ -55,12 +56,8 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", chat: ChatForma
     turns = turns.selectExpr(
         "conv_id", "turn IS NULL AS unnumbered", "turn", f"{name} AS speaker", f"{content} AS content"
     )
-    in_order = f"sort_array(collect_list(struct({', '.join(_TURN_ORDER)})))"
-    parts = aggregate(_with_parts(turns, chat), ["conv_id", "part"], {"turns": in_order})
-    views = parts.selectExpr("*", f"explode(array_except(turns.speaker, array({text(SYSTEM)}))) AS participant")
-
-    header = f"""CASE t.speaker WHEN participant THEN 'assistant' WHEN {text(SYSTEM)} THEN 'system'
-        ELSE concat('user name=', t.speaker) END"""
+    views = _views(turns, chat)
+    header = f"if(t.speaker = participant, {text(_OWN_HEADER)}, {_others_header('t.speaker')})"
     message = {
         "head": f"concat({text(chat.opening)}, {header}, '\\n')",
         "body": f"concat(t.content, {text(chat.closing)})",
@@ -74,6 +71,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", chat: ChatForma
         "array_join(transform(messages, m -> concat(m.head, m.body, '\\n')), '') AS text",
         f"{_loss_mask()} AS loss_mask",
         "aggregate(filter(messages, m -> m.own), 0L, (total, m) -> total + length(m.body)) AS n_loss_chars",
+        "offset",
     )
 
 
@@ -83,40 +81,51 @@ def _defused(value: str, chat: ChatFormat) -> str:
     return value
 
 
-def _with_parts(turns: DataFrame, chat: ChatFormat) -> DataFrame:
-    """Number the parts. Only the turns of oversized conversations pay for a running total."""
+def _others_header(speaker: str) -> str:
+    return f"if({speaker} = {text(SYSTEM)}, 'system', concat('user name=', {speaker}))"
+
+
+def _views(turns: DataFrame, chat: ChatFormat) -> DataFrame:
+    """Each part's ``turns`` once per participant. Only oversized conversations pay for running totals."""
     weight = f"bigint(greatest(octet_length(content), {max(chat.part_bytes // chat.part_turns, 1)}))"
     sizes = aggregate(turns, ["conv_id"], {"weight": f"sum({weight})"})
     oversized, found = measured(sizes.where(f"weight > {chat.part_bytes}").selectExpr("conv_id AS oversized_id"))
     if not found["n"]:
-        return with_columns(turns, {"part": "0L"})
+        return _whole_views(turns)
 
     oversized = broadcast_if_small(oversized, found["n"])
     listed = turns["conv_id"].eqNullSafe(oversized["oversized_id"])
     long = with_columns(turns.join(oversized, listed, "semi"), {"tie": "monotonically_increasing_id()"})
     long = with_columns(long, {"conversation": "struct(conv_id)"})
-    scans = {"before": earlier("sum", weight), "spoken_before": earlier("sum", f"bigint({_SPOKEN})")}
-    long = Ordered(long, ["conversation"], [*_TURN_ORDER, "tie"]).scan(**scans).frame
-    places = [f"before div {chat.part_bytes} AS part", f"spoken_before = 0 AND NOT {_SPOKEN} AS opens"]
-    long = _with_system_turns_placed(staged(long.selectExpr(*turns.columns, "conversation", *places)))
-    short = with_columns(turns.join(oversized, listed, "anti"), {"part": "0L"})
-    return short.unionByName(long.select(*short.columns))
+    long = Ordered(long, ["conversation"], [*_TURN_ORDER, "tie"]).scan(before=earlier("sum", weight)).frame
+    long = staged(long.selectExpr(*_TURN_ORDER, "conversation", f"before div {chat.part_bytes} AS part"))
+    return _whole_views(turns.join(oversized, listed, "anti")).unionByName(_part_views(long, chat))
+
+
+def _whole_views(turns: DataFrame) -> DataFrame:
+    participants = f"explode(array_except(turns.speaker, array({text(SYSTEM)}))) AS participant"
+    conversations = aggregate(turns, ["conv_id"], {"turns": _IN_ORDER})
+    return conversations.selectExpr("*", "0L AS part", "0L AS offset", participants)
+
 
+def _part_views(turns: DataFrame, chat: ChatFormat) -> DataFrame:
+    """Place the parts in each participant's dialogue from their lengths alone, and only then bring in their turns."""
+    header = f"length({_others_header('speaker')})"
+    as_others = f"sum({len(chat.opening) + len(chat.closing) + 2}L + {header} + length(content))"
+    parts = aggregate(turns, _PART_KEY, {"n_chars": as_others})
+    own = aggregate(turns, [*_PART_KEY, "speaker"], {"saved": f"sum({header} - {len(_OWN_HEADER)})"})
+    own = own.where(f"speaker != {text(SYSTEM)}").withColumnRenamed("speaker", "participant")
 
-def _with_system_turns_placed(turns: DataFrame) -> DataFrame:
-    """Repeat the opening turns in each part where someone speaks, and join any other part to the last such one."""
-    parts = aggregate(turns, ["conversation", "part"], {"spoken": f"bool_or({_SPOKEN})"})
-    parts = Ordered(parts, ["conversation"], ["part"]).scan(previous=earlier("max", "if(spoken, part, NULL)")).frame
-    parts, found = measured(parts)
-    parts = broadcast_if_small(parts, found["n"])
-    opening = turns.where("opens").drop("part").join(parts.where("spoken"), "conversation")
-    rest = turns.where("NOT opens").join(parts, ["conversation", "part"])
-    return opening.unionByName(with_columns(rest, {"part": "if(spoken, part, previous)"}))
+    sizes = attach(parts, own.select("conversation", "participant").distinct(), ["conversation"], salt="part")
+    sizes = Ordered(sizes.join(own, [*_PART_KEY, "participant"], "left"), ["conversation", "participant"], ["part"])
+    offsets = sizes.scan(offset=earlier("sum", "n_chars - coalesce(saved, 0)")).frame
+    views = aggregate(turns, _PART_KEY, {"turns": _IN_ORDER}).join(offsets.hint("merge"), _PART_KEY)
+    return views.select("conversation.conv_id", "part", "participant", "turns", "offset")
 
 
 def _loss_mask() -> str:
     start = "done.at + length(m.head)"
     end = f"{start} + length(m.body)"
-    nothing = struct({"at": "0L", "spans": "cast(array() AS array<struct<start: bigint, end: bigint>>)"})
+    nothing = struct({"at": "offset", "spans": "cast(array() AS array<struct<start: bigint, end: bigint>>)"})
     spans = f"if(m.own, concat(done.spans, array({struct({'start': start, 'end': end})})), done.spans)"
     return f"aggregate(messages, {nothing}, (done, m) -> {struct({'at': f'{end} + 1', 'spans': spans})}).spans"

@@ -1,10 +1,8 @@
 """All chat turns here are made up for the tests."""
 
-import re
+import operator
 from collections import defaultdict
 
-import pytest
-
 from heatrun.llm.chat import ChatFormat, rotate_perspectives
 from heatrun.llm.queries import chat_perspectives
 from tests.llm.corpora import is_native, stored, table
@@ -16,31 +14,38 @@ def turns_table(spark, rows):
     return turns.selectExpr("*", "1 AS speaker", "2 AS part", "3 AS participant", "4 AS content")
 
 
-def rendered(rows, chat=ChatFormat()):
-    parts, filled = defaultdict(list), defaultdict(int)
+def rendered(rows):
+    """Each whole dialogue for each participant, knowing nothing of parts."""
+    talks = defaultdict(list)
     turns = [(turn is None, turn or 0, role or "unknown", text or "", conv_id) for conv_id, turn, role, text in rows]
     for *_, speaker, content, conv_id in sorted(turns, key=lambda turn: turn[:4]):
-        parts[conv_id, filled[conv_id] // chat.part_bytes].append((speaker, content))
-        filled[conv_id] += max(len(content.encode()), chat.part_bytes // chat.part_turns)
-    for name, part in parts.items():
-        for participant in {speaker for speaker, _ in part} - {"system"}:
+        talks[conv_id].append((speaker, content))
+    for conv_id, talk in talks.items():
+        for participant in {speaker for speaker, _ in talk} - {"system"}:
             text, mask = "", []
-            for speaker, content in part:
+            for speaker, content in talk:
                 header = {participant: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
-                start = len(text := f"{text}<|im_start|>{header}\n")
+                text += f"<|im_start|>{header}\n"
+                start = len(text)
                 text += f"{content}<|im_end|>\n"
                 mask += [{"start": start, "end": len(text) - 1}] * (speaker == participant)
-            yield *name, participant, len(part), text, mask, sum(span["end"] - span["start"] for span in mask)
+            yield conv_id, participant, len(talk), text, mask, sum(span["end"] - span["start"] for span in mask)
 
 
-def contents(view):
-    return re.findall(r"\n(.*)<\|im_end\|>", view.text)
+def joined(views):
+    """Each participant's rows end to end."""
+    dialogues = defaultdict(lambda: (0, "", [], 0))
+    for conv_id, _, participant, *figures, offset in sorted(views, key=lambda view: view[1]):
+        assert offset == len(dialogues[conv_id, participant][1])
+        dialogues[conv_id, participant] = tuple(map(operator.add, dialogues[conv_id, participant], figures))
+    return [(*key, *figures) for key, figures in dialogues.items()]
 
 
 def test_every_conversation_is_rendered_for_every_participant(spark, corpus_dir):
     views = chat_perspectives(spark, corpus_dir)
     assert is_native(views)
-    assert_same_rows(rows_in(views), rendered(stored(corpus_dir, "conversations", "conv_id", "turn", "role", "text")))
+    turns = stored(corpus_dir, "conversations", "conv_id", "turn", "role", "text")
+    assert_same_rows(joined(rows_in(views)), rendered(turns))
 
 
 def test_one_of_three_speakers_becomes_the_assistant(spark):
@@ -61,41 +66,20 @@ def test_odd_rows_and_a_huge_conversation_lose_no_turn(spark):
     rows += [(None, n // 3, "abc"[n % 3], f"turn {n}") for n in range(90)] + [(4, 7, "a", "again")] * 50
     chat = ChatFormat(part_turns=8, part_bytes=400)
     with session_settings(spark, CRAMPED):
-        assert_same_rows(rows_in(rotate_perspectives(turns_table(spark, rows), chat=chat)), rendered(rows, chat))
-
+        assert_same_rows(joined(rows_in(rotate_perspectives(turns_table(spark, rows), chat=chat))), rendered(rows))
 
-def test_a_closing_system_turn_after_a_full_part_stays(spark):
-    rows = [(1, n, "a", f"turn {n}") for n in range(1024)] + [(1, 1024, "system", "Closed.")]
-    (view,) = rotate_perspectives(turns_table(spark, rows)).collect()
-    assert contents(view) == [text for *_, text in rows]
 
-
-@pytest.mark.parametrize("limits", [{}, CRAMPED], ids=["broadcast", "shuffled"])
-def test_every_part_has_the_opening_prompt_and_no_system_turn_is_lost(spark, limits):
-    prompt, notes = "long " * 200, [f"note {n}" for n in range(23)]
+def test_every_participant_gets_the_whole_of_a_long_dialogue_in_bounded_rows(spark):
     talks = {
-        None: [("system", "One."), ("system", "Two."), *(("a", f"a{n}") for n in range(7))],
-        1: [("system", prompt), ("a", "a0")],
-        2: [("system", "One."), ("a", "a0"), *(("system", note) for note in notes), ("a", "a1")],
-        3: [("system", note) for note in notes],
+        1: [*(("ab"[n % 2], f"turn {n}") for n in range(1024)), ("late", "Hello 😀"), ("system", "Closed.")],
+        2: [("system", "Be brief."), ("a", "long " * 1_000_000), ("b", "Yes.")],
+        None: [*(("system", f"note {n}") for n in range(20_000)), ("a", "Noted.")],
+        3: [("system", "Nobody speaks.")] * 1100,
     }
     rows = [(conv_id, n, *turn) for conv_id, talk in talks.items() for n, turn in enumerate(talk)]
-    with session_settings(spark, limits):
-        views = rotate_perspectives(turns_table(spark, rows), chat=ChatFormat(part_turns=4, part_bytes=400)).collect()
-    assert_same_rows(
-        [(view.conv_id, view.part, contents(view)) for view in views],
-        [
-            (None, 0, ["One.", "Two.", "a0", "a1"]),
-            (None, 1, ["One.", "Two.", "a2", "a3", "a4", "a5"]),
-            (None, 2, ["One.", "Two.", "a6"]),
-            (1, 2, [prompt, "a0"]),
-            (2, 0, ["One.", "a0", *notes[:-1]]),
-            (2, 6, ["One.", notes[-1], "a1"]),
-        ],
-    )
-    for view in views:
-        own = [f"{content}<|im_end|>" for content in contents(view) if content.startswith("a")]
-        assert [view.text[span.start : span.end] for span in view.loss_mask] == own
+    views = rows_in(rotate_perspectives(turns_table(spark, rows)))
+    assert max(n_turns for _, _, _, n_turns, *_ in views) == 1024
+    assert_same_rows(joined(views), rendered(rows))
 
 
 def test_no_turns_give_no_examples(spark):
