@@ -50,12 +50,12 @@ def from_base64(digits: str) -> bytes:
     return base64.urlsafe_b64decode(whole + "=" * (-len(whole) % 4))
 
 
-def private_key(data: bytes) -> Key | None:
+def private_key(data: bytes | memoryview) -> Key | None:
     """The private key with which the bytes start, if any. Public keys and certificates are no secrets."""
     try:
-        if data.startswith(OPENSSH_MAGIC):
+        if data[: len(OPENSSH_MAGIC)] == OPENSSH_MAGIC:
             return Key("openssh_key", _openssh_end(data))
-        value = _der_value(data, 0, len(data), _DEEPEST)
+        value = _der_value(bytes(data), 0, len(data), _DEEPEST)
     except ValueError:
         return None
     kind = _der_key_kind(value.parts) if value.tag == _SEQUENCE else None
