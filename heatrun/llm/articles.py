@@ -24,22 +24,30 @@ _MAIN_SHARE = 0.5
 _HEADLINED_SHARE = 0.2
 _HEADING = re.compile("h[1-6]")
 
+# What labels reader comments and adverts in some European languages.
+_COMMENT_WORDS = frozenset("comentarios comentários commentaires commenti comments kommentare reacties replies".split())
+_ADVERT_WORDS = frozenset("advertentie anzeige pubblicità publicidad publicidade publicité werbung".split())
+_LABELS = CHROME_WORDS | _COMMENT_WORDS | _ADVERT_WORDS
+# Labels that are also everyday nouns.
+_TOPIC_WORDS = frozenset(("alert", "banner", "dialog", "navigation", "share", "sharing"))
+
 
 def extract_articles(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Per row of ``(page_id, url, html)``: ``page_id``, ``url`` and the article's ``text``.
 
     The template of the URL's host says which text is fixed and how much prose each slot holds on average. The
-    article runs from the headline to the end of the main slot, less fixed text, slots that hold only links, and
-    what the markup or the template's own label calls a menu, header, footer, sidebar, notice, advert, form or
-    comment. Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by ``\\n``.
+    article runs from the headline through the main slot and the sections that adjoin it, less fixed text, slots that
+    hold only links, and what the markup or the template's own label calls a menu, header, footer, sidebar, notice,
+    advert, form or comment. Fixed headings, fixed table cells and lists of links amid the article's own text stay.
+    Character references are decoded, white space within a block becomes one space, and blocks are joined by ``\\n``.
 
     Where a host has several layouts, each with ``evidence.min_pages`` pages also has a template of its own, which
     goes before the host's, whatever its share of the host.
 
     A page whose host has too few pages, or whose URL is null, is judged by its own markup and text. Null or empty
     HTML, and a page without an article, give an empty text. Repeated rows each get their result. Other columns
-    are ignored. No rows give no rows.
+    are ignored. No rows give no rows. Of two equally good slots the first is taken, and a page may have any length
+    that fits into a task's memory.
     """
     host = f"nullif(lower(regexp_extract(url, {_HOST})), '') AS host"
     pages = pages.selectExpr("page_id AS page_id", "url AS url", "html AS html", host)
@@ -103,23 +111,45 @@ class _Page:
 
     def article(self) -> str:
         slot = self._main_slot()
-        end = self._nodes[slot].end
-        headline = max((number for number in self._headlines if number < end), default=slot)
+        headline = max((number for number in self._headlines if number < self._nodes[slot].end), default=slot)
         # When most of the slot is fixed, the host's pages are copies of one article rather than framed by a template.
         framed = self._fixed[slot] <= max(self._weight(slot), self._nodes[slot].prose - self._fixed[slot])
         framed |= slot == 0 and self._nodes[0].prose > self._fixed[0]
 
-        blocks, number = [], min(headline, slot)
+        # Fixed headings and lists of links belong to the article only if its own text goes on after them.
+        kept, waiting, has_paragraph = [], [], False
+        number, end = min(headline, slot), self._article_end(slot, headline)
         while number < end:
             node = self._nodes[number]
-            is_inset = not number <= slot < node.end
-            if node.chrome or is_inset and (self._is_menu(number, slot) or framed and self._is_labelled(number)):
-                number = node.end
-                continue
-            if node.text and not (self._is_fixed(number) and (framed or number < slot)):
-                blocks.append(node.text)
-            number += 1
-        return "\n".join(blocks)
+            is_inset, following = not number <= slot < node.end, number + 1
+            is_frame = self._is_fixed(number) and (framed or number < slot)
+            if node.chrome or is_inset and framed and self._is_labelled(number):
+                following = node.end
+            elif is_inset and self._is_menu(number, slot):
+                waiting = [*waiting, *self._texts(number)] if node.tag in LISTS and has_paragraph else []
+                following = node.end
+            elif node.text and not is_frame or self._is_cell(number, slot):
+                kept += [*waiting, number]
+                waiting, has_paragraph = [], has_paragraph or not self._is_heading(number)
+            elif node.text and has_paragraph and self._is_label(number, _COMMENT_WORDS):
+                following = self._nodes[max(self._nodes[node.parent].parent, slot)].end
+            elif node.text and self._is_heading(number) and (kept or number > slot > 0):
+                waiting.append(number)
+            number = max(following, number + 1)
+        return "\n".join(self._nodes[number].text for number in kept)
+
+    def _article_end(self, slot: int, headline: int) -> int:
+        """Where the boxes of paragraphs that adjoin the main slot end, if it is only one of the article's sections."""
+        nodes = self._nodes
+        while nodes[slot].parent > headline:
+            slot = nodes[slot].parent
+        end = number = nodes[slot].end
+        if nodes[slot].tag == "section" or headline < slot and nodes[slot].tag == "div":
+            while number < nodes[nodes[slot].parent].end:
+                if any(nodes[nodes[n].parent].tag == "p" and not self._is_fixed(n) for n in self._texts(number)):
+                    end = nodes[number].end
+                number = nodes[number].end
+        return end
 
     def _main_slot(self) -> int:
         """The marked article, or else the innermost slot that holds most of the varying prose."""
@@ -137,8 +167,9 @@ class _Page:
             if not self._nodes[number].chrome:
                 children.append(number)
             number = self._nodes[number].end
-        # Paragraphs beside a box make it a part of the article. So does being one of several of its kind.
-        if any(self._nodes[n].tag == "p" and self._nodes[n].prose > self._fixed[n] for n in children) and outer:
+        # Paragraphs or a title beside a box make it a part of the article. So does being one of several of its kind.
+        varying = (self._nodes[n].tag for n in children if self._nodes[n].prose > self._fixed[n])
+        if outer and any(tag == "p" or _HEADING.fullmatch(tag) for tag in varying):
             return None
         kinds = Counter(self._nodes[n].token for n in children)
         boxes = [n for n in children if self._nodes[n].tag in CONTAINERS and kinds[self._nodes[n].token] == 1]
@@ -171,8 +202,27 @@ class _Page:
         if self._nodes[number].tag not in CONTAINERS or not self._fixed[number]:
             return False
         label = next(n for n in range(number, self._nodes[number].end) if self._nodes[n].text)
-        words = re.findall(r"\w+", self._nodes[label].text.lower())
-        return self._is_fixed(label) and len(words) <= _LABEL_WORDS and not CHROME_WORDS.isdisjoint(words)
+        return self._is_label(label, _LABELS)
+
+    def _is_label(self, number: int, labels: frozenset[str]) -> bool:
+        words = re.findall(r"\w+", self._nodes[number].text.lower())
+        if not self._is_fixed(number) or len(words) > _LABEL_WORDS:
+            return False
+        # "Share this" is a label, but "Market share" is a heading.
+        return any(word in labels and (place == 0 or word not in _TOPIC_WORDS) for place, word in enumerate(words))
+
+    def _is_heading(self, number: int) -> bool:
+        return bool(_HEADING.fullmatch(self._nodes[self._nodes[number].parent].tag))
+
+    def _is_cell(self, number: int, slot: int) -> bool:
+        """Whether this is the text of a cell in one of the article's own tables."""
+        if not self._nodes[number].text or (cell := self._nodes[self._nodes[number].parent]).tag not in ("td", "th"):
+            return False
+        table = self._nodes[cell.parent].parent
+        return table > slot and self._nodes[table].prose > self._fixed[table]
+
+    def _texts(self, number: int) -> Iterator[int]:
+        return (n for n in range(number, self._nodes[number].end) if self._nodes[n].text and not self._nodes[n].chrome)
 
     def _is_menu(self, number: int, slot: int) -> bool:
         """Whether a box holds little but links. Within an article's slot, only the template can tell."""

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -14,6 +15,7 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _BLOCKS = CONTAINERS | LISTS | _HEADINGS | frozenset(
     "address blockquote caption dd details dialog dt figcaption figure li p pre summary th".split()
 )
+_BOXES = CONTAINERS - {"td"} | {"root"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TRANSPARENT = frozenset(("html", "head", "body", "thead", "tbody", "tfoot"))
 _RAW_TEXT = {
@@ -34,9 +36,14 @@ CHROME_WORDS = frozenset(
     navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# A name with one of these words describes a layout or a topic, as in "has-sidebar" or "tag-social".
-_QUALIFIERS = frozenset(("category", "has", "no", "tag", "with", "without"))
+# A name with one of these words describes a layout, a state or a topic, as in "has-sidebar" or "tag-social".
+_QUALIFIERS = frozenset("category closed disabled enabled has no open tag with without".split())
 _ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
+# Words that say only where or what shape a box is. With any other, as in "market-share", an id names a topic.
+_BOX_WORDS = _ARTICLE_WORDS | frozenset(
+    """area articles bar block bottom box buttons container content form inline left links list main page panel posts
+    reader right section site slot thread top user wrap wrapper""".split()
+)
 
 _TAG = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""",
@@ -47,6 +54,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A class, role or id as its lower-case words.
+Name = tuple[str, ...]
+
 
 @dataclass(slots=True)
 class Node:
@@ -98,12 +108,13 @@ class _Builder:
         self._nodes = [Node("root", 0, -1)]
         self._stack = [_Open("", 0)]
         self._n_open, self._siblings = Counter(), Counter()
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._has_words = [], 0, False
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].muted:
             self._pieces.append(text := _decoded(raw))
             self._link_chars += len(text) * self._stack[-1].in_link
+            self._has_words |= not text.isspace()
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and _closes_itself(attributes)):
@@ -112,15 +123,16 @@ class _Builder:
             return
         # An id on or in a heading is an anchor made of the heading's words, as in "market-share".
         block = tag if tag in _BLOCKS else self._nodes[self._stack[-1].node].tag
-        naming = ("class", "role") if block in _HEADINGS else ("class", "id", "role")
-        words, hidden = _described(attributes, naming) if attributes else ((), False)
-        chrome = tag in _CHROME_TAGS or not CHROME_WORDS.isdisjoint(words)
+        classes, anchor, hidden = _described(attributes) if attributes else ((), (), False)
+        outer, anchor = self._stack[-1], () if block in _HEADINGS else anchor
+        is_topic = (outer.in_article or tag == "section") and not set(anchor) - CHROME_WORDS <= _BOX_WORDS
+        is_named = _names_chrome(classes if is_topic else (*classes, anchor))
         if tag in _BLOCKS:
-            self._open_block(tag, words, chrome, hidden)
+            self._open_block(tag, (*chain(*classes), *anchor), tag in _CHROME_TAGS or is_named, hidden)
         else:
-            outer = self._stack[-1]
-            # Highlighted source code calls its own parts "comment".
-            muted = outer.muted or hidden or (chrome and not (self._n_open["pre"] or self._n_open["code"]))
+            # A name never takes words out of running text, nor out of source code, which calls its parts "comment".
+            stands_alone = is_named and block in _BOXES and not self._n_open["code"] and not self._has_words
+            muted = outer.muted or hidden or tag in _CHROME_TAGS or stands_alone
             self._stack.append(_Open(tag, outer.node, outer.in_link or tag == "a", outer.in_article, muted))
         self._n_open[tag] += 1
 
@@ -177,7 +189,7 @@ class _Builder:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             parent, links = self._stack[-1].node, min(self._link_chars, len(text))
             self._nodes.append(Node("", self._token(parent, f">{text}"), parent, False, text, len(text) - links, links))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._has_words = [], 0, False
 
     def _token(self, parent: int, step: str) -> int:
         return xxh3_64_intdigest(step.encode(), self._nodes[parent].token) >> 1
@@ -198,18 +210,29 @@ def _closes_itself(attributes: str) -> bool:
     return all(match.end() < len(attributes) for match in _ATTRIBUTE.finditer(attributes))
 
 
-def _described(attributes: str, naming: tuple[str, ...]) -> tuple[tuple[str, ...], bool]:
-    """The words of an element's ``naming`` attributes, and whether it is hidden."""
-    words, hidden = [], False
+def _described(attributes: str) -> tuple[tuple[Name, ...], Name, bool]:
+    """An element's classes and roles, its id, and whether it is hidden."""
+    classes, anchor, hidden = [], (), False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in naming:
-            for label in value.split():
-                parts = [word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", label))]
-                words += parts if _QUALIFIERS.isdisjoint(parts) else []
+        if name in ("class", "role"):
+            classes += map(_name_words, value.split())
+        elif name == "id":
+            anchor = _name_words(value)
         hidden |= name == "hidden" or (name, value) == ("aria-hidden", "true")
         hidden |= name == "style" and bool(_INVISIBLE.search(value))
-    return tuple(words), hidden
+    return tuple(classes), anchor, hidden
+
+
+def _name_words(name: str) -> Name:
+    words = tuple(word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", name)))
+    return words if _QUALIFIERS.isdisjoint(words) else ()
+
+
+def _names_chrome(names: tuple[Name, ...]) -> bool:
+    """Whether names call an element chrome. One that is plainly called a post needs as plain a name against it."""
+    is_post = any(len(name) == 1 and name[0] in _ARTICLE_WORDS for name in names)
+    return any(not CHROME_WORDS.isdisjoint(name) and (len(name) == 1 or not is_post) for name in names)
 
 
 def _acquit_wrappers(nodes: list[Node]) -> None:

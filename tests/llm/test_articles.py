@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from heatrun.llm.articles import extract_articles
 from heatrun.llm.markup import parse_page
 from heatrun.llm.queries import page_articles
+from heatrun.llm.templates import with_templates
 from tests.llm.corpora import prose, stored, table
 from tests.support import CRAMPED, assert_same_rows, rows_in, session_settings
 
@@ -74,6 +76,57 @@ def test_templates_find_articles_that_the_markup_does_not_name(spark, limits):
         assert_extracted(spark, cases)
 
 
+# Pages with the article's text that they hold. {t} is the title, {long}, {short} and {x} vary, and so does {other}.
+ARTICLE_SHAPES = [
+    *(
+        (f"{opening}<h1>{{t}}</h1><{box}><p>{{long}}</p></{box}><{box}><p>{{short}}</p></{box}>", "{t}|{long}|{short}")
+        for opening in ("<main>", "<div>", "")
+        for box in ("section", "div")
+    ),
+    ("<main><header><h1>{t}</h1></header><div><div><p>{long}</div></div><div><p>{short}</div>", "{t}|{long}|{short}"),
+    ("<main><section><h1>{t}</h1><p>{long}</section><section><p>{short}</section>", "{t}|{long}|{short}"),
+    ('<article class="post comments-open"><h2>{t}</h2><p>{long}</p></article>', "{t}|{long}"),
+    ('<div class="entry share-ready"><h2>{t}</h2><p>{long}</div><div class="post comment"><p>{other}', "{t}|{long}"),
+    ("<article><h1>{t}</h1><p>{long} See <a class=related-link>{x}</a> now.", "{t}|{long} See {x} now."),
+    ("<article><h1>{t}</h1><p>{long}</p><section id=market-share><p>{short}</section>", "{t}|{long}|{short}"),
+    ("<article><h1>{t}</h1><h2>Abstract</h2><p>{long}</p><span class=share>{other}</span>", "{t}|Abstract|{long}"),
+    ("<article><h1>{t}</h1><p>{long}<section><h2>Market share</h2><p>{short}", "{t}|{long}|Market share|{short}"),
+    ("<article><h1>{t}</h1><p>{long}<table><tr><th>Weight<td>{x}<td>kg</table>", "{t}|{long}|Weight|{x}|kg"),
+    ("<article><h1>{t}</h1><p>{long}</p><ul><li><a href=/>{x}</a></ul><p>{short}", "{t}|{long}|{x}|{short}"),
+]
+LABELLED_COMMENTS = [
+    ("<div><h1>{t}</h1><p>{long}</p><div><h3>Kommentare</h3><div><p>{other}</div></div></div>", "{t}|{long}"),
+    ("<div><h1>{t}</h1><p>{long}</p><h3>Kommentare</h3><p>{other}</p></div>", "{t}|{long}"),
+]
+
+
+def test_no_article_text_is_lost_whatever_the_size_of_the_host(spark):
+    rng, cases, lengths = random.Random(12), [], {"t": 5, "long": 90, "short": 20, "x": 3, "other": 9}
+    for n_pages in (2, 3, 12):
+        for number, (page, text) in enumerate(ARTICLE_SHAPES + LABELLED_COMMENTS * (n_pages > 2)):
+            for _ in range(n_pages):
+                slots = {slot: prose(rng, n) for slot, n in lengths.items()}
+                url = f"https://shape-{number}-of-{n_pages}.example/"
+                cases.append((url, f"<nav>Home</nav>{page}".format(**slots), text.format(**slots).replace("|", "\n")))
+    assert_extracted(spark, cases)
+
+
+def test_the_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    rng, layout = random.Random(13), UNMARKED_LAYOUTS["split"]
+    pages = [*site(rng, "a", layout, 7), *site(rng, "a", f"{layout}<center>We are hiring.</center>", 5)]
+    parsed, by_vector = [parse_page(page) for _, page, _ in pages], defaultdict(set)
+    counts = [Counter(node.token for node in nodes) for nodes in parsed]
+    for token in set().union(*counts):
+        by_vector[tuple(count[token] for count in counts)].add(token)
+    expected = [sorted(tokens) for vector, tokens in by_vector.items() if len(tokens) > 1 and vector.count(0) <= 9]
+
+    rows = [("a", number, page) for number, (_, page, _) in enumerate(pages)]
+    matched = with_templates(table(spark, rows + rows[:1], host="string", page_id="int64", html="string"))
+    classes = matched.selectExpr("inline(host_template.entries)").groupBy("class_id").agg({"token": "collect_set"})
+    assert sorted(sorted(tokens) for _, tokens in rows_in(classes)) == sorted(expected)
+    assert len(expected) == 2 and matched.count() == 13
+
+
 def test_a_rare_layout_of_a_large_host_has_its_template(spark):
     rng = random.Random(7)
     cases = []
