@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatrun.functions.file_names import IS_LEGACY_LOG
+from heatrun.functions.file_names import LEGACY_LOG_SUFFIX
 from heatrun.jobs.compile import compile_folders
 from heatrun.jobs.csv_masters import export_master
 from heatrun.jobs.handover import continue_runs, migrate_masters
@@ -14,15 +14,16 @@ from heatrun.jobs.ingest import ingest_folders
 from heatrun.jobs.loggers import compare_logger_files
 from heatrun.jobs.report import report_steady_state
 from heatrun.jobs.reviews import flag_spikes, remove_outliers, review_legacy_logs, review_workbooks
-from heatrun.jobs.warehouse import load_master
+from heatrun.jobs.warehouse import ingest_and_load, load_master, load_missing
 from heatrun.operators.channels import blank_non_finite
 from heatrun.plans.catalog import all_queries
 from heatrun.session import build_session
-from heatrun.sources.folders import list_files, read_files
+from heatrun.sources.folders import read_files
 from heatrun.sources.log_text import parse_bodies
 from heatrun.sources.master import MasterStore
+from heatrun.streaming.charts import count_markers, read_charts
 from heatrun.streaming.ingest import watch_folders
-from heatrun.streaming.live import follow_tests
+from heatrun.streaming.live import REFRESH_INTERVAL, follow_master, follow_tests
 from heatrun.streaming.runner import POLL_INTERVAL
 
 _SHOWN_ROWS = 50
@@ -64,9 +65,15 @@ def _parser() -> argparse.ArgumentParser:
     watch = add(_watch, "folders", "master")
     watch.add_argument("--every", default=POLL_INTERVAL, help="default: %(default)s")
     watch.add_argument("--report", help="a location at which to keep the steady-state report current")
+    follow = add(_follow, "master", "target")
+    follow.add_argument("--every", default=REFRESH_INTERVAL, help="default: %(default)s; if empty, refresh only once")
+    add(_charts, "target", tabular=True)
+    add(_markers, "target", tabular=True)
     add(_report, "master", tabular=True)
     add(_export, "master", "target")
-    add(_load, "master", "table")
+    load = add(_load, "master", "table")
+    load.add_argument("--whole", action="store_true", help="also load the samples that the table has already")
+    add(_sync, "folders", "master", "table")
     add(_migrate, "folders", "master", tabular=True)
     add(_continue, "folders", "master", tabular=True)
     add(_compile, "folders", "target")
@@ -102,6 +109,21 @@ def _watch(spark: SparkSession, folders: str, master: str, every: str, report: s
         watch_folders(spark, folders, master, every).awaitTermination()
 
 
+def _follow(spark: SparkSession, master: str, target: str, every: str) -> None:
+    """Keep a master's report and its two charts current."""
+    follow_master(spark, master, target, every or None).awaitTermination()
+
+
+def _charts(spark: SparkSession, target: str) -> DataFrame:
+    """Give the points and markers of the charts that `follow` keeps."""
+    return read_charts(spark, target)
+
+
+def _markers(spark: SparkSession, target: str) -> DataFrame:
+    """Count the start and end markers per run in the charts that `follow` keeps."""
+    return count_markers(spark, target)
+
+
 def _report(spark: SparkSession, master: str) -> DataFrame:
     """Give the steady-state report of a master."""
     return report_steady_state(spark, master).orderBy("series_id", "coating", "segment_no")
@@ -112,9 +134,14 @@ def _export(spark: SparkSession, master: str, target: str) -> None:
     print(export_master(MasterStore(spark, master).read(), target))
 
 
-def _load(spark: SparkSession, master: str, table: str) -> None:
-    """Append a master to a warehouse table as a new load."""
-    load_master(MasterStore(spark, master).read(), table)
+def _load(spark: SparkSession, master: str, table: str, whole: bool) -> None:
+    """Append the samples of a master that a warehouse table lacks, as a new load."""
+    (load_master if whole else load_missing)(MasterStore(spark, master).read(), table)
+
+
+def _sync(spark: SparkSession, folders: str, master: str, table: str) -> None:
+    """Ingest the new logs in the run folders and carry them through to a warehouse table."""
+    ingest_and_load(spark, folders, master, table)
 
 
 def _migrate(spark: SparkSession, folders: str, master: str) -> DataFrame:
@@ -149,7 +176,7 @@ def _spikes(spark: SparkSession, samples: str, channel: str, target: str) -> Dat
 
 def _legacy(spark: SparkSession, folders: str, target: str) -> DataFrame:
     """Review the older logs in the run folders, and store their outlier counts."""
-    return review_legacy_logs(parse_bodies(read_files(list_files(spark, folders).where(IS_LEGACY_LOG))), target)
+    return review_legacy_logs(parse_bodies(read_files(spark, folders, f"*{LEGACY_LOG_SUFFIX}")), target)
 
 
 def _workbooks(spark: SparkSession, folders: str, target: str) -> DataFrame:

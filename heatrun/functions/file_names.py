@@ -13,7 +13,6 @@ IS_CSV = "endswith(file_name, '.csv')"
 IS_LOG = f"(file_name RLIKE {text(LOG_NAME)})"
 IS_LEGACY_LOG = f"endswith(file_name, {text(LEGACY_LOG_SUFFIX)})"
 IS_MASTER = f"(file_name = {text(MASTER_FILE_NAME)})"
-IS_LEDGER = f"(file_name = {text(LEDGER_FILE_NAME)})"
 IS_INGEST_CANDIDATE = f"({IS_CSV} AND NOT endswith(file_name, {text(SMOOTHED_SUFFIX)}) AND NOT {IS_MASTER})"
 
 

@@ -9,12 +9,12 @@ from heatrun.functions.clocks import format_clock
 from heatrun.functions.sql import with_columns
 from heatrun.operators.logs import clean_logs
 from heatrun.operators.ordered import Ordered, earlier
-from heatrun.operators.sizing import lookup_side
+from heatrun.operators.sizing import checkpoint, lookup_side
 from heatrun.rig import FILE_KEY, INDEX, RUN, SAMPLE_KEY
 from heatrun.sources.deliveries import parse_deliveries
-from heatrun.sources.keyed import KeyedTable
 from heatrun.sources.log_text import IS_READABLE
 from heatrun.sources.master import stored_files
+from heatrun.sources.partitions import Revisions
 from heatrun.sources.tables import MASTER_COLUMNS, MASTER_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -33,36 +33,40 @@ class RepairableMaster:
     location: str
 
     @property
-    def samples(self) -> KeyedTable:
+    def samples(self) -> Revisions:
         """The master rows."""
-        return KeyedTable(self.spark, f"{self.location}/samples", MASTER_SCHEMA, SAMPLE_KEY)
+        return Revisions(self.spark, f"{self.location}/samples", MASTER_SCHEMA, SAMPLE_KEY)
 
     @property
-    def versions(self) -> KeyedTable:
+    def versions(self) -> Revisions:
         """The digest of each file as it was taken in."""
         schema = f"{RUN} bigint, file_name string, digest string"
-        return KeyedTable(self.spark, f"{self.location}/versions", schema, FILE_KEY)
+        return Revisions(self.spark, f"{self.location}/versions", schema, FILE_KEY)
 
     def take_in(self, files: DataFrame) -> int:
         """Bring the master in line with one of :func:`readable_versions` per file; return how many differed.
 
-        Only the partitions of runs with a new or changed file are written, and nothing at all if there is none.
+        Only samples that change are written, and nothing at all if no file is new or has changed.
         """
-        changed = files.join(self.versions.read(), [*FILE_KEY, "digest"], "left_anti")
+        changed = files.join(self.versions.current(), [*FILE_KEY, "digest"], "left_anti")
         cleaned = clean_logs(changed, keep=["digest"])
         log.info("%d files are new or have changed", cleaned.n_files)
         if cleaned.n_files == 0:
             return 0
         versions = cleaned.report().select(*FILE_KEY, "digest")
-        number = self.samples.next_number()
-        if number == 0:
-            self.samples.update(number, cleaned.master_rows())
+        # A repair that stopped before it noted its versions has used up a revision too.
+        used = self.samples.history(versions).select("revision").union(self.versions.history().select("revision"))
+        revision = used.selectExpr("coalesce(max(revision) + 1, 0)").first()[0]
+        if revision == 0:
+            self.samples.append(revision, cleaned.master_rows())
         else:
-            affected = self.samples.read(runs=versions)
+            affected = self.samples.current(runs=versions)
             outdated = versions.selectExpr(RUN, "file_name AS source_file")
             rows = affected.join(outdated, [RUN, "source_file"], "left_anti").unionByName(cleaned.master_rows())
-            self.samples.update(number, _renumbered(rows), superseded=affected)
-        self.versions.update(self.versions.next_number(), versions)
+            rows = checkpoint(_renumbered(rows))
+            gone = affected.join(rows, list(SAMPLE_KEY), "left_anti")
+            self.samples.append(revision, rows.exceptAll(affected.select(*MASTER_COLUMNS)), superseded=gone)
+        self.versions.append(revision, versions)
         return cleaned.n_files
 
 

@@ -1,25 +1,30 @@
 """Compiling a run's older log files into one wide table."""
 
 import logging
+import math
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatrun.functions.file_names import IS_LEGACY_LOG
+from heatrun.functions.file_names import LEGACY_LOG_SUFFIX
 from heatrun.functions.sql import aggregate, computed_once, text, with_columns
 from heatrun.operators.logs import line_offsets
 from heatrun.operators.sizing import attach, checkpoint, hash_salt, measured_checkpoint
 from heatrun.rig import FILE_KEY, INDEX, RUN
-from heatrun.settings import block_rows
-from heatrun.sources.commits import commit
-from heatrun.sources.folders import list_files, read_files, write_files
+from heatrun.settings import block_rows, task_count
+from heatrun.sources.folders import read_files
 from heatrun.sources.log_text import IS_READABLE, data_lines, parse_bodies
+from heatrun.sources.outputs import write_version
 
 log = logging.getLogger(__name__)
 
 # Marks the first logger's columns, so that they can stand next to the second logger's.
 COLUMN_SUFFIX = "_flex"
+# The files of a compiled table: those that Spark's text writer names, or CSV from elsewhere.
+COMPILED_NAMES = "{part-*.txt,*.csv}"
 
+# Spark numbers its files with five digits.
+_MOST_PARTS = 49_000
 _NEEDS_QUOTES = text(r'[",\r\n]')
 # A line that is one empty cell must not look like a blank line, which readers skip.
 _EMPTY_CELL = text('""')
@@ -32,19 +37,14 @@ def compile_folders(spark: SparkSession, folders: str | DataFrame, target: str)
     the result has a row per line with the arrays ``columns`` and ``cells``. Nothing is published
     unless the compiled lines add up to those of the files.
     """
-    parsed = parse_bodies(read_files(list_files(spark, folders).where(IS_LEGACY_LOG))).where(IS_READABLE)
+    parsed = parse_bodies(read_files(spark, folders, f"*{LEGACY_LOG_SUFFIX}")).where(IS_READABLE)
     files, seen = measured_checkpoint(parsed, lines="coalesce(sum(n_rows), 0)")
     layouts = checkpoint(_layouts(files))
-    compiled = checkpoint(_unite(files, layouts, seen["n"]))
-
-    def write(folder: str) -> None:
-        written = Observation()
-        parts = _as_csv_parts(compiled, layouts)
-        write_files(parts.observe(written, F.expr("coalesce(sum(n_rows), 0) AS lines")), folder)
-        if written.get["lines"] != seen["lines"]:
-            raise RuntimeError(f"Compiled {written.get['lines']} lines, but the files hold {seen['lines']}")
-
-    log.info("Compiled %d lines from %d files into %s", seen["lines"], seen["n"], commit(spark, target, write))
+    compiled, size = measured_checkpoint(_unite(files, layouts, seen["n"]), longest=f"coalesce(max({INDEX}), 0) + 1")
+    if size["n"] != seen["lines"]:
+        raise RuntimeError(f"Compiled {size['n']} lines, but the files hold {seen['lines']}")
+    writer = _csv_lines(compiled, layouts, size["longest"]).write.format("text").partitionBy(RUN)
+    log.info("Compiled %d lines from %d files into %s", size["n"], seen["n"], write_version(spark, writer, target))
     return compiled
 
 
@@ -73,21 +73,21 @@ def _unite(files: DataFrame, layouts: DataFrame, n_files: int) -> DataFrame:
     )
 
 
-def _as_csv_parts(compiled: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Files of a bounded number of lines, each with its run's header, whose names sort in line order."""
+def _csv_lines(compiled: DataFrame, layouts: DataFrame, longest: int) -> DataFrame:
+    """Each run's lines, laid out for Spark's writer in parts of bounded size that each start with the header.
+
+    A run's parts go to tasks with rising numbers, after which Spark names the files, so those sort in line order.
+    """
+    spark = compiled.sparkSession
+    part_rows, n_starts = max(block_rows(spark), math.ceil(longest / _MOST_PARTS)), min(task_count(spark), _MOST_PARTS)
     line = f"coalesce(nullif({_csv_line('cells')}, ''), {_EMPTY_CELL})"
-    # A row without a line gives every run a first file, even if that holds only the header.
-    lines = compiled.selectExpr(RUN, INDEX, "columns", f"{line} AS line")
-    lines = lines.union(layouts.selectExpr(RUN, "0L", "columns", "NULL")).selectExpr(
-        RUN,
-        INDEX,
-        f"format_string('compiled-%010d.csv', {INDEX} div {block_rows(compiled.sparkSession)}) AS file_name",
-        f"{_csv_line('columns')} AS header",
-        "line",
-    )
-    in_order = f"sort_array(collect_list(struct({INDEX}, line))).line"
-    body = rf"concat(concat_ws('\n', header, {in_order}), '\n')"
-    return aggregate(lines, [*FILE_KEY, "header"], {"body": body, "n_rows": "count(line)"})
+    later_parts = compiled.where(f"{INDEX} > 0 AND {INDEX} % {part_rows} = 0").select(RUN, INDEX, "columns")
+    headers = later_parts.union(layouts.selectExpr(RUN, "0L", "columns"))
+    lines = compiled.selectExpr(RUN, INDEX, "true AS is_data", f"{line} AS line")
+    lines = lines.union(headers.selectExpr(RUN, INDEX, "false", _csv_line("columns")))
+    task = F.expr(f"int(pmod(xxhash64({RUN}), {n_starts}) + {INDEX} div {part_rows})")
+    lines = lines.repartitionById(n_starts + longest // part_rows, task)
+    return lines.sortWithinPartitions(RUN, INDEX, "is_data").select(RUN, "line")
 
 
 def _csv_line(cells: str) -> str:

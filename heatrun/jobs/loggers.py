@@ -4,15 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatrun.functions.file_names import IS_CSV
 from heatrun.functions.sql import aggregate, text
+from heatrun.jobs.compile import COMPILED_NAMES
 from heatrun.operators.alignment import mean_absolute_differences, pair_by_position
 from heatrun.operators.logs import line_offsets
 from heatrun.operators.sizing import checkpoint, measured_checkpoint
 from heatrun.rig import FILE_KEY, RUN
-from heatrun.sources.commits import commit, publish
-from heatrun.sources.folders import list_files, read_files
+from heatrun.sources.folders import read_files
 from heatrun.sources.log_text import IS_READABLE, data_lines, number_in, parse_bodies
+from heatrun.sources.outputs import publish, write_version
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +33,11 @@ def compare_logger_files(
     with both headers. Unreadable files and exports without a compiled table are listed in the target's
     ``_problems``. One unreadable part spoils a whole compiled table, because it would shift every later line.
     """
-    parts, seen = measured_checkpoint(parse_bodies(read_files(list_files(spark, compiled_folders).where(IS_CSV))))
+    parts, seen = measured_checkpoint(parse_bodies(read_files(spark, compiled_folders, COMPILED_NAMES)))
     unquoted = f"""name -> if(name RLIKE {_QUOTED}, replace(substr(name, 2, length(name) - 2), '""', '"'), name)"""
     whole = {"names": f"transform(min_by(header, file_name), {unquoted})", "whole": f"bool_and({IS_READABLE})"}
     tables = aggregate(parts, [RUN], whole).where("whole")
-    exports = checkpoint(parse_bodies(read_files(list_files(spark, export_folders))))
+    exports = checkpoint(parse_bodies(read_files(spark, export_folders)))
     headers = exports.drop("lines").join(tables, RUN, "left")
 
     problems = parts.selectExpr("'compiled' AS side", *FILE_KEY, "problem").union(
@@ -62,5 +62,5 @@ def _published(comparison: DataFrame, keys: list[str], target: str) -> DataFrame
     writer = comparison.orderBy(*keys, "pair_no").write.options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    log.info("The comparison is in %s", commit(comparison.sparkSession, target, writer.csv))
+    log.info("The comparison is in %s", write_version(comparison.sparkSession, writer.format("csv"), target))
     return comparison

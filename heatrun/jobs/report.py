@@ -9,7 +9,7 @@ from heatrun.functions.readings import cooling_percent, round_half_even
 from heatrun.functions.sql import text
 from heatrun.operators.channels import blank_non_finite
 from heatrun.operators.ordered import Ordered
-from heatrun.operators.plateaus import REPORT_DETECTOR, find_plateaus
+from heatrun.operators.plateaus import REPORT_DETECTOR, Detector, find_plateaus
 from heatrun.operators.rolling import rolling_mean, trailing
 from heatrun.operators.stretches import highest, last, mean
 from heatrun.operators.timeline import Timeline
@@ -45,13 +45,16 @@ def smoothed(master: DataFrame) -> Timeline:
 
 
 def measure_plateaus(
-    timeline: Timeline, coatings: Mapping[str, Coating] = COATINGS, at_end: Sequence[str] = ()
+    timeline: Timeline,
+    coatings: Mapping[str, Coating] = COATINGS,
+    at_end: Sequence[str] = (),
+    detector: Detector = REPORT_DETECTOR,
 ) -> Ordered:
     """Each coating's plateaus on a smoothed timeline, compared with its control, and their last row's ``at_end``."""
     return find_plateaus(
         timeline,
         {name: coating.coated for name, coating in coatings.items()},
-        REPORT_DETECTOR,
+        detector,
         values={name: {"control": coating.control, **{c: c for c in at_end}} for name, coating in coatings.items()},
         measures={
             "control_mean": mean("control"),

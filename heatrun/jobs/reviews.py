@@ -14,8 +14,8 @@ from heatrun.operators.sizing import checkpoint
 from heatrun.operators.spikes import SHARP_CLIMB, Climb, flag_climbs
 from heatrun.operators.timeline import Timeline
 from heatrun.rig import FILE_KEY, INDOOR_SHEET_HEADERS, RUN, SAMPLE_KEY
-from heatrun.sources.commits import publish
 from heatrun.sources.log_text import IS_READABLE, named_cells, number_in
+from heatrun.sources.outputs import publish
 from heatrun.sources.workbooks import sheet_samples
 
 log = logging.getLogger(__name__)

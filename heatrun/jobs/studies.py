@@ -12,8 +12,8 @@ from heatrun.operators.intervals import SECOND, flag_faults, rows_covered
 from heatrun.operators.sizing import checkpoint, measured_checkpoint
 from heatrun.operators.summaries import describe, with_paired_t_test
 from heatrun.rig import FAULT_VALUE, FILE_KEY, INDEX, OUTDOOR_READINGS, RUN, SAMPLE_KEY, STUDY_CONTROL, TREATMENTS
-from heatrun.sources.commits import commit, publish
-from heatrun.sources.folders import list_files, read_files
+from heatrun.sources.folders import read_files
+from heatrun.sources.outputs import publish, write_version
 from heatrun.sources.workbooks import decode_workbooks, require_headers
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def load_sheets(
     spark: SparkSession, folders: str | DataFrame, problems_location: str, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Decode the run folders' workbooks. Broken ones, and those lacking one of ``headers``, are listed instead."""
-    sheets = decode_workbooks(read_files(list_files(spark, folders)))
+    sheets = decode_workbooks(read_files(spark, folders))
     if headers:
         sheets = require_headers(sheets, headers)
     sheets, seen = measured_checkpoint(sheets, unusable="count(problem)")
@@ -54,7 +54,8 @@ def compare_phases(phase_rows: DataFrame, text_location: str, omit_missing: bool
 
     label = f"format_string('run %d, phase %d at %d A, %s', {RUN}, phase_no, amps, treatment)"
     lines = result.sortWithinPartitions(*TEST_KEY).selectExpr(describe_test(label, "t_stat", "p_value"))
-    log.info("The tests are written out in %s", commit(result.sparkSession, text_location, lines.write.text))
+    folder = write_version(result.sparkSession, lines.write.format("text"), text_location)
+    log.info("The tests are written out in %s", folder)
     return result
 
 

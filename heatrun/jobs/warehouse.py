@@ -6,16 +6,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from heatrun.functions.sql import aggregate, text, with_columns
+from heatrun.functions.sql import aggregate, floor_div, text, with_columns
+from heatrun.jobs.ingest import ingest_folders
 from heatrun.operators.channels import blank_non_finite
-from heatrun.operators.sizing import measured_table
-from heatrun.rig import CHANNELS, RUN, SAMPLE_KEY
-from heatrun.sources.commits import commit
+from heatrun.operators.sizing import lookup_side, measured_table
+from heatrun.rig import CHANNELS, INDEX, RUN, SAMPLE_KEY
+from heatrun.sources.master import MasterStore
+from heatrun.sources.outputs import write_version
 
 log = logging.getLogger(__name__)
 
 VALUES = (*CHANNELS, "source_file", "clock")
 
+# Samples are compared as bits of a word, 64 neighbours at a time. Within the struct, null names equal each other.
+_WORD = f"struct({RUN}, source_file, {floor_div(INDEX, 64)} AS word_no)"
+_BIT = f"shiftleft(1L, int(pmod({INDEX}, 64)))"
+
 
 class Load(NamedTuple):
     """A finished load."""
@@ -44,6 +50,31 @@ def load_master(master: DataFrame, table: str, location: str | None = None) -> L
     return load
 
 
+def load_missing(master: DataFrame, table: str, location: str | None = None) -> Load:
+    """Append, as a new load, the master rows that no row of the table matches in run, index and source file.
+
+    Readings are not compared, and those that are not finite are loaded as null. Both sides are reduced to bit masks
+    before they are shuffled. With nothing to load, nothing is written.
+    """
+    spark = master.sparkSession
+    if spark.catalog.tableExists(table):
+        ours = master.selectExpr(f"{_WORD} AS word", f"{_BIT} AS ours", "0L AS theirs")
+        both = ours.union(spark.table(table).selectExpr(_WORD, "0L", _BIT))
+        lacking = aggregate(both, ["word"], {"lacking": "bit_or(ours) & ~bit_or(theirs)"}).where("lacking != 0")
+        if (lacking := lookup_side(lacking)).isEmpty():
+            log.info("%s lacks no row of the master", table)
+            return Load(_unused_load_id(spark, table), 0)
+        rows = with_columns(master, {"word": _WORD}).join(lacking, "word")
+        master = rows.where(f"lacking & {_BIT} != 0").drop("word", "lacking")
+    return load_master(blank_non_finite(master), table, location)
+
+
+def ingest_and_load(spark: SparkSession, folders: str | DataFrame, master_location: str, table: str) -> Load:
+    """Ingest the logs that the ledger lacks, then load what the warehouse lacks; a rerun completes a stopped one."""
+    ingest_folders(spark, folders, master_location, trust_ledger=True)
+    return load_missing(MasterStore(spark, master_location).read(), table)
+
+
 def current_samples(spark: SparkSession, table: str) -> DataFrame:
     """Per sample the whole row of its latest load, with ``n_loads`` and ``n_copies``."""
     # Copies within a load are identical. Folding them first keeps a much-retried sample from piling up.
@@ -88,13 +119,14 @@ def merge_master(master: DataFrame, table: str, versions: str) -> DataFrame:
     if seen["changes"] and by_run:
         runs = _runs_in(merged.where("changed"))
         writer = rows.where(F.col(RUN).isin(runs)).hint("rebalance", RUN).write.partitionBy(RUN)
-        folder = commit(spark, versions, writer.parquet)
+        folder = write_version(spark, writer.format("parquet"), versions)
         for run in runs:
             partition, location = f"PARTITION ({RUN} = '{run}')", text(f"{folder}/{RUN}={run}")
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {location}")
             spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {location}")
     elif seen["changes"]:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {text(commit(spark, versions, rows.write.parquet))}")
+        folder = write_version(spark, rows.write.format("parquet"), versions)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {text(folder)}")
     return merged.drop("changed")
 
 

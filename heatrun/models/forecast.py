@@ -1,5 +1,7 @@
 """Forecasting from a heat-up's first minute the temperature at which it ends."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -7,14 +9,12 @@ from heatrun.functions.readings import finite
 from heatrun.functions.sql import aggregate, double, quote, quote_all, with_columns
 from heatrun.models.folds import FOLD, N_FOLDS, as_literal
 from heatrun.operators.sizing import checkpoint
-from heatrun.operators.spikes import HEAT_UP_ROWS, SHARP_CLIMB, find_heat_ups, nth_reading
-from heatrun.operators.stretches import first, last, lowest
-from heatrun.operators.timeline import POSITION, Timeline
+from heatrun.operators.spikes import HEAT_UP_ROWS, find_heat_ups, nth_reading
+from heatrun.operators.stretches import last
+from heatrun.operators.timeline import Timeline
 
 # The level after each third of the minute is the median of this many readings, which a spike cannot move.
 _LEVEL_ROWS = 3
-# How far back a run's dropouts are counted to tell how soon the next one is due.
-_DROPOUT_HISTORY = 900
 _N_FEATURES = 3
 _RIDGE = 1e-3
 # Reweighting by the inverse error turns least squares into least absolute error, down to this many degrees.
@@ -26,9 +26,10 @@ def forecast_settled_temperatures(timeline: Timeline, channel: str) -> DataFrame
     """Per heat-up: ``early_temp`` after a minute, the ``settled_temp`` it ended at, and the ``predicted`` one.
 
     The remaining rise is regressed on how fast the temperature climbed in the second and in the last
-    third of the minute, which together reveal the load and the time constant. A missing reading ends
-    a heat-up early, so the forecast shrinks where one is certain or, by the run's past, likely to come.
+    third of the minute, which together reveal the load and the time constant. Only rows with a reading
+    count, so a dropout neither ends nor splits a heat-up.
     """
+    timeline = replace(timeline, samples=timeline.samples.where(f"{quote(channel)} IS NOT NULL"))
     heat_ups = checkpoint(_described_heat_ups(timeline, channel))
     coefficients = None
     for _ in range(_FITS):
@@ -40,39 +41,22 @@ def forecast_settled_temperatures(timeline: Timeline, channel: str) -> DataFrame
 
 def _described_heat_ups(timeline: Timeline, channel: str) -> DataFrame:
     """The heat-ups with their ``fold`` and the features ``x``, none of which looks past the first minute."""
-    reading, lead_in = quote(channel), SHARP_CLIMB.rows - HEAT_UP_ROWS
-    timeline = timeline.step(
-        {
-            "_drops_out": f"{reading} IS NULL AND lag({reading}) {timeline.in_order} IS NOT NULL",
-            # A minute from now this will be the reading that the climb is measured against.
-            "_no_baseline": f"lag({reading}, {lead_in}) {timeline.in_order} IS NULL",
-        },
-        before=lead_in,
-    )
-    so_far, long_ago = (f"count_if(_drops_out) {timeline.over_rows(None, end)}" for end in (0, -_DROPOUT_HISTORY))
-    dropout_rate = f"({so_far} - {long_ago}) / least({POSITION} + 1, {_DROPOUT_HISTORY})"
-    timeline = timeline.step({"_dropout_rate": dropout_rate}, before=_DROPOUT_HISTORY)
-
     thirds = [[end * HEAT_UP_ROWS // 3 - back for back in range(_LEVEL_ROWS)] for end in (1, 2, 3)]
     measures = {
         **{f"reading_{n}": nth_reading(n) for third in thirds for n in third},
-        "rows_left": lowest(f"if(row_no <= {lead_in} AND no_baseline, row_no - 1, NULL)"),
-        "dropout_rate": first("dropout_rate"),
         "settled_temp": last("reading"),
     }
-    heat_ups = find_heat_ups(timeline, channel, measures, no_baseline="_no_baseline", dropout_rate="_dropout_rate")
+    heat_ups = find_heat_ups(timeline, channel, measures)
 
     early, middle, late = (
         f"sort_array(array({', '.join(f'reading_{n}' for n in third)}))[{_LEVEL_ROWS // 2}]" for third in thirds
     )
-    likely_rows = "least(rows_left, try_divide(ln(2), dropout_rate))"
-    share = f"coalesce(1 - exp(-{likely_rows} / {HEAT_UP_ROWS}), 1)"
-    return heat_ups.with_columns(share=share).frame.selectExpr(
+    return heat_ups.frame.selectExpr(
         *quote_all(timeline.keys),
         "first_index",
         f"reading_{HEAT_UP_ROWS} AS early_temp",
         "settled_temp",
-        f"array(share, share * ({middle} - {early}), share * ({late} - {middle})) AS x",
+        f"array(1D, {middle} - {early}, {late} - {middle}) AS x",
         f"{FOLD} AS fold",
     )
 

@@ -10,7 +10,7 @@ from heatrun.jobs.report import smoothed
 from heatrun.operators.channels import reading_columns
 from heatrun.operators.intervals import SECOND, with_second
 from heatrun.operators.thinning import thin_curve
-from heatrun.rig import CHANNELS, COATINGS, INDEX, MIDDLE_READINGS, OUTDOOR_SHEET_HEADERS, RUN, SAMPLE_KEY
+from heatrun.rig import CHANNELS, COATINGS, INDEX, MIDDLE_READINGS, OUTDOOR_SHEET_HEADERS, RUN, SAMPLE_KEY, chart_title
 from heatrun.sources.tables import read_table
 
 _AXIS_PADDING_SECONDS = 180
@@ -25,7 +25,7 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     curves = rows_of(
         {
             "label": text(label),
-            "chart": text(f"{name} Performance"),
+            "chart": text(chart_title(name)),
             "clock_seconds": "clock_seconds",
             "temperature": channel,
         }

@@ -11,7 +11,7 @@ from heatrun.operators.ordered import Ordered, earlier, later
 from heatrun.operators.outliers import SPIKE_RULE, array_tallies, array_verdicts
 from heatrun.rig import FILE_KEY, PROBE_GROUPS, RUN
 from heatrun.sources.deliveries import dated_logs, latest_deliveries, log_folders
-from heatrun.sources.folders import list_files, read_files
+from heatrun.sources.folders import RunFolders, read_files
 from heatrun.sources.log_text import IS_READABLE, data_lines, number_in, parse_bodies, probe_means
 from heatrun.sources.master import ledger_names, stored_files
 from heatrun.sources.shared import new_workspace
@@ -43,14 +43,14 @@ def discover_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files in the run folders that ingest turns away, with the reason and the first bad line."""
-    candidates = list_files(spark, log_folders(spark, data_dir, IS_INGEST_CANDIDATE))
-    judged = check_names(parse_bodies(read_files(candidates)))
+    folders = RunFolders(spark, log_folders(spark, data_dir, IS_INGEST_CANDIDATE))
+    judged = check_names(parse_bodies(folders.read(folders.listing(), opened=IS_LOG)))
     return judged.where(f"NOT {IS_READABLE}").selectExpr(*FILE_KEY, "problem AS reason", "bad_line_no")
 
 
 def scan_log_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable logs in the run folders as one long table of probe readings, each read by its own header."""
-    logs = parse_bodies(read_files(list_files(spark, log_folders(spark, data_dir, IS_LOG))))
+    logs = parse_bodies(read_files(spark, log_folders(spark, data_dir, IS_LOG)))
     lines = data_lines(logs.where(IS_READABLE), [*FILE_KEY, "header"])
     cells = lines.selectExpr("*", "posexplode(header) AS (_column, probe)").where(f"probe != {text(TIME_HEADER)}")
     return cells.selectExpr(

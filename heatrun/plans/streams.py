@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.rig import INDEX, RUN
 from heatrun.sources.master import MasterStore
+from heatrun.sources.outputs import publish
 from heatrun.sources.shared import new_workspace
+from heatrun.streaming.charts import count_markers, read_charts
 from heatrun.streaming.ingest import ingest_deliveries
-from heatrun.streaming.live import follow_tests
+from heatrun.streaming.live import follow_samples, follow_tests
 from heatrun.streaming.loggers import compare_live_loggers, read_comparison
-from heatrun.streaming.report import maintain_report, read_report
+from heatrun.streaming.report import read_report
 from heatrun.streaming.runner import ARRIVAL_MICROS, replay
 from heatrun.streaming.signals import alert_on_spikes, read_alerts, read_smoothed, smooth_samples
 from heatrun.streaming.wall_clock import read_sessions, read_windows, summarise_windows, track_sessions
@@ -45,7 +47,14 @@ def stream_logging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_steady_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steady-state report after it has followed all master rows as they arrived."""
-    return read_report(spark, replay(spark, data_dir, {"master_logs": _SOME_LATE}, maintain_report))
+    return read_report(spark, replay(spark, data_dir, {"master_logs": _SOME_LATE}, follow_samples))
+
+
+def stream_live_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curves and plateau markers of the two live charts, after they have followed all master rows."""
+    location = replay(spark, data_dir, {"master_logs": _SOME_LATE}, partial(follow_samples, charts=True))
+    publish(count_markers(spark, location), f"{location}/marker_counts")
+    return read_charts(spark, location)
 
 
 def stream_smoothers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,18 @@
 """What the streaming jobs have stored once all rows have arrived, in DuckDB's SQL."""
 
+from heatrun.plans.common_sql import PLATEAUS
 from heatrun.plans.loggers_sql import LOGGER_CELLS
 from heatrun.plans.steady_state_sql import STEADY_STATE_REPORT
 
 STREAM_STEADY_STATE_REPORT = STEADY_STATE_REPORT
 
+STREAM_LIVE_CHARTS = f"""WITH {PLATEAUS}
+SELECT s.series_id, index_sample, s.coating || ' Performance' AS chart, clock,
+       coated AS coated_temp, control AS control_temp, segment_no,
+       CASE index_sample WHEN first_index THEN 'Stable Start' WHEN last_index THEN 'Stable End' END AS marker
+FROM smooth s LEFT JOIN plateaus p
+  ON s.series_id = p.series_id AND s.coating = p.coating AND index_sample BETWEEN first_index AND last_index"""
+
 STREAM_SPIKE_ALERTS = f"""WITH {LOGGER_CELLS},
 changes AS (
     SELECT series_id, probe, index_sample, a AS reading,

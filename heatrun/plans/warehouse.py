@@ -6,11 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatrun.functions.file_names import IS_INGEST_CANDIDATE
 from heatrun.functions.sql import aggregate
-from heatrun.jobs.warehouse import VALUES, append_rows, current_samples, load_master, merge_master
+from heatrun.jobs.warehouse import VALUES, append_rows, current_samples, ingest_and_load, load_master, merge_master
 from heatrun.rig import RUN, SAMPLE_KEY
+from heatrun.sources.deliveries import log_folders
+from heatrun.sources.master import restore_master
 from heatrun.sources.shared import new_workspace
-from heatrun.sources.tables import read_raw
+from heatrun.sources.tables import MASTER_COLUMNS, read_raw
 
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +48,14 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*SAMPLE_KEY, *VALUES, "outcome")
 
 
+def ingest_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the waiting logs, load the samples that the warehouse lacks, and read that load back."""
+    store, folders = restore_master(spark, data_dir), log_folders(spark, data_dir, IS_INGEST_CANDIDATE)
+    with _working_copy(spark, data_dir) as table:
+        load = ingest_and_load(spark, folders, store.location, table)
+        return spark.table(table).where(f"load_id = {load.load_id}").select(*MASTER_COLUMNS)
+
+
 @contextmanager
 def _working_copy(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """The name of a new table that holds the earlier loads; the input table is never written to.

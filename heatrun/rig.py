@@ -35,6 +35,15 @@ COATINGS = {
 }
 COATED_CHANNELS = {name: coating.coated for name, coating in COATINGS.items()}
 
+# What the live charts call a plateau's first and last sample.
+START_MARKER, END_MARKER = "Stable Start", "Stable End"
+
+
+def chart_title(coating: str) -> str:
+    """The title of a coating's live chart."""
+    return f"{coating} Performance"
+
+
 # The first logger's probes: column prefix per master channel, then the columns in wiring order.
 COMPILED_GROUPS = {
     "aa03_temp": "aa03",

@@ -3,6 +3,9 @@
 They decide how work is split, never which rows a result holds.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.heatrun.blockRows"
@@ -33,7 +36,7 @@ def fan_in(spark: SparkSession) -> int:
 
 
 def run_buckets(spark: SparkSession) -> int:
-    """Into how many hash buckets a new stored table sorts its runs."""
+    """Into how many hash buckets stored tables sort the runs of new rows; rounded down to a power of two."""
     return _setting(spark, RUN_BUCKETS, default=8 if is_local(spark) else task_count(spark), least=1)
 
 
@@ -49,6 +52,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give some of Spark's own settings other values for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _setting(spark: SparkSession, name: str, default: int, least: int) -> int:
     value = int(spark.conf.get(name, str(default)))
     if value < least:

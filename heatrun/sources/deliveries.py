@@ -1,14 +1,22 @@
 """The archive of file deliveries: choosing among a file's versions, and restoring run folders from it."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.file_names import log_start
 from heatrun.functions.sql import with_columns
-from heatrun.rig import FILE_KEY
+from heatrun.rig import FILE_KEY, RUN
 from heatrun.settings import task_count
-from heatrun.sources.folders import write_files
 from heatrun.sources.log_text import IS_READABLE, parse_bodies
-from heatrun.sources.shared import new_workspace
+from heatrun.sources.shared import new_workspace, qualified
 from heatrun.sources.tables import read_raw
 
 
@@ -22,11 +30,6 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return _one_per_file(deliveries, "arrived_at, file_id")
 
 
-def first_usable_deliveries(parsed: DataFrame) -> DataFrame:
-    """Each file's earliest delivery without a problem or, if all have one, its earliest."""
-    return _one_per_file(parsed, f"NOT {IS_READABLE}, arrived_at, file_id")
-
-
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """Split every delivery's body, spreading the work evenly whatever the archive's layout."""
     return parse_bodies(deliveries.repartition(task_count(deliveries.sparkSession), "file_id"))
@@ -39,9 +42,29 @@ def dated_logs(deliveries: DataFrame) -> DataFrame:
 
 
 def restore_folders(files: DataFrame) -> str:
-    """Unpack archived ``(series_id, file_name, body)`` rows into run folders on shared storage; return their root."""
-    root = new_workspace(files.sparkSession, "run-folders")
-    write_files(files, root)
+    """Unpack archived ``(series_id, file_name, body)`` rows into new run folders on shared storage; return their root.
+
+    Spark's writers choose their own names, but a restored file has to have the name it was delivered under. A large one
+    may come in several rows, which have to follow each other within one partition.
+    """
+    root = qualified(files.sparkSession, new_workspace(files.sparkSession, "run-folders"))
+    # PyArrow knows the stores of Hadoop's s3a and s3n as s3.
+    uri = quote(re.sub(r"\As3[an]:", "s3:", root), safe="/:@")
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = fs.FileSystem.from_uri(uri)
+        unfinished = f"{base}/_unpacking-{uuid.uuid4().hex}"
+        for (run, name), parts in groupby((row for rows in batches for row in rows.to_pylist()), itemgetter(*FILE_KEY)):
+            if "/" in name or name in ("", ".", ".."):
+                raise ValueError(f"{name!r} is not a base name")
+            filesystem.create_dir(folder := f"{base}/{RUN}={run}")
+            with filesystem.open_output_stream(unfinished, compression=None) as stream:
+                stream.writelines(part["body"] for part in parts)
+            filesystem.move(unfinished, f"{folder}/{name}")
+        yield from ()
+
+    unpacked = files.selectExpr(*FILE_KEY, "binary(body) AS body").mapInArrow(unpack, f"{RUN} bigint")
+    unpacked.write.format("noop").mode("append").save()
     return root
 
 

@@ -1,113 +1,124 @@
-"""Run folders as tables: list them, read chosen files, write files.
+"""The files in run folders, listed and read by Spark's own file source.
 
-Spark's own file source keeps the whole listing on one machine, reads every file before a join can
-discard it, and passes over empty files and names starting with ``_`` or ``.``. Here the listing is a
-DataFrame built by the executors. An incremental job can so subtract its ledger first and open only
-what is new, and no file goes unreported. Each single file must fit into a task's memory.
+Run folders are given as a root with one ``series_id=<n>`` folder per run, or as a table of ``(series_id, folder)``.
 """
 
-import re
-import uuid
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from datetime import datetime
+from functools import cached_property
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from heatrun.functions.sql import text
+from heatrun.functions.sql import text, with_columns
+from heatrun.operators.sizing import broadcast_if_small, lookup_side, measured_checkpoint
 from heatrun.rig import FILE_KEY, RUN
-from heatrun.settings import task_count
-from heatrun.sources.filesystems import FileSystems
-from heatrun.sources.shared import exists, qualified
-
-_RUN_FOLDER = re.compile(rf"{RUN}=(-?[0-9]+)")
-_HAS_SCHEME = text(r"\A[a-z][a-z0-9+.-]*:/")
-_BATCH_BYTES = 16 * 2**20
-
-
-def run_folders(spark: SparkSession, folders: str | DataFrame) -> DataFrame:
-    """``(series_id, folder)``, from a table with those columns or from a root with ``series_id=<n>`` folders."""
-    if isinstance(folders, DataFrame):
-        # A path without a scheme means the session's default file system, not each executor's own disk.
-        top, here = (text(qualified(spark, base).rstrip("/") + end) for base, end in (("/", ""), (".", "/")))
-        base = f"CASE WHEN folder RLIKE {_HAS_SCHEME} THEN '' WHEN startswith(folder, '/') THEN {top} ELSE {here} END"
-        return folders.selectExpr(RUN, f"concat({base}, folder) AS folder").distinct()
-    root, stores = qualified(spark, folders), FileSystems.of(spark)
-    if not exists(spark, root):
-        raise FileNotFoundError(f"There are no run folders at {root}")
-
-    def discover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            names = (entry.base_name for entry in stores.entries(root) if entry.type == fs.FileType.Directory)
-            runs = [match for match in map(_RUN_FOLDER.fullmatch, names) if match]
-            ids = pa.array([int(match[1]) for match in runs], pa.int64())
-            yield pa.record_batch({RUN: ids, "folder": pa.array([f"{root}/{match[0]}" for match in runs], pa.string())})
-
-    return spark.range(1, numPartitions=1).mapInArrow(discover, f"{RUN} bigint, folder string")
-
-
-def list_files(spark: SparkSession, folders: str | DataFrame) -> DataFrame:
-    """A row per file in the run folders: ``series_id``, ``folder``, ``file_name`` and ``size_bytes``."""
-    stores = FileSystems.of(spark)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, folder in enumerate(batch["folder"].to_pylist()):
-                files = [entry for entry in stores.entries(folder) if entry.is_file]
-                yield (
-                    batch.take(pa.repeat(row, len(files)))
-                    .append_column("file_name", pa.array([file.base_name for file in files], pa.string()))
-                    .append_column("size_bytes", pa.array([file.size for file in files], pa.int64()))
-                )
-
-    spread = run_folders(spark, folders).repartition(task_count(spark), RUN)
-    return spread.mapInArrow(list_folders, f"{RUN} bigint, folder string, file_name string, size_bytes bigint")
-
-
-def read_files(listing: DataFrame) -> DataFrame:
-    """``series_id``, ``file_name`` and the binary ``body`` of each listed file, spread evenly over tasks."""
-    stores = FileSystems.of(listing.sparkSession)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start, bodies, held = 0, [], 0
-            for row, file in enumerate(batch.to_pylist(), start=1):
-                filesystem, folder = stores.locate(file["folder"])
-                with filesystem.open_input_stream(f"{folder}/{file['file_name']}", compression=None) as stream:
-                    bodies.append(stream.readall())
-                held += len(bodies[-1])
-                if held >= _BATCH_BYTES or row == batch.num_rows:
-                    names = batch.slice(start, len(bodies)).select(FILE_KEY)
-                    yield names.append_column("body", pa.array(bodies, pa.binary()))
-                    start, bodies, held = row, [], 0
-
-    spread = listing.select(*FILE_KEY, "folder").repartition(task_count(listing.sparkSession), *FILE_KEY)
-    return spread.mapInArrow(read, f"{RUN} bigint, file_name string, body binary")
-
-
-def write_files(files: DataFrame, root: str) -> None:
-    """Write each ``(series_id, file_name, body)`` into its run's folder below a new ``root``.
-
-    A large file may come in several rows, which have to follow each other within one partition.
-    A file gets its name only once it is complete, so a lost or repeated task leaves none half written.
-    """
-    root, stores = qualified(files.sparkSession, root), FileSystems.of(files.sparkSession)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = stores.locate(root)
-        unfinished = f"{base}/_writing-{uuid.uuid4().hex}"
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (run, name), parts in groupby(rows, itemgetter(*FILE_KEY)):
-            if "/" in name or name in ("", ".", ".."):
-                raise ValueError(f"{name!r} is not a base name")
-            filesystem.create_dir(folder := f"{base}/{RUN}={run}")
-            with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                for part in parts:
-                    stream.write(part["body"])
-            filesystem.move(unfinished, f"{folder}/{name}")
-        yield from ()
-
-    written = files.selectExpr(*FILE_KEY, "binary(body) AS body").mapInArrow(write, f"{RUN} bigint")
-    written.write.format("noop").mode("append").save()
+from heatrun.settings import broadcast_rows, overridden, task_count
+from heatrun.sources.shared import copy_file, exists, hidden_files, input_files, literally, new_workspace, qualified
+
+FILE_VERSION = ("path", "size_bytes", "modified_at")
+
+# Loggers write no checksums, and looking for one fails on a local name with a colon.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_RUN_FOLDER = text(rf"\A{RUN}=(-?[0-9]+)\z")
+_VERSION_OF_FILE = ("path", "length AS size_bytes", "modificationTime AS modified_at")
+
+
+def path_of(uri: str) -> str:
+    """The ``path`` of a listing, from the escaped form in which Spark names a scanned file."""
+    return f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([^:/]+):///', '$1:/')"
+
+
+class RunFolders:
+    """The files in some run folders whose names match the glob ``names``. They are listed once, in parallel."""
+
+    def __init__(self, spark: SparkSession, folders: str | DataFrame, names: str = "*"):
+        self.spark, self._names, self._runs = spark, names, None
+        if isinstance(folders, DataFrame):
+            given = folders.selectExpr(f"bigint({RUN})", "folder").distinct().toLocalIterator()
+            runs = [(run, qualified(spark, folder)) for run, folder in given if exists(spark, folder)]
+            self._runs = lookup_side(spark.createDataFrame(runs, f"{RUN} bigint, folder string").distinct())
+            self._roots = sorted({folder for _, folder in runs})
+        elif exists(spark, folders):
+            self._roots = [qualified(spark, folders)]
+        else:
+            raise FileNotFoundError(f"There are no run folders at {folders}")
+
+    def scan(self, source: str, **options: str) -> DataFrame:
+        """The files that are neither empty nor hidden, through one of Spark's readers."""
+        reader = self.spark.read.options(pathGlobFilter=self._names, recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
+        with overridden(self.spark, {_LISTING_TASKS: task_count(self.spark)}):
+            return reader.load([literally(root) for root in self._roots], source, **options)
+
+    def listing(self) -> DataFrame:
+        """Per file: ``series_id``, ``file_name``, ``path`` and ``hidden``, from Spark's index and without a scan.
+
+        The index has the empty files, but not the ``hidden`` ones, whose names start with ``_`` or ``.``.
+        """
+        files = input_files(self._files).selectExpr(f"{path_of('value')} AS path", "false AS hidden")
+        within = f"{RUN}=*" if self._runs is None else None
+        if paths := [(path,) for root in self._roots for path in hidden_files(self.spark, root, within, self._names)]:
+            hidden = self.spark.createDataFrame(paths, "path string").join(files, "path", "left_anti")
+            files = files.union(hidden.selectExpr("path", "true"))
+        return self._located(files)
+
+    def changed_since(self, bound: datetime, retries: DataFrame) -> DataFrame:
+        """A listing of the files, neither hidden nor empty, that were modified after ``bound`` or are to be retried.
+
+        ``retries`` has files as :meth:`read` gave them. One that still has that size and time is left out.
+        """
+        is_recent = f"_metadata.file_modification_time > timestamp_seconds({int(bound.timestamp())})"
+        files = self._files.where(f"{is_recent} OR {self._may_be_among(retries, retries.count())}")
+        files = files.selectExpr(*_VERSION_OF_FILE).join(retries, list(FILE_VERSION), "left_anti")
+        return self._located(files.selectExpr("path", "false AS hidden"))
+
+    def read(self, listing: DataFrame | None = None, opened: str = "true") -> DataFrame:
+        """Add ``size_bytes``, ``modified_at`` and the binary ``body`` to all files, or to some rows of a listing.
+
+        Files that are empty, have vanished or fail the condition ``opened`` get an empty body, and neither size nor
+        time. A single file must fit into a task's memory.
+        """
+        counts = {"n_opened": f"count_if({opened})", "n_hidden": f"count_if(({opened}) AND hidden)"}
+        files, seen = measured_checkpoint(self.listing() if listing is None else listing, **counts)
+        wanted = files.where(opened)
+        bodies = self._files if listing is None else self._files.where(self._may_be_among(wanted, seen["n_opened"]))
+        bodies = bodies.selectExpr(*_VERSION_OF_FILE, "content AS body")
+        if seen["n_hidden"]:
+            bodies = bodies.union(self._read_hidden(wanted.where("hidden")).selectExpr(*_VERSION_OF_FILE, "content"))
+        found = bodies.join(broadcast_if_small(wanted, seen["n_opened"]), "path")
+        others = with_columns(files.join(found.select("path"), "path", "left_anti"), {"body": "binary('')"})
+        return found.unionByName(others, allowMissingColumns=True).drop("hidden")
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self.scan("binaryFile", ignoreMissingFiles="true")
+
+    def _may_be_among(self, files: DataFrame, n_files: int) -> str:
+        """A filter by which Spark drops all other files from a scan; it lets all pass if these are too many to name."""
+        if not n_files or n_files > broadcast_rows(self.spark):
+            return "true" if n_files else "false"
+        hashes = files.selectExpr("concat_ws(', ', collect_list(concat(xxhash64(path), 'L')))").first()[0]
+        return f"xxhash64({path_of('_metadata.file_path')}) IN ({hashes})"
+
+    def _located(self, files: DataFrame) -> DataFrame:
+        """Add ``series_id`` and ``file_name`` to the rows whose ``path`` lies right in a run folder."""
+        files = with_columns(files, {"file_name": "substring_index(path, '/', -1)"})
+        files = with_columns(files, {"folder": "left(path, length(path) - length(file_name) - 1)"})
+        if self._runs is not None:
+            return files.join(self._runs, "folder").drop("folder")
+        below_root = f"substr(folder, {len(self._roots[0].rstrip('/')) + 2})"
+        run = f"try_cast(regexp_extract({below_root}, {_RUN_FOLDER}) AS bigint)"
+        return with_columns(files, {RUN: run}).where(f"{RUN} IS NOT NULL").drop("folder")
+
+    def _read_hidden(self, files: DataFrame) -> DataFrame:
+        """No reader of Spark's opens a hidden name, so these stray files are copied to plain ones first."""
+        folder = new_workspace(self.spark, "hidden-files")
+        copies = files.selectExpr("path", "sha2(path, 256) AS copy").distinct()
+        for path, copy in copies.toLocalIterator():
+            copy_file(self.spark, path, f"{folder}/{copy}")
+        bodies = self.spark.read.load(folder, "binaryFile")
+        return bodies.selectExpr("_metadata.file_name AS copy", "* EXCEPT (path)").join(copies, "copy")
+
+
+def read_files(spark: SparkSession, folders: str | DataFrame, names: str = "*") -> DataFrame:
+    """``series_id``, ``file_name`` and the binary ``body`` of every file in the run folders that matches a glob."""
+    return RunFolders(spark, folders, names).read().select(*FILE_KEY, "body")

@@ -1,11 +1,10 @@
 """The cluster's shared storage: where checkpoints and working files go."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.settings import is_local
 
@@ -13,6 +12,7 @@ from heatrun.settings import is_local
 STREAM_CHECKPOINT = "_checkpoint"
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,19 +47,17 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def literally(location: str) -> str:
+    """A location for Spark's readers, which would take some of its characters for a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", location)
+
+
 def matching_paths(spark: SparkSession, location: str, pattern: str) -> list[str]:
     """The paths below ``location`` that match a glob pattern."""
-    filesystem, path = _resolve(spark, f"{location}/{pattern}")
+    filesystem, path = _resolve(spark, f"{literally(location)}/{pattern}")
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
-def last_matches_first(spark: SparkSession, location: str, pattern: str) -> Iterator[str]:
-    """:func:`matching_paths` in descending order, fetched from the JVM only as far as they are needed."""
-    filesystem, path = _resolve(spark, f"{location}/{pattern}")
-    found = filesystem.globStatus(path) or ()
-    return (found[place].getPath().toString() for place in reversed(range(len(found))))
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, path = _resolve(spark, location)
@@ -72,18 +70,29 @@ def is_filled_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path) and filesystem.getFileStatus(path).getLen() > 0
 
 
-def create_file(spark: SparkSession, location: str, content: str = "") -> None:
-    """Create a small text file, failing if it exists."""
-    filesystem, path = _resolve(spark, location)
-    with closing(filesystem.create(path, False)) as stream:
-        stream.write(content.encode())
+def input_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as the column ``value``, without a trip through Python. Empty files are among them."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
 
 
-def read_file(spark: SparkSession, location: str) -> str:
-    """The content of a small text file."""
-    filesystem, path = _resolve(spark, location)
-    with closing(filesystem.open(path)) as stream:
-        return stream.readAllBytes().decode()
+def hidden_files(spark: SparkSession, location: str, subfolders: str | None, names: str) -> list[str]:
+    """The paths of the files that match ``names`` and start with ``_`` or ``.``, in a folder or its subfolders."""
+    if names[0] not in "*?[{_.":
+        return []
+    hadoop, (filesystem, folders) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, location)
+    if subfolders:
+        folders = hadoop.FileUtil.stat2Paths(filesystem.listStatus(folders, hadoop.GlobFilter(subfolders)))
+    wanted, found = hadoop.GlobFilter(names), filesystem.listStatus(folders, hadoop.GlobFilter("[_.]*"))
+    return [status.getPath().toString() for status in found if status.isFile() and wanted.accept(status.getPath())]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new location."""
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_resolve(spark, source), *_resolve(spark, target), False, settings)
 
 
 def _resolve(spark: SparkSession, location: str):

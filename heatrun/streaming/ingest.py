@@ -1,23 +1,58 @@
 """Continuous ingest of arriving logs into a stored master."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterator
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from heatrun.functions.file_names import IS_INGEST_CANDIDATE
-from heatrun.jobs.ingest import ingest_folders, next_indexes, note_files, record_rejected
-from heatrun.operators.logs import check_names, clean_logs
-from heatrun.rig import FILE_KEY
-from heatrun.sources.deliveries import first_usable_deliveries, parse_deliveries
+from heatrun.functions.file_names import IS_INGEST_CANDIDATE, IS_LOG
+from heatrun.functions.sql import with_columns
+from heatrun.jobs.ingest import IngestResult, ingest_folders
+from heatrun.operators.logs import ledger_entries, numbered_lines, with_kept_lines
+from heatrun.operators.sizing import broadcast_if_small, checkpoint, measured_checkpoint
+from heatrun.rig import FILE_KEY, RUN
+from heatrun.sources.folders import FILE_VERSION, RunFolders
+from heatrun.sources.log_text import IS_READABLE
 from heatrun.sources.master import MasterStore
-from heatrun.sources.shared import new_workspace
-from heatrun.streaming.runner import POLL_INTERVAL, start_job
+from heatrun.sources.shared import STREAM_CHECKPOINT, exists, literally, matching_paths, new_workspace
+from heatrun.streaming.arrivals import first_readable_logs
+from heatrun.streaming.runner import POLL_INTERVAL, Chain, start_file_sink, start_job
 
 log = logging.getLogger(__name__)
 
-Follower = Callable[[MasterStore], None]
+SWEEP_EVERY = 20
+
+# How far a store's clock may be behind ours, or a file's time before its appearance, without waiting for a sweep.
+_CLOCK_SLACK = timedelta(minutes=1)
+_PLACED = f"{RUN} bigint, file_name string, pass_id bigint, n_kept bigint, first_index bigint"
+
+
+class FolderWatcher:
+    """Ingest passes that look only at what has changed, with a full sweep at first and after every ``sweep_every``.
+
+    Between sweeps a poll takes the files modified since the last one, and rejected files that have changed. If there
+    are none, it opens no file and reads nothing of the ledger. A file that lands with an old time waits for a sweep.
+    """
+
+    def __init__(self, spark: SparkSession, folders: str | DataFrame, master: str, sweep_every: int = SWEEP_EVERY):
+        self._ingest, self._sweep_every = partial(ingest_folders, spark, folders, master), sweep_every
+        self._n_polls, self._bound, self._retries = 0, None, None
+
+    def poll(self) -> IngestResult:
+        """Make the next pass."""
+        started, is_sweep = datetime.now(UTC), self._n_polls % self._sweep_every == 0
+        changed = partial(RunFolders.changed_since, bound=self._bound, retries=self._retries)
+        result = self._ingest(choose=RunFolders.listing if is_sweep else changed)
+        retries = result.files.where(f"{IS_LOG} AND NOT {IS_READABLE}").select(*FILE_VERSION)
+        if not is_sweep:
+            retries = retries.union(self._retries.join(result.files.select("path"), "path", "left_anti"))
+        self._n_polls, self._bound, self._retries = self._n_polls + 1, started - _CLOCK_SLACK, checkpoint(retries)
+        return result
 
 
 def watch_folders(
@@ -25,49 +60,61 @@ def watch_folders(
     folders: str | DataFrame,
     master_location: str,
     every: str | None = POLL_INTERVAL,
-    then: Follower | None = None,
+    sweep_every: int = SWEEP_EVERY,
 ) -> StreamingQuery:
-    """Make an ingest pass over the run folders at every poll, ``then`` hand on the master.
+    """Poll the run folders with a :class:`FolderWatcher`.
 
-    Spark's file stream would deliver each path only once, and so lose a log that is first seen empty. Each poll
-    instead lists the folders and retries whatever the ledger lacks. All progress lies in the master and its
-    ledger, so the job can take over from single passes or a migration, and resumes after any stop.
+    Spark's file stream would deliver each path only once, and so lose a log that is first seen empty. All progress lies
+    in the master and its ledger, so the job can take over from single passes or a migration, and resumes after a stop.
     """
-
-    def poll(tick: DataFrame, number: int) -> None:
-        store = MasterStore(spark, master_location)
-        record_rejected(store, ingest_folders(spark, folders, master_location))
-        if then:
-            then(store)
-
+    watcher = FolderWatcher(spark, folders, master_location, sweep_every)
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return start_job(ticks, poll, new_workspace(spark, "polls"), every)
+    return start_job(ticks, lambda tick, number: watcher.poll(), new_workspace(spark, "polls"), "polls", every)
 
 
-def ingest_deliveries(
-    deliveries: DataFrame, master_location: str, every: str | None = POLL_INTERVAL, then: Follower | None = None
-) -> StreamingQuery:
+def ingest_deliveries(deliveries: DataFrame, master_location: str, every: str | None = POLL_INTERVAL) -> Chain:
     """Ingest the first readable delivery of each log, once, with an index that continues across batches.
 
-    Files are numbered in order of arrival, so a late one goes to the end instead of being dropped.
-    Misnamed and unreadable deliveries are listed in the batch's report and do not stop the stream.
+    A first query keeps each file's name in its state and writes the cleaned log to the master's table ``logs``, through
+    Spark's exactly-once file sink. Misnamed and unreadable deliveries are listed there with their ``problem``. A second
+    query keeps each run's next index in its state, sees one count per file, and appends the numbered lines. Files are
+    numbered in order of arrival, so a late one goes to the end instead of being dropped.
     """
+    spark = deliveries.sparkSession
+    store = MasterStore(spark, master_location)
+    if matching_paths(spark, master_location, "*") and not exists(spark, f"{master_location}/{STREAM_CHECKPOINT}"):
+        raise ValueError(f"{master_location} holds data but no stream checkpoint; give the job a location of its own")
+    cleaned = with_kept_lines(first_readable_logs(deliveries.where(IS_INGEST_CANDIDATE)), keep=["arrival"])
+    cleaned = with_columns(cleaned, {"pass_id": "unix_micros(current_timestamp())"})
+
+    def append(batch: DataFrame, number: int) -> None:
+        placed, seen = measured_checkpoint(batch, oldest="min(pass_id)")
+        log.info("Batch %d has %d new logs", number, seen["n"])
+        if seen["n"]:
+            logs = spark.read.schema(cleaned.schema).parquet(literally(store.table("logs")))
+            logs = logs.where(f"pass_id >= {seen['oldest']} AND {IS_READABLE}")
+            rows = numbered_lines(logs, broadcast_if_small(placed.select(*FILE_KEY, "first_index"), seen["n"]))
+            store.append(store.missing(rows), seen["oldest"])
+            entries = ledger_entries(with_columns(placed, {"pass_id": f"{seen['oldest']}L"}))
+            store.add_entries(entries.join(store.ledger(runs=placed), list(FILE_KEY), "left_anti"))
+
+    def clean() -> StreamingQuery:
+        return start_file_sink(cleaned, master_location, "logs", every, ["pass_id"])
+
+    def number() -> StreamingQuery:
+        logs = spark.readStream.schema(cleaned.schema).parquet(literally(store.table("logs"))).where(IS_READABLE)
+        counts = logs.select(*FILE_KEY, "pass_id", "n_kept", "arrival").groupBy(RUN)
+        placed = counts.applyInPandasWithState(
+            _place_files, _PLACED, "next_index bigint", "append", GroupStateTimeout.NoTimeout
+        )
+        return start_job(placed, append, master_location, "samples", every)
+
+    return Chain(every).then(clean).then(number)
+
 
-    def ingest(batch: DataFrame, number: int) -> None:
-        store = MasterStore(batch.sparkSession, master_location)
-        candidates = batch.where(IS_INGEST_CANDIDATE)
-        new = candidates.join(store.ledger(before=number, runs=candidates), list(FILE_KEY), "left_anti")
-        cleaned = clean_logs(first_usable_deliveries(check_names(parse_deliveries(new))), keep=["arrived_at"])
-        if cleaned.n_accepted < cleaned.n_files:
-            log.warning(
-                "Batch %d passed over %d misnamed or unreadable files", number, cleaned.n_files - cleaned.n_accepted
-            )
-        if cleaned.n_kept:
-            starts = next_indexes(store.files(before=number, runs=cleaned.files))
-            store.append(cleaned.master_rows(starts, ["arrived_at", "file_name"]), number)
-        if cleaned.n_files:
-            note_files(store, cleaned, number)
-        if then:
-            then(store)
-
-    return start_job(deliveries, ingest, master_location, every)
+def _place_files(run: tuple, counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    files = pd.concat(counts).sort_values(["arrival", "file_name"])
+    sizes = files["n_kept"].to_numpy()
+    ends = sizes.cumsum() + (state.get[0] if state.exists else 0)
+    state.update((int(ends[-1]),))
+    yield files.drop(columns="arrival").assign(first_index=ends - sizes)

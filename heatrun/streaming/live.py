@@ -1,12 +1,67 @@
-"""A live test from end to end: logs are ingested as they land, and the plateau report follows."""
+"""A live test from end to end: logs are ingested as they land, and the plateau report and the charts follow."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heatrun.sources.master import MasterStore
+from heatrun.functions.sql import aggregate, floor_div, with_columns
+from heatrun.operators.sizing import measured_checkpoint
+from heatrun.rig import INDEX, RUN, SAMPLE_KEY
+from heatrun.settings import task_rows
+from heatrun.sources.master import DAY, MasterStore, day_of
+from heatrun.sources.partitions import BUCKET, with_bucket
+from heatrun.sources.shared import exists, is_filled_file, literally
+from heatrun.sources.tables import MASTER_COLUMNS, MASTER_SCHEMA
+from heatrun.streaming.charts import redraw_curves
 from heatrun.streaming.ingest import ingest_deliveries, watch_folders
-from heatrun.streaming.report import refresh_report
-from heatrun.streaming.runner import POLL_INTERVAL
+from heatrun.streaming.report import Refresh
+from heatrun.streaming.runner import POLL_INTERVAL, Chain, start_file_sink, start_job
+
+log = logging.getLogger(__name__)
+
+REFRESH_INTERVAL = "5 seconds"
+
+
+def follow_master(
+    spark: SparkSession, master_location: str, location: str, every: str | None = REFRESH_INTERVAL, charts: bool = True
+) -> StreamingQuery:
+    """Keep the report and the charts at ``location`` current with a master that any job appends to.
+
+    Spark's file stream tells which samples are new. Their runs are then redone from the last place that those samples
+    cannot have changed. A missing or empty master gives a notice, and is followed once it has samples.
+    """
+    master = MasterStore(spark, master_location)
+    if master.read().isEmpty():
+        log.warning("The master at %s is missing or empty, so there is nothing to show yet", master_location)
+
+    def refresh(arrived: DataFrame, number: int) -> None:
+        extent = {"changed_from": f"min({INDEX})", "changed_to": f"max({INDEX})"}
+        changes, seen = measured_checkpoint(aggregate(arrived if number else master.read(), [RUN], extent))
+        if seen["n"]:
+            plan = Refresh.of(master, changes, location, number)
+            if charts:
+                redraw_curves(plan.tails, changes, location, number)
+            plan.write_report()
+
+    return start_job(_arriving_samples(master).select(*SAMPLE_KEY), refresh, location, "report", every)
+
+
+def store_samples(samples: DataFrame, master_location: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+    """Keep a stream of master rows as a master, each exactly once, through Spark's file sink."""
+    rows = with_bucket(with_columns(samples.select(*MASTER_COLUMNS), {DAY: day_of(INDEX)}))
+    rows = rows.repartition(BUCKET, F.expr(floor_div(INDEX, task_rows(samples.sparkSession))))
+    return start_file_sink(rows, master_location, "samples", every, [BUCKET, DAY])
+
+
+def follow_samples(
+    samples: DataFrame, location: str, every: str | None = REFRESH_INTERVAL, charts: bool = False
+) -> Chain:
+    """Store a stream of master rows in ``master`` below ``location``, and keep its report current beside it."""
+    master = f"{location}/master"
+    chain = Chain(every).then(lambda: store_samples(samples, master, every))
+    return chain.then(lambda: follow_master(samples.sparkSession, master, location, every, charts))
 
 
 def follow_tests(
@@ -15,15 +70,27 @@ def follow_tests(
     master_location: str,
     report_location: str,
     every: str | None = POLL_INTERVAL,
-) -> StreamingQuery:
+    charts: bool = False,
+) -> Chain:
     """Keep a master and its report current from run folders, or from a stream of deliveries.
 
-    The report catches up with whatever the master has committed, so the job may stop between the two.
+    The report catches up with whatever the master holds, so the job may stop between the two.
     """
+    if isinstance(logs, DataFrame) and logs.isStreaming:
+        chain = ingest_deliveries(logs, master_location, every)
+    else:
+        chain = Chain(every).then(lambda: watch_folders(spark, logs, master_location, every))
+    return chain.then(lambda: follow_master(spark, master_location, report_location, every, charts))
 
-    def report(master: MasterStore) -> None:
-        refresh_report(master, report_location)
 
-    if isinstance(logs, DataFrame) and logs.isStreaming:
-        return ingest_deliveries(logs, master_location, every, report)
-    return watch_folders(spark, logs, master_location, every, report)
+def _arriving_samples(master: MasterStore) -> DataFrame:
+    spark, samples = master.spark, master.table("samples")
+    if exists(spark, samples):
+        return spark.readStream.schema(f"{MASTER_SCHEMA}, {BUCKET} int, {DAY} int").parquet(literally(samples))
+    reader = spark.readStream.schema(MASTER_SCHEMA)
+    is_one_file = is_filled_file(spark, master.location)
+    if master.initial_paths() and not is_one_file:
+        return reader.parquet(literally(master.location))
+    # A stream takes a single file, or a folder that is yet to come, only as a pattern.
+    parent, _, name = (master.location if is_one_file else samples).rpartition("/")
+    return reader.parquet(f"{literally(parent or '.')}/{{{literally(name)}}}", recursiveFileLookup=True)

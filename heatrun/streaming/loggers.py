@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from heatrun.functions.sql import floor_div, quote, rows_of
+from heatrun.functions.sql import floor_div, quote
 from heatrun.operators.alignment import pair_by_position
 from heatrun.operators.channels import blank_non_finite
 from heatrun.rig import INDEX, RUN, SAMPLE_KEY
-from heatrun.streaming.runner import POLL_INTERVAL, start_job
-from heatrun.streaming.summaries import RunningSummary
+from heatrun.streaming.runner import POLL_INTERVAL, start_file_sink
+from heatrun.streaming.summaries import read_summary
 
 _SAMPLES_PER_MINUTE = 60
-_MINUTES_PER_DAY = 1440
+_MINUTE_KEY = f"{RUN} bigint, minute_no bigint, pair_no int"
 _SAMPLES_PER_STATE_GROUP = 3600
 
 
@@ -53,35 +53,42 @@ def compare_live_loggers(
         elif state.exists:
             state.remove()
         differences = np.abs(values[theirs[in_theirs], 1:] - values[ours[in_ours], 1:])
-        yield pd.DataFrame({RUN: key[0], INDEX: matched, **dict(zip(readings, differences.T))})
+        if len(matched):
+            yield _by_minute(matched, differences).assign(**{RUN: key[0]})
 
-    differences = (
+    minutes = (
         halves[0]
         .unionByName(halves[1])
         .selectExpr("*", f"{floor_div(INDEX, _SAMPLES_PER_STATE_GROUP)} AS state_group")
         .groupBy(RUN, "state_group")
         .applyInPandasWithState(
             match,
-            ", ".join([f"{RUN} bigint", f"{INDEX} bigint", *(f"{name} double" for name in readings)]),
+            f"{_MINUTE_KEY}, n bigint, total double, highest double",
             "indexes binary, readings binary",
             "append",
             GroupStateTimeout.NoTimeout,
         )
-        .selectExpr(
-            RUN,
-            f"{floor_div(INDEX, _SAMPLES_PER_MINUTE)} AS minute_no",
-            rows_of({"pair_no": number, "value": name} for number, name in enumerate(readings, start=1)),
-        )
     )
-    return start_job(differences, _summary(first.sparkSession, location).add, location, every, state_on_disk=True)
+    return start_file_sink(minutes, location, "comparison", every)
 
 
 def read_comparison(spark: SparkSession, location: str) -> DataFrame:
     """The comparison as of the last finished batch."""
-    return _summary(spark, location).read()
+    return read_summary(spark, f"{location}/comparison", _MINUTE_KEY, "avg_abs_difference", "max_abs_difference")
 
 
-def _summary(spark: SparkSession, location: str) -> RunningSummary:
-    keys = {RUN: "bigint", "minute_no": "bigint", "pair_no": "int"}
-    day = floor_div("minute_no", _MINUTES_PER_DAY)
-    return RunningSummary(spark, f"{location}/comparison", keys, "avg_abs_difference", "max_abs_difference", day)
+def _by_minute(indexes: np.ndarray, differences: np.ndarray) -> pd.DataFrame:
+    """Summarise rows in index order, with a column per channel pair in which NaN is missing."""
+    minutes, firsts = np.unique(indexes // _SAMPLES_PER_MINUTE, return_index=True)
+    is_present = ~np.isnan(differences)
+    counts = np.add.reduceat(is_present.astype(np.int64), firsts)
+    at = counts.nonzero()
+    return pd.DataFrame(
+        {
+            "minute_no": minutes[at[0]],
+            "pair_no": (at[1] + 1).astype(np.int32),
+            "n": counts[at],
+            "total": np.add.reduceat(np.where(is_present, differences, 0), firsts)[at],
+            "highest": np.fmax.reduceat(differences, firsts)[at],
+        }
+    )

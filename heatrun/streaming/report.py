@@ -1,97 +1,121 @@
 """The steady-state report, kept current while samples arrive in any order."""
 
-from itertools import takewhile
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from heatrun.functions.sql import aggregate, text
+from heatrun.functions.sql import aggregate, text, with_columns
 from heatrun.jobs.report import REPORT_SCHEMA, measure_plateaus, present_plateaus, smoothed
 from heatrun.operators.channels import blank_non_finite
 from heatrun.operators.ordered import Ordered
 from heatrun.operators.plateaus import REPORT_DETECTOR
-from heatrun.operators.sizing import attach, broadcast_if_small, hash_salt, measured_checkpoint
-from heatrun.rig import COATINGS, INDEX, RUN
-from heatrun.sources.commits import newest_first, read_parquet
-from heatrun.sources.keyed import KeyedTable
+from heatrun.operators.sizing import attach, broadcast_if_small, checkpoint, hash_salt, measured_checkpoint
+from heatrun.operators.timeline import Timeline
+from heatrun.rig import COATINGS, INDEX, RUN, SAMPLE_KEY
 from heatrun.sources.master import MasterStore
-from heatrun.sources.tables import MASTER_SCHEMA
-from heatrun.streaming.runner import POLL_INTERVAL, start_job
+from heatrun.sources.partitions import Revisions
 
-# Stored with each plateau: samples after the first index cannot change it or any plateau before it,
+# Stored with each row: samples after the first index cannot change the report up to the row's ``last_index``,
 # and samples before the second are not needed to find the plateaus after it.
 _BOOKMARKS = ("settled_index", "resume_index")
+# A row with this number is no plateau, but the latest place known to lie outside any.
+_BETWEEN_PLATEAUS = 0
 _TRACK = [RUN, "coating"]
+_EACH_COATING = f"explode(array({', '.join(map(text, COATINGS))})) AS coating"
+# A stretch that drifts may still become a plateau as it grows.
+_CANDIDATES = replace(REPORT_DETECTOR, max_drift=None)
 
 
-def maintain_report(samples: DataFrame, location: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
-    """Store arriving master rows and update the report after each batch."""
+@dataclass(frozen=True)
+class Refresh:
+    """What a batch of new samples puts in question.
 
-    def update(batch: DataFrame, number: int) -> None:
-        history = MasterStore(batch.sparkSession, f"{location}/samples")
-        history.append(batch, number)
-        refresh_report(history, location)
-
-    return start_job(samples, update, location, every)
-
-
-def refresh_report(master: MasterStore, location: str) -> None:
-    """Bring the stored report up to the master's last commit.
-
-    A run is recomputed only from its last plateau that the new rows cannot have changed. Later
-    plateaus are replaced, and withdrawn if they no longer qualify.
+    ``anchors`` has a row per touched run and coating: how many plateaus stand (``n_settled``) and up to which index
+    (``settled_until``). ``unsettled`` are the stored rows after that, and ``tails`` the samples needed to redo them.
     """
-    report = _table(master.spark, location)
-    first_unseen = report.next_number()
-    unseen = dict(takewhile(lambda commit: commit[0] >= first_unseen, newest_first(master.spark, master.location)))
-    if not unseen:
-        return
-    arrived = read_parquet(master.spark, MASTER_SCHEMA, list(unseen.values())) if first_unseen else master.read()
-    touched = aggregate(arrived, [RUN], {"changed_from": f"min({INDEX})"})
-    stored = report.read(runs=touched)
-    anchors, size = measured_checkpoint(_last_settled_plateaus(touched, stored))
-
-    starts = aggregate(anchors, [RUN], {"from_index": "if(count(resume_from) = count(1), min(resume_from), NULL)"})
-    anchors = broadcast_if_small(anchors, size["n"])
-    is_open = "settled_until IS NULL OR first_index > settled_until"
-    found = _plateaus(master.read_from(starts))
-    found = Ordered(found.frame.join(anchors, _TRACK), found.keys, found.order, found.at_most).where(is_open)
-    rows = found.numbered("segment_no").with_columns(segment_no="segment_no + n_settled").frame
-    report.update(max(unseen), present_plateaus(rows, _BOOKMARKS), stored.join(anchors, _TRACK).where(is_open))
+
+    table: Revisions
+    revision: int
+    anchors: DataFrame
+    unsettled: DataFrame
+    tails: DataFrame
+
+    @classmethod
+    def of(cls, master: MasterStore, changes: DataFrame, location: str, revision: int) -> Self:
+        """Plan for the runs in ``changes``, each with the lowest new index as ``changed_from``."""
+        table = _table(master.spark, location)
+        stored = table.current(runs=changes, before=revision)
+        stored = attach(stored, changes.select(RUN, "changed_from"), [RUN], hash_salt("segment_no"))
+        stored = checkpoint(with_columns(stored, {"settled": "coalesce(settled_index < changed_from, false)"}))
+        rows = stored.where("settled").unionByName(changes.selectExpr(RUN, _EACH_COATING), allowMissingColumns=True)
+        furthest = {
+            "n_settled": "coalesce(max(segment_no), 0)",
+            "settled_until": "max(last_index)",
+            "resume_from": "max_by(resume_index, last_index)",
+        }
+        anchors, size = measured_checkpoint(aggregate(rows, _TRACK, furthest))
+        earliest = "if(count(resume_from) = count(1), min(resume_from), NULL)"
+        tails = blank_non_finite(master.read_from(aggregate(anchors, [RUN], {"from_index": earliest})))
+        return cls(table, revision, broadcast_if_small(anchors, size["n"]), stored.where("NOT settled"), tails)
+
+    def write_report(self) -> None:
+        """Replace the unsettled plateaus, and withdraw those that no longer qualify."""
+        timeline = smoothed(self.tails)
+        reach = REPORT_DETECTOR.prepare(timeline, [])
+        found = measure_plateaus(_with_bookmarks(timeline, reach), at_end=_BOOKMARKS, detector=_CANDIDATES)
+        candidates = found.frame.join(self.anchors, _TRACK)
+        candidates = checkpoint(candidates.where("settled_until IS NULL OR first_index > settled_until"))
+
+        plateaus = Ordered(candidates, found.keys, found.order, found.at_most).where(REPORT_DETECTOR.accepts)
+        plateaus = plateaus.numbered("segment_no").with_columns(segment_no="segment_no + n_settled").frame
+        rows = present_plateaus(plateaus, _BOOKMARKS)
+        rows = rows.unionByName(self._places_between(candidates, reach), allowMissingColumns=True)
+        self.table.append(self.revision, rows, self.unsettled)
+
+    def _places_between(self, candidates: DataFrame, reach: Timeline) -> DataFrame:
+        """Bookmark a place near each run's end, so that a run without plateaus is not read from its start for ever.
+
+        The place lies so far back that a stretch through it which is still open is long enough to be a candidate.
+        """
+        samples, back = Timeline(self.tails.select(*SAMPLE_KEY)), REPORT_DETECTOR.min_rows + reach.after + 1
+        lookups = {
+            "place": f"lag({INDEX}, {back}) {samples.in_order}",
+            "resume_index": f"lag({INDEX}, {back + reach.before}) {samples.in_order}",
+            "following": f"lead({INDEX}) {samples.in_order}",
+        }
+        ends = samples.step(lookups, before=back + reach.before, after=1).to_frame()
+        places = ends.where("following IS NULL AND resume_index IS NOT NULL").selectExpr("*", _EACH_COATING)
+        # At most one candidate fits between the place and the end, so only the last two can cover it.
+        latest = "row_number() OVER (PARTITION BY series_id, coating ORDER BY first_index DESC)"
+        spans = with_columns(candidates, {"latest": latest}).where("latest <= 2")
+        spans = aggregate(spans, _TRACK, {"spans": "collect_list(struct(first_index, last_index))"})
+        is_covered = "exists(spans, span -> span.first_index <= place AND place <= span.last_index)"
+        places = places.join(spans, _TRACK, "left").where(f"NOT coalesce({is_covered}, false)")
+        return places.selectExpr(
+            *_TRACK,
+            f"{_BETWEEN_PLATEAUS}L AS segment_no",
+            "place AS last_index",
+            f"{INDEX} AS settled_index",
+            "resume_index",
+        )
 
 
 def read_report(spark: SparkSession, location: str) -> DataFrame:
     """The report as of the last finished batch."""
-    return _table(spark, location).read().drop(*_BOOKMARKS)
+    return _table(spark, location).current().where(f"segment_no != {_BETWEEN_PLATEAUS}").drop(*_BOOKMARKS)
 
 
-def _table(spark: SparkSession, location: str) -> KeyedTable:
+def _table(spark: SparkSession, location: str) -> Revisions:
     schema = ", ".join([REPORT_SCHEMA, *(f"{name} bigint" for name in _BOOKMARKS)])
-    return KeyedTable(spark, f"{location}/report", schema, [*_TRACK, "segment_no"])
-
-
-def _last_settled_plateaus(touched: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per touched run and coating: how many plateaus stand, where the last ends and where to resume reading."""
-    tracks = touched.selectExpr(RUN, f"explode(array({', '.join(map(text, COATINGS))})) AS coating")
-    settled = attach(stored, touched, [RUN], hash_salt("segment_no")).where("settled_index < changed_from")
-    return aggregate(
-        settled.unionByName(tracks, allowMissingColumns=True),
-        _TRACK,
-        {
-            "n_settled": "coalesce(max(segment_no), 0)",
-            "settled_until": "max(last_index)",
-            "resume_from": "max(resume_index)",
-        },
-    )
+    return Revisions(spark, f"{location}/report", schema, [*_TRACK, "segment_no"])
 
 
-def _plateaus(samples: DataFrame) -> Ordered:
-    timeline = smoothed(blank_non_finite(samples))
-    reach = REPORT_DETECTOR.prepare(timeline, [])
+def _with_bookmarks(timeline: Timeline, reach: Timeline) -> Timeline:
     first_index = f"min({INDEX}) {timeline.over_rows(None, 0)}"
     # A plateau is closed by the row after it. Otherwise the detector's own margins cover both lookups.
     bookmarks = {
         "settled_index": f"lead({INDEX}, {reach.after + 1}) {timeline.in_order}",
         "resume_index": f"coalesce(lag({INDEX}, {reach.before}) {timeline.in_order}, {first_index})",
     }
-    return measure_plateaus(timeline.step(bookmarks, after=1), at_end=_BOOKMARKS)
+    return timeline.step(bookmarks, after=1)

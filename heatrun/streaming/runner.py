@@ -1,46 +1,84 @@
 """Starting streaming jobs, and replaying stored tables through them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from heatrun.sources.shared import STREAM_CHECKPOINT, exists, matching_paths, new_workspace, shared_folder
+from heatrun.settings import overridden
+from heatrun.sources.shared import STREAM_CHECKPOINT, exists, new_workspace, shared_folder
 from heatrun.sources.tables import SCHEMAS, read_raw
 
 POLL_INTERVAL = "30 seconds"
 # A delivery's arrival as a whole number, for ordering.
 ARRIVAL_MICROS = "bigint(cast(arrived_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(24, 6)) * 1000000)"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class Chain:
+    """Streaming queries of which each reads what the one before writes, awaited and stopped like a single one."""
+
+    def __init__(self, every: str | None):
+        self._runs_once, self.queries = every is None, []
+
+    def then(self, start: Callable[[], StreamingQuery]) -> Self:
+        """Start the next query. Queries that only take what is there run one after another."""
+        try:
+            self.queries.append(start())
+            if self._runs_once:
+                self.queries[-1].awaitTermination()
+        except BaseException:
+            self.stop()
+            raise
+        return self
+
+    def awaitTermination(self) -> None:
+        """Wait until one of the queries ends, stop the others, and raise its error if it failed."""
+        try:
+            while not any(query.awaitTermination(1) for query in self.queries):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop every query."""
+        for query in self.queries:
+            query.stop()
+
+
+def start_file_sink(
+    stream: DataFrame, location: str, table: str, every: str | None, partitions: Sequence[str] = ()
+) -> StreamingQuery:
+    """Append a stream to a Parquet ``table`` below ``location``. Spark's sink ignores a batch that is replayed."""
+    writer = stream.writeStream.format("parquet").option("path", f"{location}/{table}")
+    return _start(stream.sparkSession, writer.partitionBy(*partitions), location, table, every)
 
 
 def start_job(
-    stream: DataFrame,
-    process: Callable[[DataFrame, int], None],
-    location: str,
-    every: str | None,
-    state_on_disk: bool = False,
+    stream: DataFrame, process: Callable[[DataFrame, int], object], location: str, table: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each numbered batch to ``process``, polling at ``every``; ``None`` takes what is there and stops.
+    """Hand each numbered batch to ``process``, which keeps a ``table`` below ``location`` and has to bear a replay."""
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(process), location, table, every)
 
-    ``process`` commits under the batch's number and reads only earlier commits. A batch that is
-    replayed after a stop therefore sees the same state and writes just what is still missing.
-    ``state_on_disk`` chooses the RocksDB state store over the session's, which by default uses the heap.
-    """
-    spark, progress = stream.sparkSession, f"{location}/{STREAM_CHECKPOINT}"
-    if matching_paths(spark, location, "*") and not exists(spark, progress):
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, location: str, table: str, every: str | None
+) -> StreamingQuery:
+    """Poll at ``every``; ``None`` takes what is there and stops. State is kept on disk, as none of it expires."""
+    progress = f"{location}/{STREAM_CHECKPOINT}/{table}"
+    if exists(spark, f"{location}/{table}") and not exists(spark, progress):
         raise ValueError(f"{location} holds data but no stream checkpoint; give the job a location of its own")
     shared_folder(spark)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    job = stream.writeStream.foreachBatch(process).option("checkpointLocation", progress).trigger(**trigger)
-    store = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKS_DB if state_on_disk else store)
-    try:
-        return job.start()
-    finally:
-        spark.conf.set(_STATE_STORE, store)
+    with overridden(spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def read_stream(spark: SparkSession, inbox: str, table: str) -> DataFrame:

@@ -21,8 +21,8 @@ from heatrun.operators.sizing import attach, checkpoint, hash_salt, measured_che
 from heatrun.operators.spikes import SHARP_CLIMB, Climb, flag_climbs
 from heatrun.operators.timeline import POSITION, Timeline
 from heatrun.rig import INDEX, PROBES, RUN, SAMPLE_KEY
-from heatrun.sources.commits import publish, read_appended
-from heatrun.sources.keyed import KeyedTable
+from heatrun.sources.outputs import append_new, read_if_present
+from heatrun.sources.partitions import Revisions
 from heatrun.streaming.runner import POLL_INTERVAL, start_job
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def alert_on_spikes(
 
     def alert(batch: DataFrame, number: int) -> None:
         state = _state_table(batch.sparkSession, location, PROBES)
-        carried = state.read(before=number, runs=batch).selectExpr(RUN, "inline(tail)")
+        carried = state.current(runs=batch, before=number).selectExpr(RUN, "inline(tail)")
         timeline = _continued(carried, blank_non_finite(batch.select(*SAMPLE_KEY, *PROBES)), location, number)
         probes = rows_of(
             {
@@ -51,15 +51,15 @@ def alert_on_spikes(
             for name in PROBES
         )
         flagged = flag_climbs(timeline, PROBES, climb).to_frame().where("is_new").selectExpr(RUN, probes)
-        publish(flagged.where("onset").drop("onset"), f"{location}/alerts", number)
-        state.update(number, _tails(timeline.samples, PROBES, climb.rows + 1))
+        append_new(flagged.where("onset").drop("onset"), f"{location}/alerts/batch={number}", [*SAMPLE_KEY, "probe"])
+        state.append(number, _tails(timeline.samples, PROBES, climb.rows + 1))
 
-    return start_job(samples, alert, location, every)
+    return start_job(samples, alert, location, "alerts", every)
 
 
 def read_alerts(spark: SparkSession, location: str) -> DataFrame:
     """All alerts raised so far."""
-    return read_appended(spark, f"{location}/alerts", _ALERTS)
+    return read_if_present(spark, f"{location}/alerts", _ALERTS)
 
 
 def smooth_samples(
@@ -77,7 +77,7 @@ def smooth_samples(
     def smooth(batch: DataFrame, number: int) -> None:
         state = _state_table(batch.sparkSession, location, ["reading"], "ema double", "idle_rows bigint")
         # The stored average re-enters as one reading on the last carried row, aged by the dropout it ended in.
-        carried = state.read(before=number, runs=batch).selectExpr("*", "posexplode(tail) AS (place, sample)")
+        carried = state.current(runs=batch, before=number).selectExpr("*", "posexplode(tail) AS (place, sample)")
         carried = carried.selectExpr(RUN, "sample.*", "if(place = size(tail) - 1, ema, NULL) AS blended", "idle_rows")
         fresh = batch.selectExpr(*SAMPLE_KEY, f"{finite(quote(channel))} AS reading")
         timeline = _continued(carried, with_columns(fresh, {"blended": "reading", "idle_rows": "0L"}), location, number)
@@ -87,25 +87,24 @@ def smooth_samples(
         keep = ["reading", "moving_avg", "is_new", "at", "read_at"]
         rows = checkpoint(exponential_average(timeline, {"ema": "blended"}, Decay(alpha), keep, age="idle_rows"))
 
-        publish(
-            rows.where("is_new").select(*SAMPLE_KEY, "reading", "moving_avg", "ema"), f"{location}/smoothed", number
-        )
+        new = rows.where("is_new").select(*SAMPLE_KEY, "reading", "moving_avg", "ema")
+        append_new(new, f"{location}/smoothed/batch={number}", SAMPLE_KEY)
         averages = aggregate(
             rows, [RUN], {"ema": "max_by(ema, at)", "idle_rows": "coalesce(max(at) - max(read_at), 0)"}
         )
-        state.update(number, _tails(rows, ["reading"], max(frame.before, 1)).join(averages, RUN))
+        state.append(number, _tails(rows, ["reading"], max(frame.before, 1)).join(averages, RUN))
 
-    return start_job(samples, smooth, location, every)
+    return start_job(samples, smooth, location, "smoothed", every)
 
 
 def read_smoothed(spark: SparkSession, location: str) -> DataFrame:
     """All samples smoothed so far."""
-    return read_appended(spark, f"{location}/smoothed", _SMOOTHED)
+    return read_if_present(spark, f"{location}/smoothed", _SMOOTHED)
 
 
-def _state_table(spark: SparkSession, location: str, readings: Sequence[str], *more: str) -> KeyedTable:
+def _state_table(spark: SparkSession, location: str, readings: Sequence[str], *more: str) -> Revisions:
     sample = ", ".join([f"{INDEX}: bigint", *(f"{name}: double" for name in readings)])
-    return KeyedTable(
+    return Revisions(
         spark, f"{location}/state", ", ".join([f"{RUN} bigint", f"tail array<struct<{sample}>>", *more]), [RUN]
     )
 
@@ -116,7 +115,7 @@ def _continued(carried: DataFrame, fresh: DataFrame, location: str, number: int)
     fresh = attach(fresh, reached, [RUN], hash_salt(INDEX), "left")
     fresh, seen = measured_checkpoint(fresh, late=f"count_if({INDEX} <= _reached)")
     if seen["late"]:
-        publish(fresh.where(f"{INDEX} <= _reached").drop("_reached"), f"{location}/late", number)
+        append_new(fresh.where(f"{INDEX} <= _reached").drop("_reached"), f"{location}/late/batch={number}", SAMPLE_KEY)
         log.warning("%d samples arrived after later ones and were set aside in %s/late", seen["late"], location)
     fresh = fresh.where(f"_reached IS NULL OR {INDEX} > _reached").drop("_reached")
     return Timeline(with_columns(fresh, {"is_new": "true"}).unionByName(with_columns(carried, {"is_new": "false"})))

@@ -1,48 +1,27 @@
 """Stored aggregates that accept late data for ever.
 
-A streaming aggregation would need a watermark, which drops late rows, or else keep every group in
-its state. Here the stored result is the state, and a batch rewrites only the partitions it touches.
+A streaming aggregation would need a watermark, which drops late rows, or else keep every group in its state. Here each
+batch appends the summaries of its own rows through Spark's file sink, and a group's few parts are added up on reading.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.sql import aggregate
-from heatrun.operators.sizing import checkpoint
-from heatrun.sources.keyed import KeyedTable
-
-
-@dataclass(frozen=True)
-class RunningSummary:
-    """Per ``{key: type}``: the count ``n`` of a ``value`` column, and its mean and maximum under the given names.
-
-    ``period`` is an expression over the keys that keeps old groups out of the partitions of recent ones.
-    """
+from heatrun.sources.outputs import read_if_present
 
-    spark: SparkSession
-    location: str
-    keys: Mapping[str, str]
-    mean: str
-    highest: str
-    period: str
 
-    def add(self, batch: DataFrame, number: int) -> None:
-        """Fold a numbered batch's non-null values into the summary."""
-        keys = list(self.keys)
-        figures = {"n": "count(1)", self.mean: "avg(value)", self.highest: "max(value)"}
-        fresh = checkpoint(aggregate(batch.where("value IS NOT NULL"), keys, figures))
-        stored = self._table.read(before=number, runs=fresh).join(fresh, keys, "left_semi")
-        merged = {"n": "sum(n)", self.mean: f"sum(n * {self.mean}) / sum(n)", self.highest: f"max({self.highest})"}
-        self._table.update(number, aggregate(stored.unionByName(fresh), keys, merged))
+def summarised(values: DataFrame) -> DataFrame:
+    """Replace each row's array ``values`` by the ``n``, ``total`` and ``highest`` of those that are not null."""
+    present = values.selectExpr("* EXCEPT (values)", "array_compact(values) AS values").where("size(values) > 0")
+    return present.selectExpr(
+        "* EXCEPT (values)",
+        "bigint(size(values)) AS n",
+        "aggregate(values, 0D, (total, value) -> total + value) AS total",
+        "array_max(values) AS highest",
+    )
 
-    def read(self) -> DataFrame:
-        """The summary as of the last finished batch."""
-        return self._table.read()
 
-    @property
-    def _table(self) -> KeyedTable:
-        columns = {**self.keys, "n": "bigint", self.mean: "double", self.highest: "double"}
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        return KeyedTable(self.spark, self.location, schema, list(self.keys), self.period)
+def read_summary(spark: SparkSession, location: str, keys: str, mean: str, highest: str) -> DataFrame:
+    """Per group of the schema ``keys``: the count ``n``, and the mean and the maximum under the given names."""
+    parts = read_if_present(spark, location, f"{keys}, n bigint, total double, highest double")
+    return aggregate(parts, parts.columns[:-3], {"n": "sum(n)", mean: "sum(total) / sum(n)", highest: "max(highest)"})

@@ -1,42 +1,42 @@
 """Arriving logs placed on the wall clock: a log starts at the time in its name and has a line per second."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from heatrun.functions.clocks import plus_seconds
+from heatrun.functions.clocks import plus_seconds, seconds_between
 from heatrun.functions.file_names import log_start
 from heatrun.functions.sql import aggregate, rows_of, text, with_columns
 from heatrun.operators.ordered import Ordered, earlier
 from heatrun.operators.sizing import checkpoint
-from heatrun.rig import FILE_KEY, PROBE_GROUPS, RUN
-from heatrun.sources.keyed import KeyedTable
-from heatrun.sources.log_text import IS_READABLE, parse_bodies, probe_means
-from heatrun.streaming.runner import ARRIVAL_MICROS, POLL_INTERVAL, start_job
-from heatrun.streaming.summaries import RunningSummary
+from heatrun.rig import PROBE_GROUPS, RUN
+from heatrun.sources.log_text import IS_READABLE, probe_means
+from heatrun.sources.partitions import Revisions
+from heatrun.streaming.arrivals import first_readable_logs
+from heatrun.streaming.runner import POLL_INTERVAL, start_file_sink, start_job
+from heatrun.streaming.summaries import read_summary, summarised
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def summarise_windows(
-    deliveries: DataFrame, location: str, every: str | None = POLL_INTERVAL, window: str = "10 minutes"
+    deliveries: DataFrame, location: str, every: str | None = POLL_INTERVAL, seconds: int = 600
 ) -> StreamingQuery:
-    """Keep each probe group's mean and peak per run and time window current, however late a file comes."""
-    averaged = probe_means(first_readable_logs(deliveries), PROBE_GROUPS, skip_faults=True)
+    """Keep each probe group's mean and peak per run and window of ``seconds`` current, however late a file comes."""
+    averaged = probe_means(_dated_logs(deliveries), PROBE_GROUPS, skip_faults=True)
     groups = rows_of({"probe_group": text(prefix), "readings": channel} for channel, prefix in PROBE_GROUPS.items())
-    window_start = f"window({plus_seconds('started_at', 'elapsed')}, {text(window)}).start"
-    values = (
-        averaged.selectExpr(RUN, "started_at", groups)
-        .selectExpr("*", "posexplode(readings) AS (elapsed, value)")
-        .selectExpr(RUN, f"{window_start} AS window_start", "probe_group", "value")
-    )
-    return start_job(values, _windows(deliveries.sparkSession, location).add, location, every)
+    # Windows open at these lines of a file, the first of them at or before the file's start.
+    opens = f"sequence(-int(pmod({seconds_between(_EPOCH, 'started_at')}, {seconds})), size(readings), {seconds})"
+    values = f"slice(readings, greatest(line, 0) + 1, {seconds} + least(line, 0))"
+    cut = f"inline(transform({opens}, line -> struct(line AS line, {values} AS values)))"
+    windows = averaged.selectExpr(RUN, "started_at", groups).selectExpr(RUN, "started_at", "probe_group", cut)
+    windows = windows.selectExpr(RUN, f"{plus_seconds('started_at', 'line')} AS window_start", "probe_group", "values")
+    return start_file_sink(summarised(windows), location, "windows", every)
 
 
 def read_windows(spark: SparkSession, location: str) -> DataFrame:
     """The windows as of the last finished batch."""
-    return _windows(spark, location).read()
+    keys = f"{RUN} bigint, window_start timestamp_ntz, probe_group string"
+    return read_summary(spark, f"{location}/windows", keys, "mean_temp", "max_temp")
 
 
 def track_sessions(
@@ -47,22 +47,23 @@ def track_sessions(
 
     def update(batch: DataFrame, number: int) -> None:
         fresh = checkpoint(batch)
-        stored = table.read(before=number, runs=fresh)
-        table.update(number, merge_sessions(stored.unionByName(fresh), max_pause_seconds), superseded=stored)
+        stored = checkpoint(table.current(runs=fresh, before=number))
+        merged = merge_sessions(stored.unionByName(fresh), max_pause_seconds)
+        table.append(number, merged.subtract(stored), superseded=stored.subtract(merged))
 
-    one_per_file = first_readable_logs(deliveries).selectExpr(
+    one_per_file = _dated_logs(deliveries).selectExpr(
         RUN,
         "started_at AS session_start",
         f"{plus_seconds('started_at', 'n_rows')} AS session_end",
         "1L AS n_files",
         "n_rows",
     )
-    return start_job(one_per_file, update, location, every)
+    return start_job(one_per_file, update, location, "sessions", every)
 
 
 def read_sessions(spark: SparkSession, location: str) -> DataFrame:
     """The sessions as of the last finished batch."""
-    return _sessions(spark, location).read()
+    return _sessions(spark, location).current()
 
 
 def merge_sessions(sessions: DataFrame, max_pause_seconds: int) -> DataFrame:
@@ -79,39 +80,12 @@ def merge_sessions(sessions: DataFrame, max_pause_seconds: int) -> DataFrame:
     return aggregate(grouped.frame, [RUN, "session_start"], totals)
 
 
-def first_readable_logs(deliveries: DataFrame) -> DataFrame:
-    """A stream of each dated log's first readable delivery, parsed, with its ``started_at``.
-
-    ``dropDuplicates`` would keep an arbitrary one of the deliveries that share a batch.
-    """
-
-    def earliest(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        _, file_id, body = min(min(zip(part["arrival"], part["file_id"], part["body"])) for part in arrivals)
-        if not state.exists:
-            state.update((int(file_id),))
-            yield pd.DataFrame([(*key, body)], columns=[*FILE_KEY, "body"])
-
-    readable = parse_bodies(deliveries.where(f"{log_start()} IS NOT NULL"), keep_body=True).where(IS_READABLE)
-    firsts = (
-        readable.selectExpr(*FILE_KEY, f"{ARRIVAL_MICROS} AS arrival", "file_id", "body")
-        .groupBy(*FILE_KEY)
-        .applyInPandasWithState(
-            earliest,
-            f"{RUN} bigint, file_name string, body string",
-            "file_id bigint",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return with_columns(parse_bodies(firsts), {"started_at": log_start()})
-
-
-def _windows(spark: SparkSession, location: str) -> RunningSummary:
-    keys = {RUN: "bigint", "window_start": "timestamp_ntz", "probe_group": "string"}
-    month = "date_format(window_start, 'yyyyMM')"
-    return RunningSummary(spark, f"{location}/windows", keys, "mean_temp", "max_temp", month)
+def _dated_logs(deliveries: DataFrame) -> DataFrame:
+    """The first readable delivery of each log whose name holds a real ``started_at``."""
+    firsts = first_readable_logs(deliveries.where(f"{log_start()} IS NOT NULL"))
+    return with_columns(firsts.where(IS_READABLE), {"started_at": log_start()})
 
 
-def _sessions(spark: SparkSession, location: str) -> KeyedTable:
+def _sessions(spark: SparkSession, location: str) -> Revisions:
     schema = f"{RUN} bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_files bigint, n_rows bigint"
-    return KeyedTable(spark, f"{location}/sessions", schema, [RUN, "session_start"])
+    return Revisions(spark, f"{location}/sessions", schema, [RUN, "session_start"])

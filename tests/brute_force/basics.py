@@ -89,9 +89,10 @@ def plateaus(values, smooth=90, slope_frame=(60, 59), stable=0.02, min_rows=300,
     ]
 
 
-def heat_ups(data_dir):
+def heat_ups(data_dir, skip_missing=False):
     """``(series_id, first_index, readings)`` of every heat-up."""
     for run, rows in runs(data_dir, "master_logs").items():
+        rows = [row for row in rows if not skip_missing or row["aa03_temp"] is not None]
         values = column(rows, "aa03_temp")
         climbing = [i >= 90 and (minus(value, values[i - 90]) or 0) > 5 for i, value in enumerate(values)]
         for first, last in stretches(climbing):

@@ -175,6 +175,13 @@ def ingest_logs(data_dir):
     return master_rows([file for file in logs(data_dir) if file.key not in noted], stored(data_dir))
 
 
+def ingest_to_warehouse(data_dir):
+    columns = ("series_id", "index_sample", *CHANNELS, "source_file", "clock")
+    master = [*(tuple(map(row.get, columns)) for row in table(data_dir, "master_logs")), *ingest_logs(data_dir)]
+    loaded = {(row["series_id"], row["index_sample"], row["source_file"]) for row in table(data_dir, "warehouse_temps")}
+    return [row for row in master if (row[0], row[1], row[6]) not in loaded]
+
+
 def ingest_restart(data_dir):
     noted, before = ledger(data_dir), stored(data_dir)
     new = [file for file in logs(data_dir) if file.key not in noted]

@@ -72,7 +72,7 @@ def check_heat_up_clusters(result, data_dir):
 
 
 def check_settled_temperature_forecast(result, data_dir):
-    expected = [(run, index, values[59], values[-1]) for run, index, values in heat_ups(data_dir)]
+    expected = [(run, index, values[59], values[-1]) for run, index, values in heat_ups(data_dir, skip_missing=True)]
     assert sorted(row[:4] for row in result) == sorted(expected)
     assert all(math.isfinite(row[4]) for row in result)
     if len({row[0] for row in result}) >= 10:

@@ -1,27 +1,18 @@
 """Comparing results, and changing session settings for one test."""
 
 import math
-from contextlib import contextmanager
+from pathlib import Path
 
 from heatrun import settings
 
 # Limits so low that a few hundred rows take the paths meant for huge runs and tables.
 CRAMPED = {settings.BLOCK_ROWS: 256, settings.TASK_ROWS: 20, settings.BROADCAST_ROWS: 0, settings.FAN_IN: 8}
 
+session_settings = settings.overridden
 
-@contextmanager
-def session_settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+
+def snapshot(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
 
 
 def rows_in(frame):

@@ -8,31 +8,24 @@ from pathlib import Path
 import pytest
 
 from heatrun.cli import main
-from heatrun.functions.file_names import IS_LEGACY_LOG
 from heatrun.jobs.backfill import RepairableMaster, readable_versions
 from heatrun.jobs.compile import compile_folders
 from heatrun.jobs.csv_masters import export_master, read_csv_masters, read_export
 from heatrun.jobs.handover import continue_runs, migrate_masters
-from heatrun.jobs.ingest import append_samples, ingest_folders, read_new_logs
+from heatrun.jobs.ingest import ingest_folders, plan_pass, read_new_logs
 from heatrun.jobs.loggers import compare_logger_files
 from heatrun.jobs.report import report_steady_state
 from heatrun.jobs.studies import compare_phases, load_sheets
-from heatrun.jobs.warehouse import current_samples, load_master, merge_master
+from heatrun.jobs.warehouse import current_samples, ingest_and_load, load_master, merge_master
 from heatrun.rig import INDOOR_SHEET_HEADERS
-from heatrun.settings import RUN_BUCKETS
-from heatrun.sources.commits import commit, current_version
-from heatrun.sources.deliveries import log_folders
-from heatrun.sources.folders import list_files, run_folders
-from heatrun.sources.keyed import KeyedTable
+from heatrun.settings import BLOCK_ROWS
+from heatrun.sources.folders import RunFolders
 from heatrun.sources.master import MasterStore
+from heatrun.sources.outputs import current_version, publish
 from heatrun.sources.tables import MASTER_SCHEMA, SCHEMAS
 from heatrun.sources.text_files import read_lines
 from tests.builders import LOG_HEADER, log_body, log_name, master_rows, put_file, workbook
-from tests.support import assert_same_rows, rows_in, session_settings
-
-
-def snapshot(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+from tests.support import assert_same_rows, rows_in, session_settings, snapshot
 
 
 def published(spark, location):
@@ -40,11 +33,15 @@ def published(spark, location):
 
 
 def published_rows(spark, location, *columns):
-    return sorted(rows_in(spark.read.parquet(str(published(spark, location))).select(*columns)))
+    return stored_rows(spark, published(spark, location), *columns)
+
+
+def stored_rows(spark, location, *columns):
+    return sorted(rows_in(spark.read.parquet(str(location)).select(*columns)))
 
 
 def csv_lines(folder):
-    return [line for path in sorted(folder.glob("*.csv")) for line in csv.reader(path.read_text().splitlines())]
+    return [line for path in sorted(folder.glob("part-*")) for line in csv.reader(path.read_text().splitlines())]
 
 
 def test_ingest_reports_bad_files_appends_late_ones_and_then_rests(spark, tmp_path):
@@ -86,7 +83,7 @@ def test_ingest_recovers_from_a_stop_before_the_ledger_write(spark, tmp_path):
     folders = spark.createDataFrame([(7, str(folder)), (8, str(tmp_path / "absent"))], ["series_id", "folder"])
     spark.createDataFrame(master_rows(7, [50.0], start=99), MASTER_SCHEMA).write.parquet(store.location)
     put_file(folder.parent, 0, log_name(2), log_body([70, 71]))
-    append_samples(store, read_new_logs(store, folders))
+    plan_pass(store, read_new_logs(store, RunFolders(spark, folders))).write_samples()
     assert store.ledger().count() == 0
 
     put_file(folder.parent, 0, log_name(1), log_body([60]))
@@ -125,56 +122,21 @@ def test_a_repair_writes_only_the_changed_runs_and_only_once(spark, tmp_path):
     assert master.take_in(versions(log_body([70]))) == 1
     columns = ("series_id", "index_sample", "aa03_temp", "clock")
     expected = [(1, 0, 70, "00:00:00"), (1, 1, 80, "00:00:01"), (2, 0, 90, "00:00:00")]
-    assert sorted(rows_in(master.samples.read().select(*columns))) == expected
-    rewritten = spark.read.parquet(f"{published(spark, tmp_path / 'samples')}/_current/part=*")
+    assert sorted(rows_in(master.samples.current().select(*columns))) == expected
+    rewritten = master.samples.history().where("revision > 0")
     assert set(rows_in(rewritten.select("series_id"))) == {(1,)}
     before = snapshot(tmp_path)
     assert master.take_in(versions(log_body([70]))) == 0
     assert snapshot(tmp_path) == before
 
 
-def test_an_unfinished_commit_is_invisible(spark, tmp_path):
-    def crash(folder):
-        spark.range(5).write.parquet(folder)
-        raise OSError("lost")
-
-    commit(spark, str(tmp_path), spark.range(2).write.parquet)
-    with pytest.raises(OSError, match="lost"):
-        commit(spark, str(tmp_path), crash)
+def test_an_unfinished_version_is_invisible(spark, tmp_path):
+    publish(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        publish(spark.range(5).selectExpr("if(id < 4, id, raise_error('lost')) AS id"), str(tmp_path))
     assert published_rows(spark, tmp_path, "id") == [(0,), (1,)]
-
-
-def test_a_keyed_table_replaces_and_withdraws_and_ignores_a_replayed_batch(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"])
-    for number in range(4):
-        rows = spark.range(number, number + 2).selectExpr("id", f"{number} AS batch")
-        table.update(number, rows, superseded=spark.range(1, 3))
-    table.update(3, spark.range(9).selectExpr("id", "9 AS batch"))
-    assert sorted(rows_in(table.read(before=2))) == [(0, 0), (1, 1), (2, 1)]
-    assert sorted(rows_in(table.read())) == [(0, 0), (3, 3), (4, 3)]
-
-
-def test_a_batch_opens_no_more_files_as_history_grows_and_leaves_other_partitions_alone(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, at bigint", ["id", "at"], period="at div 100")
-    with session_settings(spark, {RUN_BUCKETS: 5}):
-        table.update(0, spark.range(40).selectExpr("id", "0L AS at"))
-    untouched = set(table.read().inputFiles())
-    for number in range(1, 5):
-        batch = spark.range(1).selectExpr("id", f"{100 + number}L AS at")
-        table.update(number, batch)
-        assert len(table.read(runs=batch).inputFiles()) == len(set(table.read().inputFiles()) ^ untouched) == 1
-    table.update(5, spark.range(20).selectExpr("id", "0L AS at"))
-    assert len(untouched) == 5 and table.read().count() == 44
-
-
-def test_folders_are_qualified_filtered_and_missed(spark, tmp_path, data_root):
-    given = spark.createDataFrame([(1, "/logs/a"), (2, "hdfs://store/b"), (3, "c")], ["series_id", "folder"])
-    expected = [(1, "file:/logs/a"), (2, "hdfs://store/b"), (3, f"file:{Path.cwd()}/c")]
-    assert sorted(rows_in(run_folders(spark, given))) == expected
-    with pytest.raises(FileNotFoundError, match="no run folders"):
-        ingest_folders(spark, str(tmp_path / "mistyped"), str(tmp_path / "master"))
-    unpacked = list_files(spark, log_folders(spark, f"{data_root}/sf0.001", IS_LEGACY_LOG))
-    assert set(rows_in(unpacked.selectExpr("right(file_name, 8)"))) == {(".csv.csv",)}
+    publish(spark.range(1), str(tmp_path))
+    assert published_rows(spark, tmp_path, "id") == [(0,)]
 
 
 def test_an_export_has_its_header_and_order_and_replaces_the_last(spark, tmp_path):
@@ -194,9 +156,9 @@ def test_migration_sets_bad_lines_aside_and_lists_bad_files(spark, tmp_path):
     store = MasterStore(spark, str(master := tmp_path / "master"))
     migrate_masters(spark, str(tmp_path / "in"), store.location)
     assert sorted(rows_in(store.read().select("series_id", "aa03_temp"))) == [(0, 70), (3, 73)]
-    set_aside = published_rows(spark, master / "_set_aside", "line_no", "reason")
+    set_aside = stored_rows(spark, master / "set_aside", "line_no", "reason")
     assert set_aside == [(2, "repeated_index"), (3, "bad_index")]
-    problems = published_rows(spark, master / "_problems", "series_id", "problem", "bad_line_no")
+    problems = stored_rows(spark, master / "problems", "series_id", "problem", "bad_line_no")
     assert problems == [(1, "empty", None), (2, "too_many_cells", 1)]
     strict = read_csv_masters(spark, str(tmp_path / "in"), require_index=True)
     assert (3, "no_index") in rows_in(strict.problems.select("series_id", "problem"))
@@ -217,7 +179,7 @@ def test_a_migrated_master_carries_on_and_nothing_is_done_twice(spark, tmp_path)
 
     assert snapshot(store.location) == before
     assert sorted(rows_in(store.read().select("index_sample"))) == [(n,) for n in range(5, 905)]
-    assert published_rows(spark, store.rejected, "file_name", "problem") == [("copy.csv", "bad_name")]
+    assert stored_rows(spark, store.table("rejected"), "file_name", "problem") == [("copy.csv", "bad_name")]
     assert rows_in(report_steady_state(spark, store.location).select("coating", "last_index")) == [("AA03", 904)]
 
 
@@ -225,7 +187,8 @@ def test_a_large_master_file_is_read_in_splits(spark, tmp_path):
     lines = "".join(f"{n}\r\n \n" for n in range(3000))
     put_file(tmp_path, 1, "master_logs.csv", f"\ufeffAA03_temp\r\n{lines}7\r")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        assert read_lines(list_files(spark, str(tmp_path))).select("split").distinct().count() > 4
+        folders = RunFolders(spark, str(tmp_path))
+        assert read_lines(folders, folders.listing()).select("split").distinct().count() > 4
         master = read_csv_masters(spark, str(tmp_path)).master.select("index_sample", "aa03_temp")
     assert sorted(rows_in(master)) == [*enumerate(range(3000)), (3000, None)]
 
@@ -278,6 +241,30 @@ def test_compiled_logs_are_wide_csv_that_a_second_logger_can_be_checked_against(
     assert problems == [(1, "empty"), (2, "no_compiled_table")]
 
 
+def test_a_long_compiled_table_comes_in_parts_that_sort_in_line_order(spark, tmp_path):
+    put_file(tmp_path / "in", 1, "a.csv.csv", "n\n" + "".join(f"{n}\n" for n in range(24)))
+    put_file(tmp_path / "in", 2, "a.csv.csv", "only,a header\n")
+    with session_settings(spark, {BLOCK_ROWS: 2}):
+        compile_folders(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    parts = [[["n_flex"], [str(n)], [str(n + 1)]] for n in range(0, 24, 2)]
+    assert csv_lines(published(spark, tmp_path / "out") / "series_id=1") == [line for part in parts for line in part]
+    assert csv_lines(published(spark, tmp_path / "out") / "series_id=2") == [["only_flex", "a header_flex"]]
+
+
+def test_logs_reach_the_warehouse_once_despite_a_stop_and_reruns(spark, tmp_path):
+    locations = (str(tmp_path / "logs"), str(tmp_path / "master"))
+    put_file(tmp_path / "logs", 1, log_name(1), log_body([70] * 70))
+    assert ingest_and_load(spark, *locations, "synced") == (1, 70)
+    put_file(tmp_path / "logs", 1, log_name(2), log_body([71] * 3))
+    ingest_folders(spark, *locations)
+    assert ingest_and_load(spark, *locations, "synced") == (2, 3)
+    files = spark.table("synced").inputFiles()
+    assert ingest_and_load(spark, *locations, "synced").n_rows == 0
+    assert spark.table("synced").inputFiles() == files
+    loaded = spark.table("synced").where("loaded_at IS NOT NULL").select("index_sample", "load_id")
+    assert sorted(rows_in(loaded)) == [(n, 1 + (n >= 70)) for n in range(73)]
+
+
 def test_unusable_workbooks_are_listed(spark, tmp_path):
     whole = workbook([["time", *INDOOR_SHEET_HEADERS.values()]])
     # Damaged workbooks, made up for the test.

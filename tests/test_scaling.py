@@ -43,7 +43,7 @@ def test_the_cleaning_kernel_runs_on_the_shuffle_that_made_the_blocks(spark, dat
 
 def test_the_ledger_of_one_run_is_read_from_its_own_bucket(spark, tmp_path):
     store = MasterStore(spark, str(tmp_path))
-    store.add_to_ledger(spark.range(64).selectExpr("id AS series_id", "'a.csv' AS ledger_line"))
+    store.adopt(names=spark.range(64).selectExpr("id AS series_id", "'a.csv' AS file_name"))
     own = store.ledger(runs=spark.range(5, 6).selectExpr("id AS series_id"))
     assert rows_in(own) == [(5, "a.csv")]
     assert len(own.inputFiles()) == 1 < len(store.ledger().inputFiles())

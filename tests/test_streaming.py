@@ -1,19 +1,22 @@
 """Streaming jobs under late data, restarts and batches that are replayed after a crash."""
 
+import logging
 import os
+import time
 from datetime import datetime
-from unittest.mock import Mock
 
 import pytest
 
 from heatrun.jobs.ingest import ingest_folders
 from heatrun.jobs.report import plateau_report
+from heatrun.settings import BLOCK_ROWS
 from heatrun.sources.master import MasterStore
 from heatrun.sources.tables import MASTER_SCHEMA
+from heatrun.streaming.charts import count_markers, read_charts
 from heatrun.streaming.ingest import ingest_deliveries, watch_folders
-from heatrun.streaming.live import follow_tests
+from heatrun.streaming.live import follow_master, follow_samples, follow_tests
 from heatrun.streaming.loggers import compare_live_loggers, read_comparison
-from heatrun.streaming.report import maintain_report, read_report
+from heatrun.streaming.report import Refresh, read_report
 from heatrun.streaming.runner import read_stream
 from heatrun.streaming.signals import alert_on_spikes, read_alerts, read_smoothed, smooth_samples
 from heatrun.streaming.wall_clock import read_sessions, read_windows, summarise_windows, track_sessions
@@ -28,22 +31,22 @@ class Feed:
     def __init__(self, spark, folder, job, *tables, **options):
         self.spark, self.folder, self.job, self.tables, self.options = spark, folder, job, tables, options
         self.output = str(folder / "output")
-        self.batches = 0
+        self.batches, self.earlier_files = 0, set()
 
     def send(self, *rows_per_table):
         for table, rows in zip(self.tables, rows_per_table, strict=True):
             write_rows(self.folder / table / f"{self.batches}.parquet", table, rows)
-        self.batches += 1
+        self.batches, self.earlier_files = self.batches + 1, set(self.folder.rglob("*.parquet"))
         self.run()
 
     def crash_and_resume(self, lose=None):
-        """Undo the last batch's completion, and that of its write to the stored table ``lose``; then restart."""
+        """Undo each query's completion of the last batch, and the last write to the table ``lose``; then restart."""
         last, output = self.batches - 1, self.folder / "output"
-        markers = [output / "_checkpoint" / "commits" / name for name in (str(last), f".{last}.crc")]
-        if lose:
-            markers.append(next((output / lose).glob(f"commit-{last:08d}-*/_COMMITTED")))
-        for marker in markers:
-            marker.unlink()
+        undone = [*output.glob(f"**/_checkpoint/*/commits/{last}"), *output.glob(f"**/commits/.{last}.crc")]
+        lost = set((output / lose).rglob("*.parquet")) - self.earlier_files if lose else set()
+        assert undone and bool(lost) == bool(lose)
+        for path in (*undone, *lost):
+            path.unlink()
         self.run()
 
     def run(self):
@@ -60,12 +63,24 @@ def test_ingest_takes_each_log_once_and_puts_late_ones_last(spark, tmp_path):
     feed.send([delivery(1, log_name(5), log_body([70, 71])), delivery(2, log_name(6), "")])
     bodies = {log_name(6): log_body([72]), log_name(5): log_body([1, 2, 3]), log_name(1): log_body([60])}
     feed.send([delivery(file_id, *file) for file_id, file in enumerate(bodies.items(), 3)])
-    feed.crash_and_resume(lose="_ledger")
+    feed.crash_and_resume(lose="ledger")
 
     store = MasterStore(spark, feed.output)
     assert sorted(rows_in(store.read().select("index_sample", "aa03_temp"))) == list(enumerate([70, 71, 72, 60]))
     assert sorted(rows_in(store.ledger())) == [(1, log_name(n)) for n in (1, 5, 6)]
-    assert (log_name(6), "empty") in rows_in(spark.read.parquet(f"{store.reports}/*").select("file_name", "problem"))
+    assert (log_name(6), "empty") in rows_in(spark.read.parquet(store.table("logs")).select("file_name", "problem"))
+
+
+def test_a_replayed_batch_adds_no_row_and_the_index_runs_on_after_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ingest_deliveries, "log_files")
+    feed.send([delivery(1, log_name(1), log_body([70, 71])), delivery(2, "copy.csv", "")])
+    feed.crash_and_resume()
+    feed.send([delivery(3, log_name(2), log_body([72]))])
+    feed.crash_and_resume(lose="samples")
+
+    store = MasterStore(spark, feed.output)
+    assert sorted(rows_in(store.read().select("index_sample", "aa03_temp"))) == list(enumerate([70, 71, 72]))
+    assert [spark.read.parquet(store.table(name)).count() for name in ("logs", "ledger")] == [3, 2]
 
 
 def test_a_stream_of_deliveries_is_the_only_writer_of_its_master(spark, tmp_path):
@@ -85,15 +100,16 @@ def test_watched_logs_are_retried_until_they_are_readable_and_then_ingested_once
     put_file(logs, 2**40, log_name(1), "Time\n1,2")
     watch_folders(spark, str(logs), store.location, every=None).awaitTermination()
     os.utime(put_file(logs, 1, log_name(1), log_body([60])), (1e9, 1e9))
-    stop_at_second_poll = Mock(side_effect=[None, OSError("lost")])
-    with pytest.raises(Exception, match="lost"):
-        watch_folders(spark, str(logs), store.location, "1 second", stop_at_second_poll).awaitTermination()
+    watcher = watch_folders(spark, str(logs), store.location, "1 second")
+    while len(watcher.recentProgress) < 2:
+        assert not watcher.awaitTermination(1)
+    watcher.stop()
     put_file(logs, 2**40, log_name(1), log_body([50]))
     watch_folders(spark, str(logs), store.location, every=None).awaitTermination()
 
     stored = store.read().select("series_id", "index_sample", "aa03_temp")
     assert sorted(rows_in(stored)) == [(1, 0, 70), (1, 1, 60), (2**40, 0, 50)]
-    rejected = spark.read.parquet(f"{store.rejected}/*").select("series_id", "problem")
+    rejected = spark.read.parquet(store.table("rejected")).select("series_id", "problem")
     assert sorted(rows_in(rejected)) == [(1, "empty"), (2**40, "too_many_cells")]
 
 
@@ -106,7 +122,7 @@ def test_a_newly_landed_log_changes_the_live_report(spark, tmp_path):
 
 
 def test_a_plateau_that_starts_to_drift_leaves_the_report(spark, tmp_path):
-    feed = Feed(spark, tmp_path, maintain_report, "master_logs")
+    feed = Feed(spark, tmp_path, follow_samples, "master_logs")
     feed.send(master_rows(1, [min(70.0 + n, 170.0) for n in range(900)]))
     assert read_report(spark, feed.output).count() == 2
     feed.send(master_rows(1, [170 + n / 100 for n in range(400)], start=900))
@@ -120,7 +136,7 @@ def test_the_report_job_runs_without_adaptive_execution(spark, tmp_path):
         "spark.sql.ansi.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
-    feed = Feed(spark, tmp_path, maintain_report, "master_logs")
+    feed = Feed(spark, tmp_path, follow_samples, "master_logs")
     with session_settings(spark, plain):
         feed.send(master_rows(1, [min(70.0 + n, 170.0) for n in range(900)]))
     assert read_report(spark, feed.output).count() == 2
@@ -129,7 +145,7 @@ def test_the_report_job_runs_without_adaptive_execution(spark, tmp_path):
 def test_the_report_follows_new_and_late_samples(spark, tmp_path):
     cycle = [min(70.0 + n, 170.0) for n in range(800)] + [max(170.0 - n, 70.0) for n in range(400)]
     rows = master_rows(1, cycle * 4)
-    feed, arrived = Feed(spark, tmp_path, maintain_report, "master_logs"), []
+    feed, arrived = Feed(spark, tmp_path, follow_samples, "master_logs"), []
     for batch in (rows[:1500] + rows[1800:3000], rows[3000:], rows[1500:1800]):
         feed.send(batch)
         arrived += batch
@@ -138,6 +154,57 @@ def test_the_report_follows_new_and_late_samples(spark, tmp_path):
     assert len(expected) == 8
 
 
+def test_a_refresh_reads_only_the_tail_even_of_a_run_without_plateaus(spark, tmp_path):
+    rows = master_rows(1, [70.0] * 5000 + [min(70.0 + n, 170.0) for n in range(900)])
+    feed = Feed(spark, tmp_path, follow_samples, "master_logs")
+    feed.send(rows[:5400] + master_rows(2, [70.0] * 10))
+    changes = spark.createDataFrame([(1, 5400)], ["series_id", "changed_from"])
+    tails = Refresh.of(MasterStore(spark, f"{feed.output}/master"), changes, feed.output, 1).tails
+    assert 0 < tails.count() < 1300
+    feed.send(rows[5400:])
+    expected = rows_in(plateau_report(spark.createDataFrame(rows, MASTER_SCHEMA)))
+    assert len(expected) == 2
+    assert_same_rows(rows_in(read_report(spark, feed.output)), expected)
+
+
+def test_charts_wait_for_their_master_and_follow_late_rows_and_moving_markers(spark, tmp_path, caplog):
+    master, charts = MasterStore(spark, str(tmp_path / "master")), str(tmp_path / "charts")
+    rows = master_rows(1, [min(70.0 + n, 170.0) for n in range(1000)] + [170 + n / 100 for n in range(400)])
+
+    def refreshed(batch):
+        if batch:
+            master.append(spark.createDataFrame(batch, MASTER_SCHEMA))
+        follow_master(spark, master.location, charts, every=None).awaitTermination()
+        with session_settings(spark, {BLOCK_ROWS: 100}):
+            points = read_charts(spark, charts).where("chart = 'AA03 Performance'")
+            return sorted(rows_in(points.select("index_sample", "coated_temp", "marker")))
+
+    with caplog.at_level(logging.WARNING):
+        assert refreshed([]) == []
+    assert "missing or empty" in caplog.text
+    assert refreshed(rows[:50] + rows[51:900])[-1] == (899, 170, "Stable End")
+    assert_same_rows([refreshed(rows[50:51])[60]], [(60, 100.0, None)])
+    assert spark.read.parquet(f"{charts}/curves").count() == 899 + 120
+    assert [index for index, _, marker in refreshed(rows[900:1000]) if marker == "Stable End"] == [999]
+    assert sorted(rows_in(count_markers(spark, charts))) == [(1, f"{c} Performance", 1, 1) for c in ("AA03", "SE02")]
+    assert not any(marker for *_, marker in refreshed(rows[1000:]))
+    assert read_report(spark, charts).count() == 0
+
+
+def test_a_running_chain_picks_up_a_master_that_appears_later(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    locations = [str(tmp_path / name) for name in ("logs", "master", "report")]
+    chain, deadline = follow_tests(spark, *locations, every="1 second"), time.monotonic() + 300
+    try:
+        body = log_body([min(70 + n, 170) for n in range(900)])
+        put_file(tmp_path, 1, log_name(0), body).parent.rename(tmp_path / "logs" / "series_id=1")
+        while not any("addBatch" in progress.durationMs for progress in chain.queries[-1].recentProgress):
+            assert time.monotonic() < deadline and not any(query.awaitTermination(1) for query in chain.queries)
+    finally:
+        chain.stop()
+    assert read_report(spark, locations[2]).count() == 2
+
+
 def test_averages_resume_after_a_dropout_longer_than_the_carried_rows(spark, tmp_path):
     values = [10.0, 20.0] + [None] * 300 + [90.0, None, 40.0]
     rows, feed = master_rows(1, values), Feed(spark, tmp_path, smooth_samples, "master_logs", alpha=0.01)
