@@ -6,24 +6,28 @@ leave gaps in a document, which a join with the table fills by position. Ids tra
 32-bit numbers, because a row for each token costs several times as much as all the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heatrun.functions.sql import aggregate
-from heatrun.llm.batches import as_binary, flat_bytes, offsets_of, ranges, slices, span_hashes
+from heatrun.llm.batches import as_binary, flat_bytes, offsets_of, slices, span_hashes
 from heatrun.llm.byte_pieces import ByteVocabulary, split_words
 from heatrun.llm.encoding import ID, SharedEncoder
 from heatrun.llm.staging import staged
 
 FREQUENT_WORD_BYTES = 16 << 20
 
+# A function from some rows' packed ids to a string for each.
+FromIds = Callable[[pa.Array], pa.Array]
+
 _ENCODE_BYTES = 64 << 10
 _FILL_BYTES = 256 << 10
 _GAP = 0
@@ -55,19 +59,24 @@ def word_table(docs: DataFrame, tokenizer: str) -> DataFrame:
     return aggregate(counts, ["word"], {"n": "sum(n)"}).mapInArrow(encode, "word binary, n bigint, ids binary")
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, frequent_bytes: int = FREQUENT_WORD_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: str, frequent_bytes: int = FREQUENT_WORD_BYTES, **derived: FromIds
+) -> DataFrame:
     """Per row, its ``doc_id`` and the ``ids`` of its whole ``text``, with no special token added and no truncation.
 
     The ids are those of ``Tokenizer.encode``, so the string of a special token in a text becomes that token. A null or
     empty text has no ids. Repeated rows and null or shared ids each keep their row, and other columns are ignored. A
     text may have any length that fits into a task's memory. ``frequent_bytes`` changes the plan, never the result.
+
+    Each of ``derived``, such as a :func:`decoder`, adds a string column without costing a second Python worker.
     """
     vocabulary, words = ByteVocabulary(tokenizer), staged(word_table(docs, tokenizer))
     frequent = words.where(f"{_FREQUENCY_CLASS} >= {_lowest_class_within(words, frequent_bytes)}")
     shared, id_type = docs.sparkSession.sparkContext.broadcast(_RankedWords(frequent.toArrow())), vocabulary.id_type
-    drafts = _drafts(docs, shared, vocabulary.cuts())
+    draft = partial(_draft, docs, shared, vocabulary.cuts())
 
-    gaps = drafts.selectExpr("doc_id", "text_hash", "inline(gaps)").join(words.hint("merge"), "word")
+    gaps = draft(_gaps, "gaps array<struct<position: int, word: binary>>")
+    gaps = gaps.selectExpr("doc_id", "text_hash", "inline(gaps)").join(words.hint("merge"), "word")
     fills = aggregate(gaps, ["doc_id", "text_hash"], {"fills": "sort_array(collect_list(struct(position, ids)))"})
     # Repeated rows have the same gaps.
     each_once = "filter(fills, (fill, i) -> NOT fill.position <=> get(fills, i - 1).position)"
@@ -75,16 +84,19 @@ def encode_documents(docs: DataFrame, tokenizer: str, frequent_bytes: int = FREQ
 
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ranks", _FILL_BYTES):
-            ranks, firsts = _from_varints(batch["ranks"])
-            is_gap = ranks == _GAP
-            known = shared.value.ids.take(pa.array(ranks - 1, mask=is_gap))
-            ids, offsets = flat_bytes(pc.replace_with_mask(known, pa.array(is_gap), batch["fills"].flatten()))
+            ranks, firsts = _unpacked_ranks(batch["ranks"])
+            entries, places = pa.concat_arrays([shared.value.ids, batch["fills"].flatten()]), ranks - 1
+            places[ranks == _GAP] = np.arange(len(shared.value.ids), len(entries))
+            ids, offsets = flat_bytes(entries.take(places))
             ids = as_binary(ids.view(id_type).astype(ID), offsets[firsts] // id_type.itemsize)
-            yield batch.select(["key"]).append_column("ids", ids)
+            columns = [batch["key"], ids, *(derive(ids) for derive in derived.values())]
+            yield pa.record_batch(columns, names=schema.names)
 
-    joined = drafts.selectExpr(_ROW_KEY, "ranks").join(fills.hint("merge"), "key", "left")
-    schema = StructType([joined.schema["key"]]).add("ids", "binary")
-    return joined.mapInArrow(fill_in, schema).select("key.doc_id", "ids")
+    ranked = draft(_packed_ranks, "ranks binary").selectExpr(_ROW_KEY, "ranks")
+    joined = ranked.join(fills.hint("merge"), "key", "left")
+    added = ", ".join(["ids binary", *(f"{name} string" for name in derived)])
+    schema = StructType([joined.schema["key"], *StructType.fromDDL(added)])
+    return joined.mapInArrow(fill_in, schema).select("key.doc_id", "ids", *derived)
 
 
 def decode_documents(rows: DataFrame, tokenizer: str) -> DataFrame:
@@ -94,18 +106,21 @@ def decode_documents(rows: DataFrame, tokenizer: str) -> DataFrame:
     an empty text. Every row stays, repeated or not, and may be as long as a task can hold. The table of pieces is no
     larger than the vocabulary, so it is broadcast and each task joins its own ids to it.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(ByteVocabulary(tokenizer).pieces())
+    return rows.withColumn("text", F.arrow_udf(decoder(rows.sparkSession, tokenizer), "string")("ids"))
+
+
+def decoder(spark: SparkSession, tokenizer: str) -> FromIds:
+    """The join of packed ids with the broadcast table of pieces, for use inside a task."""
+    shared = spark.sparkContext.broadcast(ByteVocabulary(tokenizer).pieces())
 
-    @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
         texts = []
         for ids, firsts in unpacked_ids(packed):
-            joined = shared.value["piece"].take(pc.index_in(ids, shared.value["id"]))
-            data, offsets = flat_bytes(joined)
+            data, offsets = flat_bytes(shared.value.take(np.minimum(ids, len(shared.value) - 1)))
             texts += (text.decode(errors="replace") for text in as_binary(data, offsets[firsts]).to_pylist())
         return pa.array(texts, pa.string())
 
-    return rows.withColumn("text", decode("ids"))
+    return decode
 
 
 def unpacked_ids(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -137,7 +152,11 @@ class _RankedWords:
 
     def ranks_of(self, words: pa.Array) -> np.ndarray:
         """The rank from 1 of each listed word, and ``_GAP`` for any other."""
-        places = self._places.take(np.searchsorted(self._hashes, self._hashed(words)))
+        hashes, found = self._hashed(words), np.empty(len(words), np.int64)
+        # Searching in order keeps the index in the processor's cache.
+        order = hashes.argsort()
+        found[order] = np.searchsorted(self._hashes, hashes[order])
+        places = self._places.take(found)
         return pc.if_else(pc.equal(self._words.take(places), words), pc.add(places, 1), None).fill_null(_GAP).to_numpy()
 
     @staticmethod
@@ -146,38 +165,49 @@ class _RankedWords:
         return span_hashes(data, offsets[:-1], np.diff(offsets))
 
 
-def _drafts(docs: DataFrame, frequent: Broadcast, cuts: np.ndarray) -> DataFrame:
-    """Per row: the ``ranks`` of its words, and as ``gaps`` the words that have none, with their positions."""
+def _draft(docs: DataFrame, frequent: Broadcast, cuts: np.ndarray, form: Callable, column: str) -> DataFrame:
+    """Per row, the ``column`` that ``form`` makes of the words, their ranks and the word at which each text starts."""
 
     def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, firsts = split_words(batch["text"], cuts)
             distinct = words.dictionary_encode()
-            ranks = frequent.value.ranks_of(distinct.dictionary)[distinct.indices.to_numpy()]
-            missing = np.flatnonzero(ranks == _GAP)
-            bounds = np.searchsorted(missing, firsts).astype(np.int32)
-            positions = (missing - np.repeat(firsts[:-1], np.diff(bounds))).astype(np.int32)
-            gaps = pa.StructArray.from_arrays([positions, words.take(missing)], ["position", "word"])
-            keys = batch.drop_columns("text").append_column("ranks", _as_varints(ranks, firsts))
-            yield keys.append_column("gaps", pa.ListArray.from_arrays(bounds, gaps))
+            ranks = frequent.value.ranks_of(distinct.dictionary).take(distinct.indices.to_numpy())
+            yield pa.record_batch([*batch.columns[:-1], form(words, ranks, firsts)], names=schema.names)
 
     keyed = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-    added = StructType.fromDDL("ranks binary, gaps array<struct<position: int, word: binary>>")
-    return keyed.mapInArrow(draft, StructType([*keyed.drop("text").schema, *added]))
-
-
-def _as_varints(numbers: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    """Each stretch of numbers in as few bytes as they need: seven bits to a byte, and the eighth set on a first one."""
-    sizes = np.ones(len(numbers), np.int64)
-    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
-        sizes += numbers >= 1 << bits
-    digit_no = ranges(np.zeros_like(sizes), sizes)
-    digits = np.repeat(numbers, sizes) >> 7 * digit_no & 0x7F | (digit_no == 0) << 7
-    return as_binary(digits.astype(np.uint8), offsets_of(sizes)[firsts])
-
-
-def _from_varints(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    schema = StructType([*keyed.drop("text").schema, *StructType.fromDDL(column)])
+    return keyed.mapInArrow(draft, schema)
+
+
+def _gaps(words: pa.Array, ranks: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """Each text's words without a rank, with their positions."""
+    missing = np.flatnonzero(ranks == _GAP)
+    bounds = np.searchsorted(missing, firsts).astype(np.int32)
+    positions = (missing - np.repeat(firsts[:-1], np.diff(bounds))).astype(np.int32)
+    gaps = pa.StructArray.from_arrays([positions, words.take(missing)], ["position", "word"])
+    return pa.ListArray.from_arrays(bounds, gaps)
+
+
+def _packed_ranks(words: pa.Array, ranks: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """Each text's ranks in as few bytes as they need: seven bits to a byte, and the eighth set on a rank's first."""
+    sizes = np.ones(len(words), np.uint8)
+    for bits in range(7, int(ranks.max(initial=0)).bit_length(), 7):
+        sizes += ranks >= 1 << bits
+    offsets = offsets_of(sizes)
+    digits, places, mark = np.empty(offsets[-1], np.uint8), offsets[:-1], 0x80
+    while len(places):
+        digits[places] = ranks & 0x7F | mark
+        longer = np.flatnonzero(ranks > 0x7F)
+        ranks, places, mark = ranks[longer] >> 7, places[longer] + 1, 0
+    return as_binary(digits, offsets[firsts])
+
+
+def _unpacked_ranks(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     digits, offsets = flat_bytes(values)
     starts = np.flatnonzero(digits >= 0x80)
-    digit_no = ranges(np.zeros_like(starts), np.diff(starts, append=len(digits)))
-    return np.add.reduceat((digits & 0x7F) << 7 * digit_no, starts), np.searchsorted(starts, offsets)
+    sizes, ranks = np.diff(starts, append=len(digits)), (digits[starts] & 0x7F).astype(np.int32)
+    for place in range(1, sizes.max(initial=1)):
+        longer = np.flatnonzero(sizes > place)
+        ranks[longer] |= digits[starts[longer] + place].astype(np.int32) << 7 * place
+    return ranks, np.searchsorted(starts, offsets)

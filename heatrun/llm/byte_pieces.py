@@ -42,15 +42,15 @@ class ByteVocabulary:
         """The narrowest type that holds every id."""
         return np.dtype("<u2" if max(self._ids.values()) < 2**16 else "<u4")
 
-    def pieces(self) -> pa.RecordBatch:
-        """Each ``id`` with the bytes of its ``piece``."""
+    def pieces(self) -> pa.Array:
+        """The bytes of each piece at the place of its id, and a null at the end that stands for all higher ids."""
         others = sorted(set(range(256)) - set(_SHOWN_BYTES))
         byte_of = {chr(byte): byte for byte in _SHOWN_BYTES} | {chr(n): byte for n, byte in enumerate(others, 256)}
         pieces = {
             number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
             for token, number in self._ids.items()
         }
-        return pa.record_batch({"id": pa.array(list(pieces), pa.uint32()), "piece": list(pieces.values())})
+        return pa.array(map(pieces.get, range(max(pieces) + 2)), pa.binary())
 
     def cuts(self) -> np.ndarray:
         """For each pair of neighbouring bytes, where the tokenizer is sure to part them whatever surrounds them.

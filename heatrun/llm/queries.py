@@ -5,11 +5,10 @@ import hashlib
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heatrun.functions.sql import aggregate, with_columns
 from heatrun.llm.articles import extract_articles
-from heatrun.llm.bpe import decode_documents, encode_documents, unpacked_ids
+from heatrun.llm.bpe import decoder, encode_documents, unpacked_ids
 from heatrun.llm.chat import rotate_perspectives
 from heatrun.llm.decontamination import find_contamination
 from heatrun.llm.encoding import ID, tokenizer_file
@@ -138,7 +137,6 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of the text that they decode to."""
 
-    @F.arrow_udf("string")
     def digest(packed: pa.Array) -> pa.Array:
         digests = []
         for ids, offsets in unpacked_ids(packed):
@@ -147,12 +145,9 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         return pa.array(digests, pa.string())
 
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    decoded = decode_documents(encode_documents(read_documents_on_all_cores(spark, data_dir), tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id",
-        F.expr(f"length(ids) div {ID.itemsize} AS n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    docs = read_documents_on_all_cores(spark, data_dir)
+    return encode_documents(docs, tokenizer, ids_sha256=digest, text=decoder(spark, tokenizer)).selectExpr(
+        "doc_id", f"length(ids) div {ID.itemsize} AS n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
 
 
