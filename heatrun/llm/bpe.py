@@ -22,12 +22,15 @@ from heatrun.llm.batches import as_binary, flat_bytes, offsets_of, slices, span_
 from heatrun.llm.byte_pieces import ByteVocabulary, split_words
 from heatrun.llm.encoding import ID, SharedEncoder
 from heatrun.llm.staging import staged
+from heatrun.settings import overridden
 
 FREQUENT_WORD_BYTES = 16 << 20
 
 # A function from some rows' packed ids to a string for each.
 FromIds = Callable[[pa.Array], pa.Array]
 
+# Both the JVM and the Python worker hold a batch several times over, and Spark allows one to have 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
 _ENCODE_BYTES = 64 << 10
 _FILL_BYTES = 256 << 10
 _GAP = 0
@@ -70,7 +73,7 @@ def encode_documents(
 
     Each of ``derived``, such as a :func:`decoder`, adds a string column without costing a second Python worker.
     """
-    vocabulary, words = ByteVocabulary(tokenizer), staged(word_table(docs, tokenizer))
+    vocabulary, words = ByteVocabulary(tokenizer), staged_in_small_batches(word_table(docs, tokenizer))
     frequent = words.where(f"{_FREQUENCY_CLASS} >= {_lowest_class_within(words, frequent_bytes)}")
     shared, id_type = docs.sparkSession.sparkContext.broadcast(_RankedWords(frequent.toArrow())), vocabulary.id_type
     draft = partial(_draft, docs, shared, vocabulary.cuts())
@@ -80,7 +83,7 @@ def encode_documents(
     fills = aggregate(gaps, ["doc_id", "text_hash"], {"fills": "sort_array(collect_list(struct(position, ids)))"})
     # Repeated rows have the same gaps.
     each_once = "filter(fills, (fill, i) -> NOT fill.position <=> get(fills, i - 1).position)"
-    fills = staged(fills.selectExpr(_ROW_KEY, f"{each_once}.ids AS fills"))
+    fills = staged_in_small_batches(fills.selectExpr(_ROW_KEY, f"{each_once}.ids AS fills"))
 
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ranks", _FILL_BYTES):
@@ -130,6 +133,12 @@ def unpacked_ids(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield data.view(ID), offsets // ID.itemsize
 
 
+def staged_in_small_batches(frame: DataFrame) -> DataFrame:
+    """Compute a step with little memory to spare for the traffic between Spark and its Python workers."""
+    with overridden(frame.sparkSession, _SMALL_BATCHES):
+        return staged(frame)
+
+
 def _lowest_class_within(words: DataFrame, n_bytes: int) -> int:
     """The lowest frequency class that fits into ``n_bytes`` together with all classes above it."""
     sizes = words.selectExpr(f"{_FREQUENCY_CLASS} AS class", f"{_WORD_BYTES} AS size").groupBy("class").sum("size")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.sql import aggregate, with_columns
 from heatrun.llm.articles import extract_articles
-from heatrun.llm.bpe import decoder, encode_documents, unpacked_ids
+from heatrun.llm.bpe import decoder, encode_documents, staged_in_small_batches, unpacked_ids
 from heatrun.llm.chat import rotate_perspectives
 from heatrun.llm.decontamination import find_contamination
 from heatrun.llm.encoding import ID, tokenizer_file
@@ -146,9 +146,10 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     docs = read_documents_on_all_cores(spark, data_dir)
-    return encode_documents(docs, tokenizer, ids_sha256=digest, text=decoder(spark, tokenizer)).selectExpr(
+    digests = encode_documents(docs, tokenizer, ids_sha256=digest, text=decoder(spark, tokenizer)).selectExpr(
         "doc_id", f"length(ids) div {ID.itemsize} AS n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
+    return staged_in_small_batches(digests)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
