@@ -42,7 +42,8 @@ def find_contamination(
     item, with one scan of the documents per block and no shuffle of them.
 
     A null text, or one without words, matches nothing. Ids are passed through, null or not, and repeated rows
-    of either table repeat their matches. Other columns are ignored. An empty table gives no rows.
+    of either table repeat their matches. Other columns are ignored. An empty table gives no rows. A text may have
+    any length that fits into a task's memory.
     """
     texts = docs.selectExpr("doc_id AS doc_id", "text AS text")
     item_id = items.select("item_id").schema[0]
@@ -65,13 +66,16 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
+    """The rows, with all their columns, in which :func:`find_contamination` finds no item of ``width`` words or more.
+
+    A shorter item, such as the answer "A.", occurs in clean texts by chance. It is reported there, but drops nothing.
+    """
 
     def without(rows: DataFrame, block: _SharedBlock) -> DataFrame:
         def keep_clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 clean = np.ones(len(batch), bool)
-                clean[[row for row, *_ in block.index().search(batch["text"])]] = False
+                clean[[row for row, *_ in block.index().search(batch["text"], least_words=width)]] = False
                 yield batch.select(["original"]).filter(clean)
 
         rows = packed(rows, {"text": "text"})
@@ -98,11 +102,13 @@ class ItemIndex:
                 _Partition(sets, numbers[doublings == n], threshold) for n in np.unique(doublings)
             ]
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+    def search(self, texts: pa.Array, least_words: int = 1) -> Iterator[tuple[int, int, int, int]]:
         """The row, the item's number, its shingles and the shared ones, for every verified match."""
         data, offsets = _normalised(texts)
         words = word_hashes(data, offsets)
         for width, partitions in self._partitions.items():
+            if width < least_words:
+                continue
             sets = shingle_sets(words, width)
             for partition in partitions:
                 for row, numbers in partition.candidates(sets):

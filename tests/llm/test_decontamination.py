@@ -52,10 +52,15 @@ def test_items_of_every_size_are_found_wherever_they_hide(spark, block_bytes):
     assert_same_rows(rows_in(find_contamination(*arguments, block_bytes=block_bytes)), expected)
     clean = drop_contaminated(*arguments, block_bytes=block_bytes)
     assert clean.columns == arguments[0].columns
-    leaky = {row[0] for row in expected}
+    leaky = {doc_id for doc_id, item_id, *_ in expected if len(dict(items)[item_id].split()) >= 5}
     assert_same_rows(rows_in(clean.select("doc_id", "text")), [row for row in docs if row[0] not in leaky])
 
 
+def test_a_tiny_item_is_reported_but_drops_nothing(spark):
+    arguments = (documents(spark, [(1, "A clean text.")]), items_table(spark, [(1, "A.")]))
+    assert find_contamination(*arguments).count() == drop_contaminated(*arguments).count() == 1
+
+
 def test_copies_of_one_item_do_not_swell_a_broadcast(spark, monkeypatch):
     item, broadcast, sizes = prose(random.Random(8), 40), spark.sparkContext.broadcast, []
 

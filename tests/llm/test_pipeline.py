@@ -42,6 +42,15 @@ def test_every_stages_decisions_reach_the_sequences(spark, data_dir, encode):
     assert packed == {doc_id: [*encode(text), 2] for doc_id, text in expected.items()}
 
 
+def test_packing_takes_odd_rows_and_an_empty_corpus_stays_empty(spark, data_dir, tmp_path, encode):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = dict(corpus_pipeline.STAGES)["packing"](spark, docs, data_dir)
+    assert rows_in(pieces.selectExpr("sum(length)")) == [(sum(len(encode(text)) + 1 for _, text in ROWS),)]
+    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{data_dir}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 @pytest.mark.parametrize(
     ("name", "n_kept"), [("quality_rules", 7), ("near_duplicates", 7), ("decontamination", 9), ("secret_scans", 10)]
 )
