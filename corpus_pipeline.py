@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the last
 return the columns they were given, with ``n_chars`` following any change to ``text``. Null and empty texts go in
 the first stage, and repeated rows in the second. Given to a later stage directly, they pass as its operator
-describes. An empty table stays empty.
+describes. An empty table stays empty. A text may have any length that fits into a task's memory, the smallest id
+wins among equal or similar texts, and extra columns pass through whatever their names.
 """
 
 from collections.abc import Callable
@@ -34,7 +35,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table with five words or more."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
