@@ -19,13 +19,15 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from heatrun.functions.sql import aggregate, with_columns
 from heatrun.llm.batches import slices
 from heatrun.llm.markup import Node, parse_page
 from heatrun.llm.staging import measured, staged
-from heatrun.operators.sizing import broadcast_if_small
+from heatrun.operators.sizing import broadcast_if_small, hash_salt
+from heatrun.settings import broadcast_rows
 
 _TOKEN_COUNTS = pa.struct({name: pa.int64() for name in ("token", "count", "prose", "links")} | {"is_text": pa.bool_()})
 _OUTLINES = pa.schema(
@@ -43,13 +45,20 @@ class Evidence:
     min_pages: int = 3
 
 
+class _Templates(NamedTuple):
+    """Each ``shape`` with its tokens as one ``template``, and the number of tokens in all."""
+
+    rows: DataFrame
+    n_tokens: int
+
+
 class _Deduction(NamedTuple):
     """The pages with their classes, the classes with their verdicts, the pages' shapes and the shapes' templates."""
 
     members: DataFrame
     classes: DataFrame
     shapes: DataFrame
-    templates: DataFrame
+    templates: _Templates
 
 
 def with_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -150,17 +159,20 @@ def _layout_scopes(hosts: _Deduction, evidence: Evidence) -> DataFrame:
     return settled.unionByName(kin.selectExpr("page", "xxhash64(class_id, scope) AS layout", member))
 
 
-def _per_shape(tokens: DataFrame, *fields: str) -> DataFrame:
-    """Each shape's tokens as one ``template``, ready to be joined to pages; broadcast only if measured small."""
+def _per_shape(tokens: DataFrame, *fields: str) -> _Templates:
     lists = aggregate(tokens, ["shape"], {"entries": f"collect_list(struct({', '.join(fields)}))"})
     lists, size = measured(lists, n_tokens="sum(size(entries))")
-    return broadcast_if_small(lists.selectExpr("shape", "struct(shape, entries) AS template"), size["n_tokens"] or 0)
+    return _Templates(lists.selectExpr("shape", "struct(shape, entries) AS template"), size["n_tokens"] or 0)
 
 
-def _attached(pages: DataFrame, shapes: DataFrame, templates: DataFrame, name: str) -> DataFrame:
-    # Pages without a shape go by their own key, so that they do not all meet in one task.
-    shaped = pages.join(shapes, "page", "left").selectExpr(*pages.columns, "coalesce(shape, page) AS shape")
-    return shaped.join(templates.withColumnRenamed("template", name), "shape", "left").drop("shape")
+def _attached(pages: DataFrame, shapes: DataFrame, templates: _Templates, name: str) -> DataFrame:
+    """Give each page the template of its shape. Pages are shuffled by their own key at most, never by shape."""
+    rows = templates.rows.withColumnRenamed("template", name)
+    if templates.n_tokens <= broadcast_rows(pages.sparkSession):
+        return pages.join(shapes, "page", "left").join(F.broadcast(rows), "shape", "left").drop("shape")
+    salted = with_columns(shapes, {"salt": hash_salt("page")})
+    copies = salted.select("shape", "salt").distinct().join(rows.hint("merge"), "shape")
+    return pages.join(salted.join(copies, ["shape", "salt"]).select("page", name).hint("merge"), "page", "left")
 
 
 def _outline_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
