@@ -19,6 +19,11 @@ def unpacked(frame: DataFrame, results: Iterable[str] = ()) -> DataFrame:
     return frame.selectExpr(*(f"original.{quote(name)}" for name in names), *results)
 
 
+def row_hash(docs: DataFrame) -> str:
+    """SQL for a hash of a row's ``text`` and, if it has one, its ``doc_id``, which spreads copies over all tasks."""
+    return "xxhash64(doc_id, text)" if "doc_id" in map(str.lower, docs.columns) else "xxhash64(text)"
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL for ``body`` with ``value`` computed once as ``name``, however often lambdas in the body use it."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,6 +1,6 @@
 """Line-first cleaning: remove the lines that fail a rule, then reject documents that lose too much.
 
-Everything is a built-in expression over one row, so there is no shuffle and no Python on the executors.
+One pass counts the short lines of the whole corpus, and a second judges each row. Both use built-in functions only.
 """
 
 from dataclasses import dataclass
@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import computed_once, struct, text, with_columns
-from heatrun.llm.columns import let, packed, unpacked
+from heatrun.llm.boilerplate import SharedLines, mark_boilerplate
+from heatrun.llm.columns import let, packed, row_hash, unpacked
 
 _WORD = text(r"[^\x20\x09-\x0D]+")
 _SYMBOL = text(r"[#*$%&|<>]")
@@ -33,16 +34,15 @@ MENU_LABELS = (
     "skip to (?:main )?content",
 )
 
-# Phrases that make a short line a notice.
+# Phrases that make a short line a notice even if few texts hold it. A sentence about such matters has none of them.
 NOTICE_PHRASES = (
     "all rights reserved",
     "alle rechte vorbehalten",
     "tous droits réservés",
     "todos los derechos reservados",
-    "(?:privacy|cookie) policy",
-    "terms of (?:use|service)",
-    "uses? (?:of )?cookies",
-    "(?:enable|requires) javascript",
+    r"(?:^|\bour )(?:privacy policy|cookie policy|terms of use|terms of service)",
+    r"\b(?:we use|this (?:web)?site uses|our use of) cookies",
+    "(?:please enable|this (?:website|site|page) requires) javascript",
     "subscribe to our",
     "click here",
     "lorem ipsum",
@@ -74,6 +74,7 @@ class QualityRules:
     max_symbol_percent: int = 15
     menu_item_chars: int = 30
     notice_chars: int = 200
+    shared_lines: SharedLines = SharedLines()
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -82,18 +83,21 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Words are parted by ASCII white space and lines by ``\\n``. A line with a word is removed for the first of:
 
     - **navigation**: short items between separators such as ``|``, or a bare menu label;
-    - **boilerplate**: a short line with a phrase typical of notices;
+    - **boilerplate**: a short line that many unrelated texts of ``docs`` hold, or with a phrase typical of notices;
     - **punctuation**: no sentence ends in it, or it is dense with symbols or with ``!!``.
 
     ``clean_text`` is the other lines, and ``lost_chars`` the code points of the removed ones. ``base_failed``
     marks a text with too few words, or with too many (``n_repeat_words``) inside windows of words that it holds
     twice or more. A document is ``kept`` unless it fails so or loses too large a share of its lines' characters.
 
-    A null or empty text has zero counts, an empty ``clean_text`` and is not kept. Each row is judged alone and
-    whole, repeated or not. Other columns are kept, except those named like a result. No rows give no rows.
+    A null or empty text has zero counts, an empty ``clean_text`` and is not kept. Each text is judged whole, at
+    any length that fits into a task's memory. Repeated rows and copies count as one text and get the same verdict.
+    Other columns are kept, except those named like a result. No rows give no rows.
     """
-    rows = packed(docs, {"body": "coalesce(text, '')"})
-    verdicts = f"transform(split(body, '\\n'), line -> {struct({'line': 'line', 'rule': _failed_rule(rules)})})"
+    rows = packed(docs, {"body": "coalesce(text, '')", "row_key": row_hash(docs)})
+    rows, is_shared = mark_boilerplate(rows, rules.shared_lines)
+    verdict = struct({"line": "line", "rule": _failed_rule(rules, is_shared)})
+    verdicts = f"transform(split(body, '\\n'), line -> {verdict})"
     rows = computed_once(
         rows,
         {
@@ -107,7 +111,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return unpacked(with_columns(rows, {"base_failed": failed, "kept": kept}), RESULTS)
 
 
-def _failed_rule(rules: QualityRules) -> str:
+def _failed_rule(rules: QualityRules, is_shared: str) -> str:
     """The rule that ``line`` fails, else ``'blank'`` or ``'none'``."""
 
     def dense(pattern: str, at_least: int, per_char: str) -> str:
@@ -119,7 +123,8 @@ def _failed_rule(rules: QualityRules) -> str:
         WHEN NOT line RLIKE {_WORD} THEN 'blank'
         WHEN {dense(_SEPARATOR, 2, per_item)}
           OR chars <= {rules.menu_item_chars} AND lower(line) RLIKE {label} THEN 'navigation'
-        WHEN chars <= {rules.notice_chars} AND lower(line) RLIKE {text("|".join(NOTICE_PHRASES))} THEN 'boilerplate'
+        WHEN {is_shared}
+          OR chars <= {rules.notice_chars} AND lower(line) RLIKE {text("|".join(NOTICE_PHRASES))} THEN 'boilerplate'
         WHEN NOT line RLIKE {_SENTENCE_END}
           OR {dense(_SYMBOL, 3, f"({rules.max_symbol_percent} / 100)")}
           OR {dense(_SHOUT, 3, per_item)} THEN 'punctuation'

@@ -1,15 +1,17 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from heatrun.llm.quality import QualityRules, judge_quality
+from heatrun.llm.quality import MENU_LABELS, NOTICE_PHRASES, QualityRules, judge_quality
 from heatrun.llm.queries import quality_verdicts
-from tests.llm.corpora import documents, is_native, plan_of, prose, stored
-from tests.support import assert_same_rows, rows_in, session_settings
+from tests.llm.corpora import documents, edited, is_native, plan_of, prose, stored
+from tests.support import CRAMPED, assert_same_rows, rows_in, session_settings
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+CLEANED = ("doc_id", "kept", "lost_chars", "clean_text")
+LICENCE = "Licensed under the Apache License, Version 2.0."
 
 
 def counted(doc_id, text, width=8):
@@ -23,6 +25,75 @@ def counted(doc_id, text, width=8):
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def widely_shared(texts):
+    kins = defaultdict(Counter)
+    for text in set(texts):
+        start = text.rfind("\n", 0, len(text) // 2) + 1
+        for line in {line.strip(" \t\r") for line in text.split("\n")}:
+            kins[line][text[start : start + 24]] += 1
+    return {
+        line
+        for line, held in kins.items()
+        if 20 <= len(line) <= 200 and len(held) >= 10 and 4 * max(held.values()) <= held.total()
+    }
+
+
+def cleaned(rows):
+    shared = widely_shared(text or "" for _, text in rows)
+
+    def fails(line):
+        def n_of(pattern):
+            return len(re.findall(pattern, line.lower(), re.ASCII))
+
+        return (
+            30 * n_of(r"[|•·]| [>/»›] ") >= max(60, len(line))
+            or (len(line) <= 30 and any(n_of(rf"^\W*{label}\W*$") for label in MENU_LABELS))
+            or line.strip(" \t\r") in shared
+            or (len(line) <= 200 and any(map(n_of, NOTICE_PHRASES)))
+            or not n_of(r"""[.!?…:]["'”’»)\]]*(?:\s|$)|[。！？؟।]""")
+            or 100 * n_of(r"[#*$%&|<>]") >= max(300, 15 * len(line))
+            or 30 * n_of(r"[!?]{2,}") >= max(90, len(line))
+        )
+
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        worded = [line for line in lines if line.encode().strip()]
+        gone = set(filter(fails, worded))
+        lost = sum(len(line) for line in worded if line in gone)
+        kept = not counted(doc_id, text)[-1] and 2 * lost <= sum(map(len, worded))
+        yield doc_id, kept, lost, "\n".join(line for line in lines if line not in gone)
+
+
+def test_the_corpus_is_cleaned_as_line_by_line(spark, corpus_dir):
+    rows = stored(corpus_dir, "documents", "doc_id", "text")
+    judged = rows_in(judge_quality(documents(spark, rows)).select(*CLEANED))
+    assert_same_rows(judged, cleaned(rows))
+    assert any(LICENCE in text.split("\n") for _, text in rows)
+    assert not any(LICENCE in text.split("\n") for *_, text in judged)
+
+
+@pytest.mark.parametrize("limits", [{}, CRAMPED], ids=["inline", "joined"])
+def test_lines_of_unrelated_texts_go_and_lines_of_copies_stay(spark, limits):
+    rng = random.Random(4)
+    # A made-up report and footer.
+    ruling, footer = "The court held that the firm's privacy policy broke the law.", "Sent from a pocket telephone."
+    popular, rare = "\n".join(prose(rng, 12) for _ in range(20)), prose(rng, 8)
+    texts = [f"{prose(rng, 40)}\n{ruling}", popular, f"{prose(rng, 40)}\nYes.\n {footer}\r", None, ""]
+    texts += [f"{prose(rng, 40)}\nYes.\n{footer}" for _ in range(9)]
+    texts += [f"{prose(rng, 40)}\n{rare}" for _ in range(9)] * 3
+    texts += [edited(rng, popular, 3) for _ in range(400)]
+    texts += ["\n".join([footer, prose(rng, 3)] * 4), f"{prose(rng, 30_000)}\n{footer}"]
+    rows = [*enumerate(texts), (None, texts[2]), (2, texts[2])]
+    with session_settings(spark, limits):
+        judged = judge_quality(documents(spark, rows))
+        assert is_native(judged) and ("Join" in plan_of(judged)) == bool(limits)
+        assert judged.where("row_key != 'row_key'").isEmpty()
+        judged = rows_in(judged.select(*CLEANED))
+    assert_same_rows(judged, cleaned(rows))
+    left = {doc_id: text for doc_id, *_, text in judged}
+    assert [left[0], left[1], left[2], left[14]] == [texts[0], popular, texts[2].rpartition("\n")[0], texts[14]]
+
+
 def test_the_corpus_is_counted_exactly_and_judged_like_its_labels(spark, corpus_dir):
     verdicts = quality_verdicts(spark, corpus_dir)
     assert is_native(verdicts)
