@@ -26,7 +26,8 @@ from heatrun.llm.staging import staged
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and the failing lines of the others."""
-    return _with_text(judge_quality(packed(docs, {"text": "text"})).where("kept"), "clean_text")
+    judged = judge_quality(packed(docs, {"doc_id": "doc_id", "text": "text"}))
+    return _with_text(judged.where("kept"), "clean_text")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
