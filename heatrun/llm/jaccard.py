@@ -6,15 +6,18 @@
 3. Cells are cut into tiles of bounded size. A tile verifies its pairs and reports only a spanning forest.
 4. Each tile of a large cell also holds the cell's most typical text. What links to that hub is connected
    already; only the texts left outside are compared across tiles.
+5. Shingles that only one text holds count against each of its pairs. Tiles meet only where those leave room.
 
-A group of near copies thus costs time in proportion to its size. Work is quadratic only among texts that
-share their rarest blocks and yet are not similar enough to link, and even that is spread over tiles.
+Near copies, and forms filled in with words of their own, thus cost time in proportion to their number. Work is
+quadratic only among texts that just miss the threshold through shingles which third texts hold as well, and even
+that is spread over tiles.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -28,12 +31,15 @@ from heatrun.llm.shingles import Hashes, shingle_sets, word_hashes
 from heatrun.llm.sketches import Sketcher
 from heatrun.llm.staging import measured, staged
 from heatrun.llm.texts import DIGEST, DistinctTexts
+from heatrun.operators.sizing import attach, hash_salt
 
 # Few spare blocks keep the pass over all texts cheap; more make the join of the remaining ones selective.
 _SCREEN_SLACK = 1.25
 _JOIN_SLACK = 2.0
 # Tiles that are compared with each other are larger, since each is copied once per partner.
 _CROSS_TILE_FACTOR = 4
+# A text of a large cell is linked to the hub or not, and a loner or not.
+_KINDS = 4
 
 
 @dataclass(frozen=True)
@@ -70,7 +76,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A null text, or one without words, has no shingles and links with nothing. Every row is a document of its
     own, so repeated rows link with each other and each get a result; a null id is never the smallest.
-    Other columns are ignored. No rows give no rows.
+    Other columns are ignored. No rows give no rows. A text may have any length that fits into a task's memory.
     """
     texts = DistinctTexts.of(docs)
     roots = texts.catalog.join(_roots(texts, similarity), "text_no", "left")
@@ -108,7 +114,7 @@ def _roots(texts: DistinctTexts, similarity: Similarity) -> DataFrame:
         _connected(tiles, sets, ["cell", "tile"], similarity), unsettled="count_if(n_tiles > 1 AND NOT with_hub)"
     )
     if found["unsettled"]:
-        pairs = _tile_pairs(joined.where("n_tiles > 1"), similarity)
+        pairs = _tile_pairs(_contenders(joined.where("n_tiles > 1"), sets, similarity), similarity)
         joined = joined.union(_connected(pairs, sets, ["cell", "tile", "other_tile"], similarity))
     links = joined.where("text_no > label").selectExpr("text_no AS node", "label AS root")
     return component_roots(links).withColumnRenamed("node", "text_no")
@@ -162,33 +168,70 @@ def _n_tiles(similarity: Similarity, factor: int = 1, condition: str = "true") -
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal each cell's texts to tiles, and its hub to all of them."""
     layout = {"n": "count(1)", "n_tiles": _n_tiles(similarity), "hub": "max(struct(typicality, text_no)).text_no"}
-    cells = staged(aggregate(members, ["cell"], layout).where("n > 1"))
+    cells = aggregate(members, ["cell"], layout).where("n > 1")
     tiles = "if(text_no = hub, sequence(0L, n_tiles - 1), array(pmod(xxhash64(text_no), n_tiles)))"
-    return members.join(cells, "cell").selectExpr(
+    return _with_cell(members, cells).selectExpr(
         "cell", "n_tiles", "text_no", "text_no AS label", "text_no = hub AS leads", f"explode({tiles}) AS tile"
     )
 
 
-def _tile_pairs(joined: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tile large cells again, outsiders first, and pair each tile of outsiders with itself and all later ones."""
+def _private_counts(sets: DataFrame) -> DataFrame:
+    """Per ``text_no`` with any, the number of ``private`` shingles, which none of the other sets holds."""
+
+    def owner_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            shingles = Hashes.from_binary(batch["shingles"])
+            values, firsts, counts = np.unique(shingles.values, return_index=True, return_counts=True)
+            owners = np.repeat(batch["text_no"].to_numpy(), shingles.sizes)[firsts]
+            yield pa.record_batch({"shingle": values.view(np.int64), "text_no": pa.array(owners, mask=counts > 1)})
+
+    owners = sets.mapInArrow(owner_rows, "shingle bigint, text_no bigint")
+    owners = aggregate(owners, ["shingle"], {"text_no": "if(count(1) = 1, max(text_no), NULL)"})
+    return aggregate(owners.where("text_no IS NOT NULL"), ["text_no"], {"private": "count(1)"})
+
+
+def _contenders(joined: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts of large cells that may still gain a link. ``spare`` is how many private shingles a partner may have.
+
+    A pair shares at most ``size - private`` shingles, and its union is at least ``size`` and the partner's private ones.
+    """
     # The hub comes back from every tile, and has to go on only once.
-    joined = aggregate(joined, ["cell", "n_tiles", "text_no", "size", "with_hub"], {"label": "min(label)"})
-    counts = {
-        "n_outer": _n_tiles(similarity, _CROSS_TILE_FACTOR, "NOT with_hub"),
-        "n_inner": _n_tiles(similarity, _CROSS_TILE_FACTOR, "with_hub"),
-        "hub_label": "min(if(with_hub, label, NULL))",
+    members = aggregate(joined, ["cell", "n_tiles", "text_no", "size", "with_hub"], {"label": "min(label)"})
+    cells = aggregate(joined, ["cell"], {"settled": "bool_and(with_hub)", "hub_label": "min(if(with_hub, label, NULL))"})
+    members = staged(_with_cell(members, cells.where("NOT settled").drop("settled")))
+
+    private = _private_counts(sets.join(members.select("text_no"), "text_no", "semi"))
+    threshold = similarity.sketcher.threshold
+    columns = {
+        "spare": f"(size - private) * {threshold.denominator} div {threshold.numerator} - size",
+        "label": "if(with_hub, hub_label, label)",
     }
-    cells = staged(aggregate(joined, ["cell"], counts).where("n_outer > 0"))
-    own = "if(with_hub, n_outer + pmod(xxhash64(text_no), n_inner), pmod(xxhash64(text_no), n_outer))"
-    partners = "explode(sequence(0L, n_outer + if(with_hub, 0, n_inner) - 1)) AS partner"
+    members = staged(with_columns(members.join(private, "text_no", "left").fillna({"private": 0}), columns))
+    return _with_cell(members, aggregate(members, ["cell"], {"fewest": "min(private)"})).where("spare >= fewest")
+
+
+def _tile_pairs(contenders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tile large cells again by kind of text, and send each text to the tiles of the kinds that may hold a partner.
+
+    A loner has more private shingles than it can spare. Two never link, as the one with fewer cannot bear the other's.
+    """
+    members = with_columns(contenders, {"loner": "private > spare"})
+    members = with_columns(members, {"kind": "2L * int(with_hub) + int(loner)"})
+    bounds = {"n": _n_tiles(similarity, _CROSS_TILE_FACTOR), "private": "min(private)", "spare": "max(spare)"}
+    kinds = aggregate(members, ["cell", "kind", "with_hub", "loner"], bounds)
+    cells = aggregate(kinds, ["cell"], {"kinds": "collect_list(struct(kind, with_hub, loner, n, private, spare))"})
+
+    own = f"kind + {_KINDS} * pmod(xxhash64(text_no), filter(kinds, k -> k.kind = kind)[0].n)"
+    may_link = "NOT (with_hub AND k.with_hub) AND NOT (loner AND k.loner) AND k.private <= spare AND private <= k.spare"
+    tiles = f"transform(filter(kinds, k -> {may_link}), k -> sequence(k.kind, {_KINDS} * k.n - 1, {_KINDS}))"
     return (
-        joined.join(cells, "cell")
-        .selectExpr("*", f"{own} AS own", partners)
+        _with_cell(members, cells)
+        .selectExpr("*", f"{own} AS own", f"explode(flatten({tiles})) AS partner")
         .selectExpr(
             "cell",
             "n_tiles",
             "text_no",
-            "if(with_hub, hub_label, label) AS label",
+            "label",
             "own <= partner AS leads",
             "least(own, partner) AS tile",
             "greatest(own, partner) AS other_tile",
@@ -196,6 +239,10 @@ def _tile_pairs(joined: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _with_cell(members: DataFrame, cells: DataFrame) -> DataFrame:
+    return attach(members, cells, ["cell"], hash_salt("text_no"))
+
+
 def _connected(tiles: DataFrame, sets: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
     """Verify the pairs within each tile, or between two, and give linked texts their smallest ``label``."""
 

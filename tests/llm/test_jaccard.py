@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from heatrun.llm import jaccard
 from heatrun.llm.components import component_roots
 from heatrun.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes
 from heatrun.llm.queries import similar_documents
@@ -14,7 +15,7 @@ from heatrun.llm.queries_sql import SIMILAR_DOCUMENTS
 from heatrun.llm.shingles import Hashes
 from heatrun.llm.sketches import Sketcher
 from tests.llm.corpora import by_sql, documents, edited, prose, table
-from tests.support import assert_same_rows, rows_in
+from tests.support import CRAMPED, assert_same_rows, rows_in, session_settings
 
 
 def classes_by_all_pairs(rows, width, threshold):
@@ -55,6 +56,34 @@ def test_no_link_is_lost(spark, similarity):
     assert_same_rows(rows_in(near_duplicate_classes(documents(spark, rows), similarity)), expected)
 
 
+def filled_forms(n_own_words):
+    form = " ".join(f"fixed{n}" for n in range(60))
+    return [(i, " ".join([form, *(f"own{i}.{n}" for n in range(n_own))])) for i, n_own in enumerate(n_own_words)]
+
+
+def test_filled_in_forms_below_the_threshold_are_not_compared_across_tiles(spark, monkeypatch):
+    connected, shipped = jaccard._connected, []
+
+    def counting(tiles, *others):
+        shipped.append(tiles.count())
+        return connected(tiles, *others)
+
+    monkeypatch.setattr(jaccard, "_connected", counting)
+    rows = filled_forms([6] * 4000)
+    classes = near_duplicate_classes(documents(spark, rows), Similarity(4, 0.85))
+    assert_same_rows(rows_in(classes), [(doc_id, 63, doc_id) for doc_id, _ in rows])
+    assert sum(shipped) < 1.1 * len(rows)
+
+
+def test_forms_at_the_threshold_link_across_tiles(spark):
+    # 57 shared shingles allow 10 others. Twins have next to no private shingles, and so make misleading hubs.
+    rows = filled_forms([12] * 6 + [4, 5, 6, 7, 8] * 12)
+    rows += [(100 + doc_id, f"{text} more") for doc_id, text in rows[:9]]
+    with session_settings(spark, CRAMPED):
+        classes = rows_in(near_duplicate_classes(documents(spark, rows), Similarity(4, 0.85, tile_texts=1)))
+    assert_same_rows(classes, classes_by_all_pairs(rows, 4, 0.85))
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = awkward_corpus()
     docs = documents(spark, rows)
