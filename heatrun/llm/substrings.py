@@ -4,16 +4,20 @@ A suffix array of the whole corpus would take many times its size. But only suff
 ``length`` bytes, their window, need to meet, and those share an anchor. So:
 
 1. Suffixes whose anchor occurs once in the corpus are unique, and are never sorted.
-2. The others are shuffled with their bytes, in segments. Identical segments are combined into the earliest.
-3. Anchors are dealt to blocks of bounded size. A task sorts a block's suffixes bucket by bucket; equal windows
-   are then neighbours, and it reports the earliest of each run.
-4. A document's repeated windows are those that were shuffled and not reported.
+2. The others are shuffled with their bytes, in segments, and dealt by anchor to blocks of bounded size.
+3. A task sorts a block's suffixes bucket by bucket; equal windows are then neighbours, and it reports the
+   earliest of each run.
+4. An anchor too crowded for one block is dealt to several. Their winners are sorted again, until each has met all
+   its equals.
+5. A document's repeated windows are those that were shuffled and not reported.
 
 Sets of windows travel as the bounds of their ranges; where two sets have a bound in common, it cancels.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +25,12 @@ from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import aggregate, with_columns
 from heatrun.llm.anchors import LONGEST_WINDOW, segments
-from heatrun.llm.batches import changes, flat_bytes, offsets_of, ranges, slices
+from heatrun.llm.batches import as_binary, changes, flat_bytes, offsets_of, ranges, slices
 from heatrun.llm.recurring import KEY_FIELDS, keyed_batch, recurring
 from heatrun.llm.staging import measured, staged
 from heatrun.llm.suffix_sort import byte_strings, sorted_buckets
 from heatrun.llm.texts import DistinctTexts, row_key
-from heatrun.operators.sizing import broadcast_if_small
+from heatrun.operators.sizing import attach, hash_salt
 
 BLOCK_BYTES = 1 << 20
 
@@ -45,13 +49,14 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100, block_bytes:
 
     A null text is empty. Rows equal in id and text are one document, whose result each of them gets. Null ids
     come last, and different texts under one id go by their SHA-256. Other columns are ignored. No rows give no rows.
+    A text may have any length that fits into a task's memory.
     """
     if not _SHORTEST_WINDOW <= length <= LONGEST_WINDOW:
         raise ValueError(f"length must be from {_SHORTEST_WINDOW} to {LONGEST_WINDOW}, not {length}")
     texts = DistinctTexts.of(docs)
     shared = staged(_bounds(_shared_windows(texts, length), "shared"))
-    distinct = _segments(texts.fetch(shared), length)
-    earliest = staged(_bounds(_earliest_windows(distinct, length, block_bytes), "earliest"))
+    winners = _earliest_windows(_segments(texts.fetch(shared), length), length, max(block_bytes, 2 * length))
+    earliest = staged(_bounds(reduce(lambda a, b: a.union(b), winners), "earliest"))
 
     repeats = texts.catalog.join(shared, "text_no", "left").join(earliest, "text_no", "left")
     repeats = repeats.selectExpr("row_key", "concat(coalesce(shared, array()), coalesce(earliest, array())) AS bounds")
@@ -85,11 +90,10 @@ def _shared_windows(texts: DistinctTexts, length: int) -> DataFrame:
 
 
 def _segments(rows: DataFrame, length: int) -> DataFrame:
-    """The ``anchor``, ``bytes`` and earliest place of each distinct segment of the ``shared`` windows."""
+    """The ``anchor``, ``bytes`` and place of each segment of the ``shared`` windows."""
 
     def segment_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            batch = batch.sort_by("text_no")
             data, offsets = flat_bytes(batch["text"])
             per_text = [_ranges_between(bounds) for bounds in batch["shared"]]
             owners = np.repeat(np.arange(len(batch)), [len(found) for found in per_text])
@@ -97,51 +101,44 @@ def _segments(rows: DataFrame, length: int) -> DataFrame:
             sizes = stops - starts + length - 1
             data, offsets = data[ranges(offsets[owners] + starts, sizes)], offsets_of(sizes)
 
-            found, raw, firsts = segments(data, offsets, length), data.tobytes(), {}
-            lefts, rights = offsets[found.row] + found.start, offsets[found.row] + found.stop + length - 1
-            for number, (left, right) in enumerate(zip(lefts.tolist(), rights.tolist())):
-                firsts.setdefault(raw[left:right], number)
-            anchor, row, start, _ = (column[list(firsts.values())] for column in found)
-            text_no = batch["text_no"].to_numpy()[owners[row]]
-            columns = [anchor.view(np.int64), pa.array(list(firsts), pa.binary()), text_no, starts[row] + start]
+            anchor, row, start, stop = segments(data, offsets, length)
+            pieces = _byte_ranges(data, offsets[row] + start, stop - start + length - 1)
+            columns = [anchor.view(np.int64), pieces, batch["text_no"].to_numpy()[owners[row]], starts[row] + start]
             yield pa.record_batch(columns, names=["anchor", "bytes", "text_no", "start"])
 
-    found = rows.mapInArrow(segment_rows, "anchor bigint, bytes binary, text_no bigint, start bigint")
-    return _earliest_place(found, ["anchor", "bytes"])
-
-
-def _earliest_place(rows: DataFrame, keys: list[str]) -> DataFrame:
-    # As one number, the place can be aggregated by hashing; a struct would make Spark sort the bytes.
-    place = f"min(cast(text_no AS decimal(19, 0)) * {1 << 31} + start)"
-    return aggregate(rows, keys, {"place": place}).selectExpr(
-        *keys, f"place div {1 << 31} AS text_no", f"bigint(place % {1 << 31}) AS start"
-    )
-
-
-def _earliest_windows(distinct: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """The ranges of windows that are the first with their bytes."""
-    distinct, size = measured(distinct, n_bytes="sum(length(bytes))")
-    loads = aggregate(distinct, ["anchor"], {"n_bytes": "sum(length(bytes))"})
-    crowded, found = measured(loads.where(f"n_bytes > {block_bytes}").select("anchor"))
-    n_bytes = size["n_bytes"] or 1
-    if found["n"]:
-        # An anchor in more surroundings than a block holds is split: each of its windows becomes its own anchor.
-        crowded = broadcast_if_small(crowded, found["n"])
-        skips = distinct.join(crowded, "anchor", "semi").selectExpr(
-            "*", f"explode(sequence(0, length(bytes) - {length})) AS skip"
-        )
-        windows = skips.selectExpr(f"substr(bytes, skip + 1, {length}) AS bytes", "text_no", "start + skip AS start")
-        windows, size = measured(with_columns(_earliest_place(windows, ["bytes"]), {"anchor": "xxhash64(bytes)"}))
-        distinct, n_bytes = distinct.join(crowded, "anchor", "anti").unionByName(windows), n_bytes + size["n"] * length
+    return rows.mapInArrow(segment_rows, "anchor bigint, bytes binary, text_no bigint, start bigint")
+
+
+def _byte_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return as_binary(data[ranges(starts, sizes)], offsets_of(sizes))
+
+
+def _earliest_windows(pieces: DataFrame, length: int, block_bytes: int) -> Iterator[DataFrame]:
+    """The ranges of windows that are the first with their bytes, as each pass of block sorts settles them."""
 
     def sort_block(block: pa.Table) -> pa.Table:
         return _earliest_in_block(block, length)
 
-    blocks = with_columns(distinct, {"block": f"pmod(anchor, {math.ceil(n_bytes / block_bytes)})"})
-    return blocks.groupBy("block").applyInArrow(sort_block, _RANGE_FIELDS)
+    for pass_no in count():
+        pieces, size = measured(pieces, n_bytes="sum(length(bytes))")
+        loads = aggregate(pieces, ["anchor"], {"n_parts": f"ceil(sum(length(bytes)) / {block_bytes})"})
+        parts = attach(pieces, loads.where("n_parts > 1"), ["anchor"], hash_salt("text_no, start"), "left")
+        n_blocks = math.ceil((size["n_bytes"] or 1) / block_bytes)
+        block = f"pmod(xxhash64(anchor, pmod(xxhash64(text_no, start, {pass_no}), n_parts)), {n_blocks})"
+        blocks = parts.selectExpr(*pieces.columns, "n_parts IS NOT NULL AS crowded", f"{block} AS block")
+        winners = blocks.groupBy("block").applyInArrow(sort_block, f"{_RANGE_FIELDS}, crowded boolean, bytes binary")
+        winners, found = measured(winners, crowded="count_if(crowded)")
+        yield winners.where("NOT crowded").select("text_no", "start", "stop")
+        if not found["crowded"]:
+            return
+        # One anchor can have any number of different windows, so from here on each is its own anchor.
+        skips = winners.where("crowded").selectExpr("*", "explode(sequence(0, int(stop - start) - 1)) AS skip")
+        windows = skips.selectExpr(f"substr(bytes, skip + 1, {length}) AS bytes", "text_no", "start + skip AS start")
+        pieces = with_columns(windows, {"anchor": f"xxhash64({pass_no}, bytes)"})
 
 
 def _earliest_in_block(block: pa.Table, length: int) -> pa.Table:
+    """The ranges of the block's earliest windows. Those of a ``crowded`` anchor take their bytes along."""
     block = block.sort_by([("text_no", "ascending"), ("start", "ascending")])
     pieces = block["bytes"].combine_chunks()
     n_windows = np.diff(flat_bytes(pieces)[1]) - length + 1
@@ -163,8 +160,11 @@ def _earliest_in_block(block: pa.Table, length: int) -> pa.Table:
     firsts = np.flatnonzero(opens_run)
     firsts, sizes = firsts[earliest[firsts]], np.diff(firsts, append=len(earliest))[earliest[firsts]]
     segment = np.searchsorted(window_offsets, firsts, "right") - 1
-    starts = block["start"].to_numpy()[segment] + firsts - window_offsets[segment]
-    return pa.table({"text_no": block["text_no"].to_numpy()[segment], "start": starts, "stop": starts + sizes})
+    skips, crowded = firsts - window_offsets[segment], block["crowded"].to_numpy()[segment]
+    text_no, starts = block["text_no"].to_numpy()[segment], block["start"].to_numpy()[segment] + skips
+    data, offsets = flat_bytes(pieces)
+    carried = _byte_ranges(data, offsets[segment] + skips, np.where(crowded, sizes + length - 1, 0))
+    return pa.table({"text_no": text_no, "start": starts, "stop": starts + sizes, "crowded": crowded, "bytes": carried})
 
 
 def _cut(rows: DataFrame, length: int) -> DataFrame:

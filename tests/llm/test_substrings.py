@@ -7,11 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from heatrun.llm import substrings
 from heatrun.llm.queries import repeated_substrings
 from heatrun.llm.substrings import BLOCK_BYTES, remove_repeated_substrings
 from heatrun.llm.suffix_sort import COVER, PERIOD, sorted_buckets
 from tests.llm.corpora import documents, edited, prose, stored
-from tests.support import assert_same_rows, rows_in
+from tests.support import CRAMPED, assert_same_rows, rows_in, session_settings
 
 
 def by_remembering_every_window(rows, length):
@@ -51,6 +52,22 @@ def test_odd_rows_lose_exactly_their_repeats(spark, length, block_bytes):
     assert_same_rows(rows_in(result.drop("text")), by_remembering_every_window(rows, length))
 
 
+def test_a_passage_in_every_text_is_sorted_in_bounded_blocks(spark, monkeypatch):
+    rng, block_bytes, earliest_in_block = random.Random(13), 4000, substrings._earliest_in_block
+
+    def bounded(block, length):
+        if sum(map(len, block["bytes"].to_pylist())) > 10 * block_bytes:
+            raise MemoryError("A block is too large")
+        return earliest_in_block(block, length)
+
+    monkeypatch.setattr(substrings, "_earliest_in_block", bounded)
+    passage = prose(rng, 30)
+    rows = [(n, f"{n} {passage}") for n in range(2000)]
+    with session_settings(spark, CRAMPED):
+        result = rows_in(remove_repeated_substrings(documents(spark, rows), block_bytes=block_bytes).drop("text"))
+    assert_same_rows(result, by_remembering_every_window(rows, 100))
+
+
 def test_repeated_rows_are_one_document_and_cut_characters_are_marked(spark):
     first, second = "0123456789é and more", "0123456789è!"
     result = remove_repeated_substrings(documents(spark, [(1, first), (1, first), (2, second)]), length=10)
