@@ -73,12 +73,16 @@ def hash_salt(value: str) -> str:
 def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
     """Join a few narrow ``details`` per key onto ``rows``, even if one key holds most of them.
 
-    Small details are broadcast. Otherwise they are copied to each value that the ``salt``
-    expression takes within their key, so a hot key's rows spread over many tasks.
+    Small details are broadcast, and others go through :func:`salted_join`.
     """
     details, size = measured_checkpoint(details)
     if size["n"] <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(details), list(keys), how)
+    return salted_join(rows, details, keys, salt, how)
+
+
+def salted_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+    """Copy the details to each value that ``salt`` takes within their key, so a hot key spreads over many tasks."""
     salted = with_columns(rows, {"_salt": salt})
     copies = salted.select(*quote_all(keys), "_salt").distinct().join(details, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
