@@ -1,158 +1,94 @@
-"""Finding short benchmark items inside long documents by size-partitioned MinHash containment search.
+"""Finding benchmark items in documents by containment search on their signatures, verified on the words.
 
-The Jaccard similarity of a short item and a long document is tiny, so their signatures are not compared with
-each other. An item's signature, its smallest shingle hashes, is instead looked up among the document's hashes
-that are as small (containment MinHash; Koslicki and Zabeti, 2019). Items are partitioned by size (Zhu et al.,
-2016), and each partition gets a signature longer than the number of shingles that its largest item may lack.
-An item that reaches the threshold therefore always becomes a candidate, whatever the document's length.
+A small benchmark is broadcast, and searched in one scan of the documents without a shuffle. A larger one stays
+distributed: its signatures are joined with the documents' hashes, and a second scan fetches the candidates' texts.
 """
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import StructType
 
-from heatrun.llm.batches import changes, flat_bytes, ranges, slices
-from heatrun.llm.columns import packed, unpacked
-from heatrun.llm.shingles import Hashes, shingle_sets, word_hashes
-from heatrun.llm.staging import staged
-from heatrun.operators.ordered import Ordered, earlier
+from heatrun.functions.sql import aggregate
+from heatrun.llm.batches import slices
+from heatrun.llm.columns import packed, row_hash, unpacked
+from heatrun.llm.containment import ItemIndex, plain_words, shared_shingles
+from heatrun.llm.shingles import shingle_sets
+from heatrun.llm.staging import measured, staged
+from heatrun.llm.texts import DIGEST
+from heatrun.operators.sizing import attach, broadcast_if_small, hash_salt, salted_join
 
-BLOCK_BYTES = 16 << 20
+BROADCAST_BYTES = 16 << 20
 
-# Signature values beyond those that may be missing; a candidate has to match at least this many.
-_SURE_HITS = 2
 _ROW_BYTES = 32
-_WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
+_COUNTS = "item_shingles bigint, shared_shingles bigint, containment double"
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Every ``(doc_id, item_id)`` where the document holds at least ``threshold`` of the item's shingles.
 
     Also returns ``item_shingles``, ``shared_shingles`` and their ratio ``containment``, counted on the words
     themselves. Shingles are distinct runs of ``width`` words, without regard to case or punctuation. An item with
-    fewer words has to occur whole. Items are broadcast in blocks that exceed ``block_bytes`` by less than one
-    item, with one scan of the documents per block and no shuffle of them.
+    fewer words has to occur whole. Items of more than ``broadcast_bytes`` in all are joined instead of broadcast,
+    behind a bit filter of that size; the result is the same.
 
     A null text, or one without words, matches nothing. Ids are passed through, null or not, and repeated rows
     of either table repeat their matches. Other columns are ignored. An empty table gives no rows. A text may have
     any length that fits into a task's memory.
     """
+    least = _checked_threshold(width, threshold)
     texts = docs.selectExpr("doc_id AS doc_id", "text AS text")
-    item_id = items.select("item_id").schema[0]
-    schema = StructType().add("doc_id", texts.schema["doc_id"].dataType).add("item_id", item_id.dataType)
-    schema.add("item_shingles", LongType()).add("shared_shingles", LongType()).add("containment", DoubleType())
+    items = items.selectExpr("item_id AS item_id", "text AS text")
+    if _n_bytes(items) > broadcast_bytes:
+        keyed = texts.selectExpr("*", f"{row_hash(texts)} AS row_key")
+        return _joined_matches(keyed, items, range(1, width + 1), least, broadcast_bytes).drop("row_key")
 
-    def matches(block: _SharedBlock) -> DataFrame:
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                if found := list(block.index().search(batch["text"])):
-                    rows, numbers, sizes, shared = np.array(found, np.int64).T.copy()
-                    columns = [batch["doc_id"].take(rows), block.ids().take(numbers), sizes, shared, shared / sizes]
-                    yield pa.record_batch(columns, names=schema.names)
+    benchmark, schema = _SharedItems(items, width, least), _match_schema(texts, items)
 
-        return texts.mapInArrow(search, schema)
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            if found := list(benchmark.index().search(batch["text"])):
+                rows, numbers, sizes, shared = np.array(found, np.int64).T.copy()
+                columns = [batch["doc_id"].take(rows), benchmark.ids().take(numbers), sizes, shared, shared / sizes]
+                yield pa.record_batch(columns, names=schema.names)
 
-    return reduce(lambda a, b: a.union(b), map(matches, _blocks(items, width, threshold, block_bytes)))
+    return texts.mapInArrow(search, schema)
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item of ``width`` words or more.
 
     A shorter item, such as the answer "A.", occurs in clean texts by chance. It is reported there, but drops nothing.
     """
+    least = _checked_threshold(width, threshold)
+    items = items.selectExpr("item_id AS item_id", "text AS text")
+    if _n_bytes(items) > broadcast_bytes:
+        keyed = packed(docs, {"text": "text", "row_key": row_hash(docs), "digest": DIGEST})
+        matches = _joined_matches(keyed.drop("original"), items, range(width, width + 1), least, broadcast_bytes)
+        leaky, found = measured(matches.select("row_key", "digest").distinct())
+        return unpacked(keyed.join(broadcast_if_small(leaky, found["n"]), leaky.columns, "anti"))
+
+    benchmark = _SharedItems(items, width, least)
+
+    def keep_clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            clean = np.ones(len(batch), bool)
+            clean[[row for row, *_ in benchmark.index().search(batch["text"], least_words=width)]] = False
+            yield batch.select(["original"]).filter(clean)
 
-    def without(rows: DataFrame, block: _SharedBlock) -> DataFrame:
-        def keep_clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                clean = np.ones(len(batch), bool)
-                clean[[row for row, *_ in block.index().search(batch["text"], least_words=width)]] = False
-                yield batch.select(["original"]).filter(clean)
-
-        rows = packed(rows, {"text": "text"})
-        return unpacked(rows.mapInArrow(keep_clean, rows.select("original").schema))
-
-    for number, block in enumerate(_blocks(items, width, threshold, block_bytes)):
-        docs = without(staged(docs) if number else docs, block)
-    return docs
-
-
-class ItemIndex:
-    """The signatures of some items, by shingle width and size partition."""
-
-    def __init__(self, texts: pa.Array, width: int, threshold: Fraction):
-        self._threshold = threshold
-        self._data, self._offsets = _normalised(texts)
-        words = word_hashes(self._data, self._offsets)
-        widths = np.minimum(words.sizes, width)
-        self._partitions: dict[int, list[_Partition]] = {}
-        for own_width in np.unique(widths[widths > 0]).tolist():
-            sets, numbers = shingle_sets(words, own_width), np.flatnonzero(widths == own_width)
-            doublings = np.frexp(sets.sizes[numbers])[1]
-            self._partitions[own_width] = [
-                _Partition(sets, numbers[doublings == n], threshold) for n in np.unique(doublings)
-            ]
-
-    def search(self, texts: pa.Array, least_words: int = 1) -> Iterator[tuple[int, int, int, int]]:
-        """The row, the item's number, its shingles and the shared ones, for every verified match."""
-        data, offsets = _normalised(texts)
-        words = word_hashes(data, offsets)
-        for width, partitions in self._partitions.items():
-            if width < least_words:
-                continue
-            sets = shingle_sets(words, width)
-            for partition in partitions:
-                for row, numbers in partition.candidates(sets):
-                    held = _phrases(data, offsets, row, width)
-                    for number in numbers:
-                        wanted = _phrases(self._data, self._offsets, number, width)
-                        if (shared := len(wanted & held)) >= self._threshold * len(wanted):
-                            yield row, number, len(wanted), shared
-
-
-class _Partition:
-    """Bottom-k signatures of items whose sizes differ by less than a factor of two."""
-
-    def __init__(self, sets: Hashes, numbers: np.ndarray, threshold: Fraction):
-        sizes = sets.sizes[numbers]
-        may_lack = sizes * (1 - threshold).numerator // (1 - threshold).denominator
-        lengths = np.minimum(sizes, may_lack.max() + _SURE_HITS)
-        values = sets.values[ranges(sets.offsets[numbers], lengths)]
-        order = np.argsort(values)
-        self._numbers, self._needed = numbers, lengths - may_lack
-        self._values, self._owners = values[order], np.repeat(np.arange(len(numbers)), lengths)[order]
-        self._occupied = np.zeros(1 << (16 * len(values)).bit_length(), bool)
-        self._occupied[self._slots(values)] = True
-
-    def candidates(self, sets: Hashes) -> Iterator[tuple[int, list[int]]]:
-        """Each document that holds enough of some signatures, with the numbers of those items."""
-        sketch = np.flatnonzero(sets.values <= self._values[-1])
-        sketch = sketch[self._occupied[self._slots(sets.values[sketch])]]
-        firsts = np.searchsorted(self._values, sets.values[sketch])
-        counts = np.searchsorted(self._values, sets.values[sketch], "right") - firsts
-        sketch, firsts, counts = sketch[counts > 0], firsts[counts > 0], counts[counts > 0]
-        rows = np.searchsorted(sets.offsets, sketch, "right") - 1
-        starts = np.flatnonzero(changes(rows)).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(rows)]):
-            owners, hits = np.unique(self._owners[ranges(firsts[start:stop], counts[start:stop])], return_counts=True)
-            if numbers := self._numbers[owners[hits >= self._needed[owners]]].tolist():
-                yield int(rows[start]), numbers
-
-    def _slots(self, values: np.ndarray) -> np.ndarray:
-        return values.view(np.int64) & (len(self._occupied) - 1)
-
-
-class _SharedBlock:
-    """A broadcast block of items, which each Python worker indexes once."""
+    rows = packed(docs, {"text": "text"})
+    return unpacked(rows.mapInArrow(keep_clean, rows.select("original").schema))
+
+
+class _SharedItems:
+    """Broadcast items, which each Python worker indexes once."""
 
     def __init__(self, items: DataFrame, width: int, threshold: Fraction):
         table = items.toArrow()
@@ -170,33 +106,77 @@ class _SharedBlock:
         return state["index"]
 
 
-def _blocks(items: DataFrame, width: int, threshold: float, block_bytes: int) -> Iterator[_SharedBlock]:
+def _joined_matches(
+    texts: DataFrame, items: DataFrame, widths: range, threshold: Fraction, filter_bytes: int
+) -> DataFrame:
+    """The other columns of ``texts``, which has a ``row_key``, for each match with an item of these shingle widths."""
+    items = items.selectExpr("item_id", "text AS item", "xxhash64(text) AS item_key")
+    signatures, found = measured(_signatures(items, widths, threshold), widths="collect_set(width)")
+    probes = staged(_probes(texts, found["widths"], _bit_filter(signatures, filter_bytes)))
+    hits = attach(probes, signatures.drop("width"), ["value"], hash_salt("row_key"))
+    pairs = aggregate(hits, ["row_key", "item_key"], {"is_candidate": "count(1) >= min(needed)"})
+    pairs = salted_join(staged(pairs.where("is_candidate")), items.hint("merge"), ["item_key"], hash_salt("row_key"))
+    schema = _match_schema(texts, items)
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sizes, shared = np.array(list(shared_shingles(batch["item"], batch["text"], widths[-1])), np.int64).T
+            holds = (shared > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
+            passed, sizes, shared = batch.select(schema.names[:-3]).filter(holds), sizes[holds], shared[holds]
+            yield pa.record_batch([*passed.columns, sizes, shared, shared / sizes], names=schema.names)
+
+    return texts.join(pairs.hint("merge"), "row_key").mapInArrow(verify, schema)
+
+
+def _signatures(items: DataFrame, widths: range, threshold: Fraction) -> DataFrame:
+    """A row per signature ``value`` of each distinct item, with the hits that are ``needed``."""
+
+    def signature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "item"):
+            for width, values, numbers, needed in ItemIndex(batch["item"], widths[-1], threshold).signatures():
+                if width in widths:
+                    keys = batch["item_key"].take(numbers)
+                    columns = [values.view(np.int64), keys, needed, np.full(len(values), width)]
+                    yield pa.record_batch(columns, names=["value", "item_key", "needed", "width"])
+
+    distinct = items.select("item", "item_key").distinct()
+    return distinct.mapInArrow(signature_rows, "value bigint, item_key bigint, needed bigint, width bigint")
+
+
+def _bit_filter(signatures: DataFrame, n_bytes: int) -> np.ndarray:
+    """A bitmap of at most ``n_bytes``, as 64-bit words, in which each signature value has set one bit."""
+    words = np.zeros(1 << max(n_bytes // 8, 1).bit_length() - 1, np.int64)
+    bits = signatures.selectExpr(f"shiftright(value, 6) & {len(words) - 1} AS word", "int(value & 63) AS bit")
+    filled = aggregate(bits, ["word"], {"bits": "bit_or(shiftleft(1L, bit))"}).toArrow()
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words
+
+
+def _probes(texts: DataFrame, widths: list[int], bit_filter: np.ndarray) -> DataFrame:
+    """The ``row_key`` and ``value`` of the texts' shingle hashes that may be in a signature."""
+    shared = texts.sparkSession.sparkContext.broadcast(bit_filter)
+
+    def probe_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words, bitmap = plain_words(batch["text"]), shared.value
+            for sets in (shingle_sets(words, width) for width in widths):
+                values, owners = sets.values.view(np.int64), np.repeat(batch["row_key"].to_numpy(), sets.sizes)
+                passes = (bitmap[(values >> 6) & (len(bitmap) - 1)] >> (values & 63)) & 1 == 1
+                yield pa.record_batch({"row_key": owners[passes], "value": values[passes]})
+
+    return texts.select("row_key", "text").mapInArrow(probe_rows, "row_key bigint, value bigint")
+
+
+def _match_schema(texts: DataFrame, items: DataFrame) -> StructType:
+    passed = StructType([*texts.drop("text").schema, items.schema["item_id"]]).toNullable()
+    return StructType([*passed, *StructType.fromDDL(_COUNTS)])
+
+
+def _n_bytes(items: DataFrame) -> int:
+    return items.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0] or 0
+
+
+def _checked_threshold(width: int, threshold: float) -> Fraction:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError(f"width must be positive and threshold in (0, 1], not {width} and {threshold}")
-    items = items.selectExpr("item_id AS item_id", "text AS text")
-    weight, blocks = f"coalesce(octet_length(text), 0) + {_ROW_BYTES}L", [items]
-    total = items.selectExpr(f"sum({weight})").first()[0] or 0
-    if total > block_bytes:
-        # Cut along a running total: a hash would send all copies of an item to one block, however many there are.
-        numbered = Ordered(items.selectExpr("*", "monotonically_increasing_id() AS item_no"), [], ["item_no"])
-        placed = staged(numbered.scan(before=earlier("sum", weight)).frame)
-        blocks = (
-            placed.where(f"before >= {start} AND before < {start + block_bytes}").select(*items.columns)
-            for start in range(0, total, block_bytes)
-        )
-    for block in blocks:
-        yield _SharedBlock(block, width, Fraction(threshold).limit_denominator(10_000))
-
-
-def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased bytes with spaces for ASCII, Latin-1 (U+0080-00BF) and general (U+2000-203F) punctuation."""
-    data, offsets = flat_bytes(pc.utf8_lower(texts))
-    data = _WORD_BYTES.take(data)
-    latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
-    data[np.concatenate((latin, latin + 1, general, general + 1, general + 2))] = 32
-    return data, offsets
-
-
-def _phrases(data: np.ndarray, offsets: np.ndarray, row: int, width: int) -> set[tuple[bytes, ...]]:
-    words = data[offsets[row] : offsets[row + 1]].tobytes().split()
-    return set(zip(*(words[skip:] for skip in range(width))))
+    return Fraction(threshold).limit_denominator(10_000)

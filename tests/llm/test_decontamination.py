@@ -3,11 +3,11 @@ import re
 
 import pytest
 
-from heatrun.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination
+from heatrun.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_contamination
 from heatrun.llm.queries import benchmark_leaks
 from heatrun.llm.queries_sql import BENCHMARK_LEAKS
 from tests.llm.corpora import by_sql, documents, edited, prose, table
-from tests.support import assert_same_rows, rows_in
+from tests.support import CRAMPED, assert_same_rows, rows_in, session_settings
 
 
 def contained(docs, items):
@@ -33,8 +33,8 @@ def test_leaks_in_the_corpus_match_a_join_of_all_shingles(spark, corpus_dir):
     assert_same_rows(rows_in(benchmark_leaks(spark, corpus_dir)), expected)
 
 
-@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 3000])
-def test_items_of_every_size_are_found_wherever_they_hide(spark, block_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 3000])
+def test_items_of_every_size_are_found_wherever_they_hide(spark, broadcast_bytes):
     rng = random.Random(7)
     items = list(enumerate(prose(rng, n) for n in (3, 5, 9, 14, 30, 31, 54, 54, 130, 400)))
     docs = [(None, items[2][1]), (1, None), (2, ""), (3, f"{prose(rng, 9000)} “{items[1][1]}” {prose(rng, 9000)}")]
@@ -49,33 +49,44 @@ def test_items_of_every_size_are_found_wherever_they_hide(spark, block_bytes):
     expected = list(contained(docs, items))
     assert any(row[-1] < 1 for row in expected)
     arguments = (documents(spark, docs), items_table(spark, items))
-    assert_same_rows(rows_in(find_contamination(*arguments, block_bytes=block_bytes)), expected)
-    clean = drop_contaminated(*arguments, block_bytes=block_bytes)
+    assert_same_rows(rows_in(find_contamination(*arguments, broadcast_bytes=broadcast_bytes)), expected)
+    clean = drop_contaminated(*arguments, broadcast_bytes=broadcast_bytes)
     assert clean.columns == arguments[0].columns
     leaky = {doc_id for doc_id, item_id, *_ in expected if len(dict(items)[item_id].split()) >= 5}
     assert_same_rows(rows_in(clean.select("doc_id", "text")), [row for row in docs if row[0] not in leaky])
 
 
-def test_a_tiny_item_is_reported_but_drops_nothing(spark):
-    arguments = (documents(spark, [(1, "A clean text.")]), items_table(spark, [(1, "A.")]))
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 8])
+def test_a_tiny_item_is_reported_but_drops_nothing(spark, broadcast_bytes):
+    arguments = (documents(spark, [(1, "A clean text.")]), items_table(spark, [(1, "A.")]), 5, 0.8, broadcast_bytes)
     assert find_contamination(*arguments).count() == drop_contaminated(*arguments).count() == 1
 
 
-def test_copies_of_one_item_do_not_swell_a_broadcast(spark, monkeypatch):
-    item, broadcast, sizes = prose(random.Random(8), 40), spark.sparkContext.broadcast, []
+def test_a_large_benchmark_takes_two_scans_and_one_bounded_broadcast(spark, monkeypatch):
+    rng, broadcast, sizes = random.Random(8), spark.sparkContext.broadcast, []
+    item, n_read = prose(rng, 40), spark.sparkContext.accumulator(0)
 
-    def measuring(block):
-        sizes.append(len(block["text"]) * len(item.encode()))
-        return broadcast(block)
-
-    monkeypatch.setattr(spark.sparkContext, "broadcast", measuring)
-    leaks = find_contamination(documents(spark, [(1, item)]), items_table(spark, [(7, item)] * 30), block_bytes=3000)
-    assert leaks.count() == 30
-    assert len(sizes) > 1 and max(sizes) < 3000 + len(item.encode())
+    def measuring(bitmap):
+        sizes.append(bitmap.nbytes)
+        return broadcast(bitmap)
 
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
 
-def test_empty_tables_give_no_leaks(spark):
-    docs = documents(spark, [(1, "some text")])
-    assert find_contamination(docs, items_table(spark, [])).count() == 0
-    assert drop_contaminated(docs, items_table(spark, [])).count() == 1
-    assert find_contamination(documents(spark, []), items_table(spark, [(1, "some text")])).count() == 0
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measuring)
+    docs = documents(spark, [(1, item)]).select("doc_id", "text").mapInArrow(counting, "doc_id bigint, text string")
+    items = items_table(spark, [(7, item)] * 30 + [(n, prose(rng, 40)) for n in range(8, 300)])
+    with session_settings(spark, CRAMPED):
+        leaks = rows_in(find_contamination(docs, items, broadcast_bytes=3000))
+    assert leaks == [(1, 7, 36, 36, 1.0)] * 30
+    assert sum(sizes) <= 3000 and n_read.value == 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 8])
+def test_empty_tables_give_no_leaks(spark, broadcast_bytes):
+    docs, limits = documents(spark, [(1, "some text")]), (5, 0.8, broadcast_bytes)
+    assert find_contamination(docs, items_table(spark, []), *limits).count() == 0
+    assert drop_contaminated(docs, items_table(spark, []), *limits).count() == 1
+    assert find_contamination(documents(spark, []), items_table(spark, [(1, "some text")]), *limits).count() == 0
