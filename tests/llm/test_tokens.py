@@ -132,6 +132,38 @@ def test_the_packer_bounds_its_windows_and_their_padding(lengths, open_windows,
     assert sum(filled) == sum(lengths) and all(16 - max_padding <= n <= 16 for n in filled[:-1])
 
 
+def packed_by_searching(lengths, size, n_open, max_padding):
+    """The closed windows and then the open ones, as lists of ``(doc_id, start, length)``."""
+
+    def room(window):
+        return size - sum(length for *_, length in window)
+
+    closed, windows = [], []
+    for doc_id, total in enumerate(lengths):
+        for start in range(0, total, size):
+            length = min(size, total - start)
+            if len(windows) == n_open and all(room(window) < length for window in windows):
+                windows.remove(fullest := min(windows, key=room))
+                if (cut := room(fullest)) > max_padding:
+                    fullest.append((doc_id, start, cut))
+                    start, length = start + cut, length - cut
+                closed.append(fullest)
+            best = min((window for window in windows if room(window) >= length), key=room, default=[])
+            windows = [window for window in windows if window is not best]
+            best.append((doc_id, start, length))
+            (windows if room(best) else closed).append(best)
+    return closed + sorted(windows, key=room)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 40)), st.integers(1, 4), st.integers(0, 16))
+def test_the_packer_places_pieces_like_a_search_of_all_windows(lengths, open_windows, max_padding):
+    packer = Packer(Packing(window=16, open_windows=open_windows, max_padding=max_padding))
+    closed = list(packer.pack(Piece(number, 0, length, bytes(4 * length)) for number, length in enumerate(lengths)))
+    placed = [[(piece.doc_id, piece.start, piece.length) for piece in window.pieces] for window in closed + packer.open]
+    assert placed == packed_by_searching(lengths, 16, open_windows, max_padding)
+
+
 def test_no_rows_give_no_lengths_and_no_pieces(spark, vocabulary):
     assert length_histogram(documents(spark, []), vocabulary).count() == 0
     assert pack_documents(documents(spark, []), vocabulary).count() == 0
