@@ -193,12 +193,12 @@ def _private_counts(sets: DataFrame) -> DataFrame:
 def _contenders(joined: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts of large cells that may still gain a link. ``spare`` is how many private shingles a partner may have.
 
-    A pair shares at most ``size - private`` shingles, and its union is at least ``size`` and the partner's private ones.
+    A pair shares at most ``size - private`` shingles, and its union has ``size`` and the partner's private ones.
     """
     # The hub comes back from every tile, and has to go on only once.
     members = aggregate(joined, ["cell", "n_tiles", "text_no", "size", "with_hub"], {"label": "min(label)"})
-    cells = aggregate(joined, ["cell"], {"settled": "bool_and(with_hub)", "hub_label": "min(if(with_hub, label, NULL))"})
-    members = staged(_with_cell(members, cells.where("NOT settled").drop("settled")))
+    state = {"settled": "bool_and(with_hub)", "hub_label": "min(if(with_hub, label, NULL))"}
+    members = staged(_with_cell(members, aggregate(joined, ["cell"], state).where("NOT settled").drop("settled")))
 
     private = _private_counts(sets.join(members.select("text_no"), "text_no", "semi"))
     threshold = similarity.sketcher.threshold
