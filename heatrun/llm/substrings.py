@@ -28,7 +28,7 @@ from heatrun.llm.anchors import LONGEST_WINDOW, segments
 from heatrun.llm.batches import as_binary, changes, flat_bytes, offsets_of, ranges, slices
 from heatrun.llm.recurring import KEY_FIELDS, keyed_batch, recurring
 from heatrun.llm.staging import measured, staged
-from heatrun.llm.suffix_sort import byte_strings, sorted_buckets
+from heatrun.llm.suffix_sort import byte_strings, sorted_buckets, string_changes
 from heatrun.llm.texts import DistinctTexts, row_key
 from heatrun.operators.sizing import attach, hash_salt
 
@@ -152,7 +152,7 @@ def _earliest_in_block(block: pa.Table, length: int) -> pa.Table:
         positions, windows = ranges(offsets[:-1], n_windows[rivals]), byte_strings(data, length)
         wins = np.zeros(len(data), bool)
         for suffixes in sorted_buckets(data, positions):
-            wins[np.minimum.reduceat(suffixes, np.flatnonzero(changes(windows[suffixes])))] = True
+            wins[np.minimum.reduceat(suffixes, np.flatnonzero(string_changes(windows[suffixes])))] = True
         earliest[ranges(window_offsets[rivals], n_windows[rivals])] = wins[positions]
 
     opens_run = changes(earliest)

@@ -5,6 +5,7 @@ sample's suffixes are ranked, suffixes that agree on ``PERIOD`` bytes are ordere
 longer they agree. The others can thus be sorted one bucket at a time, with keys for that bucket only.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,23 +20,22 @@ BUCKET_SUFFIXES = 1 << 14
 
 _SAMPLED = np.isin(np.arange(PERIOD), COVER)
 _SAMPLED_AFTER = _SAMPLED[np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD]
-_SHIFT = (_SAMPLED_AFTER[:, None, :] & _SAMPLED_AFTER[None, :, :]).argmax(axis=2).astype(np.uint8)
+_SHIFT = (_SAMPLED_AFTER[:, None, :] & _SAMPLED_AFTER[None, :, :]).argmax(axis=2).ravel()
 
 
 def sorted_buckets(data: np.ndarray, positions: np.ndarray, size: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
     """The suffix array of the given positions of a byte string, in consecutive buckets of about ``size``."""
     padded = np.concatenate((data, np.zeros(PERIOD, np.uint8)))
     heads = byte_strings(padded, PERIOD)
-    ranks = _sample_ranks(heads, len(data))
+    octets = np.ndarray(len(data), ">u8", padded, strides=(1,))
+    ranks = _sample_ranks(heads, octets)
 
-    leads = np.ndarray(len(data), ">u8", padded, strides=(1,))[positions].astype(np.uint64)
+    leads = octets[positions].astype(np.uint64)
     by_lead = np.argsort(leads)
     leads = leads[by_lead]
     for bucket in np.split(positions[by_lead], np.unique(np.searchsorted(leads, leads[size::size]))):
         if len(bucket):
-            keys = heads[bucket]
-            order = np.argsort(keys, kind="stable")
-            yield _with_ties_resolved(bucket[order], changes(keys[order]), ranks)
+            yield _with_ties_resolved(*_by_head(bucket, heads), ranks)
 
 
 def byte_strings(data: np.ndarray, length: int) -> np.ndarray:
@@ -43,35 +43,62 @@ def byte_strings(data: np.ndarray, length: int) -> np.ndarray:
     return np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
 
 
-def _sample_ranks(heads: np.ndarray, n: int) -> np.ndarray:
-    """Rank the sampled suffixes by prefix doubling. Places beyond the end rank lower the farther they are."""
+def string_changes(strings: np.ndarray) -> np.ndarray:
+    """:func:`changes` for byte strings of one length, which are compared several bytes at a time."""
+    step = math.gcd(strings.itemsize, 8)
+    words = strings.view(f"u{step}").reshape(len(strings), strings.itemsize // step)
+    changed = np.ones(len(strings), bool)
+    changed[1:] = (words[1:] != words[:-1]).any(axis=1)
+    return changed
+
+
+def _by_head(suffixes: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes in order of their heads, and where those change. Cheap if the first eight bytes are in order."""
+    keys = heads[suffixes]
+    order = np.argsort(keys, kind="stable")
+    return suffixes[order], string_changes(keys.take(order))
+
+
+def _tied(opens_group: np.ndarray) -> np.ndarray:
+    """The places in groups of two or more."""
+    alone = opens_group.copy()
+    alone[:-1] &= opens_group[1:]
+    return np.flatnonzero(~alone)
+
+
+def _sample_ranks(heads: np.ndarray, octets: np.ndarray) -> np.ndarray:
+    """Rank the sampled suffixes by doubling the prefixes that tie. Places beyond the end rank lower the farther off."""
+    n, step = len(octets), PERIOD
     ranks = np.zeros(n + PERIOD, np.int32)
     ranks[n:] = -1 - np.arange(PERIOD)
-    sample = np.flatnonzero(np.resize(_SAMPLED, n))
-    keys, step = heads[sample], PERIOD
+    sample = np.add.outer(np.arange(0, n, PERIOD), COVER).ravel()
+    sample = sample[sample < n]
+    sample, opens_group = _by_head(sample[np.argsort(octets[sample].astype(np.uint64))], heads)
+    places = np.arange(len(sample))
     while True:
-        order = np.argsort(keys, kind="stable")
-        sample, new = sample[order], changes(keys[order])
-        ranks[sample] = np.cumsum(new)
-        if new.all():
+        ranks[sample] = own = np.maximum.accumulate(places * opens_group)
+        if not len(tied := _tied(opens_group)):
             return ranks
-        ahead = sample + step
-        following = np.where(ahead < n, ranks[np.minimum(ahead, n)], n - 1 - ahead)
-        keys, step = (ranks[sample].astype(np.int64) << 32) + following, 2 * step
+        sample, places, ahead = sample[tied], places[tied], sample[tied] + step
+        keys = (own[tied] << 32) + np.where(ahead < n, ranks[np.minimum(ahead, n)], n - 1 - ahead)
+        order = np.argsort(keys)
+        sample, opens_group, step = sample[order], changes(keys[order]), 2 * step
 
 
 def _with_ties_resolved(suffixes: np.ndarray, opens_group: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Quicksort all groups of suffixes with equal heads at once, comparing by sample ranks."""
-    places = np.arange(len(suffixes))
-    while True:
-        tied = ~(opens_group & np.append(opens_group[1:], True))
-        places, opens_group = places[tied], opens_group[tied]
-        if not len(places):
-            return suffixes
-        group, starts = np.cumsum(opens_group) - 1, np.flatnonzero(opens_group)
-        members = suffixes[places]
-        pivots = members[(starts + np.append(starts[1:], len(places))) // 2][group]
-        shift = _SHIFT[members % PERIOD, pivots % PERIOD]
-        side = 3 * group + np.sign(ranks[members + shift] - ranks[pivots + shift])
+    places, members = np.arange(len(suffixes)), suffixes
+    while len(tied := _tied(opens_group)):
+        places, members, starts = places[tied], members[tied], np.flatnonzero(opens_group[tied])
+        sizes = np.diff(starts, append=len(places))
+        pivots = members[starts + sizes // 2].repeat(sizes)
+        shift = _SHIFT[(members & PERIOD - 1) * PERIOD + (pivots & PERIOD - 1)]
+        ours, theirs = ranks[members + shift], ranks[pivots + shift]
+        # Numbers of 16 bits are sorted by radix.
+        side = np.arange(0, 3 * len(starts), 3, np.min_scalar_type(3 * len(starts))).repeat(sizes)
+        side += ours >= theirs
+        side += ours > theirs
         order = np.argsort(side, kind="stable")
-        suffixes[places], opens_group = members[order], changes(side[order])
+        suffixes[places] = members = members[order]
+        opens_group = changes(side[order])
+    return suffixes
