@@ -14,7 +14,7 @@ from heatrun.jobs.ingest import ingest_folders
 from heatrun.jobs.loggers import compare_logger_files
 from heatrun.jobs.report import report_steady_state
 from heatrun.jobs.reviews import flag_spikes, remove_outliers, review_legacy_logs, review_workbooks
-from heatrun.jobs.warehouse import ingest_and_load, load_master, load_missing
+from heatrun.jobs.warehouse import create_warehouse, ingest_and_load, load_master, load_missing, merge_master
 from heatrun.operators.channels import blank_non_finite
 from heatrun.plans.catalog import all_queries
 from heatrun.session import build_session
@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add(_load, "master", "table")
     load.add_argument("--whole", action="store_true", help="also load the samples that the table has already")
     add(_sync, "folders", "master", "table")
+    add(_merge, "master", "table", "location", tabular=True)
     add(_migrate, "folders", "master", tabular=True)
     add(_continue, "folders", "master", tabular=True)
     add(_compile, "folders", "target")
@@ -144,6 +145,14 @@ def _sync(spark: SparkSession, folders: str, master: str, table: str) -> None:
     ingest_and_load(spark, folders, master, table)
 
 
+def _merge(spark: SparkSession, master: str, table: str, location: str) -> DataFrame:
+    """Merge a master into a warehouse table, whose new files go below a location, and count the outcomes per run."""
+    if not spark.catalog.tableExists(table):
+        create_warehouse(spark, table, f"{location}/loads")
+    merged = merge_master(MasterStore(spark, master).read(), table, f"{location}/merges")
+    return merged.groupBy("series_id", "outcome").count()
+
+
 def _migrate(spark: SparkSession, folders: str, master: str) -> DataFrame:
     """Adopt the CSV masters and ledgers in the run folders into a master, and list the unusable ones."""
     return migrate_masters(spark, folders, master)

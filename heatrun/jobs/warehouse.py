@@ -11,8 +11,11 @@ from heatrun.jobs.ingest import ingest_folders
 from heatrun.operators.channels import blank_non_finite
 from heatrun.operators.sizing import lookup_side, measured_table
 from heatrun.rig import CHANNELS, INDEX, RUN, SAMPLE_KEY
+from heatrun.sources.bucketed import BucketedTable, identifier
 from heatrun.sources.master import MasterStore
 from heatrun.sources.outputs import write_version
+from heatrun.sources.partitions import BUCKET
+from heatrun.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +33,15 @@ class Load(NamedTuple):
     n_rows: int
 
 
+def create_warehouse(spark: SparkSession, table: str, location: str) -> None:
+    """Make an empty warehouse that is partitioned by run bucket, so that a merge rewrites only a part of it."""
+    BucketedTable.create(spark, table, SCHEMAS["warehouse_temps"], location)
+
+
 def append_rows(rows: DataFrame, table: str, location: str | None = None) -> int:
     """Append by column name and return the row count. An absent table is created, at ``location`` if given."""
+    if bucketed := BucketedTable.find(rows.sparkSession, table):
+        rows = bucketed.placed(rows)
     loaded = Observation()
     writer = rows.observe(loaded, F.expr("count(1) AS n")).write.mode("append")
     if (catalog := rows.sparkSession.catalog).tableExists(table):
@@ -77,62 +87,63 @@ def ingest_and_load(spark: SparkSession, folders: str | DataFrame, master_locati
 
 def current_samples(spark: SparkSession, table: str) -> DataFrame:
     """Per sample the whole row of its latest load, with ``n_loads`` and ``n_copies``."""
+    return _latest_loads(spark.table(table))
+
+
+def merge_master(master: DataFrame, table: str, versions: str, whole: bool = False) -> DataFrame:
+    """Merge the master into the table, leaving one row per sample; return those rows with their ``outcome``.
+
+    The merged rows go to a new folder below ``versions``, and enter the table in one statement once they are
+    complete, so its current samples are all old or all new whenever a merge stops. Unchanged rows keep their load, and
+    a merge that changes nothing stores nothing.
+
+    A plain table is rewritten. Of one from :func:`create_warehouse`, only the buckets of the master's runs are read and
+    returned, or all if ``whole``, and only those that change are rewritten. Their old rows leave the table in a second
+    statement; until then they count as earlier loads, which the next merge clears away.
+    """
+    spark = master.sparkSession
+    bucketed, stored = BucketedTable.find(spark, table), spark.table(table)
+    if not bucketed and any(column.isBucket or column.isPartition for column in spark.catalog.listColumns(table)):
+        raise ValueError(f"{table} can only be merged if it is plain or was made by create_warehouse")
+    if bucketed and not whole:
+        stored = stored.where(F.col(BUCKET).isin(bucketed.buckets_of(master)))
+    merged = _merged(_latest_loads(stored), _stamped(blank_non_finite(master), _unused_load_id(spark, table)))
+    merged, seen = measured_table(merged, changes="count_if(changed)")
+    rows = merged.drop("outcome", "changed")
+    if seen["changes"] and bucketed:
+        buckets = bucketed.buckets_of(merged.where("changed"))
+        generation = bucketed.add_generation(rows, buckets, versions)
+        bucketed.drop_before(generation, buckets)
+    elif seen["changes"]:
+        folder = write_version(spark, rows.write.format("parquet"), versions)
+        spark.sql(f"ALTER TABLE {identifier(table)} SET LOCATION {text(folder)}")
+    return merged.drop("changed")
+
+
+def _latest_loads(stored: DataFrame) -> DataFrame:
     # Copies within a load are identical. Folding them first keeps a much-retried sample from piling up.
-    loads = aggregate(
-        blank_non_finite(spark.table(table)), [*SAMPLE_KEY, *VALUES, "load_id", "loaded_at"], {"copies": "count(1)"}
-    )
+    loads = aggregate(blank_non_finite(stored), [*SAMPLE_KEY, *VALUES, "load_id", "loaded_at"], {"copies": "count(1)"})
     latest = f"max_by(struct({', '.join(VALUES)}, load_id, loaded_at), struct(loaded_at, load_id))"
     samples = aggregate(loads, SAMPLE_KEY, {"latest": latest, "n_loads": "count(1)", "n_copies": "sum(copies)"})
     return samples.select(*SAMPLE_KEY, "latest.*", "n_loads", "n_copies")
 
 
-def merge_master(master: DataFrame, table: str, versions: str) -> DataFrame:
-    """Merge the master into the table, leaving one row per sample; return those rows with their ``outcome``.
-
-    The merged rows go to a new folder below ``versions``, and the table is pointed there only once they are
-    complete, so a failed merge leaves it readable. Unchanged rows keep their load, and a merge that changes
-    nothing stores nothing. Of a table partitioned by run, only the master's runs are read and returned, and
-    only those that changed are rewritten.
-    """
-    spark, name = master.sparkSession, f"IDENTIFIER({text(table)})"
-    columns = spark.catalog.listColumns(table)
-    if any(column.isBucket or column.isPartition and column.name != RUN for column in columns):
-        raise ValueError(f"{table} can only be merged if it is plain or partitioned by {RUN} alone")
-    by_run = any(column.isPartition for column in columns)
-    stored = current_samples(spark, table)
-    if by_run:
-        stored = stored.where(F.col(RUN).isin(_runs_in(master)))
+def _merged(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """A row per sample with its ``outcome``, and whether what is stored of it has to be ``changed``."""
     packed = (*SAMPLE_KEY, f"struct({', '.join(VALUES)}) AS content", "struct(load_id, loaded_at) AS load")
-    old = stored.selectExpr(*packed, "n_copies").alias("old")
-    new = _stamped(blank_non_finite(master), _unused_load_id(spark, table)).selectExpr(*packed).alias("new")
+    old, new = current.selectExpr(*packed, "n_copies").alias("old"), incoming.selectExpr(*packed).alias("new")
     merged = old.join(new, list(SAMPLE_KEY), "full").selectExpr(
         *SAMPLE_KEY,
         "coalesce(new.content, old.content) AS content",
         "if(new.content IS NULL OR new.content <=> old.content, old.load, new.load) AS load",
+        "old.load.loaded_at AS replaces_at",
         "CASE WHEN old.content IS NULL THEN 'inserted' WHEN new.content IS NULL THEN 'retained' "
         "WHEN new.content <=> old.content THEN 'unchanged' ELSE 'updated' END AS outcome",
         "n_copies > 1 OR new.content IS NOT NULL AND NOT new.content <=> old.content AS changed",
     )
-    merged = merged.select(*SAMPLE_KEY, "content.*", "load.*", "outcome", "changed")
-    merged, seen = measured_table(merged, changes="count_if(changed)")
-    rows = merged.drop("outcome", "changed")
-    if seen["changes"] and by_run:
-        runs = _runs_in(merged.where("changed"))
-        writer = rows.where(F.col(RUN).isin(runs)).hint("rebalance", RUN).write.partitionBy(RUN)
-        folder = write_version(spark, writer.format("parquet"), versions)
-        for run in runs:
-            partition, location = f"PARTITION ({RUN} = '{run}')", text(f"{folder}/{RUN}={run}")
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {location}")
-            spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {location}")
-    elif seen["changes"]:
-        folder = write_version(spark, rows.write.format("parquet"), versions)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {text(folder)}")
-    return merged.drop("changed")
-
-
-def _runs_in(rows: DataFrame) -> list[int]:
-    """One id per partition, as the catalog holds them too."""
-    return [run for (run,) in rows.select(RUN).distinct().collect()]
+    # An update has to outrank the row that it replaces, even one stamped by a clock that ran ahead.
+    loaded_at = "greatest(load.loaded_at, replaces_at) AS loaded_at"
+    return merged.selectExpr(*SAMPLE_KEY, "content.*", "load.load_id", loaded_at, "outcome", "changed")
 
 
 def _stamped(master: DataFrame, load_id: int) -> DataFrame:

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.file_names import IS_INGEST_CANDIDATE
 from heatrun.functions.sql import aggregate
-from heatrun.jobs.warehouse import VALUES, append_rows, current_samples, ingest_and_load, load_master, merge_master
+from heatrun.jobs.warehouse import (
+    VALUES,
+    append_rows,
+    create_warehouse,
+    current_samples,
+    ingest_and_load,
+    load_master,
+    merge_master,
+)
 from heatrun.rig import RUN, SAMPLE_KEY
 from heatrun.sources.deliveries import log_folders
 from heatrun.sources.master import restore_master
@@ -43,8 +51,8 @@ def warehouse_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the master into the warehouse and return the merged table with what happened to each sample."""
     master = read_raw(spark, data_dir, "master_logs")
-    with _working_copy(spark, data_dir) as table:
-        merged = merge_master(master, table, new_workspace(spark, "warehouse-versions"))
+    with _working_copy(spark, data_dir, bucketed=True) as table:
+        merged = merge_master(master, table, new_workspace(spark, "warehouse-versions"), whole=True)
     return merged.select(*SAMPLE_KEY, *VALUES, "outcome")
 
 
@@ -57,13 +65,15 @@ def ingest_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _working_copy(spark: SparkSession, data_dir: str) -> Iterator[str]:
+def _working_copy(spark: SparkSession, data_dir: str, bucketed: bool = False) -> Iterator[str]:
     """The name of a new table that holds the earlier loads; the input table is never written to.
 
     The name leaves the catalog again afterwards. The files stay, so results can still be read.
     """
-    table = f"temperatures_{uuid.uuid4().hex}"
-    append_rows(read_raw(spark, data_dir, "warehouse_temps"), table, new_workspace(spark, "warehouse"))
+    table, location = f"temperatures_{uuid.uuid4().hex}", new_workspace(spark, "warehouse")
+    if bucketed:
+        create_warehouse(spark, table, location)
+    append_rows(read_raw(spark, data_dir, "warehouse_temps"), table, location)
     try:
         yield table
     finally:

@@ -13,16 +13,22 @@ from heatrun.sources.shared import literally, matching_paths
 
 BUCKET = "run_bucket"
 
+
+def hash_bucket(n_buckets: int | str) -> str:
+    """SQL for the number, from 0, of a run's bucket among so many."""
+    return f"pmod(xxhash64(bigint({RUN})), {n_buckets})"
+
+
 # Of n buckets the first is numbered n, so a run has one known bucket for each n and the setting may change any time.
 _BUCKET_COUNTS = tuple(2**bits for bits in range(13))
-EVERY_BUCKET = f"explode(transform(array{_BUCKET_COUNTS}, n -> int(n + pmod(xxhash64(bigint({RUN})), n))))"
+EVERY_BUCKET = f"explode(transform(array{_BUCKET_COUNTS}, n -> int(n + {hash_bucket('n')})))"
 
 
 def with_bucket(rows: DataFrame) -> DataFrame:
     """Add the ``run_bucket`` that new rows of each run go to."""
     wanted = run_buckets(rows.sparkSession)
     n_buckets = max(n for n in _BUCKET_COUNTS if n <= wanted)
-    return with_columns(rows, {BUCKET: f"int({n_buckets} + pmod(xxhash64(bigint({RUN})), {n_buckets}))"})
+    return with_columns(rows, {BUCKET: f"int({n_buckets} + {hash_bucket(n_buckets)})"})
 
 
 def append_by_run(rows: DataFrame, location: str, *more_partitions: str) -> None:

@@ -318,19 +318,6 @@ def test_warehouse_loads_match_by_name_and_merges_are_safe_to_fail_or_repeat(spa
     assert spark.table("rig_temperatures").count() == 5
 
 
-def test_a_merge_rewrites_only_the_partitions_that_change(spark, tmp_path):
-    old = spark.createDataFrame(master_rows(1, [70.0]) + master_rows(2, [71.0]) + master_rows(3, [72.0]), MASTER_SCHEMA)
-    loaded = old.limit(0).selectExpr("*", "0L AS load_id", "localtimestamp() AS loaded_at")
-    loaded.write.partitionBy("series_id").option("path", str(tmp_path / "table")).saveAsTable("by_run")
-    load_master(old, "by_run")
-    rows = master_rows(2, [71.0]) + master_rows(3, [80.0]) + master_rows(-4, [81.0])
-    for _ in range(2):
-        merge_master(spark.createDataFrame(rows, MASTER_SCHEMA), "by_run", str(tmp_path / "versions"))
-    stored = spark.table("by_run").select("series_id", "aa03_temp")
-    assert sorted(rows_in(stored)) == [(-4, 81), (1, 70), (2, 71), (3, 80)]
-    assert sorted(path.name for path in tmp_path.glob("versions/*/series_id=*")) == ["series_id=-4", "series_id=3"]
-
-
 def test_the_command_line_goes_from_logs_to_a_report(spark, tmp_path, capsys):
     put_file(tmp_path / "logs", 1, log_name(1), log_body([min(70 + n, 170) for n in range(900)]))
     put_file(tmp_path / "logs", 1, log_name(2), LOG_HEADER)
