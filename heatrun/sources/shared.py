@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,28 @@ STREAM_CHECKPOINT = "_checkpoint"
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_NOTED: ContextVar[list | None] = ContextVar("workspaces", default=None)
+
+
+class Workspaces:
+    """Notes the folders that :func:`new_workspace` makes within ``with`` blocks, to free them before the exit."""
+
+    def __init__(self):
+        self._made, self._token = [], None
+
+    def __enter__(self) -> Self:
+        self._token = _NOTED.set(self._made)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _NOTED.reset(self._token)
+
+    def release(self) -> None:
+        """Remove the noted folders, once their last reader has stored its result."""
+        while self._made:
+            filesystem, path = self._made.pop()
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,11 +57,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """Make a uniquely named folder on shared storage that lasts until the application exits."""
+    """Make a uniquely named folder on shared storage that lasts until it is released or the application exits."""
     location = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     filesystem, path = _resolve(spark, location)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    if (noted := _NOTED.get()) is not None:
+        noted.append((filesystem, path))
     return location
 
 
