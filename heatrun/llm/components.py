@@ -3,21 +3,27 @@
 from pyspark.sql import DataFrame
 
 from heatrun.functions.sql import aggregate, rows_of
+from heatrun.llm.hot_keys import split_join
 from heatrun.llm.staging import measured, staged
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """From links ``(node, root)`` with ``node > root``, the smallest reachable ``root`` of every other ``node``."""
+    """From links ``(node, root)`` with ``node > root``, the smallest reachable ``root`` of every other ``node``.
+
+    The result is a stored table. The links of a node with very many are dealt to several tasks.
+    """
     while True:
         links = staged(links.distinct())
         ends = links.selectExpr(rows_of([{"node": "node", "root": "root"}, {"node": "root", "root": "NULL"}]))
-        nodes = aggregate(ends, ["node"], {"lowest": "min(root)", "degree": "count(1)"}).where("lowest IS NOT NULL")
-        nodes, found = measured(nodes, unsettled="count_if(degree > 1)")
+        nodes = aggregate(ends, ["node"], {"lowest": "min(root)", "degree": "count(1)"})
+        nodes, found = measured(nodes, unsettled="count_if(lowest IS NOT NULL AND degree > 1)", most="max(degree)")
         if not found["unsettled"]:
             return links
 
-        lifted = links.join(nodes.selectExpr("node AS root", "lowest"), "root", "left")
-        lifted = lifted.selectExpr("node", "coalesce(lowest, root) AS root")
-        gathered = lifted.join(aggregate(lifted, ["node"], {"lowest": "min(root)"}), "node")
+        parents = nodes.where("lowest IS NOT NULL").selectExpr("node AS root", "lowest")
+        lifted = split_join(links, parents, "root", salt="node", at_most=found["most"])
+        lifted = lifted.selectExpr("node", "coalesce(lowest, root) AS root", "root AS via")
+        lowest = aggregate(lifted, ["node"], {"lowest": "min(root)"})
+        gathered = split_join(lifted, lowest, "node", salt="via", at_most=found["most"])
         stars = rows_of([{"node": "node", "root": "lowest"}, {"node": "root", "root": "lowest"}])
         links = gathered.selectExpr(stars).where("node > root")

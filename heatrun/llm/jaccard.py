@@ -26,12 +26,14 @@ from heatrun.functions.sql import aggregate, with_columns
 from heatrun.llm.batches import as_binary, flat_bytes, slices
 from heatrun.llm.columns import unpacked
 from heatrun.llm.components import component_roots
+from heatrun.llm.hot_keys import split_join
 from heatrun.llm.recurring import KEY_FIELDS, keyed_batch, recurring
 from heatrun.llm.shingles import Hashes, shingle_sets, word_hashes
 from heatrun.llm.sketches import Sketcher
 from heatrun.llm.staging import measured, staged
 from heatrun.llm.texts import DIGEST, DistinctTexts
 from heatrun.operators.sizing import attach, hash_salt
+from heatrun.sources.shared import Workspaces
 
 # Few spare blocks keep the pass over all texts cheap; more make the join of the remaining ones selective.
 _SCREEN_SLACK = 1.25
@@ -78,18 +80,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     own, so repeated rows link with each other and each get a result; a null id is never the smallest.
     Other columns are ignored. No rows give no rows. A text may have any length that fits into a task's memory.
     """
-    texts = DistinctTexts.of(docs)
-    roots = texts.catalog.join(_roots(texts, similarity), "text_no", "left")
-    names = texts.catalog.selectExpr("text_no AS root", "first_id AS component_id")
-    classes = roots.selectExpr("digest", "coalesce(root, text_no) AS root").join(names, "root")
 
     def count_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             yield batch.drop_columns("text").append_column("n_shingles", pa.array(similarity.sets(batch["text"]).sizes))
 
     rows = docs.selectExpr("doc_id AS doc_id", f"{DIGEST} AS digest", "text AS text")
-    rows = rows.mapInArrow(count_shingles, rows.drop("text").schema.add("n_shingles", "long"))
-    return rows.join(classes, "digest", "left").selectExpr(
+    rows, found = measured(rows.mapInArrow(count_shingles, rows.drop("text").schema.add("n_shingles", "long")))
+
+    texts = DistinctTexts.of(docs)
+    roots = texts.catalog.join(_roots(texts, similarity), "text_no", "left")
+    roots = roots.selectExpr("digest", "coalesce(root, text_no) AS root")
+    names = texts.catalog.selectExpr("text_no AS root", "first_id AS component_id")
+    classes = split_join(roots, names, "root", salt="digest", at_most=found["n"])
+    return split_join(rows, classes, "digest", salt="doc_id", at_most=found["n"]).selectExpr(
         "doc_id", "n_shingles", "if(n_shingles = 0, doc_id, component_id) AS component_id"
     )
 
@@ -108,6 +112,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _roots(texts: DistinctTexts, similarity: Similarity) -> DataFrame:
     """The smallest linked text ``root`` of each ``text_no`` that is not itself the smallest."""
+    with Workspaces() as interim:
+        links = _links(texts, similarity)
+    roots = component_roots(links)
+    interim.release()
+    return roots.withColumnRenamed("node", "text_no")
+
+
+def _links(texts: DistinctTexts, similarity: Similarity) -> DataFrame:
+    """Enough pairs of a text ``node`` and a smaller text ``root`` to connect all that are similar."""
     sets = _promising_sets(texts, similarity)
     tiles = _tiles(_cells(sets, similarity), similarity)
     joined, found = measured(
@@ -116,8 +129,7 @@ def _roots(texts: DistinctTexts, similarity: Similarity) -> DataFrame:
     if found["unsettled"]:
         pairs = _tile_pairs(_contenders(joined.where("n_tiles > 1"), sets, similarity), similarity)
         joined = joined.union(_connected(pairs, sets, ["cell", "tile", "other_tile"], similarity))
-    links = joined.where("text_no > label").selectExpr("text_no AS node", "label AS root")
-    return component_roots(links).withColumnRenamed("node", "text_no")
+    return joined.where("text_no > label").selectExpr("text_no AS node", "label AS root")
 
 
 def _promising_sets(texts: DistinctTexts, similarity: Similarity) -> DataFrame:
@@ -148,14 +160,17 @@ def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(columns, names=["key", "text_no", "size", "band", "needed"])
 
     postings = sets.mapInArrow(posting_rows, "key bigint, text_no bigint, size bigint, band int, needed int")
-    buckets = staged(aggregate(postings, ["key"], {"n": "count(1)", "leader": "min(text_no)"}).where("n > 1"))
+    buckets = aggregate(postings, ["key"], {"n": "count(1)", "leader": "min(text_no)"}).where("n > 1")
+    buckets, found = measured(buckets, most="coalesce(max(n), 0)")
+    shared = split_join(postings, buckets, "key", salt="text_no", at_most=found["most"], counts=buckets).where("n > 1")
     # A partner shares at least `needed` blocks, so one remains after passing over the `needed - 1` most common.
     commonness = "row_number() OVER (PARTITION BY text_no, band ORDER BY n DESC, key)"
-    rarest = with_columns(postings.join(buckets, "key"), {"commonness": commonness}).where("commonness >= needed")
-    led = staged(aggregate(rarest, ["text_no", "band", "size", "leader"], {"typicality": "sum(n)"}))
+    rarest = with_columns(shared, {"commonness": commonness}).where("commonness >= needed")
+    led, found = measured(aggregate(rarest, ["text_no", "band", "size", "leader"], {"typicality": "sum(n)"}))
 
     centres = staged(aggregate(led, ["text_no"], {"centre": "min(leader)"}).withColumnRenamed("text_no", "leader"))
-    members = with_columns(led.join(centres, "leader", "left"), {"cell": "coalesce(centre, leader)"})
+    members = split_join(led, centres, "leader", salt="text_no", at_most=found["n"])
+    members = with_columns(members, {"cell": "coalesce(centre, leader)"})
     return staged(aggregate(members, ["cell", "text_no", "size"], {"typicality": "sum(typicality)"}))
 
 

@@ -1,11 +1,12 @@
 """Intermediate results as compressed tables in the cluster's shared folder."""
 
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from heatrun.sources.shared import new_workspace
+from heatrun.sources.shared import Workspaces, new_workspace
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 16 << 20
@@ -24,6 +25,19 @@ def staged(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def staged_chain(frame: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps in turn and stage each result. Once it is stored, the result before and the step's own tables go."""
+    spent = Workspaces()
+    for step in steps:
+        with spent:
+            frame = step(frame)
+        with Workspaces() as result:
+            frame = staged(frame)
+        spent.release()
+        spent = result
+    return frame
+
+
 def measured(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Stage a frame and, in the same pass, compute its row count ``n`` and further aggregates."""
     observation = Observation()
