@@ -8,6 +8,7 @@ wins among equal or similar texts, and extra columns pass through whatever their
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from heatrun.llm.packing import pack_documents
 from heatrun.llm.quality import judge_quality
 from heatrun.llm.queries import TOKENIZER, read_corpus_table, read_documents_on_all_cores
 from heatrun.llm.secret_scan import scan_secrets
-from heatrun.llm.staging import staged
+from heatrun.llm.staging import staged_chain
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +61,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet on shared storage and read back."""
-    docs = read_documents_on_all_cores(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is kept as Parquet on shared storage until the next is."""
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return staged_chain(read_documents_on_all_cores(spark, sf_dir), steps)
 
 
 def _with_text(rows: DataFrame, new_text: str) -> DataFrame:
