@@ -79,6 +79,8 @@ def ingest_deliveries(deliveries: DataFrame, master_location: str, every: str |
     Spark's exactly-once file sink. Misnamed and unreadable deliveries are listed there with their ``problem``. A second
     query keeps each run's next index in its state, sees one count per file, and appends the numbered lines. Files are
     numbered in order of arrival, so a late one goes to the end instead of being dropped.
+
+    Only the first batch after a start can be a replay, so only that one reads the stored samples and the ledger.
     """
     spark = deliveries.sparkSession
     store = MasterStore(spark, master_location)
@@ -86,17 +88,22 @@ def ingest_deliveries(deliveries: DataFrame, master_location: str, every: str |
         raise ValueError(f"{master_location} holds data but no stream checkpoint; give the job a location of its own")
     cleaned = with_kept_lines(first_readable_logs(deliveries.where(IS_INGEST_CANDIDATE)), keep=["arrival"])
     cleaned = with_columns(cleaned, {"pass_id": "unix_micros(current_timestamp())"})
+    may_be_replay = True
 
     def append(batch: DataFrame, number: int) -> None:
+        nonlocal may_be_replay
         placed, seen = measured_checkpoint(batch, oldest="min(pass_id)")
         log.info("Batch %d has %d new logs", number, seen["n"])
         if seen["n"]:
             logs = spark.read.schema(cleaned.schema).parquet(literally(store.table("logs")))
             logs = logs.where(f"pass_id >= {seen['oldest']} AND {IS_READABLE}")
             rows = numbered_lines(logs, broadcast_if_small(placed.select(*FILE_KEY, "first_index"), seen["n"]))
-            store.append(store.missing(rows), seen["oldest"])
+            store.append(store.missing(rows) if may_be_replay else rows, seen["oldest"])
             entries = ledger_entries(with_columns(placed, {"pass_id": f"{seen['oldest']}L"}))
-            store.add_entries(entries.join(store.ledger(runs=placed), list(FILE_KEY), "left_anti"))
+            if may_be_replay:
+                entries = entries.join(store.ledger(runs=placed), list(FILE_KEY), "left_anti")
+            store.add_entries(entries)
+        may_be_replay = False
 
     def clean() -> StreamingQuery:
         return start_file_sink(cleaned, master_location, "logs", every, ["pass_id"])
