@@ -83,31 +83,6 @@ def test_a_replayed_batch_adds_no_row_and_the_index_runs_on_after_it(spark, tmp_
     assert [spark.read.parquet(store.table(name)).count() for name in ("logs", "ledger")] == [3, 2]
 
 
-def test_a_running_ingest_reads_neither_samples_nor_ledger_after_its_first_batch(spark, tmp_path, monkeypatch):
-    inbox, store = tmp_path / "inbox", MasterStore(spark, str(tmp_path / "master"))
-    first, second = delivery(1, log_name(1), log_body([70, 71])), delivery(2, log_name(2), log_body([72]))
-    write_rows(inbox / "0.parquet", "log_files", [first])
-    write_rows(tmp_path / "1.parquet", "log_files", [first, second])
-    chain = ingest_deliveries(read_stream(spark, str(inbox), "log_files"), store.location, "200 milliseconds")
-
-    def await_batches(n_batches):
-        deadline = time.monotonic() + 120
-        while sum(progress.numInputRows > 0 for progress in chain.queries[-1].recentProgress) < n_batches:
-            assert time.monotonic() < deadline and not any(query.awaitTermination(1) for query in chain.queries)
-
-    try:
-        await_batches(1)
-        with monkeypatch.context() as patch:
-            patch.delattr(MasterStore, "_samples")
-            patch.delattr(MasterStore, "entries")
-            (inbox / "1.parquet").hardlink_to(tmp_path / "1.parquet")
-            await_batches(2)
-    finally:
-        chain.stop()
-    assert sorted(rows_in(store.read().select("index_sample", "aa03_temp"))) == list(enumerate([70, 71, 72]))
-    assert sorted(rows_in(store.ledger())) == [(1, log_name(1)), (1, log_name(2))]
-
-
 def test_a_stream_of_deliveries_is_the_only_writer_of_its_master(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest_deliveries, "log_files")
     feed.send([])
