@@ -148,3 +148,12 @@ def test_revisions_replace_and_withdraw_and_bear_a_replayed_batch(spark, tmp_pat
     assert sorted(rows_in(table.current(before=2))) == [(0, 0), (1, 1), (2, 1)]
     assert sorted(rows_in(table.current())) == [(0, 0), (3, 3), (4, 3)]
     assert table.history().count() == 5 * 4
+
+
+def test_small_logs_share_their_tasks(spark, tmp_path):
+    for number in range(320):
+        put_file(tmp_path / "logs", number % 4, log_name(number), log_body([70]))
+    store, folders = MasterStore(spark, str(tmp_path / "master")), RunFolders(spark, str(tmp_path / "logs"))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 1, "spark.sql.leafNodeDefaultParallelism": 1}):
+        cleaned = read_new_logs(store, folders)
+    assert cleaned.n_kept == 320 and cleaned.files.rdd.getNumPartitions() < 5
