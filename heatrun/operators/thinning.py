@@ -1,45 +1,118 @@
 """Thinning a curve to few points within a vertical tolerance (Douglas and Peucker, 1973)."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from heatrun.functions.sql import aggregate, double, quote
+from heatrun.functions.sql import aggregate, double, quote, with_columns
 from heatrun.operators.kernels import Arrays, apply_per_group, on_all_cores
+from heatrun.operators.ordered import Ordered, earlier
 from heatrun.operators.sizing import as_table, broadcast_if_small, measured_table
 from heatrun.rig import INDEX, RUN
 from heatrun.settings import block_rows, task_rows
 
 # A stretch is the points under one chord. Neighbouring stretches both hold the point at which they meet.
 _STRETCH = [RUN, "stretch"]
-_POINT = f"struct({INDEX} AS x, reading AS y)"
+_CHORD = {
+    "n": "count(1)",
+    "a": f"struct(min({INDEX}) AS x, min_by(reading, {INDEX}) AS y)",
+    "b": f"struct(max({INDEX}) AS x, max_by(reading, {INDEX}) AS y)",
+    "height": "max(reading) - min(reading)",
+}
+# A chord is wide if it spans this share of its stretch. A cell of the stretch is under half as wide.
+_WIDE = 1 / 4
+_CELLS = 9
+# As a share of the stretch's height, this is far more than rounding can change a miss.
+_ROUNDING = 1e-12
 
 
 def thin_curve(samples: DataFrame, channel: str, tolerance: float) -> DataFrame:
     """Some of each run's readings, the first and last among them, whose connecting lines pass near all.
 
-    Starting with the whole run, a stretch is split where it misses its chord most. Spark aggregates split the
-    stretches that are too long for one task, and NumPy the others, with the same arithmetic and so the same result.
+    Starting with the whole run, a stretch is split where it misses its chord most. One that is too long for a task is
+    reduced to its outline, the points at which a wide chord can be split, and all those splits are made in one pass.
+    If even the outline is too long, Spark aggregates split it once. NumPy splits the short stretches. All three use the
+    same arithmetic and so give the same result.
     """
     limit = max(task_rows(samples.sparkSession), block_rows(samples.sparkSession))
     points = samples.selectExpr(RUN, "0L AS stretch", INDEX, f"{quote(channel)} AS reading")
     points, short = points.where("reading IS NOT NULL"), []
     while True:
-        chords = aggregate(points, _STRETCH, {"n": "count(1)", "a": f"min({_POINT})", "b": f"max({_POINT})"})
-        chords, found = measured_table(chords.where(f"n > {limit}"))
+        chords, found = measured_table(aggregate(points, _STRETCH, _CHORD).where(f"n > {limit}"), points="sum(n)")
         if found["n"] == 0:
             break
         chords = broadcast_if_small(chords, found["n"])
         short.append(points.join(chords, _STRETCH, "left_anti"))
-        points = as_table(_split_once(points.join(chords, _STRETCH), found["n"], tolerance))
+        points = points.join(chords, _STRETCH)
+        outlines = _outlines(points, found["points"], found["n"], limit)
+        points = as_table(_split_long(points, outlines, found["n"], tolerance))
 
     points = on_all_cores(reduce(lambda a, b: a.unionByName(b), short, points), _STRETCH)
     kept = apply_per_group(points, _STRETCH, INDEX, partial(_thin, tolerance), f"{INDEX} bigint, reading double")
     return kept.drop("stretch").distinct() if short else kept.drop("stretch")
 
 
+def _outlines(points: DataFrame, n_points: int, n_stretches: int, limit: int) -> DataFrame:
+    """The outlines that fit one task. Points are sifted in sorted ranges, and again as long as that halves them."""
+    share = f"({INDEX} - a.x) / (b.x - a.x) AS share"
+    level = "coalesce(try_divide(reading - a.y, height), 0D) AS level"
+    points = points.where("height < double('Infinity')").selectExpr(*_STRETCH, INDEX, "reading", share, level)
+    while True:
+        ranges = points.repartitionByRange(n_points // limit + 1, *_STRETCH, INDEX)
+        points, left = measured_table(ranges.sortWithinPartitions(*_STRETCH, INDEX).mapInArrow(_sift, points.schema))
+        if left["n"] <= limit or 2 * left["n"] > n_points:
+            break
+        n_points = left["n"]
+    fitting = aggregate(points, _STRETCH, {"n": "count(1)"}).where(f"n <= {limit}")
+    return points.join(broadcast_if_small(fitting, n_stretches), _STRETCH, "left_semi")
+
+
+def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        points = pa.Table.from_batches(batches)
+        run, stretch, share, level = (points[name].to_numpy() for name in (*_STRETCH, "share", "level"))
+        changes = (np.diff(run) != 0) | (np.diff(stretch) != 0) | (np.diff(np.floor(share * _CELLS)) != 0)
+        cells = pairwise([0, *(np.flatnonzero(changes) + 1), len(points)])
+        kept = np.concatenate([_on_outline(share[start:end], level[start:end]) for start, end in cells])
+        yield from points.filter(kept).to_batches()
+
+
+def _on_outline(share: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Which points of one cell can be a wide chord's worst miss, with the stretch scaled to a unit square.
+
+    That chord covers the rest of the cell on one side of the point, and its slope is at most ``1 / _WIDE``. So on that
+    side no other point lies beyond the line through it with that slope. Of equal readings in a row only the ends count.
+    """
+    kept, rise = np.zeros(len(level), bool), share / _WIDE
+    for height in (level, -level):
+        for way, tilted in ((1, height + rise), (-1, height - rise)):
+            kept |= tilted + _ROUNDING >= np.maximum.accumulate(tilted[::way])[::way]
+    kept[1:-1] &= (level[1:-1] != level[:-2]) | (level[1:-1] != level[2:])
+    return kept
+
+
+def _split_long(points: DataFrame, outlines: DataFrame, n_stretches: int, tolerance: float) -> DataFrame:
+    """Make the splits that the outlines show. A stretch with none of those goes through :func:`_split_once`."""
+    splits = apply_per_group(outlines, _STRETCH, INDEX, partial(_wide_splits, tolerance), f"{INDEX} bigint, nth int")
+    splits, found = measured_table(splits, stretches="count_if(nth = 0)")
+    if not found["n"]:
+        return _split_once(points, n_stretches, tolerance)
+    outlined = broadcast_if_small(splits.where("nth = 0").select(*_STRETCH), n_stretches)
+    marked = points.join(outlined, _STRETCH, "left_semi").select(*_STRETCH, INDEX, "reading")
+    marked = marked.join(broadcast_if_small(splits, found["n"]), [*_STRETCH, INDEX], "left")
+    marked = with_columns(marked, {"split": f"if(nth IS NULL, NULL, {INDEX})"}).drop("nth")
+    placed = Ordered(marked, _STRETCH, [INDEX]).scan(last_split=earlier("max", "split"), start=earlier("min", INDEX))
+    sides = f"array(coalesce(last_split, start, {INDEX}), split)"
+    pieces = placed.frame.selectExpr(RUN, f"explode({sides}) AS stretch", INDEX, "reading").where("stretch IS NOT NULL")
+    if found["stretches"] == n_stretches:
+        return pieces
+    return pieces.unionByName(_split_once(points.join(outlined, _STRETCH, "left_anti"), n_stretches, tolerance))
+
+
 def _split_once(points: DataFrame, n_stretches: int, tolerance: float) -> DataFrame:
     """Split each stretch at its first worst miss, or reduce it to its ends if that is within the tolerance."""
     is_inner = f"{INDEX} > a.x AND {INDEX} < b.x"
@@ -54,18 +127,30 @@ def _split_once(points: DataFrame, n_stretches: int, tolerance: float) -> DataFr
     )
 
 
+def _wide_splits(tolerance: float, outline: Arrays) -> Mapping:
+    x = outline[INDEX]
+    splits = x[_corners(x, outline["reading"], tolerance, narrowest=(x[-1] - x[0]) * _WIDE)][1:-1]
+    return {INDEX: splits, "nth": np.arange(len(splits))}
+
+
 def _thin(tolerance: float, rows: Arrays) -> Mapping:
     x, y = rows[INDEX], rows["reading"]
+    keep = _corners(x, y, tolerance)
+    return {INDEX: x[keep], "reading": y[keep]}
+
+
+def _corners(x: np.ndarray, y: np.ndarray, tolerance: float, narrowest: float = 0) -> np.ndarray:
+    """Which points are ends or splits, if chords that span less than ``narrowest`` are left as they are."""
     keep = np.zeros(len(x), bool)
     keep[[0, -1]] = True
     pending = [(0, len(x) - 1)]
     while pending:
         start, end = pending.pop()
         inner = slice(start + 1, end)
-        if end - start > 1:
+        if end - start > 1 and x[end] - x[start] >= narrowest:
             misses = np.abs(y[inner] - y[start] - (x[inner] - x[start]) / (x[end] - x[start]) * (y[end] - y[start]))
             if misses.max() > tolerance:
                 worst = start + 1 + int(misses.argmax())
                 keep[worst] = True
                 pending += [(start, worst), (worst, end)]
-    return {INDEX: x[keep], "reading": y[keep]}
+    return keep

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from heatrun.operators import rolling_arrays
+from heatrun.operators import rolling_arrays, thinning
 from heatrun.operators.alignment import warping_costs
 from heatrun.operators.bootstrap import bootstrap_mean
 from heatrun.operators.exponential import Decay, exponential_average
@@ -259,6 +259,22 @@ def test_thinning_keeps_the_same_points_however_a_run_is_shared_out(spark):
     assert len(whole) == 2 + signals.points_needed(np.arange(3000), runs[2], 0.5)
 
 
+def test_thinning_a_run_of_many_cycles_takes_few_passes(spark, monkeypatch):
+    fading = np.concatenate([np.repeat([n / 10, 100 - n / 10], 100) for n in range(100)])
+    runs = {1: fading + np.random.default_rng(2).normal(0, 0.3, len(fading)), 2: np.linspace(0, 9, 12_000) ** 2}
+    table, passes, as_table = samples(spark, runs), [], thinning.as_table
+    whole = sorted(rows_in(thin_curve(table, "x", 0.5)))
+
+    def counted(points):
+        passes.append(points)
+        assert len(passes) <= 3
+        return as_table(points)
+
+    monkeypatch.setattr(thinning, "as_table", counted)
+    with session_settings(spark, {BLOCK_ROWS: 8000, TASK_ROWS: 8000}):
+        assert sorted(rows_in(thin_curve(table, "x", 0.5))) == whole
+
+
 def test_bootstrap_draws_do_not_depend_on_the_block_size(spark):
     table, intervals = samples(spark, {1: [n * n % 17 for n in range(3000)]}), []
     for block_rows in (200, 16_384):
