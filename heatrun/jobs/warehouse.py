@@ -60,6 +60,26 @@ def load_master(master: DataFrame, table: str, location: str | None = None) -> L
     return load
 
 
+def count_load(spark: SparkSession, table: str, load_id: int) -> DataFrame:
+    """Per run in the table: its ``rows_before`` a load, ``rows_appended``, ``rows_after`` and distinct ``n_samples``.
+
+    Samples are told apart by their bits, so a task holds an entry per word and not per sample.
+    """
+    rows = spark.table(table).selectExpr(RUN, INDEX, "load_id", f"{floor_div(INDEX, 64)} AS word_no")
+    # Rows without an index share a word, in which they are one sample.
+    tallies = {"copies": "count(1)", "appended": f"count_if(load_id = {load_id})", "bits": f"bit_or(nvl({_BIT}, 1L))"}
+    return aggregate(
+        aggregate(rows, [RUN, "word_no"], tallies),
+        [RUN],
+        {
+            "rows_before": "sum(copies - appended)",
+            "rows_appended": "sum(appended)",
+            "rows_after": "sum(copies)",
+            "n_samples": "sum(bit_count(bits))",
+        },
+    )
+
+
 def load_missing(master: DataFrame, table: str, location: str | None = None) -> Load:
     """Append, as a new load, the master rows that no row of the table matches in run, index and source file.
 

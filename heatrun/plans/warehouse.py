@@ -7,17 +7,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.file_names import IS_INGEST_CANDIDATE
-from heatrun.functions.sql import aggregate
 from heatrun.jobs.warehouse import (
     VALUES,
     append_rows,
+    count_load,
     create_warehouse,
     current_samples,
     ingest_and_load,
     load_master,
     merge_master,
 )
-from heatrun.rig import RUN, SAMPLE_KEY
+from heatrun.rig import SAMPLE_KEY
 from heatrun.sources.deliveries import log_folders
 from heatrun.sources.master import restore_master
 from heatrun.sources.shared import new_workspace
@@ -28,18 +28,7 @@ def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the master as a new load, then count each run's rows in the stored table."""
     with _working_copy(spark, data_dir) as table:
         load = load_master(read_raw(spark, data_dir, "master_logs"), table)
-        copies = {"copies": "count(1)", "appended": f"count_if(load_id = {load.load_id})"}
-        per_sample = aggregate(spark.table(table), SAMPLE_KEY, copies)
-    return aggregate(
-        per_sample,
-        [RUN],
-        {
-            "rows_before": "sum(copies - appended)",
-            "rows_appended": "sum(appended)",
-            "rows_after": "sum(copies)",
-            "n_samples": "count(1)",
-        },
-    )
+        return count_load(spark, table, load.load_id)
 
 
 def warehouse_read_back(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ import pytest
 
 from heatrun.cli import main
 from heatrun.jobs.warehouse import append_rows, create_warehouse, current_samples, load_master, merge_master
+from heatrun.plans.warehouse import warehouse_append
 from heatrun.settings import RUN_BUCKETS
 from heatrun.sources import bucketed
 from heatrun.sources.tables import MASTER_SCHEMA
-from tests.builders import master_rows
+from tests.builders import master_rows, write_tables
 from tests.support import rows_in, session_settings, snapshot
 
 LOADED = {1: 70.0, 2: 71.0, 3: 72.0}
@@ -82,3 +83,13 @@ def test_the_command_line_merges_into_a_new_warehouse(spark, tmp_path, capsys):
     main(["merge", str(tmp_path / "master"), "merged_temperatures", str(tmp_path / "warehouse")])
     assert capsys.readouterr().out.count("inserted") == 3
     assert readings_in(spark.table("merged_temperatures")) == sorted(LOADED.items())
+
+
+def test_a_load_is_counted_without_a_group_per_sample(spark, tmp_path, capsys):
+    rows = master_rows(1, [70.0] * 200, start=-70) + master_rows(1, [70.0], start=2**60)
+    earlier = [(1, *row, None) for row in rows[:10] * 2 + master_rows(2, [70.0], start=63)]
+    counts = warehouse_append(spark, write_tables(tmp_path, master_logs=rows, warehouse_temps=earlier))
+    counts.explain()
+    groups = [line.partition("keys=[")[2].partition("]")[0] for line in capsys.readouterr().out.splitlines()]
+    assert any(groups) and not any("index_sample" in keys for keys in groups)
+    assert sorted(rows_in(counts)) == [(1, 20, 201, 221, 201), (2, 1, 0, 1, 1)]
