@@ -101,7 +101,9 @@ def input_files(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
+    # As a local table the paths would be part of every plan, and the optimizer would work through them by itself.
+    spread = spark._jsparkSession.createDataset(paths, strings).rdd()
+    return DataFrame(spark._jsparkSession.createDataset(spread, strings).toDF(), spark)
 
 
 def hidden_files(spark: SparkSession, location: str, subfolders: str | None, names: str) -> list[str]:

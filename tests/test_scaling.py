@@ -12,8 +12,10 @@ from heatrun.plans.charts import series_preview
 from heatrun.plans.signals import gradient_profile
 from heatrun.plans.steady_state import annotate_stable_segments, stable_segments_trailing, steady_state_report
 from heatrun.settings import BLOCK_ROWS, BROADCAST_ROWS
+from heatrun.sources.folders import RunFolders
 from heatrun.sources.master import MasterStore
 from heatrun.sources.shared import shared_folder
+from tests.builders import put_file
 from tests.support import rows_in, session_settings
 
 
@@ -49,6 +51,13 @@ def test_the_ledger_of_one_run_is_read_from_its_own_bucket(spark, tmp_path):
     assert len(own.inputFiles()) == 1 < len(store.ledger().inputFiles())
 
 
+def test_the_paths_of_a_listing_are_no_part_of_its_plan(spark, tmp_path, capsys):
+    put_file(tmp_path, 1, "a.csv", "1")
+    listing = RunFolders(spark, str(tmp_path)).listing().select("series_id", "file_name")
+    assert "LocalTableScan" not in plan_of(listing, capsys)
+    assert rows_in(listing) == [(1, "a.csv")]
+
+
 def test_a_query_reads_only_the_channels_it_needs(spark, data_root, capsys):
     plan = plan_of(stable_segments_trailing(spark, f"{data_root}/sf0.01"), capsys)
     assert "ReadSchema: struct<series_id:bigint,index_sample:bigint,aa03_temp:double>" in plan
