@@ -74,6 +74,11 @@ class Revisions:
     def current(self, runs: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The rows that count now, or did before a revision; optionally only those of some runs."""
         rows = self.history(runs).where("true" if before is None else f"revision < {before}")
-        place = f"row_number() {over(self.keys, ['age', 'withdrawn'])}"
-        rows = with_columns(with_columns(rows, {"age": "-revision"}), {"place": place})
-        return rows.where("place = 1 AND NOT withdrawn").drop("revision", "withdrawn", "age", "place")
+        return latest_revisions(rows, self.keys)
+
+
+def latest_revisions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each key in rows from :meth:`Revisions.history`, the latest one unless that withdraws it."""
+    place = f"row_number() {over(keys, ['age', 'withdrawn'])}"
+    rows = with_columns(with_columns(history, {"age": "-revision"}), {"place": place})
+    return rows.where("place = 1 AND NOT withdrawn").drop("revision", "withdrawn", "age", "place")

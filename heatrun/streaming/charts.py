@@ -8,7 +8,7 @@ from heatrun.operators.ordered import Ordered, earlier
 from heatrun.operators.sizing import attach
 from heatrun.rig import CHANNELS, COATINGS, END_MARKER, INDEX, RUN, SAMPLE_KEY, START_MARKER, chart_title
 from heatrun.settings import block_rows
-from heatrun.sources.partitions import Revisions
+from heatrun.sources.partitions import Revisions, latest_revisions
 from heatrun.streaming.report import read_report
 
 _CURVES = ", ".join([f"{RUN} bigint", f"{INDEX} bigint", "clock string", *(f"{name} double" for name in CHANNELS)])
@@ -29,8 +29,10 @@ def read_charts(spark: SparkSession, location: str) -> DataFrame:
     The markers are taken from the stored report, so they always agree with it, and moving one rewrites no point.
     """
     curves, size = _curves(spark, location), block_rows(spark)
-    blocks = curves.history().selectExpr(RUN, f"{floor_div(INDEX, size)} AS block").distinct()
-    points = with_columns(curves.current(), {"block": floor_div(INDEX, size)})
+    history = with_columns(curves.history(), {"block": floor_div(INDEX, size)})
+    blocks = history.select(RUN, "block").distinct()
+    # One shuffle by block serves both the choice among revisions and the join with the plateaus.
+    points = latest_revisions(history.repartition(RUN, "block"), [RUN, "block", INDEX])
     covering = f"p -> p.first_index <= {INDEX} AND {INDEX} <= p.last_index"
     charts = rows_of(
         {
@@ -51,10 +53,11 @@ def read_charts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def count_markers(spark: SparkSession, location: str) -> DataFrame:
-    """Per run and ``chart``, its ``n_starts`` and ``n_ends``."""
-    markers = {"n_starts": START_MARKER, "n_ends": END_MARKER}
-    counts = {name: f"count_if(marker = {text(marker)})" for name, marker in markers.items()}
-    return aggregate(read_charts(spark, location), [RUN, "chart"], counts)
+    """Per run and ``chart``, its ``n_starts`` and ``n_ends``: one of each for every plateau of the stored report."""
+    titles = rows_of({"coating": text(name), "chart": text(chart_title(name))} for name in COATINGS)
+    charts = _curves(spark, location).history().select(RUN).distinct().selectExpr(RUN, titles)
+    plateaus = charts.join(read_report(spark, location), [RUN, "coating"], "left")
+    return aggregate(plateaus, [RUN, "chart"], {"n_starts": "count(first_index)", "n_ends": "count(last_index)"})
 
 
 def _curves(spark: SparkSession, location: str) -> Revisions:
