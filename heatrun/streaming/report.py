@@ -1,5 +1,6 @@
 """The steady-state report, kept current while samples arrive in any order."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -8,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from heatrun.functions.sql import aggregate, text, with_columns
 from heatrun.jobs.report import REPORT_SCHEMA, measure_plateaus, present_plateaus, smoothed
 from heatrun.operators.channels import blank_non_finite
-from heatrun.operators.ordered import Ordered
+from heatrun.operators.ordered import Ordered, later
 from heatrun.operators.plateaus import REPORT_DETECTOR
 from heatrun.operators.sizing import attach, broadcast_if_small, checkpoint, hash_salt, measured_checkpoint
 from heatrun.operators.timeline import Timeline
-from heatrun.rig import COATINGS, INDEX, RUN, SAMPLE_KEY
+from heatrun.rig import COATINGS, INDEX, RUN
 from heatrun.sources.master import MasterStore
 from heatrun.sources.partitions import Revisions
 
@@ -78,14 +79,9 @@ class Refresh:
 
         The place lies so far back that a stretch through it which is still open is long enough to be a candidate.
         """
-        samples, back = Timeline(self.tails.select(*SAMPLE_KEY)), REPORT_DETECTOR.min_rows + reach.after + 1
-        lookups = {
-            "place": f"lag({INDEX}, {back}) {samples.in_order}",
-            "resume_index": f"lag({INDEX}, {back + reach.before}) {samples.in_order}",
-            "following": f"lead({INDEX}) {samples.in_order}",
-        }
-        ends = samples.step(lookups, before=back + reach.before, after=1).to_frame()
-        places = ends.where("following IS NULL AND resume_index IS NOT NULL").selectExpr("*", _EACH_COATING)
+        back = REPORT_DETECTOR.min_rows + reach.after + 1
+        ends = _indexes_from_end(self.tails, {INDEX: 0, "place": back, "resume_index": back + reach.before})
+        places = ends.where("resume_index IS NOT NULL").selectExpr("*", _EACH_COATING)
         # At most one candidate fits between the place and the end, so only the last two can cover it.
         latest = "row_number() OVER (PARTITION BY series_id, coating ORDER BY first_index DESC)"
         spans = with_columns(candidates, {"latest": latest}).where("latest <= 2")
@@ -111,6 +107,22 @@ def _table(spark: SparkSession, location: str) -> Revisions:
     return Revisions(spark, f"{location}/report", schema, [*_TRACK, "segment_no"])
 
 
+def _indexes_from_end(samples: DataFrame, distances: Mapping[str, int]) -> DataFrame:
+    """Per run, the index of the row so many rows before its last; null if the run is shorter.
+
+    Indexes are gathered as the bits of words, 64 neighbours at a time, before anything is shuffled.
+    """
+    words = with_columns(samples, {"word_no": f"shiftright({INDEX}, 6)"})
+    words = aggregate(words, [RUN, "word_no"], {"bits": f"bit_or(shiftleft(1L, int({INDEX} & 63)))"})
+    words = Ordered(words, [RUN], ["word_no"]).scan(n_later=later("sum", "bit_count(bits)")).frame
+    falling = "filter(sequence(63, 0), n -> getbit(bits, n) = 1)"
+    indexes = {
+        name: f"max(if({rows} - n_later BETWEEN 0 AND 63, word_no * 64 + get({falling}, int({rows} - n_later)), NULL))"
+        for name, rows in distances.items()
+    }
+    return aggregate(words, [RUN], indexes)
+
+
 def _with_bookmarks(timeline: Timeline, reach: Timeline) -> Timeline:
     first_index = f"min({INDEX}) {timeline.over_rows(None, 0)}"
     # A plateau is closed by the row after it. Otherwise the detector's own margins cover both lookups.
