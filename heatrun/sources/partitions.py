@@ -41,11 +41,12 @@ def read_by_run(spark: SparkSession, location: str, schema: str, runs: DataFrame
     """The whole table, or the rows of the given runs; then only their buckets are listed."""
     if runs is None or not (folders := matching_paths(spark, location, f"{BUCKET}=*")):
         return read_if_present(spark, location, schema)
+    runs = runs.select(RUN).distinct()
     wanted = set(runs.selectExpr(f"{EVERY_BUCKET} AS n").selectExpr("collect_set(n)").first()[0])
     folders = [literally(folder) for folder in folders if int(folder.rpartition("=")[2]) in wanted]
     if not folders:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(*folders).join(runs.select(RUN), RUN, "left_semi")
+    return spark.read.schema(schema).parquet(*folders).join(runs, RUN, "left_semi")
 
 
 @dataclass(frozen=True)

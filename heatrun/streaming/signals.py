@@ -38,7 +38,7 @@ def alert_on_spikes(
 
     def alert(batch: DataFrame, number: int) -> None:
         state = _state_table(batch.sparkSession, location, PROBES)
-        carried = state.current(runs=batch, before=number).selectExpr(RUN, "inline(tail)")
+        carried = _stored_state(state, batch, number).selectExpr(RUN, "inline(tail)")
         timeline = _continued(carried, blank_non_finite(batch.select(*SAMPLE_KEY, *PROBES)), location, number)
         probes = rows_of(
             {
@@ -77,7 +77,7 @@ def smooth_samples(
     def smooth(batch: DataFrame, number: int) -> None:
         state = _state_table(batch.sparkSession, location, ["reading"], "ema double", "idle_rows bigint")
         # The stored average re-enters as one reading on the last carried row, aged by the dropout it ended in.
-        carried = state.current(runs=batch, before=number).selectExpr("*", "posexplode(tail) AS (place, sample)")
+        carried = _stored_state(state, batch, number).selectExpr("*", "posexplode(tail) AS (place, sample)")
         carried = carried.selectExpr(RUN, "sample.*", "if(place = size(tail) - 1, ema, NULL) AS blended", "idle_rows")
         fresh = batch.selectExpr(*SAMPLE_KEY, f"{finite(quote(channel))} AS reading")
         timeline = _continued(carried, with_columns(fresh, {"blended": "reading", "idle_rows": "0L"}), location, number)
@@ -109,6 +109,11 @@ def _state_table(spark: SparkSession, location: str, readings: Sequence[str], *m
     )
 
 
+def _stored_state(state: Revisions, batch: DataFrame, number: int) -> DataFrame:
+    """What earlier batches left of this one's runs. It is computed once, as every reader would scan the batch again."""
+    return checkpoint(state.current(runs=batch, before=number))
+
+
 def _continued(carried: DataFrame, fresh: DataFrame, location: str, number: int) -> Timeline:
     """The carried rows followed by the fresh ones, for which ``is_new`` is true. Late samples are set aside."""
     reached = aggregate(carried, [RUN], {"_reached": f"max({INDEX})"})

@@ -9,6 +9,7 @@ import pytest
 
 from heatrun.jobs.ingest import ingest_folders
 from heatrun.jobs.report import plateau_report
+from heatrun.operators.timeline import Timeline
 from heatrun.settings import BLOCK_ROWS
 from heatrun.sources.master import MasterStore
 from heatrun.sources.tables import MASTER_SCHEMA
@@ -217,6 +218,16 @@ def test_averages_resume_after_a_dropout_longer_than_the_carried_rows(spark, tmp
     assert rows_in(spark.read.parquet(f"{feed.output}/late/*").select("index_sample", "reading")) == [(-1, 5.0)]
 
 
+def test_smoothing_a_batch_does_not_look_up_its_carried_rows_again(spark, tmp_path, monkeypatch):
+    rows, feed = master_rows(1, [10.0, 20.0]), Feed(spark, tmp_path, smooth_samples, "master_logs")
+    opened, blocks = [], Timeline.blocks
+    feed.send(rows[:1])
+    monkeypatch.setattr(Timeline, "blocks", lambda self: opened.append(self.samples.inputFiles()) or blocks(self))
+    feed.send(rows[1:])
+    assert opened == [[]]
+    assert_same_rows(rows_in(read_smoothed(spark, feed.output)), [(1, 0, 10.0, 10.0, 10.0), (1, 1, 20.0, 15.0, 13.0)])
+
+
 def test_a_climb_that_spans_batches_raises_one_alert(spark, tmp_path):
     rows = [(1, n, None, 20.0 + 10 * (n >= 100), *[20.0] * 8) for n in range(150)]
     feed = Feed(spark, tmp_path, alert_on_spikes, "compiled_logs")
