@@ -13,7 +13,7 @@ from heatrun.operators.plateaus import REPORT_DETECTOR, Detector, find_plateaus
 from heatrun.operators.rolling import rolling_mean, trailing
 from heatrun.operators.stretches import highest, last, mean
 from heatrun.operators.timeline import Timeline
-from heatrun.rig import CHANNELS, COATINGS, RUN, Coating
+from heatrun.rig import CHANNELS, COATINGS, RUN, SAMPLE_KEY, Coating
 from heatrun.sources.master import MasterStore
 
 log = logging.getLogger(__name__)
@@ -39,9 +39,10 @@ def plateau_report(master: DataFrame, coatings: Mapping[str, Coating] = COATINGS
     return present_plateaus(measure_plateaus(smoothed(master), coatings).numbered("segment_no").frame)
 
 
-def smoothed(master: DataFrame) -> Timeline:
-    """The master with its four channels smoothed for reporting."""
-    return rolling_mean(Timeline(master), CHANNELS, REPORT_SMOOTHING)
+def smoothed(master: DataFrame, channels: Sequence[str] = CHANNELS, as_arrays: bool = False) -> Timeline:
+    """The master with its channels smoothed for reporting. ``as_arrays`` keeps only those and the sample's key."""
+    samples = master.select(*SAMPLE_KEY, *channels) if as_arrays else master
+    return rolling_mean(Timeline(samples, as_arrays=as_arrays), channels, REPORT_SMOOTHING)
 
 
 def measure_plateaus(

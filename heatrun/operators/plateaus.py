@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatrun.functions.sql import double, quote, quote_all, rows_of, text
+from heatrun.operators.block_arrays import BlockArrays
 from heatrun.operators.ordered import Ordered, earlier, overall
 from heatrun.operators.rolling import Frame, centered, rolling_mean, smoothed_gradient, trailing
 from heatrun.operators.stretches import Measure, Track, first, highest, last, mark_stretches
@@ -43,7 +47,8 @@ class Detector:
     def prepare(self, timeline: Timeline, channels: Sequence[str]) -> Timeline:
         """Add the slopes and ``<channel>_had_rise``, which :meth:`track` needs."""
         rises = {f"{name}_had_rise": self.rose_recently(timeline, name) for name in channels}
-        return self.with_slopes(timeline, channels).step(rises, before=self.lookback_rows)
+        on_arrays = partial(self._rises_in, channels=channels)
+        return self.with_slopes(timeline, channels).step(rises, before=self.lookback_rows, on_arrays=on_arrays)
 
     def is_stable(self, channel: str) -> str:
         """Whether a row's slope is flat."""
@@ -68,7 +73,8 @@ class Detector:
         states = {"stable": self.is_stable(channel)}
         if with_unstable:
             states["unstable"] = f"NOT {self.is_stable(channel)}"
-        return Track(states, {"reading": quote(channel), "had_rise": quote(f"{channel}_had_rise"), **values})
+        values = {"reading": quote(channel), "had_rise": quote(f"{channel}_had_rise"), **values}
+        return Track(states, values, holds=None if with_unstable else partial(self._stable_in, channel=channel))
 
     @property
     def verdict(self) -> str:
@@ -84,6 +90,15 @@ class Detector:
         """Whether a stretch summarised with ``EVIDENCE`` is a plateau."""
         return f"({self.verdict} = 'accepted')"
 
+    def _stable_in(self, rows: BlockArrays, channel: str) -> np.ndarray:
+        return np.abs(rows.numbers(f"{channel}_slope")) < self.stable_slope
+
+    def _rises_in(self, rows: BlockArrays, channels: Sequence[str]) -> dict[str, pa.Array]:
+        # Spark ranks NaN above every number.
+        rising = {name: ~(rows.numbers(f"{name}_slope") <= self.rise_slope) for name in channels}
+        lookback = np.minimum(rows.n_before, self.lookback_rows)
+        return {f"{name}_had_rise": pa.array(rows.rows_since(rising[name]) <= lookback) for name in channels}
+
 
 # The settings of the steady-state report, and of the detector that only looks backwards.
 REPORT_DETECTOR = Detector(trailing(90), centered(120), stable_slope=0.02, min_rows=300, rise_slope=0.15)

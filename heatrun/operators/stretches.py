@@ -4,11 +4,15 @@ A stretch can be longer than any margin. So each block first reduces its own row
 without a further shuffle, and only those few fragments are joined up across block edges.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+
 from heatrun.functions.sql import aggregate, quote, quote_all, rows_of, text
+from heatrun.operators.block_arrays import BlockArrays
 from heatrun.operators.ordered import Ordered, earlier
 from heatrun.operators.timeline import BLOCK, POSITION, Blocks, Timeline
 
@@ -22,12 +26,14 @@ class Track:
 
     ``states`` maps each state's name to its condition. The conditions exclude one another, and a row
     that meets none is in no stretch. A stretch opens where the state changes or, if ``opens`` is given,
-    where that is true. ``values`` names the expressions that measures may use.
+    where that is true. ``values`` names the expressions that measures may use. ``holds`` is the array form of the
+    condition, for a track with one state and without ``opens``.
     """
 
     states: Mapping[str, str]
     values: Mapping[str, str] = field(default_factory=dict)
     opens: str | None = None
+    holds: Callable[[BlockArrays], np.ndarray] | None = None
 
     @property
     def state(self) -> str:
@@ -42,6 +48,12 @@ class Track:
         cases = (f"WHEN {holds} THEN max(if({holds}, 0, {POSITION} + 1)) {so_far}" for holds in self.states.values())
         return f"CASE {' '.join(cases)} END"
 
+    def start_in(self, rows: BlockArrays) -> pa.Array:
+        """:meth:`start` on arrays."""
+        holds = self.holds(rows)
+        length = rows.rows_since(~holds)
+        return pa.array(np.where(length <= rows.n_before, rows.numbers(POSITION) - length + 1, 0), mask=~holds)
+
 
 class Measure(NamedTuple):
     """A figure per stretch: aggregates over a fragment's rows, and how to merge those of its fragments."""
@@ -140,8 +152,14 @@ class Stretches:
 
 def mark_stretches(timeline: Timeline, tracks: Mapping[str, Track], label: str = "track") -> Stretches:
     """Find where each track's stretches start. A track's name appears in the column ``label``."""
-    starts = {f"_start_{number}": track.start(timeline) for number, track in enumerate(tracks.values())}
-    return Stretches(timeline.step(starts, before=1).blocks(), timeline.order, tracks, label)
+    marked = {f"_start_{number}": track for number, track in enumerate(tracks.values())}
+
+    def starts_in(rows: BlockArrays) -> dict[str, pa.Array]:
+        return {name: track.start_in(rows) for name, track in marked.items()}
+
+    starts = {name: track.start(timeline) for name, track in marked.items()}
+    on_arrays = starts_in if all(track.holds for track in tracks.values()) else None
+    return Stretches(timeline.step(starts, before=1, on_arrays=on_arrays).blocks(), timeline.order, tracks, label)
 
 
 def _rows_needed(min_rows: MinRows) -> str:

@@ -11,13 +11,18 @@ a small table of counts per index bucket, without sorting the samples an extra t
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from heatrun.functions.sql import aggregate, floor_div, over, quote, quote_all, rows_between, with_columns
+from heatrun.operators.block_arrays import ArrayStep, BlockArrays
 from heatrun.operators.ordered import Ordered, earlier, overall
 from heatrun.operators.sizing import broadcast_if_small, lookup_side, measured_checkpoint, spread
 from heatrun.rig import INDEX, RUN
@@ -69,6 +74,9 @@ class Timeline:
     ``keys`` and ``order`` must not be null, and missing readings must be null rather than NaN.
     ``whole`` says that each run already fits one task, as the lines of one file do.
     Columns that steps add under a name starting with an underscore are scratch and are not returned.
+
+    With ``as_arrays``, tasks compute the same values on arrays instead of through Spark's windows. That is faster for
+    deep stacks of wide frames, but every step needs an array form, and Spark cannot prune unused columns.
     """
 
     samples: DataFrame
@@ -78,6 +86,8 @@ class Timeline:
     steps: tuple[Mapping[str, str], ...] = ()
     before: int = 0
     after: int = 0
+    as_arrays: bool = False
+    array_steps: tuple[ArrayStep, ...] = ()
 
     @property
     def in_order(self) -> str:
@@ -88,9 +98,16 @@ class Timeline:
         """The ``OVER`` clause for a frame of row offsets; ``None`` reaches the edge of the block's margin."""
         return over([*self.keys, BLOCK], [self.order], rows_between(first, last))
 
-    def step(self, columns: Mapping[str, str], before: int = 0, after: int = 0) -> Self:
+    def step(
+        self, columns: Mapping[str, str], before: int = 0, after: int = 0, on_arrays: ArrayStep | None = None
+    ) -> Self:
         """Add or replace columns with expressions that look at most ``before`` and ``after`` rows away."""
-        return replace(self.widened(before, after), steps=(*self.steps, columns))
+        stepped = replace(self.widened(before, after), steps=(*self.steps, columns))
+        if not self.as_arrays:
+            return stepped
+        if on_arrays is None:
+            raise ValueError(f"The step for {', '.join(columns)} has no array form")
+        return replace(stepped, array_steps=(*self.array_steps, on_arrays))
 
     def widened(self, before: int = 0, after: int = 0) -> Self:
         """Ask for wider margins, for code that works on :meth:`blocks` itself."""
@@ -105,7 +122,8 @@ class Timeline:
         rows = blocks.rows
         for columns in _fused([{POSITION: position, OWNED: f"{position} div {blocks.size} = {BLOCK}"}, *self.steps]):
             rows = with_columns(rows, columns)
-        return replace(blocks, rows=rows.drop("_edge"))
+        rows = rows.drop("_edge")
+        return replace(blocks, rows=self._run_on_arrays(blocks, rows.schema) if self.as_arrays else rows)
 
     def to_frame(self) -> DataFrame:
         """One row per sample, with the steps' columns."""
@@ -113,6 +131,19 @@ class Timeline:
         given = set(self.samples.columns)
         return rows.selectExpr(*quote_all(name for name in rows.columns if name in given or not name.startswith("_")))
 
+    def _run_on_arrays(self, blocks: Blocks, schema: StructType) -> DataFrame:
+        block_key, steps = blocks.block_key, (partial(_positions, size=blocks.size), *self.array_steps)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in BlockArrays.gathered(batches, block_key):
+                with np.errstate(over="ignore", invalid="ignore"):
+                    for step in steps:
+                        rows.columns.update(step(rows))
+                yield pa.RecordBatch.from_pydict({name: rows.columns[name] for name in schema.names})
+
+        in_order = blocks.rows.sortWithinPartitions(*quote_all([*block_key, self.order]))
+        return in_order.mapInArrow(run, schema.toNullable())
+
     def _cut(self) -> Blocks:
         uncut = self.samples.selectExpr("*", f"0L AS {BLOCK}", f"false AS {CONTINUES}")
         if self.whole:
@@ -168,6 +199,16 @@ class Timeline:
         )
 
 
+def _positions(rows: BlockArrays, size: int) -> dict[str, pa.Array]:
+    block, position = rows.numbers(BLOCK), rows.n_before
+    if "_edge" in rows.columns:
+        # The rows that carry an edge lead their block, and the last of them has the highest.
+        n_early = rows.counted("_edge", len(block), len(block))
+        edge = rows.numbers("_edge")[rows.row - rows.n_before + n_early - 1]
+        position = position + np.where(n_early, edge - n_early, block * size)
+    return {POSITION: pa.array(position), OWNED: pa.array(position // size == block)}
+
+
 def _fused(steps: Sequence[Mapping[str, str]]) -> list[dict[str, str]]:
     """Put neighbouring steps that do not depend on each other into one projection, and so one pass over the rows."""
     fused = [dict(steps[0])]

@@ -11,34 +11,48 @@ from heatrun.functions.sql import with_columns
 from heatrun.operators.logs import check_names
 from heatrun.rig import FILE_KEY, RUN
 from heatrun.sources.log_text import IS_READABLE, parse_bodies
-from heatrun.streaming.runner import ARRIVAL_MICROS
+from heatrun.streaming.runner import ARRIVAL_MICROS, by_state_shard
 
 _PREFERENCE = ("unusable", "arrival", "file_id", "body")
+_UNKNOWN = f"{2**63 - 1}L"
 
 
 def first_readable_logs(deliveries: DataFrame) -> DataFrame:
     """A stream of each log's first readable delivery, parsed, with its ``arrival`` in microseconds.
 
-    Until a file has one, each batch gives its earliest delivery with a ``problem`` instead. The state is a row per
-    accepted file. ``dropDuplicates`` would keep an arbitrary one of the deliveries that share a batch.
+    Until a file has one, each batch gives its earliest delivery with a ``problem`` instead. The state names the
+    accepted files. ``dropDuplicates`` would keep an arbitrary one of the deliveries that share a batch.
     """
     named = with_columns(deliveries, {"body": f"if({IS_LOG}, body, '')"})
     judged = parse_bodies(named, keep_body=True).selectExpr(
-        *FILE_KEY, f"NOT {IS_READABLE} AS unusable", f"{ARRIVAL_MICROS} AS arrival", "file_id", "body"
+        # Beside a null, pandas would turn whole numbers into floats.
+        f"coalesce(string({RUN}), '') AS {RUN}",
+        "file_name",
+        f"NOT {IS_READABLE} AS unusable",
+        f"coalesce({ARRIVAL_MICROS}, {_UNKNOWN}) AS arrival",
+        f"coalesce(file_id, {_UNKNOWN}) AS file_id",
+        "coalesce(body, '') AS body",
     )
-    firsts = judged.groupBy(*FILE_KEY).applyInPandasWithState(
+    firsts = by_state_shard(judged, FILE_KEY).applyInPandasWithState(
         _earliest,
-        f"{RUN} bigint, file_name string, arrival bigint, body string",
-        "file_id bigint",
+        f"{RUN} string, file_name string, arrival bigint, body string",
+        "accepted string",
         "append",
         GroupStateTimeout.NoTimeout,
     )
+    firsts = with_columns(firsts, {RUN: f"try_cast({RUN} AS bigint)", "arrival": f"nullif(arrival, {_UNKNOWN})"})
     return check_names(parse_bodies(firsts))
 
 
-def _earliest(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    unusable, arrival, file_id, body = min(min(zip(*(part[name] for name in _PREFERENCE))) for part in arrivals)
-    if not state.exists:
-        if not unusable:
-            state.update((int(file_id),))
-        yield pd.DataFrame([(*key, arrival, body)], columns=[*FILE_KEY, "arrival", "body"])
+def _earliest(shard: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    # Only files that are named as logs are accepted, and those names hold no blanks.
+    accepted, firsts = set(state.get[0].split() if state.exists else ()), {}
+    for part in arrivals:
+        for run, name, *delivery in zip(*(part[column].tolist() for column in (*FILE_KEY, *_PREFERENCE))):
+            if f"{run}/{name}" not in accepted:
+                firsts[run, name] = min(delivery, firsts.get((run, name), delivery))
+    if readable := [f"{run}/{name}" for (run, name), (unusable, *_) in firsts.items() if not unusable]:
+        state.update((" ".join([*accepted, *readable]),))
+    if firsts:
+        rows = [(*file, arrival, body) for file, (_, arrival, _, body) in firsts.items()]
+        yield pd.DataFrame(rows, columns=[*FILE_KEY, "arrival", "body"])

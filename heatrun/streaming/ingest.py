@@ -1,5 +1,6 @@
 """Continuous ingest of arriving logs into a stored master."""
 
+import json
 import logging
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from heatrun.functions.file_names import IS_INGEST_CANDIDATE, IS_LOG
-from heatrun.functions.sql import with_columns
+from heatrun.functions.sql import aggregate, with_columns
 from heatrun.jobs.ingest import IngestResult, ingest_folders
 from heatrun.operators.logs import ledger_entries, numbered_lines, with_kept_lines
 from heatrun.operators.sizing import broadcast_if_small, checkpoint, measured_checkpoint
@@ -21,7 +22,7 @@ from heatrun.sources.log_text import IS_READABLE
 from heatrun.sources.master import MasterStore
 from heatrun.sources.shared import STREAM_CHECKPOINT, exists, literally, matching_paths, new_workspace
 from heatrun.streaming.arrivals import first_readable_logs
-from heatrun.streaming.runner import POLL_INTERVAL, Chain, start_file_sink, start_job
+from heatrun.streaming.runner import POLL_INTERVAL, Chain, by_state_shard, start_file_sink, start_job
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ SWEEP_EVERY = 20
 
 # How far a store's clock may be behind ours, or a file's time before its appearance, without waiting for a sweep.
 _CLOCK_SLACK = timedelta(minutes=1)
-_PLACED = f"{RUN} bigint, file_name string, pass_id bigint, n_kept bigint, first_index bigint"
+_PLACED = f"{RUN} string, file_name string, pass_id bigint, n_kept bigint, first_index bigint"
 
 
 class FolderWatcher:
@@ -94,7 +95,8 @@ def ingest_deliveries(deliveries: DataFrame, master_location: str, every: str |
             logs = spark.read.schema(cleaned.schema).parquet(literally(store.table("logs")))
             logs = logs.where(f"pass_id >= {seen['oldest']} AND {IS_READABLE}")
             rows = numbered_lines(logs, broadcast_if_small(placed.select(*FILE_KEY, "first_index"), seen["n"]))
-            store.append(store.missing(rows), seen["oldest"])
+            starts = aggregate(placed, [RUN], {"from_index": "min(first_index)"})
+            store.append(store.missing(rows, starts), seen["oldest"])
             entries = ledger_entries(with_columns(placed, {"pass_id": f"{seen['oldest']}L"}))
             store.add_entries(entries.join(store.ledger(runs=placed), list(FILE_KEY), "left_anti"))
 
@@ -103,18 +105,23 @@ def ingest_deliveries(deliveries: DataFrame, master_location: str, every: str |
 
     def number() -> StreamingQuery:
         logs = spark.readStream.schema(cleaned.schema).parquet(literally(store.table("logs"))).where(IS_READABLE)
-        counts = logs.select(*FILE_KEY, "pass_id", "n_kept", "arrival").groupBy(RUN)
+        # Beside a null, pandas would turn the runs' numbers into floats.
+        logs = with_columns(logs, {RUN: f"coalesce(string({RUN}), '')"})
+        counts = by_state_shard(logs.select(*FILE_KEY, "pass_id", "n_kept", "arrival"), [RUN])
         placed = counts.applyInPandasWithState(
-            _place_files, _PLACED, "next_index bigint", "append", GroupStateTimeout.NoTimeout
+            _place_files, _PLACED, "next_indexes string", "append", GroupStateTimeout.NoTimeout
         )
+        placed = with_columns(placed, {RUN: f"try_cast({RUN} AS bigint)"})
         return start_job(placed, append, master_location, "samples", every)
 
     return Chain(every).then(clean).then(number)
 
 
-def _place_files(run: tuple, counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _place_files(shard: tuple, counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     files = pd.concat(counts).sort_values(["arrival", "file_name"])
-    sizes = files["n_kept"].to_numpy()
-    ends = sizes.cumsum() + (state.get[0] if state.exists else 0)
-    state.update((int(ends[-1]),))
-    yield files.drop(columns="arrival").assign(first_index=ends - sizes)
+    next_indexes, first_indexes = json.loads(state.get[0]) if state.exists else {}, []
+    for run, n_kept in zip(files[RUN].tolist(), files["n_kept"].tolist()):
+        first_indexes.append(next_indexes.get(run, 0))
+        next_indexes[run] = first_indexes[-1] + n_kept
+    state.update((json.dumps(next_indexes),))
+    yield files.drop(columns=["arrival", "shard"]).assign(first_index=first_indexes)

@@ -4,10 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from heatrun.functions.sql import aggregate, text, with_columns
 from heatrun.jobs.report import REPORT_SCHEMA, measure_plateaus, present_plateaus, smoothed
+from heatrun.operators.block_arrays import BlockArrays
 from heatrun.operators.channels import blank_non_finite
 from heatrun.operators.ordered import Ordered, later
 from heatrun.operators.plateaus import REPORT_DETECTOR
@@ -62,7 +65,7 @@ class Refresh:
 
     def write_report(self) -> None:
         """Replace the unsettled plateaus, and withdraw those that no longer qualify."""
-        timeline = smoothed(self.tails)
+        timeline = smoothed(self.tails, as_arrays=True)
         reach = REPORT_DETECTOR.prepare(timeline, [])
         found = measure_plateaus(_with_bookmarks(timeline, reach), at_end=_BOOKMARKS, detector=_CANDIDATES)
         candidates = found.frame.join(self.anchors, _TRACK)
@@ -126,8 +129,14 @@ def _indexes_from_end(samples: DataFrame, distances: Mapping[str, int]) -> DataF
 def _with_bookmarks(timeline: Timeline, reach: Timeline) -> Timeline:
     first_index = f"min({INDEX}) {timeline.over_rows(None, 0)}"
     # A plateau is closed by the row after it. Otherwise the detector's own margins cover both lookups.
+    ahead, back = reach.after + 1, reach.before
     bookmarks = {
-        "settled_index": f"lead({INDEX}, {reach.after + 1}) {timeline.in_order}",
-        "resume_index": f"coalesce(lag({INDEX}, {reach.before}) {timeline.in_order}, {first_index})",
+        "settled_index": f"lead({INDEX}, {ahead}) {timeline.in_order}",
+        "resume_index": f"coalesce(lag({INDEX}, {back}) {timeline.in_order}, {first_index})",
     }
-    return timeline.step(bookmarks, after=1)
+
+    def bookmarks_in(rows: BlockArrays) -> dict[str, pa.Array]:
+        resume_rows = rows.row - np.minimum(rows.n_before, back)
+        return {"settled_index": rows.shifted(INDEX, ahead), "resume_index": rows.columns[INDEX].take(resume_rows)}
+
+    return timeline.step(bookmarks, after=1, on_arrays=bookmarks_in)
