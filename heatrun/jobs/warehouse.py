@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from heatrun.functions.sql import aggregate, floor_div, text, with_columns
 from heatrun.jobs.ingest import ingest_folders
 from heatrun.operators.channels import blank_non_finite
-from heatrun.operators.sizing import lookup_side, measured_table
+from heatrun.operators.sizing import broadcast_if_small, measured_checkpoint, measured_table
 from heatrun.rig import CHANNELS, INDEX, RUN, SAMPLE_KEY
+from heatrun.settings import broadcast_rows
 from heatrun.sources.bucketed import BucketedTable, identifier
 from heatrun.sources.master import MasterStore
 from heatrun.sources.outputs import write_version
@@ -21,8 +22,8 @@ log = logging.getLogger(__name__)
 
 VALUES = (*CHANNELS, "source_file", "clock")
 
-# Samples are compared as bits of a word, 64 neighbours at a time. Within the struct, null names equal each other.
-_WORD = f"struct({RUN}, source_file, {floor_div(INDEX, 64)} AS word_no)"
+# Samples are compared as bits of a word, 64 neighbours at a time.
+_WORD = {"word_run": RUN, "word_no": floor_div(INDEX, 64), "word_file": "source_file"}
 _BIT = f"shiftleft(1L, int(pmod({INDEX}, 64)))"
 
 
@@ -83,19 +84,17 @@ def count_load(spark: SparkSession, table: str, load_id: int) -> DataFrame:
 def load_missing(master: DataFrame, table: str, location: str | None = None) -> Load:
     """Append, as a new load, the master rows that no row of the table matches in run, index and source file.
 
-    Readings are not compared, and those that are not finite are loaded as null. Both sides are reduced to bit masks
-    before they are shuffled. With nothing to load, nothing is written.
+    Readings are not compared, and those that are not finite are loaded as null. With nothing to load, nothing is
+    written.
     """
     spark = master.sparkSession
     if spark.catalog.tableExists(table):
-        ours = master.selectExpr(f"{_WORD} AS word", f"{_BIT} AS ours", "0L AS theirs")
-        both = ours.union(spark.table(table).selectExpr(_WORD, "0L", _BIT))
-        lacking = aggregate(both, ["word"], {"lacking": "bit_or(ours) & ~bit_or(theirs)"}).where("lacking != 0")
-        if (lacking := lookup_side(lacking)).isEmpty():
+        new, doubtful = _new_and_doubtful(master, spark.table(table))
+        unmatched, n_words = _unmatched(doubtful, spark.table(table))
+        if not n_words and new.isEmpty():
             log.info("%s lacks no row of the master", table)
             return Load(_unused_load_id(spark, table), 0)
-        rows = with_columns(master, {"word": _WORD}).join(lacking, "word")
-        master = rows.where(f"lacking & {_BIT} != 0").drop("word", "lacking")
+        master = new.union(unmatched)
     return load_master(blank_non_finite(master), table, location)
 
 
@@ -140,6 +139,34 @@ def merge_master(master: DataFrame, table: str, versions: str, whole: bool = Fal
     return merged.drop("changed")
 
 
+def _new_and_doubtful(master: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The master's rows that are certainly not stored, and the others, which alone have to be compared.
+
+    Each stored word sets a bit in a filter of broadcast size, so a large backlog reaches the table without a shuffle.
+    A filter that is half full would spare little, and is not used.
+    """
+    n_slots, hashed = broadcast_rows(master.sparkSession), f"xxhash64(bigint({RUN}), {_WORD['word_no']})"
+    slot, bit = f"pmod(shiftright({hashed}, 6), {max(n_slots, 1)})", f"shiftleft(1L, int({hashed} & 63))"
+    slots = aggregate(stored.selectExpr(f"{slot} AS slot", f"{bit} AS bits"), ["slot"], {"bits": "bit_or(bits)"})
+    slots, seen = measured_checkpoint(slots, n_bits="coalesce(sum(bit_count(bits)), 0)")
+    if seen["n_bits"] >= 32 * n_slots:
+        return master.limit(0), master
+    rows = master.where(f"{INDEX} IS NOT NULL").join(F.broadcast(slots), F.expr(f"{slot} = slot"), "left")
+    is_new = f"coalesce(bits, 0) & {bit} = 0"
+    return rows.where(is_new).drop(*slots.columns), rows.where(f"NOT ({is_new})").drop(*slots.columns)
+
+
+def _unmatched(master: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
+    """The master's rows that are not stored, and how many words they lie in. Both sides are compared as bit masks."""
+    word = [f"{value} AS {name}" for name, value in _WORD.items()]
+    both = master.selectExpr(*word, f"{_BIT} AS ours", "0L AS theirs").union(stored.selectExpr(*word, "0L", _BIT))
+    lacking = aggregate(both, list(_WORD), {"lacking": "bit_or(ours) & ~bit_or(theirs)"}).where("lacking != 0")
+    lacking, seen = measured_checkpoint(lacking)
+    same_word = F.expr(" AND ".join(f"{value} <=> {name}" for name, value in _WORD.items()))
+    rows = master.join(broadcast_if_small(lacking, seen["n"]), same_word).where(f"lacking & {_BIT} != 0")
+    return rows.drop(*_WORD, "lacking"), seen["n"]
+
+
 def _latest_loads(stored: DataFrame) -> DataFrame:
     # Copies within a load are identical. Folding them first keeps a much-retried sample from piling up.
     loads = aggregate(blank_non_finite(stored), [*SAMPLE_KEY, *VALUES, "load_id", "loaded_at"], {"copies": "count(1)"})
