@@ -34,9 +34,14 @@ def report_steady_state(spark: SparkSession, master_location: str) -> DataFrame:
     return plateau_report(blank_non_finite(master))
 
 
-def plateau_report(master: DataFrame, coatings: Mapping[str, Coating] = COATINGS) -> DataFrame:
-    """A row per plateau and coating: mean temperatures, cooling percentage and the gap to the control."""
-    return present_plateaus(measure_plateaus(smoothed(master), coatings).numbered("segment_no").frame)
+def plateau_report(master: DataFrame, coatings: Mapping[str, Coating] = COATINGS, as_arrays: bool = False) -> DataFrame:
+    """A row per plateau and coating: mean temperatures, cooling percentage and the gap to the control.
+
+    ``as_arrays`` gives the same rows faster, but needs Python workers; see :class:`Timeline`.
+    """
+    channels = [name for name in CHANNELS if any(name in (pair.coated, pair.control) for pair in coatings.values())]
+    timeline = smoothed(master, channels, as_arrays)
+    return present_plateaus(measure_plateaus(timeline, coatings).numbered("segment_no").frame)
 
 
 def smoothed(master: DataFrame, channels: Sequence[str] = CHANNELS, as_arrays: bool = False) -> Timeline:
